@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from riskpanel.functions.scalar import literals
 
 Formulas = Mapping[str, str]
-Steps = Sequence[Formulas]
 
 
 def _named(formulas: Formulas) -> list[Column]:
@@ -34,18 +33,17 @@ def aggregate(rows: DataFrame, groups: Sequence[str], formulas: Formulas) -> Dat
     return rows.groupBy(*groups).agg(*_named(formulas))
 
 
-def add_steps(rows: DataFrame, *families: Steps) -> DataFrame:
-    """Add columns that are worked out in steps, each step using the ones before it.
+def add_steps(rows: DataFrame, steps: Sequence[Formulas]) -> DataFrame:
+    """Add columns in steps, each using those before. Names with a leading ``_`` are dropped."""
+    intermediate = [name for step in steps for name in step if name.startswith("_")]
+    return reduce(with_columns, steps, rows).drop(*intermediate)
 
-    The families advance side by side, so their window functions share passes over the data.
-    Names that start with an underscore are intermediate and are dropped at the end.
-    """
-    intermediate = []
-    for step in zip_longest(*families, fillvalue={}):
-        formulas = {name: sql for part in step for name, sql in part.items()}
-        intermediate += [name for name in formulas if name.startswith("_")]
-        rows = with_columns(rows, formulas)
-    return rows.drop(*intermediate)
+
+def only_needed(formulas: Formulas, needed: set[str]) -> Formulas:
+    """The formulas that are ``needed``. The names that they mention are added to that set."""
+    kept = {name: sql for name, sql in formulas.items() if name in needed}
+    needed.update(re.findall(r"\w+", " ".join(kept.values())))
+    return kept
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -2,93 +2,27 @@
 
 Time is counted in bars, never in calendar days. The input has one bar per ticker and date,
 so a window partition is bounded by the calendar however large or skewed the feed is.
-
-Spark re-aggregates a sliding frame for every row, so a 200-bar mean costs 200 steps a row.
-Long windows are therefore *tiled*: a short window is aggregated once, and the long one
-combines a few shifted copies of it. Unlike a difference of running totals, this never lets
-a value outside the window affect the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 BY_DATE = "PARTITION BY yf_ticker ORDER BY date"
 BAR_NUMBER = f"row_number() OVER ({BY_DATE})"
 
 
 def lag(value: str, bars: int = 1) -> str:
     """The value so many bars earlier."""
-    return f"lag({value}, {bars}) OVER ({BY_DATE})" if bars else value
+    return f"lag({value}, {bars}) OVER ({BY_DATE})"
 
 
 def lead(value: str, bars: int = 1) -> str:
     """The value so many bars later."""
-    return f"lead({value}, {bars}) OVER ({BY_DATE})" if bars else value
-
-
-def _over(aggregate: str, start: str, end: str) -> str:
-    return f"{aggregate} OVER ({BY_DATE} ROWS BETWEEN {start} AND {end})"
-
-
-def so_far(aggregate: str) -> str:
-    """An aggregate over this bar and all earlier ones."""
-    return _over(aggregate, "UNBOUNDED PRECEDING", "CURRENT ROW")
-
-
-def earlier(aggregate: str) -> str:
-    """An aggregate over all bars before this one."""
-    return _over(aggregate, "UNBOUNDED PRECEDING", "1 PRECEDING")
+    return f"lead({value}, {bars}) OVER ({BY_DATE})"
 
 
 def whole_history(aggregate: str) -> str:
     """An aggregate over all of the ticker's bars, later ones included."""
-    return _over(aggregate, "UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING")
-
-
-def _full_frame(function: str, value: str, bars: int, start: str, end: str) -> str:
-    present = _over(f"count({value})", start, end)
-    return f"IF({present} = {bars}, {_over(f'{function}({value})', start, end)}, NULL)"
-
-
-def trailing(function: str, value: str, bars: int) -> str:
-    """An aggregate of the last ``bars`` values, this one included; null unless all exist."""
-    return _full_frame(function, value, bars, f"{bars - 1} PRECEDING", "CURRENT ROW")
-
-
-def upcoming(function: str, value: str, bars: int) -> str:
-    """An aggregate of the next ``bars`` values, this one excluded; null unless all exist."""
-    return _full_frame(function, value, bars, "1 FOLLOWING", f"{bars} FOLLOWING")
-
-
-def _tile_offsets(tile: int, bars: int) -> list[int]:
-    return [min(offset, bars - tile) for offset in range(0, bars, tile)]
-
-
-def tiles_back(column: str, tile: int, bars: int) -> list[str]:
-    """Copies of a trailing ``tile``-bar aggregate that cover the last ``bars`` bars.
-
-    If ``tile`` does not divide ``bars`` the last two overlap, which suits only extremes.
-    """
-    return [lag(column, offset) for offset in _tile_offsets(tile, bars)]
-
-
-def tiles_ahead(column: str, tile: int, bars: int) -> list[str]:
-    """Copies of an upcoming ``tile``-bar aggregate that cover the next ``bars`` bars."""
-    return [lead(column, offset) for offset in _tile_offsets(tile, bars)]
-
-
-def total(tiles: Sequence[str]) -> str:
-    """The sum of the tiles; null if any is null."""
-    return "(" + " + ".join(tiles) + ")"
-
-
-def highest(tiles: Sequence[str]) -> str:
-    """The greatest tile; null if any is null, by way of NaN, which Spark ranks highest."""
-    values = ", ".join(f"coalesce({tile}, double('nan'))" for tile in tiles)
-    return f"nanvl(greatest({values}), NULL)"
+    return f"{aggregate} OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
-def lowest(tiles: Sequence[str]) -> str:
-    """The least tile; null if any is null."""
-    return f"(-{highest([f'-{tile}' for tile in tiles])})"
+IS_NEWEST_BAR = f"{lead('date')} IS NULL"

@@ -7,7 +7,7 @@ every task, and scoring adds no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Protocol
 
@@ -164,13 +164,19 @@ def model_row(
     return spark.createDataFrame(pa.Table.from_pylist([record], to_arrow_schema(schema)))
 
 
+def common_features(models: Iterable[Model]) -> list[str]:
+    """The ordered feature list of models that are used together. Raises if theirs differ."""
+    features, *others = (list(model.inputs.features) for model in models)
+    require(all(other == features for other in others), "the models' feature lists differ")
+    return features
+
+
 def add_predictions(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add a column per model, and ``missing_model_feature_count``, in one trip to Python.
 
     Raises if the models' feature lists differ, or if a feature is absent or is an outcome.
     """
-    features, *others = (list(model.inputs.features) for model in models.values())
-    require(all(other == features for other in others), "the models' feature lists differ")
+    features = common_features(models.values())
     require_safe_features(rows, features)
     kinds = {**dict.fromkeys(models, "double"), "missing_model_feature_count": "int"}
 

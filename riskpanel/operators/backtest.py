@@ -42,6 +42,7 @@ OUTCOMES = (
     "target_downside_5pct_20d",
     "target_big_downside_10pct_20d",
 )
+PANEL_COLUMNS = ("model_ready_v1", "target_ready_v1_clean_20d", *OUTCOMES)
 CONDITIONS = {
     "model_ready": "model_ready_v1 = 1",
     "target_ready": "target_ready_v1_clean_20d = 1",

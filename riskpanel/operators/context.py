@@ -1,34 +1,47 @@
-"""Market and sector context: lookup tables of index features, and what is derived from them.
+"""Market and sector context: index closes and features, attached to stock bars.
 
 Stock and index meet on the exact date. Nothing is carried forward over a missing session.
+The closes are attached first, because they are followed along each stock's own bars. The many
+other index features are attached last, so that they never pass through a sort.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.frames import Formulas, aggregate, project, with_columns
+from riskpanel.functions.frames import Formulas, aggregate, project
 from riskpanel.functions.history import lag
 from riskpanel.functions.scalar import change, flag, literals, ratio
 from riskpanel.operators.bars import current_bars
-from riskpanel.operators.features import INDEX_FEATURES, index_feature_table
+from riskpanel.operators.features import INDEX_FEATURES
+from riskpanel.operators.rolling import Family
 from riskpanel.operators.universe import IDENTITY
 
 MARKET_PREFIXES = ("nifty50", "nifty100", "indiavix")
 BENCHMARKS = ("nifty50", "nifty100", "sector")
+CLOSE = ("close",)
 
-MARKET_COLUMNS = tuple(f"{prefix}_{name}" for prefix in MARKET_PREFIXES for name in INDEX_FEATURES)
 PROXY_COLUMNS = ("sector_proxy_ticker", "sector_proxy_name")
-SECTOR_COLUMNS = tuple(f"sector_{name}" for name in INDEX_FEATURES)
+SECTOR_COLUMNS = tuple(f"sector_{name}" for name in (*CLOSE, *INDEX_FEATURES))
 
-REGIME: Formulas = {
+REGIME_FLAGS: Formulas = {
     "nifty50_uptrend_flag": flag("nifty50_close_to_ma_200 > 0"),
     "nifty100_uptrend_flag": flag("nifty100_close_to_ma_200 > 0"),
     "vix_above_20_flag": flag("indiavix_close > 20"),
     "vix_above_25_flag": flag("indiavix_close > 25"),
-    "vix_20d_change": change("indiavix_close", lag("indiavix_close", 20)),
 }
+VIX_CHANGE = Family(
+    shifts={"_vix_lag_20": lag("indiavix_close", 20)},
+    results={"vix_20d_change": change("indiavix_close", "_vix_lag_20")},
+)
+REGIME_COLUMNS = (*REGIME_FLAGS, *VIX_CHANGE.results)
+MARKET_COLUMNS = (
+    *(f"{prefix}_{name}" for prefix in MARKET_PREFIXES for name in (*CLOSE, *INDEX_FEATURES)),
+    *REGIME_COLUMNS,
+)
 
 RELATIVE: Formulas = {
     **{
@@ -45,54 +58,39 @@ RELATIVE: Formulas = {
 }
 
 
-def _market_indices(core_indices: DataFrame) -> DataFrame:
-    return core_indices.where(f"prefix IN ({literals(MARKET_PREFIXES)})")
-
-
-def benchmark_features(
+def benchmark_bars(
     index_deliveries: DataFrame, core_indices: DataFrame, sector_map: DataFrame | None = None
 ) -> DataFrame:
-    """Index features of the market indices and, given a map, of the sector proxies."""
-    wanted = _market_indices(core_indices).select("yf_ticker")
+    """The closes of the market indices, with their ``prefix``, and of any sector proxies."""
+    wanted = core_indices.where(f"prefix IN ({literals(MARKET_PREFIXES)})")
     if sector_map is not None:
-        wanted = wanted.union(sector_map.select("sector_proxy_ticker"))
-    return index_feature_table(current_bars(index_deliveries.join(wanted, "yf_ticker", "semi")))
+        proxies = sector_map.selectExpr("sector_proxy_ticker AS yf_ticker")
+        both = wanted.unionByName(proxies, allowMissingColumns=True)
+        wanted = aggregate(both, ["yf_ticker"], {"prefix": "max(prefix)"})
+    bars = current_bars(index_deliveries).join(wanted, "yf_ticker")
+    return bars.select("yf_ticker", "date", "close", "prefix")
 
 
 def stock_sectors(universe: DataFrame, sector_map: DataFrame, core_indices: DataFrame) -> DataFrame:
     """Each listed stock's identity and the index that stands for its industry, if any."""
-    names = core_indices.selectExpr(
-        "yf_ticker AS sector_proxy_ticker", "prefix AS sector_proxy_name"
-    )
-    proxies = sector_map.join(names, "sector_proxy_ticker", "left")
-    return universe.join(proxies, "industry", "left").selectExpr(*IDENTITY, *PROXY_COLUMNS)
-
-
-def _join_by_date(rows: DataFrame, index_rows: DataFrame, per_date: Formulas) -> DataFrame:
-    # One row per date: the calendar bounds the broadcast, whatever the size of the inputs.
-    return rows.join(F.broadcast(aggregate(index_rows, ["date"], per_date)), "date", "left")
+    names = project(core_indices, [], dict(zip(PROXY_COLUMNS, ("yf_ticker", "prefix"))))
+    proxies = universe.join(sector_map, "industry", "left")
+    return proxies.join(names, "sector_proxy_ticker", "left").selectExpr(*IDENTITY, *PROXY_COLUMNS)
 
 
-def add_market(rows: DataFrame, benchmarks: DataFrame, core_indices: DataFrame) -> DataFrame:
-    """Add the features of the three market indices, and the regime that they imply."""
-    labelled = benchmarks.join(_market_indices(core_indices), "yf_ticker")
+def add_market(rows: DataFrame, indices: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<prefix>_<column>`` of the three market indices."""
     side_by_side = {
         f"{prefix}_{name}": f"max(IF(prefix = '{prefix}', {name}, NULL))"
         for prefix in MARKET_PREFIXES
-        for name in INDEX_FEATURES
+        for name in columns
     }
-    return with_columns(_join_by_date(rows, labelled, side_by_side), REGIME)
-
-
-def add_market_close(
-    rows: DataFrame, index_deliveries: DataFrame, core_indices: DataFrame
-) -> DataFrame:
-    """Add ``nifty50_close`` alone, for jobs that only measure outcomes against the market."""
-    market = index_deliveries.join(core_indices.where("prefix = 'nifty50'"), "yf_ticker", "semi")
-    return _join_by_date(rows, current_bars(market), {"nifty50_close": "max(close)"})
+    by_date = aggregate(indices.where("prefix IS NOT NULL"), ["date"], side_by_side)
+    # One row per date: the calendar bounds the broadcast, whatever the size of the inputs.
+    return rows.join(F.broadcast(by_date), "date", "left")
 
 
-def add_sector(rows: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Add the features of each row's ``sector_proxy_ticker``."""
-    renamed = {"sector_proxy_ticker": "yf_ticker", **dict(zip(SECTOR_COLUMNS, INDEX_FEATURES))}
-    return rows.join(project(benchmarks, ["date"], renamed), ["sector_proxy_ticker", "date"], "left")
+def add_sector(rows: DataFrame, indices: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``sector_<column>`` of each row's ``sector_proxy_ticker``."""
+    renamed = {"sector_proxy_ticker": "yf_ticker", **{f"sector_{name}": name for name in columns}}
+    return rows.join(project(indices, ["date"], renamed), ["sector_proxy_ticker", "date"], "left")

@@ -1,90 +1,68 @@
-"""Technical features of one price history. None of them looks at a later bar.
-
-Each family is a list of steps for :func:`riskpanel.functions.frames.add_steps`. All are plain
-window expressions, so a panel needs one shuffle by ticker, runs no Python, and Catalyst drops
-the features that a job does not read.
-"""
+"""Technical features of one price history. None of them looks at a later bar."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.frames import Formulas, Steps, add_steps
-from riskpanel.functions.history import (
-    BAR_NUMBER,
-    earlier,
-    highest,
-    lag,
-    so_far,
-    tiles_back,
-    total,
-    trailing,
-)
-from riskpanel.functions.scalar import change, flag, literal, ratio
-from riskpanel.operators.quality import RAW_RETURN, is_large_move
+from riskpanel.functions.history import lag
+from riskpanel.functions.scalar import change, flag, ratio
+from riskpanel.operators.quality import is_large_move
+from riskpanel.operators.rolling import Family, Smoothed, Trailing, add_families, outputs
 from riskpanel.sources.tables import BAR_KEY
 
 SESSIONS_PER_YEAR = 252
-LONGEST_WINDOW = 252
 
 
-def outputs(*families: Steps) -> list[str]:
-    """The columns that families add, in order, without their intermediate ones."""
-    names = (name for family in families for step in family for name in step)
-    return [name for name in names if not name.startswith("_")]
+def returns(price: str, horizons: Sequence[int]) -> Family:
+    """The change of a price over each number of bars."""
+    return Family(
+        shifts={f"_{price}_lag_{bars}": lag(price, bars) for bars in horizons},
+        results={f"return_{bars}d": change(price, f"_{price}_lag_{bars}") for bars in horizons},
+    )
 
 
-def feature_table(bars: DataFrame, *families: Steps) -> DataFrame:
-    """Ticker, date and the families' columns, for every bar."""
-    return add_steps(bars, *families).selectExpr(*BAR_KEY, *outputs(*families))
-
-
-def _returns(price: str, *horizons: int) -> Formulas:
-    return {f"return_{bars}d": change(price, lag(price, bars)) for bars in horizons}
-
-
-def _volatility(price: str) -> Steps:
-    """Sample standard deviations of daily returns over 20 and 60 bars.
-
-    The 60-bar variance pools three 20-bar tiles: the variance within them plus that between
-    their means. No large terms cancel, and a constant price gives exactly 0.
-    """
-    means = dict(zip(("_mean_a", "_mean_b", "_mean_c"), tiles_back("_mean_20", 20, 60)))
-    gaps = ("_mean_a - _mean_b", "_mean_a - _mean_c", "_mean_b - _mean_c")
-    between = total([f"({gap}) * ({gap})" for gap in gaps])
-    daily = {
-        20: "sqrt(_variance_20 * 20 / 19)",
-        60: f"sqrt((_variance_within + {between} / 3) * 20 / 59)",
-    }
-    return [
-        {"_daily": change(price, lag(price))},
-        {
-            "_mean_20": trailing("avg", "_daily", 20),
-            "_variance_20": trailing("var_pop", "_daily", 20),
+def volatility(price: str, windows: Sequence[int] = (20, 60)) -> Family:
+    """Sample standard deviations of a price's daily returns, as they are and annualised."""
+    return Family(
+        shifts={"_daily_return": change(price, lag(price))},
+        rolling={f"_spread_{bars}": Trailing("stddev", "_daily_return", bars) for bars in windows},
+        results={
+            f"{basis}_volatility_{bars}d": f"_spread_{bars} * sqrt({sessions})"
+            for basis, sessions in (("daily", 1), ("annualized", SESSIONS_PER_YEAR))
+            for bars in windows
         },
-        {**means, "_variance_within": total(tiles_back("_variance_20", 20, 60))},
-        {
-            **{f"daily_volatility_{bars}d": sql for bars, sql in daily.items()},
-            **{
-                f"annualized_volatility_{bars}d": f"{sql} * sqrt({SESSIONS_PER_YEAR})"
-                for bars, sql in daily.items()
-            },
-        },
-    ]
+    )
 
 
-def _moving_sums(price: str) -> Steps:
-    return [
-        {"_sum_10": trailing("sum", price, 10)},
-        {f"_sum_{bars}": total(tiles_back("_sum_10", 10, bars)) for bars in (20, 50)},
-        {f"_sum_{bars}": total(tiles_back("_sum_50", 50, bars)) for bars in (100, 200)},
-    ]
+def drawdowns(windows: Sequence[int] = (60, 252)) -> Family:
+    """The highest adjusted close of each window, and the fall from it."""
+    return Family(
+        rolling={f"_high_{bars}": Trailing("max", "adj_close", bars) for bars in windows},
+        results={
+            **{f"rolling_high_{bars}d": f"_high_{bars}" for bars in windows},
+            **{f"drawdown_from_{n}d_high": change("adj_close", f"_high_{n}") for n in windows},
+        },
+    )
+
+
+def relative_strength(period: int = 14) -> Family:
+    """Smoothed gains and losses, and the index made from them; null while there is no loss."""
+    move = f"adj_close - {lag('adj_close')}"
+    return Family(
+        shifts={"_gain": f"IF({move} < 0, 0, {move})", "_loss": f"IF({move} >= 0, 0, -({move}))"},
+        rolling={"_gains": Smoothed("_gain", period), "_losses": Smoothed("_loss", period)},
+        results={
+            "avg_gain": "_gains",
+            "avg_loss": "_losses",
+            f"rsi_{period}": f"100 - 100 / (1 + {ratio('_gains', '_losses')})",
+        },
+    )
 
 
-def _mean(bars: int) -> str:
-    return f"(_sum_{bars} / {bars})"
+def _means(price: str, *windows: int) -> dict[str, Trailing]:
+    return {f"_mean_{bars}": Trailing("mean", price, bars) for bars in windows}
 
 
 def _above(value: str, mean: str) -> str:
@@ -92,130 +70,91 @@ def _above(value: str, mean: str) -> str:
     return flag(f"{value} - {mean} > 1e-14 * abs({mean})")
 
 
-def _relative_strength(period: int = 14) -> Steps:
-    """Exponentially smoothed gains and losses, and the index made from them.
-
-    Each change updates an average as ``s = keep * s + share * x``. Unrolled, that is a running
-    sum, ``s_t = exp(-age_t) * sum(share_i * x_i * exp(age_i))``, where ``age`` adds up
-    ``-ln(keep)``, so a window can compute it. To keep ``exp`` finite on any history, ``age``
-    restarts every 500, some 6,700 bars. An era adds the faded total of the one before it;
-    anything older weighs under 1e-217.
-    """
-    alpha, fade, era = f"(1D / {period})", literal(-math.log(1 - 1 / period)), 500
-    old_weight = f"coalesce(pow(1 - {alpha}, _bar - _changed_at), 0)"
-    weight = f"IF(_change IS NULL, NULL, {old_weight} + {alpha})"
-    age = f"{fade} * IF(_change IS NULL, _changed_at, _bar) + {so_far(f'sum(ln({weight}))')}"
-    scaled = f"{alpha} / {weight} * exp(_age % {era})"
-    this_era = "PARTITION BY yf_ticker, _era ORDER BY date ROWS UNBOUNDED PRECEDING"
-    last_era = "PARTITION BY yf_ticker ORDER BY _era RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-
-    def average(term: str) -> str:
-        carried = f"coalesce(sum({term}) OVER ({last_era}), 0) * exp(-{era})"
-        running = f"(sum({term}) OVER ({this_era}) + {carried}) / exp(_age % {era})"
-        return f"IF(_changes >= {period}, {running}, NULL)"
-
-    return [
-        {"_bar": BAR_NUMBER, "_change": f"adj_close - {lag('adj_close')}"},
-        {
-            "_changed_at": earlier("max(IF(_change IS NULL, NULL, _bar))"),
-            "_changes": so_far("count(_change)"),
-        },
-        {"_age": age},
-        {
-            "_era": f"int((_age - _age % {era}) / {era})",
-            "_gain": f"greatest(_change, 0) * {scaled}",
-            "_loss": f"greatest(-_change, 0) * {scaled}",
-        },
-        {"avg_gain": average("_gain"), "avg_loss": average("_loss")},
-        {f"rsi_{period}": f"100 - 100 / (1 + {ratio('avg_gain', 'avg_loss')})"},
-    ]
-
+_PREVIOUS_CLOSE = {"_close_lag_1": lag("close")}
+_RAW_RETURN = change("close", "_close_lag_1")
+_ADJUSTED_RETURNS = returns("adj_close", (1, 5, 20, 60, 120))
 
-RETURNS: Steps = [
-    {
-        "history_days_available": BAR_NUMBER,
-        "prev_close": lag("close"),
-        "prev_adj_close": lag("adj_close"),
-        **_returns("adj_close", 1, 5, 20, 60, 120),
+RETURNS = Family(
+    shifts={**_PREVIOUS_CLOSE, **_ADJUSTED_RETURNS.shifts},
+    results={
+        "history_days_available": "_bar_no",
+        "prev_close": "_close_lag_1",
+        "prev_adj_close": "_adj_close_lag_1",
+        **_ADJUSTED_RETURNS.results,
+        "log_return_1d": f"ln({ratio('adj_close', '_adj_close_lag_1')})",
+        "raw_return_1d": _RAW_RETURN,
     },
-    {
-        "log_return_1d": f"ln({ratio('adj_close', 'prev_adj_close')})",
-        "raw_return_1d": change("close", "prev_close"),
-    },
-]
-
-VOLATILITY: Steps = _volatility("adj_close")
-
-DRAWDOWNS: Steps = [
-    {"_high_12": trailing("max", "adj_close", 12)},
-    {"rolling_high_60d": highest(tiles_back("_high_12", 12, 60))},
-    {"rolling_high_252d": highest(tiles_back("rolling_high_60d", 60, 252))},
-    {f"drawdown_from_{n}d_high": change("adj_close", f"rolling_high_{n}d") for n in (60, 252)},
-]
+)
+VOLATILITY = volatility("adj_close")
+DRAWDOWNS = drawdowns()
+RELATIVE_STRENGTH = relative_strength()
 
-TREND: Steps = [
-    *_moving_sums("adj_close"),
-    {
+TREND = Family(
+    rolling=_means("adj_close", 20, 50, 100, 200),
+    results={
         **{
             name: sql
             for bars in (20, 50, 100, 200)
             for name, sql in (
-                (f"ma_{bars}", _mean(bars)),
-                (f"adj_close_to_ma_{bars}", change("adj_close", _mean(bars))),
+                (f"ma_{bars}", f"_mean_{bars}"),
+                (f"adj_close_to_ma_{bars}", change("adj_close", f"_mean_{bars}")),
             )
         },
-        **{f"above_ma_{bars}": _above("adj_close", _mean(bars)) for bars in (20, 50, 200)},
-        "ma_20_above_ma_50": _above(_mean(20), _mean(50)),
-        "ma_50_above_ma_200": _above(_mean(50), _mean(200)),
+        **{f"above_ma_{bars}": _above("adj_close", f"_mean_{bars}") for bars in (20, 50, 200)},
+        "ma_20_above_ma_50": _above("_mean_20", "_mean_50"),
+        "ma_50_above_ma_200": _above("_mean_50", "_mean_200"),
     },
-]
-
-RELATIVE_STRENGTH: Steps = _relative_strength()
+)
 
-RANGES: Steps = [
-    {
-        "true_range": (
-            f"greatest(high - low, abs(high - {lag('close')}), abs(low - {lag('close')}))"
-        ),
-        "_open_gap": change("open", lag("close")),
-        "_raw_return": RAW_RETURN,
+RANGES = Family(
+    shifts={
+        **_PREVIOUS_CLOSE,
+        "_range": f"greatest(high - low, abs(high - {lag('close')}), abs(low - {lag('close')}))",
     },
-    {"atr_14": trailing("avg", "true_range", 14)},
-    {
-        "atr_14_pct": ratio("atr_14", "close"),
+    rolling={"_range_14": Trailing("mean", "_range", 14)},
+    results={
+        "true_range": "_range",
+        "atr_14": "_range_14",
+        "atr_14_pct": ratio("_range_14", "close"),
         "intraday_range_pct": ratio("high - low", "close"),
-        "open_gap_pct": "_open_gap",
+        "open_gap_pct": change("open", "_close_lag_1"),
         "close_position_in_day_range": ratio("close - low", "high - low"),
-        "large_raw_move_flag": flag(is_large_move("_raw_return")),
+        "large_raw_move_flag": flag(is_large_move(_RAW_RETURN)),
     },
-]
+)
 
-VOLUME: Steps = [
-    {"_volume_20": trailing("sum", "double(volume)", 20), "_turnover": "close * volume"},
-    {
-        **{f"volume_ma_{n}": f"{total(tiles_back('_volume_20', 20, n))} / {n}" for n in (20, 60)},
-        "_turnover_20": trailing("avg", "_turnover", 20),
+VOLUME = Family(
+    shifts={"_turnover": "close * volume"},
+    rolling={
+        **{f"_volume_{bars}": Trailing("mean", "volume", bars) for bars in (20, 60)},
+        "_turnover_20": Trailing("mean", "_turnover", 20),
     },
-    {
-        "volume_ratio_20d": ratio("volume", "volume_ma_20"),
-        "volume_ratio_60d": ratio("volume", "volume_ma_60"),
+    results={
+        **{f"volume_ma_{bars}": f"_volume_{bars}" for bars in (20, 60)},
+        **{f"volume_ratio_{bars}d": ratio("volume", f"_volume_{bars}") for bars in (20, 60)},
         "turnover": "_turnover",
         "turnover_ma_20": "_turnover_20",
         "turnover_ratio_20d": ratio("_turnover", "_turnover_20"),
     },
-]
-
-_INDEX_FAMILIES: tuple[Steps, ...] = (
-    [_returns("close", 1, 5, 20, 60)],
-    _volatility("close"),
-    [
-        *_moving_sums("close"),
-        {f"close_to_ma_{bars}": change("close", _mean(bars)) for bars in (20, 50, 200)},
-    ],
 )
-INDEX_FEATURES = ("close", *outputs(*_INDEX_FAMILIES))
+
+_INDEX_FAMILIES = (
+    returns("close", (1, 5, 20, 60)),
+    volatility("close"),
+    Family(
+        rolling=_means("close", 20, 50, 200),
+        results={f"close_to_ma_{n}": change("close", f"_mean_{n}") for n in (20, 50, 200)},
+    ),
+)
+INDEX_FEATURES = tuple(outputs(*_INDEX_FAMILIES))
+
+
+def feature_table(bars: DataFrame, *families: Family) -> DataFrame:
+    """Ticker, date and the families' columns, for every bar."""
+    columns = outputs(*families)
+    return add_families(bars, *families, needed=columns).selectExpr(*BAR_KEY, *columns)
 
 
-def index_feature_table(bars: DataFrame) -> DataFrame:
-    """Close, returns, volatility and distance from trend of every index bar."""
-    return add_steps(bars, *_INDEX_FAMILIES).selectExpr(*BAR_KEY, *INDEX_FEATURES)
+def add_index_features(closes: DataFrame) -> DataFrame:
+    """Add returns, volatility and distance from trend to the closes of indices."""
+    return add_families(closes, *_INDEX_FAMILIES)

@@ -3,48 +3,59 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from riskpanel.checks import require_columns
-from riskpanel.functions.frames import Steps, add_steps, with_columns
-from riskpanel.functions.history import whole_history
+from riskpanel.checks import require, require_columns
+from riskpanel.functions.frames import add_steps, only_needed, with_columns
+from riskpanel.functions.history import IS_NEWEST_BAR
 from riskpanel.functions.scalar import literal
 from riskpanel.operators import context, features, readiness, targets
+from riskpanel.operators.rolling import Family, add_families, outputs
 from riskpanel.operators.universe import IDENTITY, stock_universe
-from riskpanel.session import in_parallel
+from riskpanel.session import in_parallel, prepare_for_wide_rows
 from riskpanel.sources.tables import BAR_KEY, BAR_VALUES
 from riskpanel.sources.workspace import lookup_table
 
-_WHOLE_HISTORY = (features.RETURNS, features.RELATIVE_STRENGTH, readiness.ACCEPTANCE)
-_ROLLING = (
+_STOCK_FAMILIES = (
+    features.RETURNS,
     features.VOLATILITY,
     features.DRAWDOWNS,
     features.TREND,
     features.RANGES,
     features.VOLUME,
 )
-_LABELS: Steps = [
-    {**targets.EVENT_LABELS, **targets.TARGET_READINESS},
-    *targets.excess_returns("nifty50", "sector"),
-    targets.OUTPERFORM_LABELS,
-]
+_OUTCOME_FAMILIES = (targets.FORWARD_PATHS, targets.EXCESS_RETURNS)
+_FAMILIES = (
+    *_STOCK_FAMILIES,
+    features.RELATIVE_STRENGTH,
+    context.VIX_CHANGE,
+    readiness.ACCEPTANCE,
+    *_OUTCOME_FAMILIES,
+)
+_CONTEXT_STEP = {**context.REGIME_FLAGS, **context.RELATIVE, **readiness.READINESS}
+_LABEL_STEPS = ({**targets.EVENT_LABELS, **targets.TARGET_READINESS}, targets.OUTPERFORM_LABELS)
 
 FEATURE_PANEL_COLUMNS = (
     *BAR_KEY,
     *IDENTITY[1:],
     *BAR_VALUES,
-    *features.outputs(features.RETURNS, *_ROLLING),
+    *outputs(*_STOCK_FAMILIES),
     "rsi_14",
     *context.MARKET_COLUMNS,
-    *context.REGIME,
     *context.PROXY_COLUMNS,
     *context.SECTOR_COLUMNS,
     *context.RELATIVE,
     *readiness.READINESS_COLUMNS,
 )
-TARGET_COLUMNS = tuple(features.outputs(targets.FORWARD_PATHS, _LABELS))
+TARGET_PANEL_COLUMNS = (
+    *FEATURE_PANEL_COLUMNS,
+    *outputs(*_OUTCOME_FAMILIES),
+    *(name for step in _LABEL_STEPS for name in step),
+)
 
 
 @dataclass(frozen=True)
@@ -53,9 +64,8 @@ class PanelInputs:
 
     bars: DataFrame
     stocks: DataFrame
-    benchmarks: DataFrame
-    core_indices: DataFrame
-    verdicts: DataFrame
+    indices: DataFrame
+    verdicts: DataFrame | None = None
 
     @classmethod
     def prepare(
@@ -65,58 +75,70 @@ class PanelInputs:
         core_indices: DataFrame,
         constituents: DataFrame,
         sector_map: DataFrame,
-        reviews: DataFrame,
+        reviews: DataFrame | None = None,
     ) -> PanelInputs:
         """Work out the lookup tables and measure them, so that small ones are broadcast."""
-        universe = stock_universe(constituents)
-        stocks, benchmarks, verdicts = in_parallel(
-            bars.sparkSession,
-            lambda: lookup_table(context.stock_sectors(universe, sector_map, core_indices)),
-            lambda: lookup_table(
-                context.benchmark_features(index_deliveries, core_indices, sector_map)
+        lookups = [
+            context.stock_sectors(stock_universe(constituents), sector_map, core_indices),
+            features.add_index_features(
+                context.benchmark_bars(index_deliveries, core_indices, sector_map)
             ),
-            lambda: lookup_table(readiness.first_verdicts(reviews)),
-        )
-        return cls(bars, stocks, benchmarks, core_indices, verdicts)
-
-
-def _panel(inputs: PanelInputs, skipped: str | None, *more: Steps) -> DataFrame:
-    """The panel, less each ticker's first ``skipped`` bars (a window formula).
-
-    Only the cheap running features need a whole history. Bars that are too old for any wanted
-    bar's windows are dropped before the rolling features and the joins.
-    """
-    start = [{"first_wanted": f"{skipped} + 1"}] if skipped else []
-    rows = add_steps(inputs.bars, *_WHOLE_HISTORY, start)
-    if skipped:
-        rows = rows.where(f"history_days_available > first_wanted - {features.LONGEST_WINDOW}")
-    rows = add_steps(rows, *_ROLLING, *more)
-    rows = rows.join(inputs.verdicts, list(BAR_KEY), "left")
-    rows = context.add_market(rows, inputs.benchmarks, inputs.core_indices)
-    if skipped:
-        rows = rows.where("history_days_available >= first_wanted")
-    rows = context.add_sector(rows.join(inputs.stocks, "yf_ticker", "left"), inputs.benchmarks)
-    rows = with_columns(rows, {**context.RELATIVE, **readiness.READINESS})
-    return rows.selectExpr(*FEATURE_PANEL_COLUMNS, *features.outputs(*more))
-
-
-def feature_panel(inputs: PanelInputs) -> DataFrame:
+        ]
+        if reviews is not None:
+            lookups.append(readiness.first_verdicts(reviews))
+        measured = (partial(lookup_table, rows) for rows in lookups)
+        return cls(bars, *in_parallel(bars.sparkSession, *measured))
+
+    def with_verdicts(self, rows: DataFrame) -> DataFrame:
+        """Add the analysts' verdict on each bar; null where there is none."""
+        if self.verdicts is None:
+            return with_columns(rows, dict.fromkeys(readiness.VERDICT_COLUMNS, "string(NULL)"))
+        return rows.join(self.verdicts, list(BAR_KEY), "left")
+
+    def with_stocks(self, rows: DataFrame) -> DataFrame:
+        """Add identity and sector proxy, after the shuffle by ticker that windows need anyway."""
+        return rows.repartition("yf_ticker").join(self.stocks, "yf_ticker", "left")
+
+    def with_indices(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add some columns of the market indices and of each row's sector proxy."""
+        rows = context.add_market(rows, self.indices, columns)
+        return context.add_sector(rows, self.indices, columns)
+
+
+def _panel(inputs: PanelInputs, columns: Sequence[str], wanted: str) -> DataFrame:
+    """Some columns of the ``wanted`` bars. Only what those columns depend on is worked out."""
+    absent = set(columns) - set(TARGET_PANEL_COLUMNS)
+    require(not absent, f"the panel lacks the columns {', '.join(sorted(absent))}")
+    prepare_for_wide_rows(inputs.bars.sparkSession)
+    needed = {"sector_proxy_ticker", *columns}
+    last_steps = [only_needed(step, needed) for step in reversed((_CONTEXT_STEP, *_LABEL_STEPS))]
+    rows = inputs.with_stocks(inputs.with_verdicts(inputs.bars))
+    rows = inputs.with_indices(rows, context.CLOSE)
+    rows = add_families(rows, *_FAMILIES, wanted=wanted, needed=needed)
+    rows = add_steps(inputs.with_indices(rows, features.INDEX_FEATURES), last_steps[::-1])
+    return rows.selectExpr(*dict.fromkeys([*BAR_KEY, *columns]))
+
+
+def feature_panel(inputs: PanelInputs, columns: Sequence[str] = FEATURE_PANEL_COLUMNS) -> DataFrame:
     """Every stock bar with its identity, features, context and readiness flags."""
-    return _panel(inputs, None)
+    return _panel(inputs, columns, "true")
 
 
-def newest_features(inputs: PanelInputs) -> DataFrame:
-    """Each ticker's newest row of the feature panel, at a fraction of the panel's cost."""
-    return _panel(inputs, f"{whole_history('count(*)')} - 1")
+def newest_features(inputs: PanelInputs, columns: Sequence[str]) -> DataFrame:
+    """Each ticker's newest row of the feature panel, without building the other rows."""
+    return _panel(inputs, columns, IS_NEWEST_BAR)
 
 
-def target_panel(inputs: PanelInputs, since: dt.date | None = None) -> DataFrame:
+def target_panel(
+    inputs: PanelInputs, columns: Sequence[str] = TARGET_PANEL_COLUMNS, since: dt.date | None = None
+) -> DataFrame:
     """The feature panel with outcomes and labels; optionally only its rows from ``since``."""
-    skipped = since and whole_history(f"count_if(date < {literal(since)})")
-    return add_steps(_panel(inputs, skipped, targets.FORWARD_PATHS), _LABELS)
+    return _panel(inputs, columns, f"date >= {literal(since)}" if since else "true")
 
 
-def add_targets(panel: DataFrame) -> DataFrame:
-    """Turn a stored feature panel into the target panel."""
-    require_columns(panel, FEATURE_PANEL_COLUMNS, "the feature panel")
-    return add_steps(panel, [*targets.FORWARD_PATHS, *_LABELS])
+def target_table(panel: DataFrame) -> DataFrame:
+    """The outcomes and labels of a stored feature panel, by ticker and date."""
+    reads = ("adj_close", "nifty50_close", "sector_close", "model_ready_v1", "model_ready_v1_clean")
+    require_columns(panel, (*BAR_KEY, *reads), "the feature panel")
+    outcomes = add_families(panel.select(*BAR_KEY, *reads), *_OUTCOME_FAMILIES)
+    return add_steps(outcomes, _LABEL_STEPS).drop(*reads)

@@ -41,26 +41,28 @@ def per_column(
     return wide.selectExpr(*groups, f"inline(array({', '.join(records)}))")
 
 
-def presence(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Per group and column: its rows, missing values (null or NaN) and infinite values."""
-    doubles = {name for name, kind in rows.dtypes if kind in ("double", "float")}
-
-    def state(name: str) -> str:
-        if name in doubles:
-            return f"IF(nanvl({name}, NULL) IS NULL, 1, IF(abs({name}) = double('inf'), 2, 0))"
-        return f"IF({name} IS NULL, 1, 0)"
-
-    # Rows fall into few patterns of gaps, so patterns are counted first and then taken apart.
-    patterns = project(rows, groups, {"states": f"array({', '.join(map(state, columns))})"})
-    counted = aggregate(patterns, [*groups, "states"], {"copies": "count(*)"})
-    cells = counted.selectExpr(*groups, "copies", "posexplode(states) AS (position, state)")
-    counts = {
-        "row_count": "sum(copies)",
-        "missing_count": "sum(IF(state = 1, copies, 0))",
-        "infinite_count": "sum(IF(state = 2, copies, 0))",
-    }
-    name = f"array({literals(columns)})[position] AS column_name"
-    return aggregate(cells, [*groups, "position"], counts).selectExpr(*groups, name, *counts)
+def null_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Per group and column: ``row_count``, and the nulls among them as ``missing_count``."""
+    present = f"array({', '.join(f'count({name})' for name in columns)})"
+    counts = aggregate(rows, groups, {"row_count": "count(*)", "present": present})
+    return counts.selectExpr(*groups, "row_count", "posexplode(present)").selectExpr(
+        *groups,
+        f"array({literals(columns)})[pos] AS column_name",
+        "row_count",
+        "row_count - col AS missing_count",
+    )
+
+
+def unusable_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column: its missing values (null or NaN) and its infinite ones."""
+
+    def counts(name: str) -> Formulas:
+        return {
+            "missing_count": f"count_if({name} IS NULL OR isnan({name}))",
+            "infinite_count": f"count_if(abs({name}) = double('inf'))",
+        }
+
+    return per_column(rows, columns, counts)
 
 
 def _value_counts(rows: DataFrame, cells: Mapping[str, str]) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.frames import Steps, first_per_key
+from riskpanel.functions.frames import first_per_key
 from riskpanel.functions.history import whole_history
 from riskpanel.functions.scalar import all_present, first_match, flag
 from riskpanel.operators.features import SESSIONS_PER_YEAR
 from riskpanel.operators.quality import BAD_PRICE_CELLS, acceptance_rules
+from riskpanel.operators.rolling import Family
 from riskpanel.sources.tables import BAR_KEY
 
 # The features that a bar must have to be modelled, by where they come from.
@@ -41,24 +42,24 @@ REQUIRED_SECTOR_FEATURES = (
 )
 
 # A stock is judged on its whole history, so unlike a feature this status looks ahead.
-ACCEPTANCE: Steps = [
-    {
+ACCEPTANCE = Family(
+    shifts={
         "_bad_prices": whole_history(f"sum({BAD_PRICE_CELLS})"),
         "_missing_closes": whole_history("count_if(close IS NULL)"),
         "_bars": whole_history("count(*)"),
     },
-    {
+    results={
         "stock_acceptance_status": first_match(
             acceptance_rules("_bad_prices", "_missing_closes", "_bars"), "OK"
         )
     },
-]
+)
 
 _STATUS_FLAGS = {
     "is_research_universe": flag("stock_acceptance_status = 'OK'"),
     "is_limited_history": flag("stock_acceptance_status = 'FLAG_SHORT_HISTORY'"),
 }
-_VERDICT_COLUMNS = ("large_move_reason", "review_status")
+VERDICT_COLUMNS = ("large_move_reason", "review_status")
 _VERDICT_FLAGS = {
     "large_move_review_flag": flag("review_status IS NOT NULL"),
     "manual_review_large_move_flag": flag("review_status = 'MANUAL_REVIEW'"),
@@ -83,7 +84,7 @@ READINESS = {**_STATUS_FLAGS, **_VERDICT_FLAGS, **_READY_FLAGS}
 READINESS_COLUMNS = (
     "stock_acceptance_status",
     *_STATUS_FLAGS,
-    *_VERDICT_COLUMNS,
+    *VERDICT_COLUMNS,
     *_VERDICT_FLAGS,
     *_READY_FLAGS,
 )
@@ -92,4 +93,4 @@ READINESS_COLUMNS = (
 def first_verdicts(reviews: DataFrame) -> DataFrame:
     """The first verdict that analysts entered for each bar."""
     first = first_per_key(reviews.where(all_present(BAR_KEY)), BAR_KEY, "review_id")
-    return first.selectExpr(*BAR_KEY, *_VERDICT_COLUMNS)
+    return first.selectExpr(*BAR_KEY, *VERDICT_COLUMNS)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from riskpanel.checks import require, require_columns
 from riskpanel.functions.frames import aggregate, constant_table, project, with_columns
 from riskpanel.functions.scalar import percent
-from riskpanel.operators.context import REGIME, RELATIVE
-from riskpanel.operators.profiling import numeric_columns, presence
+from riskpanel.operators.context import REGIME_COLUMNS, RELATIVE
+from riskpanel.operators.profiling import null_counts, numeric_columns
 from riskpanel.operators.splits import DEFAULT_RULES, SPLITS, SplitRules
 from riskpanel.sources.tables import PRICES
 
-IS_LABELLED = "target_ready_v1_20d = 1"
+LABELLED_FLAG = "target_ready_v1_20d"
+IS_LABELLED = f"{LABELLED_FLAG} = 1"
 
 _RAW_LEVELS = (*PRICES, "volume", "prev_close", "prev_adj_close")
 _FORBIDDEN = ("leaking", "non_numeric", "control_flag")
@@ -46,7 +47,7 @@ MODEL_FEATURES = (
     *_index_block("indiavix"),
     *_index_block("sector"),
     *RELATIVE,
-    *REGIME,
+    *REGIME_COLUMNS,
 )
 
 
@@ -80,7 +81,7 @@ def screen_columns(panel: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
         [(name, column_verdict(name, name in numeric), name in features) for name in panel.columns],
         "column_name string, verdict string, is_model_feature boolean",
     )
-    counts = presence(panel.where(IS_LABELLED), panel.columns)
+    counts = null_counts(panel.where(IS_LABELLED), panel.columns)
     values = "coalesce(row_count - missing_count, 0)"
     return verdicts.join(counts, "column_name", "left").selectExpr(
         "column_name",
@@ -101,7 +102,7 @@ def missing_by_split(
 ) -> DataFrame:
     """How often each feature is missing, in the whole target panel and in each split."""
     tagged = with_columns(panel, {"split": f"IF({IS_LABELLED}, {rules.split}, NULL)"})
-    counts = presence(tagged, features, ["split"]).withColumnRenamed("column_name", "feature")
+    counts = null_counts(tagged, features, ["split"]).withColumnRenamed("column_name", "feature")
 
     def share(scope: str) -> str:
         return percent(*(f"sum(IF({scope}, {n}, 0))" for n in ("missing_count", "row_count")))

@@ -7,14 +7,16 @@ flag, so that it can be kept out of a model's inputs by name.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.frames import Formulas, Steps, add_steps
-from riskpanel.functions.history import highest, lead, lowest, tiles_ahead, upcoming
+from riskpanel.functions.frames import Formulas
+from riskpanel.functions.history import lead
 from riskpanel.functions.scalar import all_present, change, first_match, flag, literal, ratio
 from riskpanel.operators.bars import current_bars
-from riskpanel.operators.context import add_market_close
+from riskpanel.operators.context import CLOSE, add_market, benchmark_bars
+from riskpanel.operators.rolling import Family, Upcoming, add_families
 from riskpanel.sources.tables import BAR_KEY
 
 HORIZONS = (5, 20, 60)
@@ -45,37 +47,48 @@ _SCENARIOS = {
 }
 
 
-def _path(bars: int) -> Formulas:
-    end, low, high = f"_end_{bars}", f"_low_{bars}", f"_top_{bars}"
-    return {
-        f"future_adj_close_{bars}d": end,
-        f"future_return_{bars}d": change(end, "adj_close"),
-        f"future_min_adj_close_{bars}d": low,
-        f"future_max_adj_close_{bars}d": high,
-        f"future_min_return_{bars}d": change(low, "adj_close"),
-        f"future_max_return_{bars}d": change(high, "adj_close"),
-        f"target_available_{bars}d": flag(f"{ratio(end, 'adj_close')} IS NOT NULL"),
-        f"path_target_available_{bars}d": flag(f"{low} IS NOT NULL"),
-    }
-
+def forward_paths(horizons: Sequence[int] = HORIZONS) -> Family:
+    """Where the adjusted close ends after each horizon, and how low and high it goes."""
+    shifts, rolling, results = {}, {}, {}
+    for bars in horizons:
+        end, low, top = f"_adj_close_lead_{bars}", f"_low_ahead_{bars}", f"_top_ahead_{bars}"
+        shifts[end] = lead("adj_close", bars)
+        rolling |= {low: Upcoming("min", "adj_close", bars), top: Upcoming("max", "adj_close", bars)}
+        results |= {
+            f"future_adj_close_{bars}d": end,
+            f"future_return_{bars}d": change(end, "adj_close"),
+            f"future_min_adj_close_{bars}d": low,
+            f"future_max_adj_close_{bars}d": top,
+            f"future_min_return_{bars}d": change(low, "adj_close"),
+            f"future_max_return_{bars}d": change(top, "adj_close"),
+            f"target_available_{bars}d": flag(f"{ratio(end, 'adj_close')} IS NOT NULL"),
+            f"path_target_available_{bars}d": flag(f"{low} IS NOT NULL"),
+        }
+    return Family(results, shifts, rolling)
+
+
+def excess_returns(benchmarks: Sequence[str], horizons: Sequence[int] = HORIZONS) -> Family:
+    """Each benchmark's forward return, and the stock's excess over it.
 
-def _extremes(tile: int, bars: int) -> Formulas:
-    return {
-        f"_low_{bars}": lowest(tiles_ahead(f"_low_{tile}", tile, bars)),
-        f"_top_{bars}": highest(tiles_ahead(f"_top_{tile}", tile, bars)),
-    }
+    The attached ``<benchmark>_close`` is followed over the stock's own bars, so both returns
+    span the same dates even where the stock has gaps.
+    """
+    shifts, results = {}, {}
+    for benchmark in benchmarks:
+        for bars in horizons:
+            own, end = f"_adj_close_lead_{bars}", f"_{benchmark}_lead_{bars}"
+            shifts |= {own: lead("adj_close", bars), end: lead(f"{benchmark}_close", bars)}
+            ours, theirs = change(own, "adj_close"), change(end, f"{benchmark}_close")
+            results |= {
+                f"future_{benchmark}_close_{bars}d": end,
+                f"future_{benchmark}_return_{bars}d": theirs,
+                f"future_excess_return_{bars}d_vs_{benchmark}": f"{ours} - {theirs}",
+            }
+    return Family(results, shifts)
 
 
-FORWARD_PATHS: Steps = [
-    {
-        **{f"_end_{bars}": lead("adj_close", bars) for bars in HORIZONS},
-        "_low_5": upcoming("min", "adj_close", 5),
-        "_top_5": upcoming("max", "adj_close", 5),
-    },
-    _extremes(5, 20),
-    _extremes(20, 60),
-    {name: sql for bars in HORIZONS for name, sql in _path(bars).items()},
-]
+FORWARD_PATHS = forward_paths()
+EXCESS_RETURNS = excess_returns(("nifty50", "sector"))
 
 
 def _known(bars: int) -> str:
@@ -119,25 +132,12 @@ OUTPERFORM_LABELS = _only_if(
     },
 )
 
-
-def excess_returns(*benchmarks: str) -> Steps:
-    """Each benchmark's forward return, and the stock's excess over it.
-
-    Needs ``<benchmark>_close`` and the forward paths. The benchmark is followed over the
-    stock's own bars, so both returns span the same dates even where the stock has gaps.
-    """
-    ends, results = {}, {}
-    for benchmark in benchmarks:
-        for bars in HORIZONS:
-            end = f"_{benchmark}_{bars}"
-            gain = change(end, f"{benchmark}_close")
-            ends[end] = lead(f"{benchmark}_close", bars)
-            results |= {
-                f"future_{benchmark}_close_{bars}d": end,
-                f"future_{benchmark}_return_{bars}d": gain,
-                f"future_excess_return_{bars}d_vs_{benchmark}": f"future_return_{bars}d - {gain}",
-            }
-    return [ends, results]
+# The labels whose values are numbered classes.
+CLASS_LABELS = [
+    name
+    for name in (*EVENT_LABELS, *OUTPERFORM_LABELS)
+    if name not in ("target_scenario_20d", "future_upside_downside_ratio_20d")
+]
 
 
 def realised_returns(
@@ -147,7 +147,8 @@ def realised_returns(
 
     Outcomes need no earlier bar, so the date filter goes all the way to the scan.
     """
-    bars = current_bars(deliveries.where(f"date >= {literal(since)}"))
-    bars = add_market_close(bars, index_deliveries, core_indices)
-    outcomes = add_steps(bars, [*FORWARD_PATHS, *excess_returns("nifty50")])
+    recent = f"date >= {literal(since)}"
+    market = benchmark_bars(index_deliveries.where(recent), core_indices)
+    bars = add_market(current_bars(deliveries.where(recent)), market, CLOSE)
+    outcomes = add_families(bars, FORWARD_PATHS, EXCESS_RETURNS, needed=REALISED_RETURNS)
     return outcomes.selectExpr(*BAR_KEY, *REALISED_RETURNS).where(all_present(REALISED_RETURNS))

@@ -13,7 +13,7 @@ from riskpanel.functions.scalar import literal
 from riskpanel.models.stored import add_probabilities
 from riskpanel.operators import backtest, ranking
 from riskpanel.operators.panel import target_panel
-from riskpanel.operators.profiling import presence
+from riskpanel.operators.profiling import null_counts
 from riskpanel.operators.reconcile import reconcile
 from riskpanel.operators.scores import production_scores
 from riskpanel.operators.screening import require_safe_features
@@ -21,7 +21,7 @@ from riskpanel.operators.splits import DEFAULT_RULES
 from riskpanel.operators.targets import REALISED_RETURNS
 from riskpanel.plans.inputs import panel_inputs, scores_and_outcomes
 from riskpanel.plans.publishing import markdown_table
-from riskpanel.plans.snapshots import load_forests
+from riskpanel.plans.snapshots import inputs_and_forests
 from riskpanel.session import in_parallel
 from riskpanel.sources.exports import export_table
 from riskpanel.sources.folder import Folder
@@ -45,14 +45,13 @@ def eligibility_funnel(
 
     For ``explain_date``, the excluded stocks and each outcome's missing count are written.
     """
-    panel = target_panel(panel_inputs(spark, data_dir), since=START)
+    panel = target_panel(panel_inputs(spark, data_dir), backtest.PANEL_COLUMNS, since=START)
     if explain_date is not None:
-        flags = ("model_ready_v1", "target_ready_v1_clean_20d")
-        panel = materialize(panel.select(*BAR_KEY, *flags, *backtest.OUTCOMES))
+        panel = materialize(panel)
         day = panel.where(f"date = {literal(explain_date)}")
         reports = {
             "excluded_stocks": backtest.exclusions(day),
-            "missing_outcomes": presence(day, backtest.OUTCOMES),
+            "missing_outcomes": null_counts(day, backtest.OUTCOMES),
         }
         job_folder(spark, "eligibility_funnel", output_dir).write_reports(reports)
     return backtest.funnel(panel)
@@ -132,12 +131,8 @@ def class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible stocks of each rebalance date, scored by the stored forests and ranked."""
-    panel, forests = in_parallel(
-        spark,
-        lambda: target_panel(panel_inputs(spark, data_dir), since=START),
-        lambda: load_forests(spark, data_dir),
-    )
-    features = forests["outperform"].inputs.features
+    inputs, forests, features = inputs_and_forests(spark, data_dir)
+    panel = target_panel(inputs, (*backtest.PANEL_COLUMNS, *features), since=START)
     require_columns(panel, backtest.OUTCOMES, "the target panel")
     require_safe_features(panel, features)
     eligible = panel.where(backtest.IS_ELIGIBLE).selectExpr(*BAR_KEY, *backtest.OUTCOMES, *features)

@@ -14,9 +14,9 @@ from riskpanel.functions.scalar import flag, ratio
 from riskpanel.models.preprocessing import Preprocessing
 from riskpanel.operators import screening, splits
 from riskpanel.operators.panel import target_panel
-from riskpanel.operators.profiling import presence
-from riskpanel.operators.screening import IS_LABELLED, MODEL_FEATURES
-from riskpanel.operators.targets import EVENT_LABELS, LABELS, OUTPERFORM_LABELS
+from riskpanel.operators.profiling import unusable_counts
+from riskpanel.operators.screening import IS_LABELLED, LABELLED_FLAG, MODEL_FEATURES
+from riskpanel.operators.targets import CLASS_LABELS, LABELS
 from riskpanel.plans.inputs import panel_inputs
 from riskpanel.session import in_parallel
 from riskpanel.sources.folder import Folder
@@ -26,15 +26,20 @@ from riskpanel.sources.workspace import job_folder, materialize
 log = logging.getLogger(__name__)
 
 
-def labelled_rows(panel: DataFrame, columns: Sequence[str] = ()) -> tuple[DataFrame, splits.Purge]:
-    """A target panel's labelled rows with ``split``, ``purged``, both labels and ``columns``."""
-    labels = tuple(LABELS.values())
-    rows = materialize(panel.where(IS_LABELLED).selectExpr(*BAR_KEY, *labels, *columns))
+def labelled_panel(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The target panel's labelled rows, with both training labels and ``columns``."""
+    wanted = (*LABELS.values(), *columns, LABELLED_FLAG)
+    return target_panel(panel_inputs(spark, data_dir), wanted).where(IS_LABELLED).drop(LABELLED_FLAG)
+
+
+def split_rows(labelled: DataFrame) -> tuple[DataFrame, splits.Purge]:
+    """Materialize labelled rows and add ``split`` and ``purged`` after their key."""
+    rows = materialize(labelled)
     purge = splits.find_purge(rows)
     for split in purge.unusable:
         log.warning("the %s period has too few dates to keep any after purging", split)
-    marked = splits.add_split(rows, purge)
-    return marked.selectExpr(*BAR_KEY, "split", "purged", *labels, *columns), purge
+    layout = dict.fromkeys([*BAR_KEY, "split", "purged", *rows.columns])
+    return splits.add_split(rows, purge).selectExpr(*layout), purge
 
 
 def purged_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,7 +47,7 @@ def purged_split(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Writes the purged dates of each boundary, and which periods were too short to survive.
     """
-    rows, purge = labelled_rows(target_panel(panel_inputs(spark, data_dir)))
+    rows, purge = split_rows(labelled_panel(spark, data_dir))
     out = job_folder(spark, "purged_split", output_dir)
     out.write("purged_dates", purge.table(rows), "csv")
     out.write_json("purge.json", asdict(purge))
@@ -54,7 +59,7 @@ def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     The statistics are written to ``preprocessing.json``.
     """
-    rows, _ = labelled_rows(target_panel(panel_inputs(spark, data_dir)), MODEL_FEATURES)
+    rows, _ = split_rows(labelled_panel(spark, data_dir, MODEL_FEATURES))
     kept = rows.where("NOT purged")
     inputs = Preprocessing.fit(kept.where("split = 'train'"), MODEL_FEATURES, scaled=True)
     job_folder(spark, "model_matrix", output_dir).write_json("preprocessing.json", asdict(inputs))
@@ -63,15 +68,13 @@ def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the class balance of every 20-bar label: overall, per split and per year."""
-    panel = target_panel(panel_inputs(spark, data_dir))
-    kinds = dict(panel.dtypes)
-    labels = [name for name in (*EVENT_LABELS, *OUTPERFORM_LABELS) if kinds[name] == "int"]
-    return splits.label_shares(panel.where(IS_LABELLED), labels)
+    return splits.label_shares(labelled_panel(spark, data_dir, CLASS_LABELS), CLASS_LABELS)
 
 
 def feature_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each model feature is missing, in the whole panel and in each split."""
-    return screening.missing_by_split(target_panel(panel_inputs(spark, data_dir)))
+    panel = target_panel(panel_inputs(spark, data_dir), (*MODEL_FEATURES, LABELLED_FLAG))
+    return screening.missing_by_split(panel)
 
 
 def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +85,7 @@ def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = target_panel(panel_inputs(spark, data_dir)).where(IS_LABELLED)
+    rows = labelled_panel(spark, data_dir)
     return splits.class_counts(with_columns(rows, {"split": splits.DEFAULT_RULES.split}))
 
 
@@ -114,7 +117,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_splits(out: Folder, rows: DataFrame) -> DataFrame:
-    """Check the splits of :func:`labelled_rows`, write their audit and check the written copy."""
+    """Check the splits of :func:`split_rows`, write their audit and check the written copy."""
     audit, total = in_parallel(out.spark, lambda: materialize(splits.split_audit(rows)), rows.count)
     splits.check_split_audit(audit, total)
     require_same_rows(audit, out.store("split_audit", audit, "csv"), what="the saved split audit")
@@ -129,14 +132,14 @@ def model_data_audit(
     Writes the audit, the feature list with missing and infinite counts, class counts, purged
     dates, and ``data_contract.json``, which sums them up for later training runs.
     """
-    panel = target_panel(panel_inputs(spark, data_dir))
+    panel = labelled_panel(spark, data_dir, MODEL_FEATURES)
     screening.require_safe_features(panel, MODEL_FEATURES)
-    rows, purge = labelled_rows(panel, MODEL_FEATURES)
+    rows, purge = split_rows(panel)
     out = job_folder(spark, "model_data_audit", output_dir)
 
     def audit_features() -> list:
-        gaps = presence(rows, MODEL_FEATURES).withColumnRenamed("column_name", "feature")
-        listed = screening.feature_list(rows).join(gaps, "feature", "left").fillna(0)
+        gaps = unusable_counts(rows, MODEL_FEATURES).withColumnRenamed("column_name", "feature")
+        listed = screening.feature_list(rows).join(gaps, "feature")
         return out.store("features", listed.orderBy("feature_order"), "csv").collect()
 
     tables = {"class_counts": splits.class_counts(rows.where("NOT purged"))}

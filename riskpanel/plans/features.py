@@ -4,104 +4,105 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.frames import Steps, add_steps, project
+from riskpanel.functions.frames import project, with_columns
 from riskpanel.operators import context, features, targets
 from riskpanel.operators.bars import current_bars
+from riskpanel.operators.features import INDEX_FEATURES, add_index_features, feature_table
 from riskpanel.operators.panel import feature_panel, target_panel
 from riskpanel.operators.readiness import READINESS_COLUMNS
-from riskpanel.operators.universe import stock_universe
+from riskpanel.operators.rolling import add_families
 from riskpanel.plans.inputs import PANEL_TABLES, panel_inputs, stock_bars
-from riskpanel.session import in_parallel
 from riskpanel.sources.tables import BAR_KEY, read_table, read_tables
-from riskpanel.sources.workspace import job_folder, lookup_table
+from riskpanel.sources.workspace import job_folder
+
+_ALL_INDEX_COLUMNS = (*context.CLOSE, *INDEX_FEATURES)
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each stock's history length, previous closes and returns over 1 to 120 bars."""
-    return features.feature_table(stock_bars(spark, data_dir), features.RETURNS)
+    return feature_table(stock_bars(spark, data_dir), features.RETURNS)
 
 
 def volatility_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each stock's rolling volatility and its fall from 60-bar and yearly highs."""
     bars = stock_bars(spark, data_dir)
-    return features.feature_table(bars, features.VOLATILITY, features.DRAWDOWNS)
+    return feature_table(bars, features.VOLATILITY, features.DRAWDOWNS)
 
 
 def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each stock's moving averages, its distance from them and its trend flags."""
-    return features.feature_table(stock_bars(spark, data_dir), features.TREND)
+    return feature_table(stock_bars(spark, data_dir), features.TREND)
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 14-bar relative strength index over each stock's whole history."""
-    return features.feature_table(stock_bars(spark, data_dir), features.RELATIVE_STRENGTH)
+    return feature_table(stock_bars(spark, data_dir), features.RELATIVE_STRENGTH)
 
 
 def range_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each stock's true range, its 14-bar average, opening gap and bar shape."""
-    return features.feature_table(stock_bars(spark, data_dir), features.RANGES)
+    return feature_table(stock_bars(spark, data_dir), features.RANGES)
 
 
 def volume_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each stock's daily volume and traded value with their recent averages."""
-    return features.feature_table(stock_bars(spark, data_dir), features.VOLUME)
+    return feature_table(stock_bars(spark, data_dir), features.VOLUME)
 
 
 def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute returns, volatility and distance from trend for every index."""
-    return features.index_feature_table(current_bars(read_table(spark, data_dir, "index_bars")))
+    bars = current_bars(read_table(spark, data_dir, "index_bars"))
+    return add_index_features(bars.select(*BAR_KEY, "close"))
 
 
 def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the two market indices, the volatility index and regime flags to every stock bar."""
-    stocks, indices, core = read_tables(spark, data_dir, *PANEL_TABLES[:3])
-    rows = context.add_market(current_bars(stocks), context.benchmark_features(indices, core), core)
-    return rows.selectExpr(*BAR_KEY, *context.MARKET_COLUMNS, *context.REGIME)
-
-
-def _with_benchmarks(spark: SparkSession, data_dir: str, *families: Steps) -> DataFrame:
-    """Stock bars with some feature families, and with market and sector context."""
-    stocks, indices, core, constituents, sectors = read_tables(spark, data_dir, *PANEL_TABLES[:5])
-    proxies, benchmarks = in_parallel(
-        spark,
-        lambda: lookup_table(context.stock_sectors(stock_universe(constituents), sectors, core)),
-        lambda: lookup_table(context.benchmark_features(indices, core, sectors)),
-    )
-    rows = context.add_market(add_steps(current_bars(stocks), *families), benchmarks, core)
-    return context.add_sector(rows.join(proxies, "yf_ticker", "left"), benchmarks)
+    deliveries, *market_tables = read_tables(spark, data_dir, *PANEL_TABLES[:3])
+    market = context.benchmark_bars(*market_tables)
+    rows = context.add_market(current_bars(deliveries), market, context.CLOSE)
+    rows = add_families(rows, context.VIX_CHANGE)
+    rows = context.add_market(rows, add_index_features(market), INDEX_FEATURES)
+    return with_columns(rows, context.REGIME_FLAGS).selectExpr(*BAR_KEY, *context.MARKET_COLUMNS)
 
 
 def sector_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every stock bar the features of the index that stands for its industry."""
-    columns = (*BAR_KEY, "industry", *context.PROXY_COLUMNS, *context.SECTOR_COLUMNS)
-    return _with_benchmarks(spark, data_dir).selectExpr(*columns)
+    inputs = panel_inputs(spark, data_dir, reviews=False)
+    listed = inputs.bars.join(inputs.stocks, "yf_ticker", "left")
+    rows = context.add_sector(listed, inputs.indices, _ALL_INDEX_COLUMNS)
+    return rows.selectExpr(*BAR_KEY, "industry", *context.PROXY_COLUMNS, *context.SECTOR_COLUMNS)
 
 
 def benchmark_relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each stock's return and volatility against the market and its sector."""
-    rows = _with_benchmarks(spark, data_dir, features.RETURNS, features.VOLATILITY)
-    return project(rows, BAR_KEY, context.RELATIVE)
+    inputs = panel_inputs(spark, data_dir, reviews=False)
+    own = ("return_20d", "return_60d", "annualized_volatility_20d", "sector_proxy_ticker")
+    listed = inputs.with_stocks(inputs.bars)
+    rows = add_families(listed, features.RETURNS, features.VOLATILITY, needed=own)
+    return project(inputs.with_indices(rows, INDEX_FEATURES), BAR_KEY, context.RELATIVE)
 
 
 def feature_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark which bars may be modelled, by acceptance, analysts' verdicts and complete features."""
-    return feature_panel(panel_inputs(spark, data_dir)).selectExpr(*BAR_KEY, *READINESS_COLUMNS)
+    return feature_panel(panel_inputs(spark, data_dir), READINESS_COLUMNS)
 
 
 def forward_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each price ended, and how low and high it went, 5, 20 and 60 bars on."""
-    return features.feature_table(stock_bars(spark, data_dir), targets.FORWARD_PATHS)
+    return feature_table(stock_bars(spark, data_dir), targets.FORWARD_PATHS)
 
 
 def event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every bar by its next 20: gains, falls, return bucket and risk-reward scenario."""
-    return project(forward_paths(spark, data_dir), BAR_KEY, targets.EVENT_LABELS)
+    paths = feature_table(stock_bars(spark, data_dir), targets.forward_paths([20]))
+    return project(paths, BAR_KEY, targets.EVENT_LABELS)
 
 
 def forward_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much each stock went on to beat the market and its sector."""
-    rows = _with_benchmarks(spark, data_dir, targets.FORWARD_PATHS)
-    return features.feature_table(rows, targets.excess_returns("nifty50", "sector"))
+    inputs = panel_inputs(spark, data_dir, reviews=False)
+    rows = inputs.with_indices(inputs.with_stocks(inputs.bars), context.CLOSE)
+    return feature_table(rows, targets.EXCESS_RETURNS)
 
 
 def build_feature_panel(

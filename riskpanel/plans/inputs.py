@@ -25,9 +25,9 @@ def stock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "stock_bars"))
 
 
-def panel_inputs(spark: SparkSession, data_dir: str) -> PanelInputs:
-    """Everything that the feature and target panels are built from."""
-    deliveries, *lookups = read_tables(spark, data_dir, *PANEL_TABLES)
+def panel_inputs(spark: SparkSession, data_dir: str, reviews: bool = True) -> PanelInputs:
+    """Everything that the panels are built from; optionally without the analysts' verdicts."""
+    deliveries, *lookups = read_tables(spark, data_dir, *PANEL_TABLES[: None if reviews else -1])
     return PanelInputs.prepare(current_bars(deliveries), *lookups)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 TASK_ROWS_SETTING = "spark.riskpanel.maxRowsPerTask"
 BROADCAST_ROWS_SETTING = "spark.riskpanel.maxBroadcastRows"
 
+_METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
 
 def session_builder(app_name: str = "riskpanel") -> SparkSession.Builder:
     """A builder with settings that suit the jobs. No result depends on them."""
@@ -21,9 +23,22 @@ def session_builder(app_name: str = "riskpanel") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Jobs share most of their stages; these let them share the compiled code as well.
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
     )
 
 
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Keep generated methods within the JVM's JIT limit, unless the session sets its own.
+
+    A fused stage over some eighty columns exceeds 8,000 bytes of bytecode, and the JVM would
+    interpret it for ever. With this limit Spark compiles such a stage operator by operator.
+    """
+    if spark.conf.get(_METHOD_BYTES_SETTING, None) is None:
+        spark.conf.set(_METHOD_BYTES_SETTING, "8000")
+
+
 def max_task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may put in order."""
     return int(spark.conf.get(TASK_ROWS_SETTING, "500000"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +117,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return in_parallel(spark, *(partial(read_table, spark, data_dir, name) for name in tables))
 
 
+def table_versions(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, list]:
+    """Facts about the tables' files that change when the tables do."""
+    data = Folder(spark, str(data_dir))
+    names = (f"{table}.{kind}" for table in tables for kind in ("parquet", "csv"))
+    return {name: data.size_and_age(name) for name in names if data.exists(name)}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -7,12 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.frames import add_steps, aggregate, first_per_key, project
-from riskpanel.functions.history import whole_history
+from riskpanel.functions.frames import aggregate, first_per_key, project
+from riskpanel.functions.history import IS_NEWEST_BAR
 from riskpanel.functions.scalar import finite, literal
 from riskpanel.operators import features
 from riskpanel.operators.bars import current_deliveries, undated_deliveries
 from riskpanel.operators.quality import BAD_PRICE_CELLS, large_moves
+from riskpanel.operators.rolling import add_families
 from riskpanel.session import in_parallel
 from riskpanel.sources.folder import Folder
 from riskpanel.sources.stored_table import StoredTable
@@ -30,6 +31,13 @@ INDICATORS = (
     "rsi_14",
 )
 
+_FAMILIES = (
+    features.RETURNS,
+    features.VOLATILITY,
+    features.DRAWDOWNS,
+    features.TREND,
+    features.RELATIVE_STRENGTH,
+)
 _VERSIONED_KEY = (*BAR_KEY, "fetched_at", "bar_id")
 
 
@@ -126,11 +134,8 @@ def stream_large_move_alerts(
 
 
 def _newest_indicators(bars: DataFrame) -> DataFrame:
-    length = [{"bars": whole_history("count(*)")}]
-    rows = add_steps(bars, features.RETURNS, features.RELATIVE_STRENGTH, length)
-    rows = rows.where(f"history_days_available > bars - {features.LONGEST_WINDOW}")
-    rows = add_steps(rows, features.VOLATILITY, features.DRAWDOWNS, features.TREND)
-    return rows.where("history_days_available = bars").select(*BAR_KEY, *INDICATORS)
+    newest = add_families(bars, *_FAMILIES, wanted=IS_NEWEST_BAR, needed=INDICATORS)
+    return newest.select(*BAR_KEY, *INDICATORS)
 
 
 def stream_latest_indicators(
@@ -147,7 +152,7 @@ def stream_latest_indicators(
     so a late or corrected bar counts as if it had come on time.
     """
     stream = stream_table(spark, data_dir, "stock_bars", files_per_batch)
-    stream = stream.select(*_VERSIONED_KEY, "close", "adj_close")
+    stream = stream.select(*_VERSIONED_KEY, "adj_close")
     out = job_folder(spark, "stream_latest_indicators", output_dir)
     board = StoredTable(out / "indicators", _newest_indicators(_no_rows(stream)).schema)
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.frames import add_steps, aggregate, with_columns
-from riskpanel.functions.history import whole_history
+from riskpanel.functions.frames import aggregate, with_columns
+from riskpanel.functions.history import lead, whole_history
 from riskpanel.operators import features, targets
 from riskpanel.operators.bars import current_deliveries
+from riskpanel.operators.rolling import add_families
 from riskpanel.sources.stored_table import StoredTable
 from riskpanel.sources.tables import BAR_KEY, read_table
 from riskpanel.sources.workspace import job_folder, materialize
@@ -23,8 +24,8 @@ PANEL_VALUES = (
 )
 LOOK_AHEAD = 20
 
-# The panel keeps each bar's version and prices, so that a refresh needs no old deliveries.
-_DELIVERED = ("fetched_at", "bar_id", "close", "adj_close")
+# The panel keeps each bar's version and price, so that a refresh needs no old deliveries.
+_DELIVERED = ("fetched_at", "bar_id", "adj_close")
 _FAMILIES = (
     features.RETURNS,
     features.VOLATILITY,
@@ -37,8 +38,8 @@ _PANEL = (*BAR_KEY, *_DELIVERED, "is_new", *PANEL_VALUES)
 
 def initial_panel(deliveries: DataFrame) -> DataFrame:
     """The panel of a first load, in which no bar counts as new."""
-    bars = with_columns(current_deliveries(deliveries), {"is_new": "false"})
-    return add_steps(bars, *_FAMILIES).selectExpr(*_PANEL)
+    rows = add_families(current_deliveries(deliveries), *_FAMILIES, needed=_PANEL)
+    return with_columns(rows, {"is_new": "false"}).selectExpr(*_PANEL)
 
 
 def revised_rows(panel: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ def revised_rows(panel: DataFrame, deliveries: DataFrame) -> DataFrame:
             "delivered": "bool_or(delivered)",
         },
     ).selectExpr(*BAR_KEY, "bar.*", "is_new", "delivered")
-    first = whole_history("min(IF(delivered, history_days_available, NULL))")
-    rows = add_steps(bars, *_FAMILIES, [{}, {"first_delivered": first}])
-    return rows.where(f"history_days_available >= first_delivered - {LOOK_AHEAD}").select(*_PANEL)
+    first_delivered = whole_history("min(IF(delivered, date, NULL))")
+    affected = f"coalesce({lead('date', LOOK_AHEAD)} >= {first_delivered}, true)"
+    return add_families(bars, *_FAMILIES, wanted=affected, needed=_PANEL).selectExpr(*_PANEL)
 
 
 def _replace_bars(stored: DataFrame, revised: DataFrame) -> DataFrame:
