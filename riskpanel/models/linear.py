@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import DataFrame
 
 from riskpanel.functions.frames import with_columns
@@ -11,21 +13,27 @@ from riskpanel.models.data import TrainingData
 from riskpanel.operators.targets import LABELS
 
 
-def fit_logistic(
-    data: TrainingData, train: DataFrame, target: str, balanced: bool
-) -> LogisticRegressionModel:
+def fit_logistic(data: TrainingData, train: DataFrame, target: str, balanced: bool) -> PipelineModel:
     """Minimise the summed weighted log loss plus half the squared coefficients.
 
     MLlib averages the loss over the weights, which add up to the row count either way, so the
-    penalty is divided by that count. The inputs are already standardised.
+    penalty is divided by that count. Many features are nearly collinear, which costs L-BFGS
+    hundreds of passes; a rotation onto principal axes removes that and leaves the penalty, and
+    so the solution, as it is. Axes along which no training row varies are left out.
     """
+    axes = PCA(k=len(data.inputs.features), inputCol="features", outputCol="rotated").fit(train)
+    varying = [axis for axis, share in enumerate(axes.explainedVariance) if share > 1e-14] or [0]
+    rotation = [axes, VectorSlicer(inputCol="rotated", outputCol="inputs", indices=varying)]
+
     label = LABELS[target]
     negative, positive = map(literal, data.balancing_weights(target) if balanced else (1.0, 1.0))
+    weighted = with_columns(train, {"weight": f"IF({label} = 1, {positive}, {negative})"})
     regression = LogisticRegression(
+        featuresCol="inputs",
         labelCol=label,
         weightCol="weight",
         regParam=1 / data.size(),
         standardization=False,
         maxIter=1000,
     )
-    return regression.fit(with_columns(train, {"weight": f"IF({label} = 1, {positive}, {negative})"}))
+    return PipelineModel([*rotation, regression.fit(PipelineModel(rotation).transform(weighted))])

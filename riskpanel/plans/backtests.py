@@ -28,6 +28,20 @@ from riskpanel.sources.folder import Folder
 from riskpanel.sources.tables import BAR_KEY
 from riskpanel.sources.workspace import job_folder, materialize
 
+__all__ = [
+    "eligibility_funnel",
+    "rebalance_sample",
+    "monthly_performance",
+    "group_summary",
+    "paired_spread",
+    "bootstrap_spread_interval",
+    "method_comparison",
+    "group_size_stability",
+    "class_changes",
+    "verification_backtest",
+    "historical_backtest",
+]
+
 START = DEFAULT_RULES.valid_start
 SPREAD_TOLERANCE = 0.10
 

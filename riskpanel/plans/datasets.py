@@ -23,6 +23,17 @@ from riskpanel.sources.folder import Folder
 from riskpanel.sources.tables import BAR_KEY
 from riskpanel.sources.workspace import job_folder, materialize
 
+__all__ = [
+    "purged_split",
+    "model_matrix",
+    "label_distribution",
+    "feature_quality_audit",
+    "feature_screen",
+    "majority_baseline",
+    "class_weights",
+    "model_data_audit",
+]
+
 log = logging.getLogger(__name__)
 
 

@@ -14,6 +14,14 @@ from riskpanel.sources.quotes import parse_quotes
 from riskpanel.sources.tables import read_table, read_tables
 from riskpanel.sources.workspace import job_folder, materialize
 
+__all__ = [
+    "classify_indices",
+    "index_name_variants",
+    "normalize_quotes",
+    "top_candidates",
+    "index_discovery",
+]
+
 
 def classify_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the exchange's index names and sort them into categories by keyword."""

@@ -13,6 +13,21 @@ from riskpanel.plans.inputs import scores_and_outcomes
 from riskpanel.sources.tables import BAR_KEY, read_table
 from riskpanel.sources.workspace import job_folder, materialize
 
+__all__ = [
+    "labelled_scores",
+    "model_leaderboard",
+    "approx_ranking_metrics",
+    "threshold_sweep",
+    "select_threshold",
+    "decile_analysis",
+    "top_bottom_deciles",
+    "score_correlation",
+    "blend_sweep",
+    "blend_simplex_search",
+    "paired_row_bootstrap",
+    "moving_block_bootstrap",
+]
+
 # The networks that challenge the forest, and the members of the downside ensemble search.
 CHALLENGERS = ("mlp", "resnet")
 ENSEMBLE_MEMBERS = ("random_forest", "mlp", "ft_transformer", "tabnet")

@@ -15,6 +15,25 @@ from riskpanel.plans.inputs import PANEL_TABLES, panel_inputs, stock_bars
 from riskpanel.sources.tables import BAR_KEY, read_table, read_tables
 from riskpanel.sources.workspace import job_folder
 
+__all__ = [
+    "trailing_returns",
+    "volatility_drawdowns",
+    "trend_features",
+    "relative_strength_index",
+    "range_features",
+    "volume_turnover",
+    "index_features",
+    "market_context",
+    "sector_context",
+    "benchmark_relative_features",
+    "feature_readiness",
+    "forward_paths",
+    "event_labels",
+    "forward_excess_returns",
+    "build_feature_panel",
+    "build_target_panel",
+]
+
 _ALL_INDEX_COLUMNS = (*context.CLOSE, *INDEX_FEATURES)
 
 

@@ -16,6 +16,16 @@ from riskpanel.sources.stored_table import StoredTable
 from riskpanel.sources.tables import read_table, read_tables
 from riskpanel.sources.workspace import job_folder, materialize
 
+__all__ = [
+    "daily_risk_ranks",
+    "cross_section_checks",
+    "classification_audit",
+    "class_transitions",
+    "snapshot_counts",
+    "watchlists",
+    "score_archive_checks",
+]
+
 RANK_COLUMNS = (*ranking.PROBABILITIES, "prediction_ready", *ranking.RANKS, *ranking.RANK_GROUPS)
 COUNTED_DIMENSIONS = (
     *ranking.RANK_GROUPS,

@@ -21,6 +21,13 @@ from riskpanel.sources.tables import BAR_KEY, BAR_VALUES, stream_table
 from riskpanel.sources.workspace import job_folder, materialize
 from riskpanel.streaming.runner import run_stream
 
+__all__ = [
+    "stream_bar_upsert",
+    "stream_large_move_alerts",
+    "stream_latest_indicators",
+    "stream_delivery_monitor",
+]
+
 INDICATORS = (
     "adj_close",
     "history_days_available",

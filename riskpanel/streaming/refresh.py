@@ -13,6 +13,8 @@ from riskpanel.sources.stored_table import StoredTable
 from riskpanel.sources.tables import BAR_KEY, read_table
 from riskpanel.sources.workspace import job_folder, materialize
 
+__all__ = ["incremental_panel_refresh"]
+
 PANEL_VALUES = (
     "history_days_available",
     "return_20d",

@@ -18,6 +18,8 @@ from riskpanel.sources.tables import stream_table
 from riskpanel.sources.workspace import job_folder, materialize
 from riskpanel.streaming.runner import run_stream
 
+__all__ = ["stream_risk_board"]
+
 BOARD_SCHEMA = (
     "yf_ticker string, date date, outperform_probability double, downside_probability double,"
     " prediction_ready boolean, outperform_rank int, downside_risk_rank int,"
