@@ -1,39 +1,73 @@
-"""The linear baseline, fitted by MLlib."""
+"""The linear baseline, fitted by MLlib.
+
+Many features are nearly collinear, which costs L-BFGS hundreds of passes over the data. On
+principal axes it needs about a dozen. A rotation leaves the penalty as it is, so turning the
+coefficients back gives the same solution.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskpanel.functions.frames import with_columns
 from riskpanel.functions.scalar import literal
-from riskpanel.models.data import TrainingData
+from riskpanel.models.data import IS_TRAIN, TrainingData
+from riskpanel.models.preprocessing import as_matrix, feature_array
+from riskpanel.models.stored import Network
 from riskpanel.operators.targets import LABELS
+from riskpanel.session import in_parallel
+from riskpanel.sources.workspace import materialize
+
+
+def _principal_axes(data: TrainingData) -> np.ndarray:
+    """As columns, the directions in which the standardised training rows vary; at least one."""
+    (correlations,) = Correlation.corr(data.vectors(IS_TRAIN), "features").first()
+    variances, axes = np.linalg.eigh(np.nan_to_num(correlations.toArray()))
+    return axes[:, variances > 1e-12]
+
 
+def _rotated(data: TrainingData, axes: np.ndarray) -> DataFrame:
+    inputs = data.inputs
 
-def fit_logistic(data: TrainingData, train: DataFrame, target: str, balanced: bool) -> PipelineModel:
-    """Minimise the summed weighted log loss plus half the squared coefficients.
+    @F.arrow_udf("array<double>")
+    def rotate(raw: pa.Array) -> pa.Array:
+        values = inputs.apply(as_matrix(raw, len(inputs.features))) @ axes
+        return pa.ListArray.from_arrays(np.arange(len(raw) + 1) * axes.shape[1], values.ravel())
 
-    MLlib averages the loss over the weights, which add up to the row count either way, so the
-    penalty is divided by that count. Many features are nearly collinear, which costs L-BFGS
-    hundreds of passes; a rotation onto principal axes removes that and leaves the penalty, and
-    so the solution, as it is. Axes along which no training row varies are left out.
+    vector = array_to_vector(rotate(feature_array(inputs.features))).alias("features")
+    return materialize(data.rows.where(IS_TRAIN).select(*LABELS.values(), vector))
+
+
+def fit_logistic(data: TrainingData, targets: Sequence[str]) -> dict[str, Network]:
+    """Per target, minimise the summed weighted log loss plus half the squared coefficients.
+
+    Each model is returned as a network of one layer, so it is stored and scored like any other.
     """
-    axes = PCA(k=len(data.inputs.features), inputCol="features", outputCol="rotated").fit(train)
-    varying = [axis for axis, share in enumerate(axes.explainedVariance) if share > 1e-14] or [0]
-    rotation = [axes, VectorSlicer(inputCol="rotated", outputCol="inputs", indices=varying)]
-
-    label = LABELS[target]
-    negative, positive = map(literal, data.balancing_weights(target) if balanced else (1.0, 1.0))
-    weighted = with_columns(train, {"weight": f"IF({label} = 1, {positive}, {negative})"})
-    regression = LogisticRegression(
-        featuresCol="inputs",
-        labelCol=label,
-        weightCol="weight",
-        regParam=1 / data.size(),
-        standardization=False,
-        maxIter=1000,
-    )
-    return PipelineModel([*rotation, regression.fit(PipelineModel(rotation).transform(weighted))])
+    axes = _principal_axes(data)
+    train = _rotated(data, axes)
+
+    def fit(target: str) -> Network:
+        label = LABELS[target]
+        negative, positive = map(literal, data.class_weights(target))
+        # MLlib averages the loss over the weights, which add up to the row count.
+        fitted = LogisticRegression(
+            labelCol=label,
+            weightCol="weight",
+            regParam=1 / data.size(),
+            standardization=False,
+            maxIter=1000,
+            tol=1e-8,
+        ).fit(with_columns(train, {"weight": f"IF({label} = 1, {positive}, {negative})"}))
+        weights = axes @ fitted.coefficients.toArray()
+        return Network(data.inputs, [(weights[:, None], np.array([fitted.intercept]))])
+
+    return dict(zip(targets, in_parallel(train.sparkSession, *(partial(fit, t) for t in targets))))

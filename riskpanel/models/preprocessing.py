@@ -39,9 +39,10 @@ class Preprocessing:
 
         def moments(name: str) -> Formulas:
             value = filled[name]
+            varies = f"min({value}) < max({value})"
             return {
-                "center": f"coalesce(avg({value}), 0)",
-                "scale": f"IF(min({value}) < max({value}), stddev_pop({value}), 1)",
+                "center": f"IF({varies}, avg({value}), coalesce(min({value}), 0))",
+                "scale": f"IF({varies}, stddev_pop({value}), 1)",
             }
 
         rows = {row.column_name: row for row in per_column(train, features, moments).collect()}
