@@ -7,12 +7,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions.frames import Formulas
 from riskpanel.functions.scalar import literal
-from riskpanel.operators.profiling import per_column
 from riskpanel.operators.quantiles import column_medians
 
 
@@ -35,19 +36,15 @@ class Preprocessing:
         filling = cls(list(features), [medians.get(name, 0.0) for name in features])
         if not scaled:
             return filling
-        filled = filling.formulas()
-
-        def moments(name: str) -> Formulas:
-            value = filled[name]
-            varies = f"min({value}) < max({value})"
-            return {
-                "center": f"IF({varies}, avg({value}), coalesce(min({value}), 0))",
-                "scale": f"IF({varies}, stddev_pop({value}), 1)",
-            }
-
-        rows = {row.column_name: row for row in per_column(train, features, moments).collect()}
-        centers, scales = zip(*((rows[name].center, rows[name].scale) for name in features))
-        return replace(filling, centers=list(centers), scales=list(scales))
+        # Measured from the median, a constant feature has a variance of exactly zero.
+        shifted = replace(filling, centers=filling.fill_values, scales=[1.0] * len(features))
+        if not medians:
+            return shifted
+        summary = Summarizer.metrics("count", "mean", "variance").summary(shifted.vector())
+        count, means, variances = train.select(summary).first()[0]
+        centers, spread = means.toArray() + shifted.centers, variances.toArray() * (1 - 1 / count)
+        scales = np.where(spread > 0, np.sqrt(spread), 1.0)
+        return replace(filling, centers=centers.tolist(), scales=scales.tolist())
 
     def formulas(self) -> Formulas:
         """Each prepared input as a SQL formula."""
@@ -60,6 +57,11 @@ class Preprocessing:
             values = [f"({value} - ({center})) / {scale}" for value, center, scale in shifts]
         return dict(zip(self.features, values))
 
+    def vector(self) -> Column:
+        """The prepared inputs as the ``features`` column that MLlib takes."""
+        values = F.expr(f"array({', '.join(self.formulas().values())})")
+        return array_to_vector(values).alias("features")
+
     def apply(self, raw: np.ndarray) -> np.ndarray:
         """The prepared inputs of a matrix of raw features, in which NaN stands for null."""
         filled = np.where(np.isnan(raw), self.fill_values, raw)

@@ -6,16 +6,19 @@ values are counted first, and the wanted positions are read off running sums of
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.frames import aggregate
-from riskpanel.functions.scalar import literal
+from riskpanel.functions.frames import aggregate, project
+from riskpanel.functions.scalar import literal, literals
 from riskpanel.operators.ordering import add_running_sums
 
-_SKETCH_ERROR = 0.002
-_BRACKET = (0.49, 0.51)
+_SAMPLE_ROWS = 5000
+_BRACKET = (0.465, 0.535)
 
 
 def quantile(share: float) -> str:
@@ -43,30 +46,37 @@ def exact_quantiles(
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each column that has values.
+    """The exact median of each column that has finite values. The rows are read a few times.
 
-    A sketch first brackets the median. Values outside the bracket are moved onto its ends,
-    which leaves the median as it is and spares the shuffle 98% of the distinct values.
+    A sample brackets each median. Values outside the bracket only need counting, which spares
+    the shuffle nearly all distinct values. Should a bracket miss, its column is done in full.
     """
-    accuracy = int(1 / _SKETCH_ERROR)
-    low, high = _BRACKET
-    # With few values, the two middle ones need not both lie inside the bracket.
-    sketches = rows.selectExpr(
-        *(
-            f"IF(count({name}) >= {2 * accuracy},"
-            f" percentile_approx(double({name}), array({low}, {high}), {accuracy}), NULL)"
-            for name in columns
-        )
-    ).first()
-    clamped = [
-        _clamped(name, *bracket) if bracket else f"double({name})"
-        for name, bracket in zip(columns, sketches)
-    ]
-    cells = rows.selectExpr(f"posexplode(array({', '.join(clamped)})) AS (position, cell)")
-    medians = exact_quantiles(cells, ["position"], "cell", {"median": 0.5}).collect()
-    return {columns[row.position]: row.median for row in medians}
-
-
-def _clamped(column: str, low: float, high: float) -> str:
-    least, most = literal(low), literal(high)
-    return f"IF({column} < {least}, {least}, IF({column} > {most}, {most}, {column}))"
+    numbers = project(rows, [], {name: f"double(`{name}`)" for name in columns})
+    sample = numbers.sample(min(1.0, _SAMPLE_ROWS / max(rows.count(), 1)), seed=0)
+    ends = {"ends": f"percentile_approx(col, array({literals(_BRACKET)}), 200)"}
+    brackets = dict(aggregate(sample.selectExpr("posexplode(array(*))"), ["pos"], ends).collect())
+    medians = _bracketed_medians(numbers, brackets)
+    missed = [name for name, median in medians.items() if not math.isfinite(median)]
+    return medians | (_bracketed_medians(numbers.select(*missed), {}) if missed else {})
+
+
+def _bracketed_medians(
+    numbers: DataFrame, brackets: Mapping[int, Sequence[float] | None]
+) -> dict[str, float]:
+    """The medians once values beyond a column's bracket are moved out to infinity."""
+
+    def count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for position, column in enumerate(batch.columns):
+                low, high = brackets.get(position) or (-math.inf, math.inf)
+                cells = column.drop_null().to_numpy()
+                moved = np.select([cells < low, cells > high], [-math.inf, math.inf], cells)
+                values, copies = np.unique(moved, return_counts=True)
+                positions = np.full(len(values), position)
+                yield pa.record_batch([positions, values, copies], ["position", "value", "copies"])
+
+    counts = numbers.mapInArrow(count_values, "position bigint, value double, copies bigint")
+    counts = aggregate(counts, ["position", "value"], {"copies": "sum(copies)"})
+    placed = place_values(counts, ["position"])
+    medians = aggregate(placed, ["position"], {"median": quantile(0.5)}).collect()
+    return {numbers.columns[position]: median for position, median in medians}

@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.frames import aggregate, first_per_key, project, with_columns
+from riskpanel.functions.frames import aggregate, project, with_columns
 from riskpanel.functions.scalar import (
     all_present,
     flag,
@@ -33,8 +33,8 @@ def known_targets(scores: DataFrame) -> DataFrame:
 
 def current_scores(scores: DataFrame) -> DataFrame:
     """The last row of each date, ticker and target. Invalid probabilities become null."""
-    current = first_per_key(known_targets(scores), SCORE_KEY, "score_id DESC")
-    return with_columns(current, {model: valid_probability(model) for model in ARCHIVED_MODELS})
+    last = {model: valid_probability(f"max_by({model}, score_id)") for model in ARCHIVED_MODELS}
+    return aggregate(known_targets(scores), SCORE_KEY, last)
 
 
 def _current_probability(target: str) -> str:
@@ -97,7 +97,7 @@ def label_scores(
     usable = _evaluated(scores, rules).where(f"coalesce({', '.join(ARCHIVED_MODELS)}) IS NOT NULL")
     label = flag(f"IF(target = 'outperform', {BEAT_MARKET}, {FELL_10PCT})")
     labelled = materialize(
-        with_columns(usable.drop("score_id").join(outcomes, list(BAR_KEY)), {"label": label})
+        with_columns(usable.join(outcomes, list(BAR_KEY)), {"label": label})
     )
     return add_split(labelled, find_purge(labelled, rules), rules)
 

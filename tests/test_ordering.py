@@ -67,7 +67,9 @@ def test_quantiles_are_exact(spark, either_way, skewed):
         np.testing.assert_allclose(found, expected)
 
 
-def test_medians_are_exact_for_large_small_and_empty_columns(spark):
+@pytest.mark.parametrize("sample_rows", [1000, 3], ids=["good brackets", "missed brackets"])
+def test_medians_are_exact_for_large_small_and_empty_columns(spark, monkeypatch, sample_rows):
+    monkeypatch.setattr("riskpanel.operators.quantiles._SAMPLE_ROWS", sample_rows)
     rows = spark.range(5000).selectExpr(
         "exp(sin(id) * 9) AS wide",
         "int(id % 2) AS flag",
