@@ -38,7 +38,7 @@ CLASSES = {
     "Low Opportunity": ("Low Opportunity / Lower Risk", "Unfavourable Risk-Reward"),
 }
 CLASS_NAMES = tuple(name for pair in CLASSES.values() for name in pair)
-BEST_CLASS, RISKY_OPPORTUNITY, WORST_CLASS = CLASS_NAMES[0], CLASS_NAMES[1], CLASS_NAMES[-1]
+BEST_CLASS, RISKY_OPPORTUNITY = CLASSES["High Opportunity"]
 
 
 def last_rank(share: Fraction, size: str, generous: bool = True) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -27,6 +28,8 @@ from riskpanel.operators.targets import LABELS
 from riskpanel.sources.tables import schema_of
 
 _NODES_AT_ONCE = 16_384
+# Positions are checked when a model is loaded, and this mode spares NumPy checking them again.
+_pick = partial(np.take, mode="wrap")
 
 
 class Model(Protocol):
@@ -70,7 +73,8 @@ class Forest:
             depth, level = depth + 1, np.unique(children[level[inner[level]]])
             require(depth < sizes.max(), "a tree has a cycle")
         feature, threshold = nodes.feature.fillna(0).to_numpy(int), nodes.threshold.to_numpy()
-        return cls(inputs, roots, feature, threshold, children, nodes.probability.to_numpy(), depth)
+        probability = nodes.probability.to_numpy()
+        return cls(inputs, roots, feature, threshold, children.ravel(), probability, depth)
 
     def predict(self, raw: np.ndarray) -> np.ndarray:
         """The mean leaf probability. A few rows walk all trees at once, a level at a time."""
@@ -79,12 +83,11 @@ class Forest:
         step = max(1, _NODES_AT_ONCE // len(self.roots))
         for start in range(0, len(inputs), step):
             rows = inputs[start : start + step]
-            row_starts = np.arange(0, rows.size, rows.shape[1])[:, None]
-            node = np.tile(self.roots, (len(rows), 1))
+            row_starts, node = np.arange(0, rows.size, rows.shape[1]), self.roots[:, None]
             for _ in range(self.depth):
-                values = rows.take(row_starts + self.feature.take(node))
-                node = self.children.take(2 * node + (values > self.threshold.take(node)))
-            result[start : start + step] = self.probability.take(node).mean(axis=1)
+                values = _pick(rows, row_starts + _pick(self.feature, node))
+                node = _pick(self.children, 2 * node + (values > _pick(self.threshold, node)))
+            result[start : start + step] = _pick(self.probability, node.T).mean(axis=1)
         return result
 
 

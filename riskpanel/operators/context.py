@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.checks import require
 from riskpanel.functions.frames import Formulas, aggregate, project
 from riskpanel.functions.history import lag
-from riskpanel.functions.scalar import change, flag, literals, ratio
+from riskpanel.functions.scalar import change, flag, literal, literals, ratio
 from riskpanel.operators.bars import current_bars
 from riskpanel.operators.features import INDEX_FEATURES
 from riskpanel.operators.rolling import Family
@@ -23,6 +24,7 @@ from riskpanel.operators.universe import IDENTITY
 MARKET_PREFIXES = ("nifty50", "nifty100", "indiavix")
 BENCHMARKS = ("nifty50", "nifty100", "sector")
 CLOSE = ("close",)
+MAX_SIDE_BY_SIDE = 200
 
 PROXY_COLUMNS = ("sector_proxy_ticker", "sector_proxy_name")
 SECTOR_COLUMNS = tuple(f"sector_{name}" for name in (*CLOSE, *INDEX_FEATURES))
@@ -78,18 +80,31 @@ def stock_sectors(universe: DataFrame, sector_map: DataFrame, core_indices: Data
     return proxies.join(names, "sector_proxy_ticker", "left").selectExpr(*IDENTITY, *PROXY_COLUMNS)
 
 
-def add_market(rows: DataFrame, indices: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<prefix>_<column>`` of the three market indices."""
-    side_by_side = {
-        f"{prefix}_{name}": f"max(IF(prefix = '{prefix}', {name}, NULL))"
-        for prefix in MARKET_PREFIXES
+def _by_prefix(prefixes: Sequence[str], columns: Sequence[str]) -> Formulas:
+    return {
+        f"{prefix}_{name}": f"max(IF(prefix = {literal(prefix)}, {name}, NULL))"
+        for prefix in prefixes
         for name in columns
     }
-    by_date = aggregate(indices.where("prefix IS NOT NULL"), ["date"], side_by_side)
+
+
+def add_market(rows: DataFrame, indices: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<prefix>_<column>`` of the three market indices."""
+    cells = _by_prefix(MARKET_PREFIXES, columns)
+    by_date = aggregate(indices.where("prefix IS NOT NULL"), ["date"], cells)
     # One row per date: the calendar bounds the broadcast, whatever the size of the inputs.
     return rows.join(F.broadcast(by_date), "date", "left")
 
 
+def side_by_side(indices: DataFrame, core_indices: DataFrame) -> DataFrame:
+    """One row per date with ``<prefix>_<column>`` of every approved index."""
+    approved = core_indices.select("prefix").distinct().take(MAX_SIDE_BY_SIDE + 1)
+    require(len(approved) <= MAX_SIDE_BY_SIDE, "there are too many indices to set side by side")
+    cells = _by_prefix(sorted(row.prefix for row in approved), (*CLOSE, *INDEX_FEATURES))
+    labelled = indices.join(core_indices, "yf_ticker")
+    return aggregate(labelled, ["date"], {"indices_with_bar": "count(*)", **cells})
+
+
 def add_sector(rows: DataFrame, indices: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``sector_<column>`` of each row's ``sector_proxy_ticker``."""
     renamed = {"sector_proxy_ticker": "yf_ticker", **{f"sector_{name}": name for name in columns}}

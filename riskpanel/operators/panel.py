@@ -14,7 +14,7 @@ from riskpanel.functions.frames import add_steps, only_needed, with_columns
 from riskpanel.functions.history import IS_NEWEST_BAR
 from riskpanel.functions.scalar import literal
 from riskpanel.operators import context, features, readiness, targets
-from riskpanel.operators.rolling import Family, add_families, outputs
+from riskpanel.operators.rolling import add_families, outputs
 from riskpanel.operators.universe import IDENTITY, stock_universe
 from riskpanel.session import in_parallel, prepare_for_wide_rows
 from riskpanel.sources.tables import BAR_KEY, BAR_VALUES
@@ -105,27 +105,44 @@ class PanelInputs:
         return context.add_sector(rows, self.indices, columns)
 
 
+def _require_known(columns: Sequence[str], known: Sequence[str]) -> None:
+    absent = [name for name in columns if name not in known]
+    require(not absent, f"the panel lacks the columns {', '.join(absent)}")
+
+
 def _panel(inputs: PanelInputs, columns: Sequence[str], wanted: str) -> DataFrame:
     """Some columns of the ``wanted`` bars. Only what those columns depend on is worked out."""
-    absent = set(columns) - set(TARGET_PANEL_COLUMNS)
-    require(not absent, f"the panel lacks the columns {', '.join(sorted(absent))}")
     prepare_for_wide_rows(inputs.bars.sparkSession)
     needed = {"sector_proxy_ticker", *columns}
     last_steps = [only_needed(step, needed) for step in reversed((_CONTEXT_STEP, *_LABEL_STEPS))]
-    rows = inputs.with_stocks(inputs.with_verdicts(inputs.bars))
-    rows = inputs.with_indices(rows, context.CLOSE)
-    rows = add_families(rows, *_FAMILIES, wanted=wanted, needed=needed)
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        if not needed.isdisjoint(readiness.VERDICT_COLUMNS):
+            rows = inputs.with_verdicts(rows)
+        return context.add_sector(inputs.with_stocks(rows), inputs.indices, context.CLOSE)
+
+    def follow_histories(rows: DataFrame) -> DataFrame:
+        rows = context.add_market(rows, inputs.indices, context.CLOSE)
+        return add_families(rows, *_FAMILIES, wanted=wanted, needed=needed)
+
+    # Lookups are joined while rows are still narrow, or else once only a few rows are left.
+    if wanted == IS_NEWEST_BAR:
+        rows = look_up(follow_histories(inputs.bars))
+    else:
+        rows = follow_histories(look_up(inputs.bars))
     rows = add_steps(inputs.with_indices(rows, features.INDEX_FEATURES), last_steps[::-1])
     return rows.selectExpr(*dict.fromkeys([*BAR_KEY, *columns]))
 
 
 def feature_panel(inputs: PanelInputs, columns: Sequence[str] = FEATURE_PANEL_COLUMNS) -> DataFrame:
     """Every stock bar with its identity, features, context and readiness flags."""
+    _require_known(columns, FEATURE_PANEL_COLUMNS)
     return _panel(inputs, columns, "true")
 
 
 def newest_features(inputs: PanelInputs, columns: Sequence[str]) -> DataFrame:
     """Each ticker's newest row of the feature panel, without building the other rows."""
+    _require_known(columns, FEATURE_PANEL_COLUMNS)
     return _panel(inputs, columns, IS_NEWEST_BAR)
 
 
@@ -133,6 +150,7 @@ def target_panel(
     inputs: PanelInputs, columns: Sequence[str] = TARGET_PANEL_COLUMNS, since: dt.date | None = None
 ) -> DataFrame:
     """The feature panel with outcomes and labels; optionally only its rows from ``since``."""
+    _require_known(columns, TARGET_PANEL_COLUMNS)
     return _panel(inputs, columns, f"date >= {literal(since)}" if since else "true")
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from riskpanel.functions.frames import Formulas, aggregate, project, with_columns
-from riskpanel.functions.scalar import finite, literal, literals
+from riskpanel.functions.scalar import finite, literal, literals, percent
 from riskpanel.operators.quantiles import place_values, quantile
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -65,6 +66,45 @@ def unusable_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(rows, columns, counts)
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column of a wide table: its type, and its missing, infinite and distinct values.
+
+    Each batch is reduced to its distinct values in Arrow first. Context columns repeat from
+    stock to stock, so most cells of a panel never become a row.
+    """
+    names, kinds = zip(*rows.dtypes)
+    doubles = {name for name, kind in rows.dtypes if kind in ("double", "float")}
+    cells = {name: f"{'double' if name in doubles else 'string'}(`{name}`)" for name in names}
+
+    def count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for position, column in enumerate(batch.columns):
+                values, copies = column.value_counts().flatten()
+                sides = [
+                    values if values.type == kind else pa.nulls(len(values), kind)
+                    for kind in (pa.float64(), pa.string())
+                ]
+                arrays = [pa.repeat(position, len(values)), *sides, copies]
+                yield pa.record_batch(arrays, ["position", "number", "text", "copies"])
+
+    counts = project(rows, [], cells).mapInArrow(
+        count_values, "position bigint, number double, text string, copies bigint"
+    )
+    missing = "nanvl(number, NULL) IS NULL AND text IS NULL"
+    measures = {
+        "missing_count": f"sum(IF({missing}, copies, 0))",
+        "missing_pct": percent(f"sum(IF({missing}, copies, 0))", "sum(copies)"),
+        "infinite_count": "sum(IF(abs(number) = double('inf'), copies, 0))",
+        "distinct_count": f"count_if(NOT ({missing}))",
+    }
+    distinct = aggregate(counts, ["position", "number", "text"], {"copies": "sum(copies)"})
+    return aggregate(distinct, ["position"], measures).selectExpr(
+        f"array({literals(names)})[position] AS column_name",
+        f"array({literals(kinds)})[position] AS data_type",
+        *measures,
+    )
+
+
 def _value_counts(rows: DataFrame, cells: Mapping[str, str]) -> DataFrame:
     """How often each column has each value. ``cells`` gives a value and a tie-breaker each."""
     items = ", ".join(f"{position}, {cell}" for position, cell in enumerate(cells.values()))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskpanel.checks import require, require_columns
-from riskpanel.functions.frames import aggregate, constant_table, project, with_columns
+from riskpanel.functions.frames import aggregate, constant_table, with_columns
 from riskpanel.functions.scalar import percent
 from riskpanel.operators.context import REGIME_COLUMNS, RELATIVE
 from riskpanel.operators.profiling import null_counts, numeric_columns

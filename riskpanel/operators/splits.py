@@ -142,7 +142,9 @@ def check_split_audit(audit: DataFrame, labelled_rows: int) -> None:
         require(placed == labelled_rows, f"the {method} splits hold {placed}/{labelled_rows} rows")
 
 
-def label_shares(rows: DataFrame, labels: list[str], rules: SplitRules = DEFAULT_RULES) -> DataFrame:
+def label_shares(
+    rows: DataFrame, labels: list[str], rules: SplitRules = DEFAULT_RULES
+) -> DataFrame:
     """Count and share of each label value: over all rows, per split and per year."""
     tagged = project(rows, labels, {"split": rules.split, "year": "year(date)"})
     combinations = aggregate(tagged, ["split", "year", *labels], {"bars": "count(*)"})

@@ -53,7 +53,8 @@ def forward_paths(horizons: Sequence[int] = HORIZONS) -> Family:
     for bars in horizons:
         end, low, top = f"_adj_close_lead_{bars}", f"_low_ahead_{bars}", f"_top_ahead_{bars}"
         shifts[end] = lead("adj_close", bars)
-        rolling |= {low: Upcoming("min", "adj_close", bars), top: Upcoming("max", "adj_close", bars)}
+        rolling[low] = Upcoming("min", "adj_close", bars)
+        rolling[top] = Upcoming("max", "adj_close", bars)
         results |= {
             f"future_adj_close_{bars}d": end,
             f"future_return_{bars}d": change(end, "adj_close"),

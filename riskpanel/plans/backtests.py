@@ -207,7 +207,9 @@ def verification_backtest(
     comparison of the two classification methods. ``expected_spreads_path`` names a CSV table
     like the ``spreads`` report, whose mean spreads this run must then reproduce.
     """
-    sample = materialize(_classified(_replayed_ranks(spark, data_dir)))
+    as_in_production = {"risk_quintile": "left(downside_risk_quintile, 2)"}
+    sample = with_columns(_classified(_replayed_ranks(spark, data_dir)), as_in_production)
+    sample = materialize(sample)
     monthly, _ = in_parallel(
         spark,
         lambda: materialize(backtest.monthly_means(sample)),

@@ -14,6 +14,7 @@ from riskpanel.functions.scalar import flag, ratio
 from riskpanel.models.preprocessing import Preprocessing
 from riskpanel.operators import screening, splits
 from riskpanel.operators.panel import target_panel
+from riskpanel.operators.panel_audit import documented_profile, integrity_counts
 from riskpanel.operators.profiling import unusable_counts
 from riskpanel.operators.screening import IS_LABELLED, LABELLED_FLAG, MODEL_FEATURES
 from riskpanel.operators.targets import CLASS_LABELS, LABELS
@@ -29,6 +30,8 @@ __all__ = [
     "label_distribution",
     "feature_quality_audit",
     "feature_screen",
+    "panel_audit",
+    "panel_dictionary",
     "majority_baseline",
     "class_weights",
     "model_data_audit",
@@ -40,7 +43,8 @@ log = logging.getLogger(__name__)
 def labelled_panel(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
     """The target panel's labelled rows, with both training labels and ``columns``."""
     wanted = (*LABELS.values(), *columns, LABELLED_FLAG)
-    return target_panel(panel_inputs(spark, data_dir), wanted).where(IS_LABELLED).drop(LABELLED_FLAG)
+    panel = target_panel(panel_inputs(spark, data_dir), wanted)
+    return panel.where(IS_LABELLED).drop(LABELLED_FLAG)
 
 
 def split_rows(labelled: DataFrame) -> tuple[DataFrame, splits.Purge]:
@@ -95,6 +99,16 @@ def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screen_columns(panel)
 
 
+def panel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the target panel's usable rows per horizon, and any rows that break its rules."""
+    return integrity_counts(target_panel(panel_inputs(spark, data_dir)))
+
+
+def panel_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document every target panel column: its purpose, type, gaps and distinct values."""
+    return documented_profile(target_panel(panel_inputs(spark, data_dir)))
+
+
 def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_panel(spark, data_dir)
     return splits.class_counts(with_columns(rows, {"split": splits.DEFAULT_RULES.split}))

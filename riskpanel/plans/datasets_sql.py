@@ -4,7 +4,7 @@ from riskpanel.operators.screening import MODEL_FEATURES
 from riskpanel.plans.features_sql import TARGET_PANEL_SQL
 from riskpanel.plans.ingest_sql import each
 
-SPLIT = "CASE WHEN year(date) < 2024 THEN 'train' WHEN year(date) = 2024 THEN 'valid' ELSE 'test' END"
+SPLIT = "if(year(date) < 2024, 'train', if(year(date) = 2024, 'valid', 'test'))"
 
 _LABELS = "target_outperform_nifty50_20d, target_big_downside_10pct_20d"
 _ROWS = f"""

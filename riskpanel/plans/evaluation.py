@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.functions.frames import project, with_columns
-from riskpanel.functions.scalar import all_present, literal
+from riskpanel.functions.scalar import literal
 from riskpanel.operators import blends, bootstrap, metrics, thresholds
 from riskpanel.operators.scores import PRODUCTION_MODEL, by_model, label_scores, model_correlations
 from riskpanel.operators.targets import REALISED_RETURNS
@@ -155,6 +155,6 @@ def moving_block_bootstrap(
     cases = " ".join(f"WHEN '{t}' THEN {blends.blend(units)}" for t, units in ENSEMBLES.items())
     sides = {"challenger": f"CASE target {cases} END", "baseline": PRODUCTION_MODEL}
     rows = _labelled(spark, data_dir).where(_VALIDATION)
-    pairs = project(rows, [*BAR_KEY, "label"], {"pool": "target", **sides}).where(all_present(sides))
+    pairs = project(rows, [*BAR_KEY, "label"], {"pool": "target", **sides}).dropna()
     compared = bootstrap.compare_by_date_blocks(pairs, block, resamples, seed)
     return compared.withColumnRenamed("pool", "target")

@@ -20,7 +20,8 @@ WHERE future_return_20d + future_min_return_20d + future_excess_return_20d_vs_ni
 
 LABELLED_SCORES_SQL = f"""
 SELECT target, model, yf_ticker, date, split,
-       split = 'valid' AND dense_rank() OVER (PARTITION BY split ORDER BY date DESC) <= 20 AS purged,
+       split = 'valid' AND dense_rank() OVER (PARTITION BY split ORDER BY date DESC) <= 20
+           AS purged,
        probability,
        if(target = 'outperform', future_excess_return_20d_vs_nifty50 > 0,
           future_min_return_20d <= -0.1::DOUBLE)::INT AS label,
@@ -70,7 +71,8 @@ WITH alerts AS (
            count(*) FILTER (NOT alert AND label = 0) AS tn
     FROM alerts GROUP BY ALL
 )
-SELECT *, (tp + fp) / (tp + fp + fn + tn) AS alert_rate, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
+SELECT *, (tp + fp) / (tp + fp + fn + tn) AS alert_rate,
+       (tp + tn) / (tp + fp + fn + tn) AS accuracy,
        coalesce((tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2, accuracy)
            AS balanced_accuracy,
        tp / greatest(tp + fp, 1) AS precision_score, tp / greatest(tp + fn, 1) AS recall,

@@ -23,6 +23,7 @@ __all__ = [
     "range_features",
     "volume_turnover",
     "index_features",
+    "index_features_wide",
     "market_context",
     "sector_context",
     "benchmark_relative_features",
@@ -74,6 +75,12 @@ def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_index_features(bars.select(*BAR_KEY, "close"))
 
 
+def index_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the features of all approved indices side by side, one row per date."""
+    core_indices = read_table(spark, data_dir, "core_indices")
+    return context.side_by_side(index_features(spark, data_dir), core_indices)
+
+
 def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the two market indices, the volatility index and regime flags to every stock bar."""
     deliveries, *market_tables = read_tables(spark, data_dir, *PANEL_TABLES[:3])

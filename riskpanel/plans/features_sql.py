@@ -181,7 +181,8 @@ JOIN (SELECT yf_ticker, status AS stock_acceptance_status FROM ({QUALITY_REPORT_
       WHERE asset_type = 'stock') USING (yf_ticker)
 LEFT JOIN (SELECT yf_ticker, symbol, company_name FROM ({UNIVERSE_SQL})) USING (yf_ticker)
 LEFT JOIN (SELECT * EXCLUDE review_id FROM move_reviews
-           QUALIFY row_number() OVER (PARTITION BY yf_ticker, date ORDER BY review_id) = 1) {_ON_BAR}
+           QUALIFY row_number() OVER (PARTITION BY yf_ticker, date ORDER BY review_id) = 1)
+    {_ON_BAR}
 """
 
 READINESS_SQL = f"""

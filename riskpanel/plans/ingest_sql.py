@@ -1,5 +1,7 @@
 """What the ingest jobs return, stated in DuckDB SQL over the input tables."""
 
+from riskpanel.sources.price_files import FIELDS
+
 SPACE = r"[\s\x0B\x85\p{Z}]"
 BAR_VALUES = "open, high, low, close, adj_close, volume, dividends, stock_splits"
 
@@ -90,11 +92,11 @@ LEFT JOIN bars b ON b.asset_type = j.asset_type AND b.yf_ticker = j.yf_ticker
 GROUP BY j.asset_type, j.yf_ticker, symbol, status
 """
 
-_FIELDS = """[regexp_replace(f, '^"(.*)"$', '\\1')
+_SPLIT_LINE = """[regexp_replace(f, '^"(.*)"$', '\\1')
     FOR f IN regexp_extract_all(@ || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]"""
 _FILES = f"""
 SELECT *, [regexp_replace(replace(replace(replace(lower(trim(h)), ' ', '_'), '-', '_'), '.', ''),
-                          '^datetime$', 'date') FOR h IN {each(_FIELDS, ["lines[1]"])}] AS header
+                          '^datetime$', 'date') FOR h IN {each(_SPLIT_LINE, ["lines[1]"])}] AS header
 FROM (SELECT *, regexp_split_to_array(ltrim(csv_text, chr(65279)), '\\r?\\n') AS lines
       FROM price_files)
 """
@@ -108,8 +110,8 @@ WITH numbered AS (
     FROM ({_FILES})
 ), cells AS (
     SELECT file_id, line_no, file_name, yf_ticker,
-           {each("trim(fields[list_position(header, '@')]) AS @", ["date", *BAR_VALUES.split(", ")])}
-    FROM (SELECT *, {each(_FIELDS, ["line"])} AS fields FROM numbered WHERE line_no > 1)
+           {each("trim(fields[list_position(header, '@')]) AS @", FIELDS)}
+    FROM (SELECT *, {each(_SPLIT_LINE, ["line"])} AS fields FROM numbered WHERE line_no > 1)
 ), typed AS (
     SELECT file_id, line_no, file_name AS source_file, yf_ticker,
            TRY_CAST(regexp_extract(date, '^\\d{{4}}-\\d\\d-\\d\\d') AS DATE) AS date,

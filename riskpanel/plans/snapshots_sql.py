@@ -58,15 +58,17 @@ SELECT date, symbol, yf_ticker, company_name, close, outperform_probability,
        downside_risk_rank AS downside_risk_rank_ready_universe, downside_risk_band,
        downside_risk_quintile, relative_downside_risk, v2_class AS opportunity_risk_class,
        prediction_ready,
-       coalesce(nullif(concat_ws(' + ', if(is_limited_history = 1, 'Limited History', NULL),
-                                 if(missing_model_feature_count > 0, 'Missing Features', NULL)), ''),
-                'Normal Confidence') AS data_confidence,
+       if(missing_model_feature_count > 0,
+          if(is_limited_history = 1, 'Limited History + Missing Features', 'Missing Features'),
+          if(is_limited_history = 1, 'Limited History', 'Normal Confidence')) AS data_confidence,
        missing_model_feature_count, 'v2' AS classification_version,
        'rank_based_relative_downside_risk' AS classification_method
 FROM ({classified(scored(_LATEST_DATE))})
 """
 
-_NEWEST = f"SELECT * FROM ({FEATURE_PANEL_SQL}) QUALIFY date = max(date) OVER (PARTITION BY yf_ticker)"
+_NEWEST = f"""
+SELECT * FROM ({FEATURE_PANEL_SQL}) QUALIFY date = max(date) OVER (PARTITION BY yf_ticker)
+"""
 _COMPLETE = f"""
 SELECT *, model_ready_v1 = 1 AND missing_model_feature_count = 0 AS prediction_ready
 FROM ({scored(_NEWEST)})

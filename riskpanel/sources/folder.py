@@ -78,7 +78,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write one small UTF-8 file."""
-        file_system, path = self.locate(name)
+        file_system, path = self._locate(name)
         stream = file_system.create(path, True)
         try:
             stream.write(text.encode())
@@ -87,7 +87,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Read one small UTF-8 file."""
-        file_system, path = self.locate(name)
+        file_system, path = self._locate(name)
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -109,27 +109,32 @@ class Folder:
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
-        file_system, path = self.locate(name)
+        file_system, path = self._locate(name)
         return file_system.exists(path)
 
     def is_folder(self, name: str) -> bool:
         """Whether the entry exists and is a folder."""
-        file_system, path = self.locate(name)
+        file_system, path = self._locate(name)
         return file_system.isDirectory(path)
 
     def entries(self, name: str, pattern: str) -> list[str]:
         """The names inside a sub-folder that match a glob pattern."""
-        file_system, path = self.locate(f"{name}/{pattern}")
+        file_system, path = self._locate(f"{name}/{pattern}")
         return [status.getPath().getName() for status in file_system.globStatus(path) or []]
 
     def size_and_age(self, name: str) -> list[int]:
         """An entry's file count, bytes and modification time, which change when it does."""
-        file_system, path = self.locate(name)
+        file_system, path = self._locate(name)
         content = file_system.getContentSummary(path)
         modified = file_system.getFileStatus(path).getModificationTime()
         return [content.getFileCount(), content.getLength(), modified]
 
-    def locate(self, name: str) -> tuple[Any, Any]:
+    def discard(self, name: str) -> None:
+        """Remove an entry. Only for uniquely named ones that this same run has made."""
+        file_system, path = self._locate(name)
+        file_system.delete(path, True)
+
+    def _locate(self, name: str) -> tuple[Any, Any]:
         """The Hadoop file system and path of an entry."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path_of(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

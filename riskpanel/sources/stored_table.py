@@ -58,9 +58,14 @@ class StoredTable:
         rows = self._read(self._periods_between(first, last))
         return rows.where(f"{self.date_column} BETWEEN DATE'{first}' AND DATE'{last}'")
 
+    def plan_periods(self, like: DataFrame) -> None:
+        """Settle a new table's period length from rows that are spread over time like its own."""
+        if self._state["period_days"] is None:
+            self._periods_of(like)
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows``, which are read twice, the whole table."""
-        self._periods_of(rows)
+        """Make ``rows`` the whole table. They are read twice unless periods are settled."""
+        self.plan_periods(rows)
         self._commit(rows, list(self._state["periods"]), notes)
 
     def upsert(self, updates: DataFrame, merge: Merge, **notes: Any) -> None:
@@ -95,7 +100,7 @@ class StoredTable:
 
     def _periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that rows fall in. The first rows also settle how long a period is."""
-        days = rows.selectExpr(f"unix_date({self.date_column}) AS day")
+        days = rows.selectExpr(f"unix_date({self.date_column}) AS day").dropna()
         per_day = dict(days.groupBy("day").count().collect())
         if per_day and self._state["period_days"] is None:
             fitting = ROWS_PER_PERIOD // max(per_day.values())
@@ -123,8 +128,7 @@ class StoredTable:
     def _discard_own_files(self, keep: set[str]) -> None:
         """Remove periods that this object itself wrote and replaced two or more updates ago."""
         for name in self._own_files - keep:
-            file_system, path = self.folder.locate(name)
-            file_system.delete(path, True)
+            self.folder.discard(name)
         self._own_files &= keep
 
     def _last_commit(self) -> tuple[int, dict[str, Any]]:

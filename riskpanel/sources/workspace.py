@@ -5,14 +5,18 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpanel.checks import require
 from riskpanel.session import max_broadcast_rows
 from riskpanel.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OWNER_MARK = "_riskpanel"
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +37,36 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def _unique_entry(spark: SparkSession, purpose: str) -> tuple[Folder, str]:
+    return Folder(spark, shared_root(spark)) / "riskpanel", f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> Folder:
-    """Where a job writes: ``output_dir``, or else a new folder in shared storage."""
+    """Where a job writes: ``output_dir``, or else a new folder in shared storage.
+
+    A rerun replaces a job's earlier outputs. So that it can replace nothing else, a folder that
+    has content but was not started by one of these jobs is refused.
+    """
     if output_dir is None:
-        output_dir = f"{shared_root(spark).rstrip('/')}/riskpanel/{job}-{uuid.uuid4().hex[:12]}"
-    log.info("%s writes to %s", job, output_dir)
-    return Folder(spark, str(output_dir))
+        parent, name = _unique_entry(spark, job)
+        out = parent / name
+    else:
+        out = Folder(spark, str(output_dir))
+    if not out.exists(OWNER_MARK):
+        require(not out.entries(".", "*"), f"{out.path} holds other files; choose an empty folder")
+        out.write_text(OWNER_MARK, "Jobs replace their own earlier outputs in this folder.\n")
+    log.info("%s writes to %s", job, out.path)
+    return out
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder in shared storage, which is removed again afterwards."""
+    parent, name = _unique_entry(spark, purpose)
+    try:
+        yield parent / name
+    finally:
+        parent.discard(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

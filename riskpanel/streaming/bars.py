@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,6 @@ from riskpanel.operators.bars import current_deliveries, undated_deliveries
 from riskpanel.operators.quality import BAD_PRICE_CELLS, large_moves
 from riskpanel.operators.rolling import add_families
 from riskpanel.session import in_parallel
-from riskpanel.sources.folder import Folder
 from riskpanel.sources.stored_table import StoredTable
 from riskpanel.sources.tables import BAR_KEY, BAR_VALUES, stream_table
 from riskpanel.sources.workspace import job_folder, materialize
@@ -53,31 +51,11 @@ def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)
 
 
-def _follow_bars(
-    stream: DataFrame,
-    out: Folder,
-    every: str | None,
-    on_change: Callable[[StoredTable, DataFrame], None] | None = None,
-) -> StoredTable:
-    """Keep ``out/bars`` current, and tell ``on_change`` of each batch's bars once stored."""
-    table = StoredTable(out / "bars", stream.schema)
-
-    def upsert(batch: DataFrame) -> None:
-        arrived = materialize(current_deliveries(batch))
-        table.upsert(arrived, lambda stored, new: current_deliveries(stored.unionByName(new)))
-        if on_change:
-            on_change(table, arrived)
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        undated = f"undated_deliveries/batch={batch_no}"
-        in_parallel(
-            out.spark,
-            lambda: upsert(batch),
-            lambda: out.write(undated, undated_deliveries(batch), "parquet"),
-        )
-
-    run_stream(stream, out, handle, every)
-    return table
+def _upsert_bars(table: StoredTable, batch: DataFrame) -> DataFrame:
+    """Merge a batch of deliveries into a table of current ones, and return the batch's bars."""
+    arrived = materialize(current_deliveries(batch))
+    table.upsert(arrived, lambda stored, new: current_deliveries(stored.unionByName(new)))
+    return arrived
 
 
 def stream_bar_upsert(
@@ -93,8 +71,19 @@ def stream_bar_upsert(
     Deliveries without a date are set aside in ``undated_deliveries``.
     """
     stream = stream_table(spark, data_dir, "stock_bars", files_per_batch)
-    table = _follow_bars(stream, job_folder(spark, "stream_bar_upsert", output_dir), every)
-    return table.read().select(*BAR_KEY, "bar_id", *BAR_VALUES)
+    out = job_folder(spark, "stream_bar_upsert", output_dir)
+    bars = StoredTable(out / "bars", stream.schema)
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        undated = f"undated_deliveries/batch={batch_no}"
+        in_parallel(
+            spark,
+            lambda: _upsert_bars(bars, batch),
+            lambda: out.write(undated, undated_deliveries(batch), "parquet"),
+        )
+
+    run_stream(stream, out, handle, every)
+    return bars.read().select(*BAR_KEY, "bar_id", *BAR_VALUES)
 
 
 def _alerts(bars: DataFrame) -> DataFrame:
@@ -117,9 +106,11 @@ def stream_large_move_alerts(
     stream = stream_table(spark, data_dir, "stock_bars", files_per_batch)
     stream = stream.select(*_VERSIONED_KEY, "close")
     out = job_folder(spark, "stream_large_move_alerts", output_dir)
+    bars = StoredTable(out / "bars", stream.schema)
     alerts = StoredTable(out / "alerts", _alerts(_no_rows(stream)).schema)
 
-    def revise(bars: StoredTable, arrived: DataFrame) -> None:
+    def handle(batch: DataFrame, _batch_no: int) -> None:
+        arrived = _upsert_bars(bars, batch)
         (since,) = arrived.selectExpr("min(date)").first()
         if since is None:
             return
@@ -136,7 +127,7 @@ def stream_large_move_alerts(
         standing = materialize(_alerts(previous.unionByName(recent)))
         alerts.rewrite_from(since, standing, replace_revised)
 
-    _follow_bars(stream, out, every, revise)
+    run_stream(stream, out, handle, every)
     return alerts.read()
 
 
@@ -161,15 +152,16 @@ def stream_latest_indicators(
     stream = stream_table(spark, data_dir, "stock_bars", files_per_batch)
     stream = stream.select(*_VERSIONED_KEY, "adj_close")
     out = job_folder(spark, "stream_latest_indicators", output_dir)
+    bars = StoredTable(out / "bars", stream.schema)
     board = StoredTable(out / "indicators", _newest_indicators(_no_rows(stream)).schema)
 
-    def refresh(bars: StoredTable, arrived: DataFrame) -> None:
-        tickers = arrived.select("yf_ticker").distinct()
+    def handle(batch: DataFrame, _batch_no: int) -> None:
+        tickers = _upsert_bars(bars, batch).select("yf_ticker").distinct()
         fresh = _newest_indicators(bars.read().join(tickers, "yf_ticker", "semi"))
         unchanged = board.read().join(tickers, "yf_ticker", "anti")
         board.replace(materialize(unchanged.unionByName(fresh)))
 
-    _follow_bars(stream, out, every, refresh)
+    run_stream(stream, out, handle, every)
     return board.read()
 
 

@@ -90,6 +90,7 @@ def incremental_panel_refresh(
     first_load = initial_panel(deliveries.where(f"fetched_at <= timestamp_micros({first_cutoff})"))
     table = StoredTable(out / "panel", first_load.schema)
     if not table.exists:
+        table.plan_periods(like=deliveries)
         table.replace(first_load, cutoff_micros=first_cutoff)
     if (cutoff := table.notes["cutoff_micros"]) < newest:
         pending = deliveries.where(f"fetched_at > timestamp_micros({cutoff})")

@@ -52,7 +52,8 @@ def stream_risk_board(
         day = known.where(f"date = {literal(newest)}")
         current = materialize(first_per_key(day, SCORE_KEY, "score_id DESC"))
         kept.replace(current)
-        board.replace(ranking.classify(materialize(ranking.rank_stocks(production_scores(current)))))
+        ranked = materialize(ranking.rank_stocks(production_scores(current)))
+        board.replace(ranking.classify(ranked))
 
     run_stream(stream, out, handle, every)
     return board.read()

@@ -6,7 +6,8 @@ import numpy as np
 def roc_auc(labels, scores):
     labels, scores = np.asarray(labels), np.asarray(scores)
     negatives = np.sort(scores[labels == 0])
-    beaten = sum(negatives.searchsorted(scores[labels == 1], side).sum() for side in ("left", "right"))
+    positives = scores[labels == 1]
+    beaten = sum(negatives.searchsorted(positives, side).sum() for side in ("left", "right"))
     return beaten / 2 / (len(negatives) * labels.sum())
 
 

@@ -50,11 +50,12 @@ def assert_same_table(actual, expected, ordered_columns=True):
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     arrange = list if ordered_columns else sorted
-    kinds = [arrange((field.name, str(field.type)) for field in t.schema) for t in (actual, expected)]
+    kinds = [arrange((f.name, str(f.type)) for f in table.schema) for table in (actual, expected)]
     assert kinds[0] == kinds[1], f"columns differ: {set(kinds[0]) ^ set(kinds[1]) or 'order'}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     names = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
-    actual, expected = (t.sort_by([(name, "ascending") for name in names]) for t in (actual, expected))
+    order = [(name, "ascending") for name in names]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in names:
         found, wanted = (t[name].to_numpy(zero_copy_only=False) for t in (actual, expected))
         np.testing.assert_array_equal(actual[name].is_null(), expected[name].is_null(), name)

@@ -22,7 +22,8 @@ def ranked_universe(spark, ready=90, unready=10, risk_follows_opportunity=True):
     for number in range(ready + unready):
         chance = 0.7 - 0.004 * number
         risk = chance if risk_follows_opportunity else 1 - chance
-        rows.append((day(0), f"S{number:03}", number < ready, chance, risk if number < ready else NAN))
+        is_ready = number < ready
+        rows.append((day(0), f"S{number:03}", is_ready, chance, risk if is_ready else NAN))
     return ranking.rank_stocks(frame(spark, SCORED, rows))
 
 
@@ -49,7 +50,8 @@ def test_ninety_ready_stocks_fill_their_groups_and_the_rest_are_marked(spark):
     rows = ranking.classify(ranked_universe(spark)).collect()
     limited = {classes.UNRANKED: 10}
     assert tally(rows, "opportunity_tier") == {**dict(zip(classes.TIERS, (18, 27, 45))), **limited}
-    assert tally(rows, "downside_risk_quintile") == dict.fromkeys(classes.RISK_QUINTILES, 18) | limited
+    quintiles = dict.fromkeys(classes.RISK_QUINTILES, 18)
+    assert tally(rows, "downside_risk_quintile") == quintiles | limited
     assert tally(rows, "relative_downside_risk") == dict.fromkeys(classes.RISK_HALVES, 45) | limited
     assert tally(rows, "v2_class") == {
         "High Opportunity / High Risk": 18,
@@ -57,7 +59,7 @@ def test_ninety_ready_stocks_fill_their_groups_and_the_rest_are_marked(spark):
         "Low Opportunity / Lower Risk": 45,
         "Limited Confidence - Review": 10,
     }
-    unready = {(row.outperform_rank, row.downside_risk_band) for row in rows if not row.prediction_ready}
+    unready = {(r.outperform_rank, r.downside_risk_band) for r in rows if not r.prediction_ready}
     assert unready == {(None, "Unavailable")}
 
 
@@ -113,7 +115,8 @@ def test_an_audit_rerun_replaces_only_its_own_dates(spark, tmp_path):
     out = str(tmp_path / "out")
     first = [*scores(0, "A"), *scores(1, "A", first_id=2)]
     classification_audit(spark, data_folder(tmp_path / "1", model_scores=first), out)
-    audit = classification_audit(spark, data_folder(tmp_path / "2", model_scores=scores(1, "B")), out)
+    second = data_folder(tmp_path / "2", model_scores=scores(1, "B"))
+    audit = classification_audit(spark, second, out)
     stored = StoredTable(Folder(spark, out) / "audit", audit.schema).read()
     assert sorted(stored.select("date", "yf_ticker").collect()) == [(day(0), "A"), (day(1), "B")]
 

@@ -1,12 +1,16 @@
 import json
 
+import pyarrow.compute as pc
 import pytest
 
 from riskpanel.checks import DataCheckError
+from riskpanel.functions.frames import with_columns
 from riskpanel.models.preprocessing import Preprocessing
 from riskpanel.operators import screening, splits
-from riskpanel.plans import backtests, datasets
+from riskpanel.operators.panel_audit import integrity_counts
+from riskpanel.plans import backtests, datasets, features_sql
 from tests.builders import by_key, day, frame
+from tests.duck import run_sql
 
 
 def test_the_last_dates_of_all_tickers_are_purged_and_a_short_period_is_reported(spark):
@@ -34,13 +38,18 @@ def test_unsafe_model_features_are_rejected(spark, features, problem):
         screening.require_safe_features(panel, features)
 
 
-@pytest.mark.parametrize(("valid_start", "rows", "problem"), [(5, 2, "overlap"), (6, 3, "2/3 rows")])
+@pytest.mark.parametrize(
+    ("valid_start", "rows", "problem"), [(5, 2, "overlap"), (6, 3, "2/3 rows")]
+)
 def test_overlapping_or_incomplete_splits_are_rejected(spark, valid_start, rows, problem):
     audit = frame(
         spark,
         "split_method string, split string, start_date date, end_date date,"
         " row_count long, removed_rows long",
-        [("purged", "train", day(0), day(5), 1, 0), ("purged", "valid", day(valid_start), day(9), 1, 0)],
+        [
+            ("purged", "train", day(0), day(5), 1, 0),
+            ("purged", "valid", day(valid_start), day(9), 1, 0),
+        ],
     )
     with pytest.raises(DataCheckError, match=problem):
         splits.check_split_audit(audit, rows)
@@ -62,6 +71,27 @@ def test_the_data_contract_sums_up_the_audit(spark, tiny_data, tmp_path):
     assert spark.read.csv(str(tmp_path / "features"), header=True).count() == 79
 
 
+def test_the_dictionary_covers_the_panel_and_counts_its_values_exactly(spark, tiny_data):
+    panel = run_sql(tiny_data, features_sql.TARGET_PANEL_SQL).to_pandas()
+    found = by_key(datasets.panel_dictionary(spark, tiny_data), "column_name")
+    assert all(row.purpose and row.in_panel for row in found.values())
+    assert {name: row.missing_count for name, row in found.items()} == panel.isna().sum().to_dict()
+    for name in ("date", "industry", "close", "volume", "return_5d", "target_return_bucket_20d"):
+        assert found[name].distinct_count == panel[name].nunique()
+
+
+def test_the_panel_audit_passes_a_built_panel_and_finds_damage(spark, tiny_data):
+    panel = run_sql(tiny_data, features_sql.TARGET_PANEL_SQL)
+    audit = by_key(datasets.panel_audit(spark, tiny_data), "check_name")
+    assert {row.row_count for row in audit.values() if row.is_defect} == {0}
+    assert audit["target_ready_v1_60d"].row_count == sum(panel["target_ready_v1_60d"].to_pylist())
+
+    one = spark.createDataFrame(panel.filter(pc.field("target_ready_v1_20d") == 1).slice(0, 1))
+    damage = {"rsi_14": "NULL", "close": "double('-inf')", "target_upside_5pct_20d": "NULL"}
+    damaged = integrity_counts(one.union(with_columns(one, damage))).where("is_defect")
+    assert list(by_key(damaged, "check_name", "row_count").values()) == [1, 1, 1, 1]
+
+
 def test_the_funnel_explains_a_date(spark, tiny_data, tmp_path):
     funnel = backtests.eligibility_funnel(spark, tiny_data, str(tmp_path), explain_date=day(800))
     counts = by_key(funnel, "date")[day(800)]
@@ -77,7 +107,7 @@ def test_the_funnel_explains_a_date(spark, tiny_data, tmp_path):
 def test_spreads_must_meet_expected_values_within_a_tenth_of_a_point(spark):
     def spreads(*values):
         schema = "evaluation_period string, scheme string, metric string, mean_spread double"
-        return frame(spark, schema, [("test", "v2", str(n), value) for n, value in enumerate(values)])
+        return frame(spark, schema, [("test", "v2", str(n), v) for n, v in enumerate(values)])
 
     backtests.check_spreads(spreads(1.0, 2.0), spreads(1.09))
     for expected in (spreads(1.11), spreads(1.0, 2.0, 3.0)):

@@ -42,7 +42,8 @@ def test_the_first_category_with_a_keyword_wins_even_inside_a_word(spark):
 
 def test_every_signal_counts_towards_a_score(spark):
     answers = hits(
-        '{"symbol": "^OIL", "quoteType": "INDEX", "longname": "Nifty India oil gas", "exchange": "NSE"}',
+        '{"symbol": "^OIL", "quoteType": "INDEX", "exchange": "NSE",'
+        ' "longname": "Nifty India oil gas"}',
         '{"symbol": "FUND", "quoteType": "ETF", "shortname": "Oil and more oil"}',
     )
     scored = matching.score_candidates(parse_quotes(frame(spark, "search_hits", answers)))

@@ -42,7 +42,8 @@ def test_metrics_of_a_worked_example_and_of_a_single_class(spark):
 
 
 def test_a_probability_on_a_threshold_raises_an_alert(spark):
-    on_and_below = [(1, p) for pct in range(10, 91) for p in (pct / 100, np.nextafter(pct / 100, 0))]
+    exact = np.arange(10, 91) / 100
+    on_and_below = [(1, probability) for probability in (*exact, *np.nextafter(exact, 0))]
     scored = frame(spark, "label int, probability double", on_and_below)
     alerts = by_key(thresholds.sweep_thresholds(scored, []), "threshold_pct", "tp")
     assert alerts == {pct: 2 * (90 - pct) + 1 for pct in range(10, 91)}
@@ -60,7 +61,8 @@ def test_twenty_five_rows_are_spread_evenly_over_the_deciles(spark):
 def test_blend_metrics_equal_their_definitions(spark, as_if_huge, task_rows):
     as_if_huge(task_rows)
     table = paired_scores(30, 20)
-    found = blends.blend_metrics(as_frame(spark, table), ["challenger", "baseline"], blends.simplex(2, 4))
+    models = ["challenger", "baseline"]
+    found = blends.blend_metrics(as_frame(spark, table), models, blends.simplex(2, 4))
     rows = found.collect()
     assert len(rows) == 5
     for row in rows:

@@ -7,8 +7,18 @@ from riskpanel.functions.frames import with_columns
 from riskpanel.operators import features, panel, targets
 from riskpanel.operators.bars import current_bars
 from riskpanel.operators.rolling import Smoothed, Trailing, Upcoming
+from riskpanel.plans.features import index_features_wide
 from riskpanel.plans.inputs import panel_inputs
-from tests.builders import NAN, day, delivery, frame, history, in_date_order, random_walk
+from tests.builders import (
+    NAN,
+    data_folder,
+    day,
+    delivery,
+    frame,
+    history,
+    in_date_order,
+    random_walk,
+)
 from tests.duck import assert_same_table
 
 TRAILING_FAMILIES = (
@@ -90,7 +100,7 @@ def test_zero_divisors_and_null_prices_give_nulls(spark):
 
 
 def test_features_ignore_later_bars_row_order_and_batch_size(spark, settings):
-    bars = [*history("A", random_walk(1, 300)), *history("B", random_walk(2, 270)), delivery("C", 0)]
+    bars = history("A", random_walk(1, 300)) + history("B", random_walk(2, 270)) + history("C", [1])
     known = [bar for bar in bars if bar["date"] <= day(260)]
     expected = table_of(spark, known, *TRAILING_FAMILIES).toArrow()
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
@@ -113,6 +123,17 @@ def test_labels_need_all_twenty_prices_and_follow_the_path(spark):
     ]
 
 
+def test_approved_indices_stand_side_by_side_on_every_date_that_any_has(spark, tmp_path):
+    bars = [*history("^A", [2.0, 3.0]), delivery("^B", 2, 7.0), delivery("^UNAPPROVED", 9)]
+    approved = [(f"^{name}", name, "Market", name.lower()) for name in "ABC"]
+    wide = index_features_wide(spark, data_folder(tmp_path, index_bars=bars, core_indices=approved))
+    assert sorted(wide.select("date", "a_return_1d", "b_close", "c_close").collect()) == [
+        (day(0), None, None, None),
+        (day(1), 0.5, None, None),
+        (day(2), None, 7, None),
+    ]
+
+
 def test_targets_of_a_stored_feature_panel_equal_those_built_in_one_pass(spark, tiny_data):
     inputs = panel_inputs(spark, tiny_data)
     in_two_steps = panel.target_table(panel.feature_panel(inputs))

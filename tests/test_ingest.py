@@ -39,7 +39,7 @@ def test_the_last_fetched_delivery_gives_the_whole_bar(spark):
 def test_the_first_listing_of_a_symbol_wins_and_unnamed_rows_are_set_aside(spark, tmp_path):
     rows = [
         (2, "Second", "Ores", "ABC"),
-        (1, "　Café  One ", " \t", " abc\n"),
+        (1, "\u3000Café  One\u00a0", " \t", "\u00a0abc\n"),
         (3, "Nameless", "Ores", " "),
     ]
     data = data_folder(tmp_path / "in", constituents=rows)
@@ -71,6 +71,12 @@ def test_a_missing_column_stops_the_job(spark, tmp_path, job, table, column):
         job(spark, data)
 
 
+def test_a_job_does_not_write_among_files_that_are_not_its_own(spark, tmp_path):
+    data = data_folder(tmp_path)
+    with pytest.raises(DataCheckError, match="holds other files"):
+        ingest.clean_universe(spark, data, output_dir=data)
+
+
 def downloads(spark, *texts):
     rows = [(number, f"{number}.csv", "A", text) for number, text in enumerate(texts)]
     return frame(spark, "price_files", rows)
@@ -89,7 +95,8 @@ def test_only_plain_finite_numbers_are_read_from_files(spark):
         "9007199254740993.0": (9007199254740992.0, 9007199254740993),
         "9223372036854775808": (2.0**63, None),
         "-9223372036854775808": (-(2.0**63), -(2**63)),
-        **dict.fromkeys(['"1,200"', "1e999", "NaN", "inf", "1d", "0x10", ".", "e5", ""], (None, None)),
+        **dict.fromkeys(['"1,200"', "1e999", "NaN", "inf"], (None, None)),
+        **dict.fromkeys(["1d", "0x10", ".", "e5", ""], (None, None)),
     }
     text = "\n".join(["Date,Close,Volume", *(f"2024-01-02,{cell},{cell}" for cell in cases)])
     rows = sorted(price_files.file_bars(downloads(spark, text)).collect(), key=lambda r: r.line_no)
@@ -99,7 +106,7 @@ def test_only_plain_finite_numbers_are_read_from_files(spark):
 def test_file_columns_bind_by_name_and_bad_lines_are_quarantined(spark):
     # Deliberately corrupted downloads, made up for the test.
     odd = (
-        '﻿"Adj. Close", Note , DATETIME ,Close,Close\r\n'
+        '\ufeff"Adj. Close", Note , DATETIME ,Close,Close\r\n'
         '1,"a, ""b""",2024-01-02 00:00:00+05:30,2,3\r\n'
         "\r\n"
         "4,,2024-02-30,5\r\n"
@@ -186,7 +193,8 @@ def test_a_stopped_or_repeated_merge_ends_with_the_same_table(spark, tmp_path, m
 def test_awkward_values_survive_both_export_formats(spark, tmp_path):
     texts = ['a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " padded ", "é€", "#", "", None]
     rows = [(text, day(n), 0.1 + n / 3, 2**63 - 1 - n) for n, text in enumerate(texts)]
-    table = frame(spark, "text string, date date, price double, volume bigint", [*rows, (None,) * 4])
+    schema = "text string, date date, price double, volume bigint"
+    table = frame(spark, schema, [*rows, (None,) * 4])
     for copy in export_table(Folder(spark, str(tmp_path)), "table", table).values():
         assert_same_table(copy, table)
 
@@ -203,5 +211,6 @@ def test_the_loader_prefers_parquet_and_falls_back_to_csv(spark, tmp_path):
 @pytest.mark.parametrize("changed", [[(None, 1), (2, 2)], [(1, None), (2, 2), (2, 2)], []])
 def test_a_copy_that_differs_is_noticed(spark, changed):
     original = frame(spark, "a int, b int", [(1, None), (2, 2)])
+    copy = frame(spark, "a int, b int", changed)
     with pytest.raises(DataCheckError, match="the copy"):
-        require_same_rows(original, original, frame(spark, "a int, b int", changed), what="the copy")
+        require_same_rows(original, original, copy, what="the copy")

@@ -62,7 +62,8 @@ def test_a_huge_run_of_ties_is_spread_over_tasks(spark, settings):
 
 def test_quantiles_are_exact(spark, either_way, skewed):
     shares = {"least": 0.0, "third": 1 / 3, "p90": 0.9, "most": 1.0}
-    for team, *found in exact_quantiles(as_frame(spark, skewed), ["team"], "score", shares).collect():
+    quantiles = exact_quantiles(as_frame(spark, skewed), ["team"], "score", shares)
+    for team, *found in quantiles.collect():
         expected = np.quantile(skewed.score[skewed.team == team], list(shares.values()))
         np.testing.assert_allclose(found, expected)
 
@@ -82,7 +83,8 @@ def test_medians_are_exact_for_large_small_and_empty_columns(spark, monkeypatch,
 
 def test_a_profile_tells_missing_infinite_and_nearly_equal_values_apart(spark):
     prices, big = [0.0, -0.0, 3.0, NAN, None, -INF], [2**60, 2**60 + 1, None, None, None, None]
-    rows = frame(spark, "name string, price double, big long, no double", zip("bbaacd", prices, big))
+    schema = "name string, price double, big long, no double"
+    rows = frame(spark, schema, zip("bbaacd", prices, big))
     profile = by_key(describe(rows, rows.columns), "column_name")
     assert profile["price"][1:6] == (3, 2, 1, 2, 1)
     assert profile["price"].p75 == 1.5

@@ -93,7 +93,8 @@ def test_a_snapshot_is_published_in_order_with_all_its_outputs(spark, run_snapsh
 def test_a_rerun_replaces_its_date_and_the_latest_copy_only(spark, run_snapshot, tmp_path):
     for rows in ([stock("A", 1.0, 0)], [stock("B", 1.0)], [stock("C", 1.0)]):
         assert run_snapshot(rows) == 0
-    dated, latest = (spark.read.parquet(f"{tmp_path}/out/{n}/parquet") for n in ("snapshots", "latest"))
+    dated = spark.read.parquet(f"{tmp_path}/out/snapshots/parquet")
+    latest = spark.read.parquet(f"{tmp_path}/out/latest/parquet")
     assert by_key(dated, "yf_ticker", "date") == {"A": day(0), "C": day(1)}
     assert list(by_key(latest, "yf_ticker")) == ["C"]
 
@@ -140,7 +141,7 @@ def test_network_scores_equal_a_unit_by_unit_evaluation(spark, tiny_data):
     panel = run_sql(tiny_data, features_sql.FEATURE_PANEL_SQL).to_pandas()
     ready = panel[panel.model_ready_v1 == 1].sort_values(["yf_ticker", "date"])
     inputs = zip(*(network[part] for part in ("features", "fill_values", "centers", "scales")))
-    values = [(ready[name].fillna(fill).to_numpy() - mid) / scale for name, fill, mid, scale in inputs]
+    values = np.array([(ready[name].fillna(fill) - mid) / by for name, fill, mid, by in inputs])
     for layer in network["layers"]:
         sums = [unit["bias"] + np.dot(unit["weights"], values) for unit in layer]
         values = np.maximum(sums, 0)

@@ -37,7 +37,7 @@ def made_up_scores():
         return (next(ids), day(number), ticker, target, probability)
 
     superseded = score(2, "A", "outperform", 0.9)
-    older = [score(1, ticker, target, 0.5) for ticker in "AZ" for target in ("outperform", "downside")]
+    older = [score(1, ticker, t, 0.5) for ticker in "AZ" for t in ("outperform", "downside")]
     opportunities = [score(2, ticker, "outperform", 0.4) for ticker in "ABC"]
     risks = [score(2, "A", "downside", 0.3), score(2, "B", "downside", 0.6)]
     return [older[:2], opportunities, [*risks, *older, superseded, score(3, "A", "other", 0.1)]]
@@ -105,7 +105,8 @@ def test_an_alert_is_withdrawn_when_a_correction_undoes_the_move(spark, tmp_path
 
 
 def test_a_stopped_or_repeated_refresh_equals_a_rebuild(spark, tmp_path, monkeypatch):
-    data = data_folder(tmp_path / "in", stock_bars=[r for file in made_up_deliveries() for r in file])
+    deliveries = [row for file in made_up_deliveries() for row in file]
+    data = data_folder(tmp_path / "in", stock_bars=deliveries)
     out = str(tmp_path / "out")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
         stop_at_commit(patch, 2)
