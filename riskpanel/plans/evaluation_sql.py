@@ -9,7 +9,8 @@ from riskpanel.plans.ranking_sql import CURRENT_SCORES_SQL
 
 _MODELS = ("ft_transformer", "mlp", "random_forest", "resnet", "tabnet")
 _SCORES = f"SELECT *, {SPLIT} AS split FROM ({CURRENT_SCORES_SQL}) WHERE date >= '2024-01-01'"
-_MERIT = "roc_auc DESC NULLS LAST, average_precision::DECIMAL(18, 13) DESC NULLS LAST, log_loss"
+_MERIT = """roc_auc DESC NULLS LAST, average_precision::DECIMAL(18, 12) DESC NULLS LAST,
+    log_loss::DECIMAL(18, 12)"""
 
 OUTCOMES_SQL = f"""
 SELECT yf_ticker, date, future_return_20d, future_min_return_20d,

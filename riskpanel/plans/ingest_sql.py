@@ -96,7 +96,8 @@ _SPLIT_LINE = """[regexp_replace(f, '^"(.*)"$', '\\1')
     FOR f IN regexp_extract_all(@ || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]"""
 _FILES = f"""
 SELECT *, [regexp_replace(replace(replace(replace(lower(trim(h)), ' ', '_'), '-', '_'), '.', ''),
-                          '^datetime$', 'date') FOR h IN {each(_SPLIT_LINE, ["lines[1]"])}] AS header
+                          '^datetime$', 'date')
+           FOR h IN {each(_SPLIT_LINE, ["lines[1]"])}] AS header
 FROM (SELECT *, regexp_split_to_array(ltrim(csv_text, chr(65279)), '\\r?\\n') AS lines
       FROM price_files)
 """
