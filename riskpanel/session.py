@@ -23,6 +23,7 @@ def session_builder(app_name: str = "riskpanel") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Jobs share most of their stages; these let them share the compiled code as well.
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.codegen.useIdInClassName", "false")

@@ -10,6 +10,7 @@ from riskpanel.checks import DataCheckError
 from riskpanel.models import stored
 from riskpanel.operators.snapshot import SNAPSHOT_SCHEMA
 from riskpanel.plans import features_sql, snapshots
+from riskpanel.sources.workspace import OWNER_MARK
 from tests.builders import INF, arrow_table, by_key, data_folder, day, frame
 from tests.duck import run_sql
 
@@ -114,7 +115,7 @@ def test_a_failed_run_exits_with_1_and_publishes_nothing(run_snapshot, tmp_path,
     for problem, run in failures.items():
         assert run() == 1
         assert problem in capsys.readouterr().err
-    assert not (tmp_path / "out").exists()
+    assert [entry.name for entry in (tmp_path / "out").glob("[!.]*")] == [OWNER_MARK]
 
 
 @pytest.mark.parametrize(
