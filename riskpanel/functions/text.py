@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from riskpanel.functions.scalar import literal
 
-_SPACE = r"\p{IsWhite_Space}"
+# Every character that Unicode counts as white space, the common ones first.
+_WHITE_SPACE = (
+    " \t\n\r\v\f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trimmed(text: str) -> str:
     """Text without Unicode white space, such as tabs and no-break spaces, at its ends."""
-    edges = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
-    return f"regexp_replace({text}, {literal(edges)}, '')"
+    return f"btrim({text}, {literal(_WHITE_SPACE)})"
 
 
 def trimmed_or_null(text: str) -> str:
@@ -20,7 +23,7 @@ def trimmed_or_null(text: str) -> str:
 
 def single_spaced(text: str) -> str:
     """Text with one plain space for each run of Unicode white space."""
-    return f"regexp_replace({text}, {literal(_SPACE + '+')}, ' ')"
+    return f"regexp_replace({text}, {literal(f'[{_WHITE_SPACE}]+')}, ' ')"
 
 
 def header_name(text: str) -> str:

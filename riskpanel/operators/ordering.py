@@ -28,8 +28,10 @@ _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 def add_ranks(
     rows: DataFrame, groups: Sequence[str], orders: Mapping[str, Order], size: str = "group_size"
 ) -> DataFrame:
-    """Number each group's rows 1 to n in each of the named orders, and add n as ``size``."""
-    rows = materialize(rows)
+    """Number each group's rows 1 to n in each of the named orders, and add n as ``size``.
+
+    The rows are read more than once, so they should come straight from materialized ones.
+    """
     slices = _slices_needed(rows, groups)
     if not slices:
         group = Window.partitionBy(*groups)

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from riskpanel.functions.frames import Formulas, aggregate, project, with_columns
 from riskpanel.functions.scalar import finite, literal, literals, percent
-from riskpanel.operators.quantiles import place_values, quantile
+from riskpanel.operators.quantiles import place_values, quantile, sketched_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 SKETCH_QUANTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
@@ -171,17 +171,16 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str], groups: Sequence[str
     """Approximate distinct counts and quantiles of the finite values, in a single pass.
 
     Only sketches are shuffled. Distinct counts have a standard error under 1%, and quantiles
-    lie within 0.1% of the wanted position.
+    lie within about 0.1% of the wanted position.
     """
 
     def sketches(name: str) -> Formulas:
         value = finite(f"double({name})")
         hashed = f"IF({value} IS NULL, NULL, xxhash64({name}))"
-        shares = literals(SKETCH_QUANTILES.values())
         return {
             "value_count": f"count({value})",
             "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({hashed}, 15))",
-            "cuts": f"percentile_approx({value}, array({shares}), 1000)",
+            "cuts": sketched_quantiles(value, list(SKETCH_QUANTILES.values()), size=4000),
         }
 
     profile = per_column(rows, columns, sketches, groups).where("value_count > 0")

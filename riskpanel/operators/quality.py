@@ -171,7 +171,7 @@ def review_lists(defects: DataFrame, extremes: int = 20) -> DataFrame:
         "longest": ordered_by(longest, "-row_count"),
     }
     order = {"place": ["first", "second", "yf_ticker"]}
-    ranked = add_ranks(tagged_union("list_name", lists), ["list_name"], order)
+    ranked = add_ranks(materialize(tagged_union("list_name", lists)), ["list_name"], order)
     return ranked.selectExpr("list_name", "yf_ticker", "int(place) AS list_position", *facts)
 
 
@@ -224,4 +224,5 @@ def liquidity_ranking(bars: DataFrame) -> DataFrame:
         {"volume_days": "count(volume)", "median_daily_volume": "median(volume)"},
     )
     order = {"place": [F.desc_nulls_last("median_daily_volume"), "yf_ticker"]}
-    return project(add_ranks(medians, [], order), medians.columns, {"liquidity_rank": "int(place)"})
+    ranked = add_ranks(materialize(medians), [], order)
+    return project(ranked, medians.columns, {"liquidity_rank": "int(place)"})

@@ -29,6 +29,16 @@ def quantile(share: float) -> str:
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
+def sketched_quantiles(value: str, shares: Sequence[float], size: int) -> str:
+    """An aggregate: approximate quantiles from a KLL sketch, or null without values.
+
+    With 99% confidence each lies within about ``3 / size`` of the wanted share of the values.
+    """
+    sketch = f"kll_sketch_agg_double({value}, {size})"
+    quantiles = f"kll_sketch_get_quantile_double({sketch}, array({literals(shares)}))"
+    return f"IF(count({value}) > 0, {quantiles}, NULL)"
+
+
 def place_values(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """For rows of ``value`` and ``copies``, add the sorted position of the last copy."""
     return add_running_sums(

@@ -15,6 +15,7 @@ from riskpanel.functions import classes
 from riskpanel.functions.frames import add_steps, aggregate, project, with_columns
 from riskpanel.functions.scalar import first_match, literal, percent, valid_probability
 from riskpanel.operators.ordering import add_ranks
+from riskpanel.sources.workspace import materialize
 
 # Each rank, and the probability that it orders from the highest down.
 RANKS = {"outperform_rank": "outperform_probability", "downside_risk_rank": "downside_probability"}
@@ -34,7 +35,7 @@ def rank_stocks(scored: DataFrame, groups: Sequence[str] = ("date",)) -> DataFra
     Adds the two ranks and ``ready_count``, all null for rows that are not ready.
     """
     orders = {rank: [F.desc(probability), "yf_ticker"] for rank, probability in RANKS.items()}
-    ranked = add_ranks(scored, [*groups, "prediction_ready"], orders, size="ready_count")
+    ranked = add_ranks(materialize(scored), [*groups, "prediction_ready"], orders, "ready_count")
     values = {**{rank: f"int({rank})" for rank in RANKS}, "ready_count": "ready_count"}
     return with_columns(ranked, {n: f"IF(prediction_ready, {v}, NULL)" for n, v in values.items()})
 
@@ -149,5 +150,5 @@ def daily_lists(classified: DataFrame, top: int = 10) -> DataFrame:
         .unpivot(["date", *facts], list(places), "list_name", "stock_rank")
         .where("stock_rank IS NOT NULL")
     )
-    numbered = add_ranks(entries, ["date", "list_name"], {"place": ["stock_rank"]})
+    numbered = add_ranks(materialize(entries), ["date", "list_name"], {"place": ["stock_rank"]})
     return numbered.selectExpr("date", "list_name", "int(place) AS list_position", *facts)

@@ -101,6 +101,7 @@ class StoredTable:
     def _periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that rows fall in. The first rows also settle how long a period is."""
         days = rows.selectExpr(f"unix_date({self.date_column}) AS day").dropna()
+        # One count per calendar day.
         per_day = dict(days.groupBy("day").count().collect())
         if per_day and self._state["period_days"] is None:
             fitting = ROWS_PER_PERIOD // max(per_day.values())
