@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from riskpanel.checks import require, require_columns
 from riskpanel.functions.frames import aggregate, constant_table, with_columns
 from riskpanel.functions.scalar import percent
-from riskpanel.operators.context import REGIME_COLUMNS, RELATIVE
 from riskpanel.operators.profiling import null_counts, numeric_columns
 from riskpanel.operators.splits import DEFAULT_RULES, SPLITS, SplitRules
 from riskpanel.sources.tables import PRICES
@@ -21,33 +20,87 @@ IS_LABELLED = f"{LABELLED_FLAG} = 1"
 _RAW_LEVELS = (*PRICES, "volume", "prev_close", "prev_adj_close")
 _FORBIDDEN = ("leaking", "non_numeric", "control_flag")
 
-
-def _index_block(prefix: str) -> list[str]:
-    return [
-        *(f"{prefix}_return_{bars}d" for bars in (1, 5, 20, 60)),
-        *(f"{prefix}_annualized_volatility_{bars}d" for bars in (20, 60)),
-        *(f"{prefix}_close_to_ma_{bars}" for bars in (20, 50, 200)),
-    ]
-
-
 # The 79 model inputs, in the order in which stored models expect them.
 MODEL_FEATURES = (
-    *(f"return_{bars}d" for bars in (1, 5, 20, 60, 120)),
-    *("log_return_1d", "raw_return_1d"),
-    *("annualized_volatility_20d", "annualized_volatility_60d"),
-    *("atr_14_pct", "intraday_range_pct", "open_gap_pct", "close_position_in_day_range"),
-    *(f"adj_close_to_ma_{bars}" for bars in (20, 50, 100, 200)),
-    *("drawdown_from_60d_high", "drawdown_from_252d_high", "rsi_14"),
-    *(f"above_ma_{bars}" for bars in (20, 50, 200)),
-    *("ma_20_above_ma_50", "ma_50_above_ma_200"),
-    *("volume_ratio_20d", "volume_ratio_60d", "turnover_ratio_20d"),
-    *_index_block("nifty50"),
-    *_index_block("nifty100"),
+    "return_1d",
+    "return_5d",
+    "return_20d",
+    "return_60d",
+    "return_120d",
+    "log_return_1d",
+    "raw_return_1d",
+    "annualized_volatility_20d",
+    "annualized_volatility_60d",
+    "atr_14_pct",
+    "intraday_range_pct",
+    "open_gap_pct",
+    "close_position_in_day_range",
+    "adj_close_to_ma_20",
+    "adj_close_to_ma_50",
+    "adj_close_to_ma_100",
+    "adj_close_to_ma_200",
+    "drawdown_from_60d_high",
+    "drawdown_from_252d_high",
+    "rsi_14",
+    "above_ma_20",
+    "above_ma_50",
+    "above_ma_200",
+    "ma_20_above_ma_50",
+    "ma_50_above_ma_200",
+    "volume_ratio_20d",
+    "volume_ratio_60d",
+    "turnover_ratio_20d",
+    "nifty50_return_1d",
+    "nifty50_return_5d",
+    "nifty50_return_20d",
+    "nifty50_return_60d",
+    "nifty50_annualized_volatility_20d",
+    "nifty50_annualized_volatility_60d",
+    "nifty50_close_to_ma_20",
+    "nifty50_close_to_ma_50",
+    "nifty50_close_to_ma_200",
+    "nifty100_return_1d",
+    "nifty100_return_5d",
+    "nifty100_return_20d",
+    "nifty100_return_60d",
+    "nifty100_annualized_volatility_20d",
+    "nifty100_annualized_volatility_60d",
+    "nifty100_close_to_ma_20",
+    "nifty100_close_to_ma_50",
+    "nifty100_close_to_ma_200",
     "indiavix_close",
-    *_index_block("indiavix"),
-    *_index_block("sector"),
-    *RELATIVE,
-    *REGIME_COLUMNS,
+    "indiavix_return_1d",
+    "indiavix_return_5d",
+    "indiavix_return_20d",
+    "indiavix_return_60d",
+    "indiavix_annualized_volatility_20d",
+    "indiavix_annualized_volatility_60d",
+    "indiavix_close_to_ma_20",
+    "indiavix_close_to_ma_50",
+    "indiavix_close_to_ma_200",
+    "sector_return_1d",
+    "sector_return_5d",
+    "sector_return_20d",
+    "sector_return_60d",
+    "sector_annualized_volatility_20d",
+    "sector_annualized_volatility_60d",
+    "sector_close_to_ma_20",
+    "sector_close_to_ma_50",
+    "sector_close_to_ma_200",
+    "relative_return_20d_vs_nifty50",
+    "relative_return_60d_vs_nifty50",
+    "relative_return_20d_vs_nifty100",
+    "relative_return_60d_vs_nifty100",
+    "relative_return_20d_vs_sector",
+    "relative_return_60d_vs_sector",
+    "volatility_ratio_vs_nifty50_20d",
+    "volatility_ratio_vs_nifty100_20d",
+    "volatility_ratio_vs_sector_20d",
+    "nifty50_uptrend_flag",
+    "nifty100_uptrend_flag",
+    "vix_above_20_flag",
+    "vix_above_25_flag",
+    "vix_20d_change",
 )
 
 

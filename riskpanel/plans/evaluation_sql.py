@@ -5,7 +5,7 @@ from itertools import combinations
 from riskpanel.plans.datasets_sql import SPLIT
 from riskpanel.plans.features_sql import EXCESS_RETURNS_SQL, FORWARD_PATHS_SQL
 from riskpanel.plans.ingest_sql import each
-from riskpanel.plans.ranking_sql import CURRENT_SCORES_SQL
+from riskpanel.plans.ranking_sql import CURRENT_SCORES_SQL, IS_PROBABILITY
 
 _MODELS = ("ft_transformer", "mlp", "random_forest", "resnet", "tabnet")
 _SCORES = f"SELECT *, {SPLIT} AS split FROM ({CURRENT_SCORES_SQL}) WHERE date >= '2024-01-01'"
@@ -29,7 +29,7 @@ SELECT target, model, yf_ticker, date, split,
        future_return_20d, future_min_return_20d, future_excess_return_20d_vs_nifty50
 FROM (SELECT * FROM ({_SCORES}) UNPIVOT (probability FOR model IN ({each("@", _MODELS)})))
 JOIN ({OUTCOMES_SQL}) USING (yf_ticker, date)
-WHERE probability BETWEEN 0 AND 1
+WHERE {each(IS_PROBABILITY, ["probability"])}
 """
 
 
@@ -177,7 +177,7 @@ _PAIRS = " UNION ALL ".join(
     f"""
 SELECT target, split, '{a}' AS model_a, '{b}' AS model_b, count(x) AS row_count,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
-FROM (SELECT *, {a} BETWEEN 0 AND 1 AND {b} BETWEEN 0 AND 1 AS usable,
+FROM (SELECT *, {each(IS_PROBABILITY, (a, b), " AND ")} AS usable,
              if(usable, {a}, NULL) AS x, if(usable, {b}, NULL) AS y FROM scores)
 GROUP BY ALL"""
     for a, b in combinations(_MODELS, 2)

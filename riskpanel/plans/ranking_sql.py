@@ -2,13 +2,16 @@
 
 from riskpanel.plans.ingest_sql import each
 
+# Parquet statistics leave NaN out, and DuckDB trusts them, so a range alone would let NaN in.
+IS_PROBABILITY = "(isfinite(@) AND @ BETWEEN 0 AND 1)"
+
 CURRENT_SCORES_SQL = """
 SELECT * FROM model_scores WHERE target IN ('outperform', 'downside')
 QUALIFY row_number() OVER (PARTITION BY date, yf_ticker, target ORDER BY score_id DESC) = 1
 """
 
-_PROBABILITY = """max(random_forest) FILTER (target = '@' AND random_forest BETWEEN 0 AND 1)
-    AS @_probability"""
+_USABLE = each(IS_PROBABILITY, ["random_forest"])
+_PROBABILITY = f"max(random_forest) FILTER (target = '@' AND {_USABLE}) AS @_probability"
 
 PRODUCTION_SCORES_SQL = f"""
 SELECT date, yf_ticker, {each(_PROBABILITY, ("outperform", "downside"))},
@@ -115,7 +118,7 @@ UNION ALL {_watchlist("class_changed", "classification_changed")}
 ARCHIVE_CHECKS_SQL = f"""
 WITH scored AS (
     SELECT date, yf_ticker, count(*) AS targets,
-           count(*) FILTER ((random_forest BETWEEN 0 AND 1) IS NOT TRUE) AS bad
+           count(*) FILTER ({_USABLE} IS NOT TRUE) AS bad
     FROM ({CURRENT_SCORES_SQL}) GROUP BY ALL
 ), traded AS (
     SELECT DISTINCT date, yf_ticker, true AS has_bar FROM stock_bars

@@ -13,9 +13,10 @@ import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskpanel.checks import require
 from riskpanel.functions.frames import constant_table, with_columns
 from riskpanel.sources.folder import Folder
 
@@ -27,6 +28,15 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _EPOCH = dt.date(1970, 1, 1)
 
 
+def _last_commit(folder: Folder) -> tuple[int, dict[str, Any] | None]:
+    """The number and content of the last record that was written in full."""
+    names = folder.entries("commits", "*.json")
+    for version in sorted((int(name.removesuffix(".json")) for name in names), reverse=True):
+        if state := folder.read_json(f"commits/{version}.json"):
+            return version, state
+    return 0, None
+
+
 class StoredTable:
     """A table in ``folder``, partitioned by ``date_column``, which must not be null."""
 
@@ -36,8 +46,19 @@ class StoredTable:
         self.date_column = date_column
         self.columns = schema.fieldNames()
         self._schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
-        self._version, self._state = self._last_commit()
         self._own_files: set[str] = set()
+        layout = {"schema": self._schema, "date_column": date_column}
+        self._version, state = _last_commit(folder)
+        self._state = state or {"layout": layout, "period_days": None, "periods": {}, "notes": {}}
+        require(self._state["layout"] == layout, f"{folder.path} holds a different table")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """A table that a job has stored, with the columns that it was stored with."""
+        folder = Folder(spark, path)
+        _, state = _last_commit(folder)
+        require(state, f"{path} holds no stored table")
+        return cls(folder, **state["layout"])
 
     @property
     def exists(self) -> bool:
@@ -131,10 +152,3 @@ class StoredTable:
         for name in self._own_files - keep:
             self.folder.discard(name)
         self._own_files &= keep
-
-    def _last_commit(self) -> tuple[int, dict[str, Any]]:
-        names = self.folder.entries("commits", "*.json")
-        for version in sorted((int(name.removesuffix(".json")) for name in names), reverse=True):
-            if state := self.folder.read_json(f"commits/{version}.json"):
-                return version, state
-        return 0, {"period_days": None, "periods": {}, "notes": {}}

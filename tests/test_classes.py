@@ -7,7 +7,6 @@ from riskpanel.functions import classes
 from riskpanel.functions.frames import with_columns
 from riskpanel.operators import backtest, ranking
 from riskpanel.plans.ranking import classification_audit, cross_section_checks, score_archive_checks
-from riskpanel.sources.folder import Folder
 from riskpanel.sources.stored_table import StoredTable
 from tests.builders import NAN, by_key, data_folder, day, delivery, frame
 
@@ -116,8 +115,8 @@ def test_an_audit_rerun_replaces_only_its_own_dates(spark, tmp_path):
     first = [*scores(0, "A"), *scores(1, "A", first_id=2)]
     classification_audit(spark, data_folder(tmp_path / "1", model_scores=first), out)
     second = data_folder(tmp_path / "2", model_scores=scores(1, "B"))
-    audit = classification_audit(spark, second, out)
-    stored = StoredTable(Folder(spark, out) / "audit", audit.schema).read()
+    classification_audit(spark, second, out)
+    stored = StoredTable.open(spark, f"{out}/audit").read()
     assert sorted(stored.select("date", "yf_ticker").collect()) == [(day(0), "A"), (day(1), "B")]
 
 

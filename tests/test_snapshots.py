@@ -8,6 +8,7 @@ import pytest
 from riskpanel import cli
 from riskpanel.checks import DataCheckError
 from riskpanel.models import stored
+from riskpanel.operators.screening import MODEL_FEATURES
 from riskpanel.operators.snapshot import SNAPSHOT_SCHEMA
 from riskpanel.plans import features_sql, snapshots
 from riskpanel.sources.workspace import OWNER_MARK
@@ -136,6 +137,11 @@ def test_malformed_models_are_rejected(spark, row, kind, problem):
         stored.load_models(frame(spark, "stored_models", [row]), ["m"], kind)
 
 
+def test_the_stored_forests_take_the_features_that_training_uses(spark, tiny_data):
+    forests = snapshots.load_forests(spark, tiny_data)
+    assert stored.common_features(forests.values()) == list(MODEL_FEATURES)
+
+
 def test_network_scores_equal_a_unit_by_unit_evaluation(spark, tiny_data):
     query = "FROM stored_models WHERE model_name = 'downside_network'"
     (network,) = run_sql(tiny_data, query).to_pylist()

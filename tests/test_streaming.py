@@ -1,11 +1,14 @@
 """Streams fed in shuffled batches, stopped in mid-batch and restarted, against batch results."""
 
 import random
+import time
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
+from riskpanel.session import in_parallel
 from riskpanel.sources import stored_table
 from riskpanel.sources.folder import Folder
 from riskpanel.sources.stored_table import StoredTable
@@ -104,6 +107,28 @@ def test_an_alert_is_withdrawn_when_a_correction_undoes_the_move(spark, tmp_path
         assert alerts.count() == 1 - number
 
 
+def test_a_polling_stream_takes_in_files_as_they_land(spark, tmp_path):
+    landing, out = tmp_path / "in/stock_bars.parquet", tmp_path / "out"
+    landing.mkdir(parents=True)
+
+    def feed_and_stop():
+        try:
+            for number in range(2):
+                pq.write_table(arrow_table("stock_bars", [delivery("A", number)]), tmp_path / "new")
+                (tmp_path / "new").rename(landing / f"{number}.parquet")
+                deadline = time.monotonic() + 120
+                while not (out / f"stream_checkpoint/commits/{number}").exists():
+                    assert time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    job = partial(bars.stream_bar_upsert, spark, str(landing.parent), str(out), every="1 second")
+    table, _ = in_parallel(spark, job, feed_and_stop)
+    assert table.count() == 2
+
+
 def test_a_stopped_or_repeated_refresh_equals_a_rebuild(spark, tmp_path, monkeypatch):
     deliveries = [row for file in made_up_deliveries() for row in file]
     data = data_folder(tmp_path / "in", stock_bars=deliveries)
