@@ -6,22 +6,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.checks import require, require_columns, require_none
+from riskpanel.checks import require, require_none
 from riskpanel.functions.classes import classification_rules
 from riskpanel.functions.frames import with_columns
 from riskpanel.functions.scalar import literal
-from riskpanel.models.stored import add_probabilities
+from riskpanel.models.stored import add_probabilities, common_features
 from riskpanel.operators import backtest, ranking
-from riskpanel.operators.panel import target_panel
 from riskpanel.operators.profiling import null_counts
 from riskpanel.operators.reconcile import reconcile
 from riskpanel.operators.scores import production_scores
 from riskpanel.operators.screening import require_safe_features
 from riskpanel.operators.splits import DEFAULT_RULES
 from riskpanel.operators.targets import REALISED_RETURNS
-from riskpanel.plans.inputs import panel_inputs, scores_and_outcomes
+from riskpanel.plans.inputs import scores_and_outcomes, target_rows
 from riskpanel.plans.publishing import markdown_table
-from riskpanel.plans.snapshots import inputs_and_forests
+from riskpanel.plans.snapshots import load_forests
 from riskpanel.session import in_parallel
 from riskpanel.sources.exports import export_table
 from riskpanel.sources.folder import Folder
@@ -59,7 +58,7 @@ def eligibility_funnel(
 
     For ``explain_date``, the excluded stocks and each outcome's missing count are written.
     """
-    panel = target_panel(panel_inputs(spark, data_dir), backtest.PANEL_COLUMNS, since=START)
+    panel = target_rows(spark, data_dir, backtest.PANEL_COLUMNS, since=START)
     if explain_date is not None:
         panel = materialize(panel)
         day = panel.where(f"date = {literal(explain_date)}")
@@ -143,11 +142,11 @@ def class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.changed_classes(_classified(_archive_ranks(spark, data_dir)))
 
 
-def _replayed_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replayed_ranks(spark: SparkSession, data_dir: str, models_path: str | None) -> DataFrame:
     """The eligible stocks of each rebalance date, scored by the stored forests and ranked."""
-    inputs, forests, features = inputs_and_forests(spark, data_dir)
-    panel = target_panel(inputs, (*backtest.PANEL_COLUMNS, *features), since=START)
-    require_columns(panel, backtest.OUTCOMES, "the target panel")
+    forests = load_forests(spark, data_dir, models_path)
+    features = common_features(forests.values())
+    panel = target_rows(spark, data_dir, (*backtest.PANEL_COLUMNS, *features), since=START)
     require_safe_features(panel, features)
     eligible = panel.where(backtest.IS_ELIGIBLE).selectExpr(*BAR_KEY, *backtest.OUTCOMES, *features)
     scored = add_probabilities(backtest.on_rebalance_dates(materialize(eligible)), forests)
@@ -199,6 +198,7 @@ def verification_backtest(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    models_path: str | None = None,
     expected_spreads_path: str | None = None,
 ) -> DataFrame:
     """Replay the production ranking on each rebalance date, beside what then happened.
@@ -208,8 +208,8 @@ def verification_backtest(
     like the ``spreads`` report, whose mean spreads this run must then reproduce.
     """
     as_in_production = {"risk_quintile": "left(downside_risk_quintile, 2)"}
-    sample = with_columns(_classified(_replayed_ranks(spark, data_dir)), as_in_production)
-    sample = materialize(sample)
+    ranked = _replayed_ranks(spark, data_dir, models_path)
+    sample = materialize(with_columns(_classified(ranked), as_in_production))
     monthly, _ = in_parallel(
         spark,
         lambda: materialize(backtest.monthly_means(sample)),
@@ -246,14 +246,18 @@ def verification_backtest(
 
 
 def historical_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models_path: str | None = None,
 ) -> DataFrame:
     """Backtest the stored forests' fixed-band classes, and summarise them per period.
 
     Tiers here end at the floor of their share. Test-period summaries of the quintiles and the
     rank-based classes are written too, with the extreme groups' spreads and their intervals.
     """
-    sample = _classified(_replayed_ranks(spark, data_dir), generous_tiers=False)
+    sample = _classified(_replayed_ranks(spark, data_dir, models_path), generous_tiers=False)
     monthly = materialize(backtest.monthly_means(sample))
     summary = materialize(backtest.period_summary(monthly))
     result = summary.where("scheme = 'v1_class'").drop("scheme", "occupancy")

@@ -13,12 +13,11 @@ from riskpanel.functions.frames import project, with_columns
 from riskpanel.functions.scalar import flag, ratio
 from riskpanel.models.preprocessing import Preprocessing
 from riskpanel.operators import screening, splits
-from riskpanel.operators.panel import target_panel
 from riskpanel.operators.panel_audit import documented_profile, integrity_counts
 from riskpanel.operators.profiling import unusable_counts
 from riskpanel.operators.screening import IS_LABELLED, LABELLED_FLAG, MODEL_FEATURES
 from riskpanel.operators.targets import CLASS_LABELS, LABELS
-from riskpanel.plans.inputs import panel_inputs
+from riskpanel.plans.inputs import target_rows
 from riskpanel.session import in_parallel
 from riskpanel.sources.folder import Folder
 from riskpanel.sources.tables import BAR_KEY
@@ -43,7 +42,7 @@ log = logging.getLogger(__name__)
 def labelled_panel(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
     """The target panel's labelled rows, with both training labels and ``columns``."""
     wanted = (*LABELS.values(), *columns, LABELLED_FLAG)
-    panel = target_panel(panel_inputs(spark, data_dir), wanted)
+    panel = target_rows(spark, data_dir, wanted)
     return panel.where(IS_LABELLED).drop(LABELLED_FLAG)
 
 
@@ -88,25 +87,25 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each model feature is missing, in the whole panel and in each split."""
-    panel = target_panel(panel_inputs(spark, data_dir), (*MODEL_FEATURES, LABELLED_FLAG))
+    panel = target_rows(spark, data_dir, (*MODEL_FEATURES, LABELLED_FLAG))
     return screening.missing_by_split(panel)
 
 
 def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every panel column as a model input. Fails if a model feature is not fit to be one."""
-    panel = target_panel(panel_inputs(spark, data_dir))
+    panel = target_rows(spark, data_dir)
     screening.require_safe_features(panel, MODEL_FEATURES)
     return screening.screen_columns(panel)
 
 
 def panel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the target panel's usable rows per horizon, and any rows that break its rules."""
-    return integrity_counts(target_panel(panel_inputs(spark, data_dir)))
+    return integrity_counts(target_rows(spark, data_dir))
 
 
 def panel_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document every target panel column: its purpose, type, gaps and distinct values."""
-    return documented_profile(target_panel(panel_inputs(spark, data_dir)))
+    return documented_profile(target_rows(spark, data_dir))
 
 
 def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from riskpanel.operators.panel import feature_panel, target_panel
 from riskpanel.operators.readiness import READINESS_COLUMNS
 from riskpanel.operators.rolling import add_families
 from riskpanel.plans.inputs import PANEL_TABLES, panel_inputs, stock_bars
+from riskpanel.sources.panels import FEATURE_PANEL, TARGET_PANEL, store_panel
 from riskpanel.sources.tables import BAR_KEY, read_table, read_tables
 from riskpanel.sources.workspace import job_folder
 
@@ -136,12 +137,16 @@ def build_feature_panel(
 ) -> DataFrame:
     """Build every feature and readiness flag of every bar, and store it as ``feature_panel``."""
     out = job_folder(spark, "build_feature_panel", output_dir)
-    return out.store("feature_panel", feature_panel(panel_inputs(spark, data_dir)))
+    return store_panel(out, FEATURE_PANEL, feature_panel(panel_inputs(spark, data_dir)))
 
 
 def build_target_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the feature panel with all outcomes and labels, and store it as ``target_panel``."""
+    """Build the feature panel with all outcomes and labels, and store it as ``target_panel``.
+
+    The output folder can then be the data folder of the audits, training jobs and forest
+    backtests, which saves each of them building the panel again.
+    """
     out = job_folder(spark, "build_target_panel", output_dir)
-    return out.store("target_panel", target_panel(panel_inputs(spark, data_dir)))
+    return store_panel(out, TARGET_PANEL, target_panel(panel_inputs(spark, data_dir)))

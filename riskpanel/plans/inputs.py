@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskpanel.checks import require_columns
 from riskpanel.operators.bars import current_bars
-from riskpanel.operators.panel import PanelInputs
+from riskpanel.operators.panel import TARGET_PANEL_COLUMNS, PanelInputs, target_panel
 from riskpanel.operators.splits import DEFAULT_RULES
 from riskpanel.operators.targets import realised_returns
-from riskpanel.sources.tables import read_table, read_tables
+from riskpanel.sources.folder import Folder
+from riskpanel.sources.panels import TARGET_PANEL, from_date
+from riskpanel.sources.tables import BAR_KEY, read_table, read_tables
 
 PANEL_TABLES = (
     "stock_bars",
@@ -31,6 +37,22 @@ def panel_inputs(spark: SparkSession, data_dir: str, reviews: bool = True) -> Pa
     return PanelInputs.prepare(current_bars(deliveries), *lookups)
 
 
+def target_rows(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = TARGET_PANEL_COLUMNS,
+    since: dt.date | None = None,
+) -> DataFrame:
+    """Columns of the target panel: read if the folder holds a stored one, and otherwise built."""
+    data = Folder(spark, str(data_dir))
+    if not data.exists(TARGET_PANEL):
+        return target_panel(panel_inputs(spark, data_dir), columns, since)
+    stored = spark.read.parquet(data.path_of(TARGET_PANEL))
+    require_columns(stored, (*BAR_KEY, *columns), "the stored target panel")
+    wanted = from_date(stored, since) if since else stored
+    return wanted.select(*dict.fromkeys([*BAR_KEY, *columns]))
+
+
 def scores_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The score archive, and the realised returns of all bars after the training period."""
     tables = ("model_scores", "stock_bars", "index_bars", "core_indices")

@@ -49,16 +49,22 @@ class Folder:
         return f"{self.path.rstrip('/')}/{name}"
 
     def write(
-        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str,
+        partition_by: Sequence[str] = (),
+        keep_other_partitions: bool = True,
     ) -> None:
         """Write a table, replacing what an earlier run wrote under that name.
 
-        With ``partition_by`` only the partitions that have rows are replaced, and only once
-        all tasks have succeeded.
+        Of a partitioned table, by default only the partitions that have rows are replaced, and
+        only once all tasks have succeeded.
         """
         writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
         if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+            scope = "dynamic" if keep_other_partitions else "static"
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").save(self.path_of(name))
 
     def read(self, name: str, schema: StructType | str, file_format: str) -> DataFrame:

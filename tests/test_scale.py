@@ -1,14 +1,16 @@
 """The paths that large inputs take, and the shape of the plans."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from riskpanel.operators.panel import feature_panel
-from riskpanel.plans import backtests, evaluation, features, quality, ranking, snapshots
+from riskpanel.plans import backtests, datasets, evaluation, features, quality, ranking, snapshots
 from riskpanel.plans.inputs import panel_inputs, scores_and_outcomes
 from riskpanel.sources.workspace import lookup_table, shared_root
-from tests.test_against_sql import assert_job_matches
+from tests.duck import assert_same_table, run_sql
+from tests.test_against_sql import STATEMENTS, assert_job_matches
 
 
 @pytest.fixture
@@ -40,6 +42,22 @@ def test_results_are_the_same_with_sliced_groups_and_no_broadcast_lookups(
     assert_job_matches(spark, job, small_data)
 
 
+def test_a_stored_panel_serves_other_jobs_with_the_same_results(
+    spark, tiny_data, tmp_path, plan_of
+):
+    stored, models = str(tmp_path), f"{tiny_data}/stored_models.parquet"
+    features.build_target_panel(spark, tiny_data, stored)
+    options = {
+        datasets.purged_split: {},
+        backtests.verification_backtest: {"models_path": models},
+        snapshots.risk_snapshot: {"models_path": models, "panel_path": f"{stored}/target_panel"},
+    }
+    for job, paths in options.items():
+        assert_same_table(job(spark, stored, **paths), run_sql(tiny_data, STATEMENTS[job]))
+    plan = plan_of(backtests.eligibility_funnel(spark, stored))
+    assert re.search(r"PartitionFilters: [^\]]*panel_year#\d+ >= 2024", plan)
+
+
 def test_deliveries_are_pruned_and_thinned_before_their_first_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(features.trend_features(spark, tiny_data))
     below_last_exchange = plan.rpartition("Exchange")[2]
