@@ -8,9 +8,9 @@ from riskpanel.functions.frames import first_per_key
 from riskpanel.functions.history import whole_history
 from riskpanel.functions.scalar import all_present, first_match, flag
 from riskpanel.operators.features import SESSIONS_PER_YEAR
-from riskpanel.operators.quality import BAD_PRICE_CELLS, acceptance_rules
+from riskpanel.operators.quality import acceptance_rules
 from riskpanel.operators.rolling import Family
-from riskpanel.sources.tables import BAR_KEY
+from riskpanel.sources.tables import BAR_KEY, PRICES
 
 # The features that a bar must have to be modelled, by where they come from.
 REQUIRED_STOCK_FEATURES = (
@@ -44,7 +44,7 @@ REQUIRED_SECTOR_FEATURES = (
 # A stock is judged on its whole history, so unlike a feature this status looks ahead.
 ACCEPTANCE = Family(
     shifts={
-        "_bad_prices": whole_history(f"sum({BAD_PRICE_CELLS})"),
+        "_bad_prices": whole_history(f"count_if(least({', '.join(PRICES)}) <= 0)"),
         "_missing_closes": whole_history("count_if(close IS NULL)"),
         "_bars": whole_history("count(*)"),
     },
