@@ -37,9 +37,9 @@ def current_scores(scores: DataFrame) -> DataFrame:
     return aggregate(known_targets(scores), SCORE_KEY, last)
 
 
-def _current_probability(target: str) -> str:
-    """An aggregate over one stock and date: the production model's last word on a target."""
-    return valid_probability(f"max_by({PRODUCTION_MODEL}, IF(target = '{target}', score_id, NULL))")
+def _current_probability(target: str, model: str = PRODUCTION_MODEL) -> str:
+    """An aggregate over one stock and date: a model's last word on a target."""
+    return valid_probability(f"max_by({model}, IF(target = '{target}', score_id, NULL))")
 
 
 def production_scores(scores: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def archive_report(scores: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _evaluated(scores: DataFrame, rules: SplitRules) -> DataFrame:
-    return current_scores(scores.where(f"date >= {literal(rules.valid_start)}"))
+    return scores.where(f"date >= {literal(rules.valid_start)}")
 
 
 def label_scores(
@@ -94,11 +94,16 @@ def label_scores(
 
     The models stay side by side, one column each; see :func:`by_model`.
     """
-    usable = _evaluated(scores, rules).where(f"coalesce({', '.join(ARCHIVED_MODELS)}) IS NOT NULL")
+    # One row per bar holds both targets, so the join can use the aggregation's partitioning.
+    cells = {f"{t}_{m}": _current_probability(t, m) for t in LABELS for m in ARCHIVED_MODELS}
+    per_bar = aggregate(_evaluated(scores, rules), BAR_KEY, cells).join(outcomes, list(BAR_KEY))
+    models = ", ".join(ARCHIVED_MODELS)
+    items = (", ".join([literal(t), *(f"{t}_{m}" for m in ARCHIVED_MODELS)]) for t in LABELS)
+    usable = per_bar.selectExpr(
+        *outcomes.columns, f"stack({len(LABELS)}, {', '.join(items)}) AS (target, {models})"
+    ).where(f"coalesce({models}) IS NOT NULL")
     label = flag(f"IF(target = 'outperform', {BEAT_MARKET}, {FELL_10PCT})")
-    labelled = materialize(
-        with_columns(usable.join(outcomes, list(BAR_KEY)), {"label": label})
-    )
+    labelled = materialize(with_columns(usable, {"label": label}))
     return add_split(labelled, find_purge(labelled, rules), rules)
 
 
@@ -120,7 +125,8 @@ def model_correlations(scores: DataFrame, rules: SplitRules = DEFAULT_RULES) ->
         measures[f"{a}_{b}_rows"] = f"count({x})"
         measures[f"{a}_{b}"] = f"IF({both_vary}, {pearson}, NULL)"
         records.append(f"'{a}', '{b}', {a}_{b}_rows, {a}_{b}")
-    rows = project(_evaluated(scores, rules), ["target", *ARCHIVED_MODELS], {"split": rules.split})
+    current = current_scores(_evaluated(scores, rules))
+    rows = project(current, ["target", *ARCHIVED_MODELS], {"split": rules.split})
     return aggregate(rows, ["target", "split"], measures).selectExpr(
         "target",
         "split",

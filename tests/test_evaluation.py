@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from riskpanel.operators import blends, bootstrap, metrics, thresholds
+from riskpanel.operators.targets import REALISED_RETURNS
 from riskpanel.plans import backtests, backtests_sql, evaluation, evaluation_sql
 from tests.brute_force import all_metrics, roc_auc
 from tests.builders import by_key, day, frame
@@ -50,13 +51,20 @@ def test_a_probability_on_a_threshold_raises_an_alert(spark):
 
 
 def test_twenty_five_rows_are_spread_evenly_over_the_deciles(spark):
-    outcomes = ("future_return_20d", "future_min_return_20d", "future_excess_return_20d_vs_nifty50")
-    columns = ("probability", "yf_ticker", "date", "label", *outcomes)
+    columns = ("probability", "yf_ticker", "date", "label", *REALISED_RETURNS)
     scored = spark.range(25).selectExpr("'m' AS model", *(f"id AS {name}" for name in columns))
     sizes = by_key(thresholds.decile_table(scored, ["model"]), "decile", "row_count")
     assert [sizes[decile] for decile in range(1, 11)] == [3, 2, 3, 2, 3, 2, 2, 3, 2, 3]
 
 
+def test_equal_scores_are_split_over_the_deciles_by_ticker(spark, as_if_huge):
+    as_if_huge(task_rows=20)
+    same = (f"0.5D AS {name}" for name in ("model", "probability", "date", *REALISED_RETURNS))
+    scored = spark.range(100).selectExpr("id AS yf_ticker", "int(id >= 75) AS label", *same)
+    rates = by_key(thresholds.decile_table(scored, ["model"]), "decile", "event_rate")
+    assert [rates[decile] for decile in range(1, 11)] == [0] * 7 + [0.5, 1, 1]
+
+
 @pytest.mark.parametrize("task_rows", [100_000, 70])
 def test_blend_metrics_equal_their_definitions(spark, as_if_huge, task_rows):
     as_if_huge(task_rows)
