@@ -5,9 +5,6 @@ import pytest
 
 from riskpanel.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, session_builder
 
-# Test jobs end before the optimising JIT compiler would pay for itself.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,7 +12,6 @@ def spark():
         session_builder("riskpanel-tests")
         .master("local[*]")
         .config("spark.driver.memory", "8g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
