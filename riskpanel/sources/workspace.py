@@ -75,10 +75,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join, and broadcast it if its row count allows.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast the stored smaller side of a join if its row count allows.
 
     A larger one is left to a shuffle join, where adaptive execution splits skewed keys.
     """
-    rows = materialize(rows)
     return F.broadcast(rows) if rows.count() <= max_broadcast_rows(rows.sparkSession) else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize the smaller side of a join, and broadcast it if its row count allows."""
+    return broadcast_if_small(materialize(rows))
