@@ -8,11 +8,19 @@ from __future__ import annotations
 import numpy as np
 
 
+def _odds(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores - scores.max(axis=1, keepdims=True), dtype=float)
+
+
+def _one_hot(tags: np.ndarray, count: int) -> np.ndarray:
+    return (tags[:, None] == np.arange(count)[:, None]).astype(float)
+
+
 def loss_gradients(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of the tags' negative log-likelihood, by the forward-backward algorithm."""
-    moves, odds = np.exp(transitions.astype(float)), np.exp(scores.astype(float))
+    moves, odds = np.exp(transitions.astype(float)), _odds(scores)
     forward, backward = np.empty_like(odds), np.ones_like(odds)
     forward[0] = odds[0] / odds[0].sum(axis=0)
     for at in range(1, len(odds)):
@@ -22,12 +30,18 @@ def loss_gradients(
     for at in range(len(odds) - 1, 0, -1):
         backward[at - 1] = moves @ (odds[at] * backward[at])
 
-    truth = (tags[:, None] == np.arange(len(moves))[:, None]).astype(float)
+    truth = _one_hot(tags, len(moves))
     expected = moves * np.tensordot(forward[:-1], (odds * backward)[1:], ([0, 2], [0, 2]))
     observed = np.tensordot(truth[:-1], truth[1:], ([0, 2], [0, 2]))
     return (forward * backward - truth).astype(scores.dtype), expected - observed
 
 
+def local_gradients(scores: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The gradient of the tags' negative log-likelihood if each position stood alone."""
+    odds = _odds(scores)
+    return odds / odds.sum(axis=1, keepdims=True) - _one_hot(tags, scores.shape[1])
+
+
 def inside_gains(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """For each position, the most that a path can gain there by not being outside."""
     arrivals = transitions[:, 1:].max(axis=0) - transitions[0, 0]

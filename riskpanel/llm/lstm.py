@@ -33,24 +33,29 @@ class BiLstm(NamedTuple):
 
         ``trace`` receives what :meth:`gradients` needs of each step.
         """
-        (length, batch), width, hidden = symbols.shape, len(self.embeddings), self.gates.shape[1] // 4
-        inputs = np.empty((length + 1, 2, width + 1 + hidden, batch), self.gates.dtype)
+        length, batch = symbols.shape
+        width, hidden, number = len(self.embeddings), self.gates.shape[1] // 4, self.gates.dtype.type
+        # In memory the directions lie side by side, which makes each gate one contiguous block.
+        blocks = np.empty((length + 1, width + 1 + hidden, 2, batch), number)
+        inputs, states = blocks.swapaxes(1, 2), blocks[:, width + 1 :]
         inputs[:-1, 0, :width] = self.embeddings.T.take(symbols, axis=0).transpose(0, 2, 1)
         inputs[:-1, 1, :width] = inputs[-2::-1, 0, :width]
-        inputs[:, :, width], inputs[0, :, width + 1 :] = 1, 0
+        inputs[:, :, width], states[0] = 1, 0
 
-        gates = np.empty((2, 4 * hidden, batch), inputs.dtype)
-        sigmoids, (write, keep, show, value) = gates[:, : 3 * hidden], np.split(gates, 4, axis=1)
-        cell, spare = np.zeros((2, 2, hidden, batch), inputs.dtype)
-        for at in range(length):
-            np.matmul(self.gates, inputs[at], out=gates)
-            sigmoids.clip(0, 1, out=sigmoids)
-            value.clip(-1, 1, out=value)
+        gates = np.empty((4 * hidden, 2, batch), number)
+        by_direction, sigmoids = gates.swapaxes(0, 1), gates[: 3 * hidden]
+        write, keep, show, value = np.split(gates, 4)
+        cell, spare = np.zeros((2, hidden, 2, batch), number)
+        minus_one, zero, one = map(number, (-1, 0, 1))
+        for step, state in zip(inputs, states[1:]):
+            np.matmul(self.gates, step, out=by_direction)
+            sigmoids.clip(zero, one, out=sigmoids)
+            value.clip(minus_one, one, out=value)
             if trace is not None:
-                trace.append((gates.copy(), cell.copy()))
+                trace.append((by_direction.copy(), cell.swapaxes(0, 1).copy()))
             cell *= keep
             cell += np.multiply(write, value, out=spare)
-            np.multiply(show, cell.clip(-1, 1, out=spare), out=inputs[at + 1, :, width + 1 :])
+            np.multiply(show, cell.clip(minus_one, one, out=spare), out=state)
 
         scores = self.output[0] @ inputs[1:, 0, width:]
         scores += self.output[1] @ inputs[:0:-1, 1, width:]

@@ -2,7 +2,7 @@
 
 Patterns find the standard spellings. A character-level tagger reads every text as well, and adds
 others, such as ``name [at] host [dot] org``, national phone numbers and IPv6 addresses. Nothing
-is shuffled, and the tagger has about 3,000 weights.
+is shuffled, and the tagger has about 2,600 weights.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from riskpanel.llm.batches import text_slices, whole_text
 from riskpanel.llm.pii_examples import labelled_examples
-from riskpanel.llm.pii_patterns import KINDS, is_plausible, pattern_spans
+from riskpanel.llm.pii_patterns import KINDS, checked_kind, pattern_spans
 from riskpanel.llm.sampling import bounded_sample
 from riskpanel.llm.tagger import Span, SpanTagger, train_tagger
 
-_SLICE_BYTES = 170_000
-_EXCERPT_CHARS = 56
+_SLICE_BYTES = 1 << 19
+_EXCERPT_CHARS = 32
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()}
 
 
@@ -44,13 +44,15 @@ def fit_on_corpus(docs: DataFrame, max_training_rows: int = 10_000) -> SpanTagge
 
 
 def _additions(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]:
-    """The tagger's spans that overlap no pattern match and pass their kind's check."""
+    """The tagger's spans that overlap no pattern match, cut no word and pass a kind's check."""
     by_start = sorted((start, end) for _, start, end in matched)
     reach = [0, *accumulate((end for _, end in by_start), max)]
     return [
         Span(kind, start, end)
-        for kind, start, end in tagged
-        if reach[bisect_left(by_start, (end,))] <= start and is_plausible(kind, text[start:end])
+        for _, start, end in tagged
+        if reach[bisect_left(by_start, (end,))] <= start
+        and not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
+        and (kind := checked_kind(text[start:end]))
     ]
 
 

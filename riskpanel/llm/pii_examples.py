@@ -35,9 +35,7 @@ SHAPES = {
     ),
 }
 HARMLESS_SHAPES = (
-    *("9999-99-99", "99.99.9999", "99/99/9999", "99:99:99", "9999-99-99 99:99", "1999-2099"),
-    *("9.9", "9.99.9", "v9.9.999", "9,999,999.99", "999 999 999", "$999.99", "99%", "9999", "99"),
-    *("9999999999", "#999999", "978-9-99-999999-9", "999.999.999.999", "9.999999999"),
+    *("99:99:99", "9.9", "9.99.9", "v9.9.999", "9,999,999.99", "$999.99", "99%", "9999", "99"),
     *("~" * 18, "~" * 40, "^" * 20, "*=" + "~" * 12, "@*", "*.!", "https://*.!/*/99", "(*)", "[*]"),
 )
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "info")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from contextlib import suppress
 
 from riskpanel.llm.tagger import Span
 
@@ -18,7 +19,13 @@ _PATTERNS = {
     "phone": re.compile(r"\+[0-9]([ ().0-9-]+[0-9])"),
 }
 _SPELLED_EMAIL = re.compile(r"\w.{0,64}(@|\Wat\W).{1,200}(\.|\Wdot\W) ?[a-z]{2,24}", re.IGNORECASE)
-_SPELLED_NUMBER = re.compile(r"[(+0-9][ ()./0-9-]+[0-9]")
+_SPELLED_CARD = re.compile(r"\d{4}([ ./-]?)\d{4,6}\1\d{4,5}(\1\d{1,4}){0,2}")
+_SPELLED_PHONE = re.compile(r"[(+0-9][ ()./0-9-]+[0-9]")
+# Long numbers that are no phone numbers: plain or decimal, grouped by thousands, dotted quads,
+# book numbers, and dates with whatever follows them.
+_OTHER_NUMBER = re.compile(
+    r"\d+(\.\d+)?|\d{1,3}([ .]\d{3})+|\d+(\.\d+){3}|97[89]-.*|\d{4}-\d\d-\d\d( .*)?"
+)
 
 
 def _digits(value: str) -> str:
@@ -51,13 +58,13 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
-def is_plausible(kind: str, value: str) -> bool:
-    """Whether a value in any spelling can be of a kind. It does the sums that a tagger cannot."""
-    if kind == "email":
-        return bool(_SPELLED_EMAIL.fullmatch(value))
-    if kind == "ip":
-        try:
-            return not ipaddress.ip_address(value.replace("[.]", ".")).is_unspecified
-        except ValueError:
-            return False
-    return bool(_SPELLED_NUMBER.fullmatch(value)) and _passes(kind, value)
+def checked_kind(value: str) -> str | None:
+    """The kind that a value in any spelling can be, by the counts and sums a tagger cannot do."""
+    if _SPELLED_EMAIL.fullmatch(value):
+        return "email"
+    with suppress(ValueError):
+        return "ip" if int(ipaddress.ip_address(value.replace("[.]", "."))) else None
+    if _SPELLED_CARD.fullmatch(value):
+        return "card" if _passes("card", value) else None
+    is_phone = _SPELLED_PHONE.fullmatch(value) and not _OTHER_NUMBER.fullmatch(value)
+    return "phone" if is_phone and _passes("phone", value) else None

@@ -23,8 +23,8 @@ _SYMBOLS = bytes(ord("0") if 0x30 <= byte <= 0x39 else min(byte, 0x80) for byte
 _LATER_BYTES = bytes(range(0x80, 0xC0))
 _BLANK = b"\n"
 _NEVER = -1e4
-_WINDOWS_AT_ONCE = 640
-_TRAINING_WINDOWS, _TRAINING_LENGTH = 64, 64
+_WINDOWS_AT_ONCE = 720
+_TRAINING_WINDOWS, _TRAINING_LENGTH = 48, 56
 
 
 class Span(NamedTuple):
@@ -53,8 +53,8 @@ class SpanTagger:
     kinds: tuple[str, ...]
     network: BiLstm
     transitions: np.ndarray
-    core: int = 336
-    margin: int = 24
+    core: int = 256
+    margin: int = 16
 
     def _scores(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The scores of the cores of all windows, and the bounds of each text's windows."""
@@ -99,12 +99,16 @@ class SpanTagger:
 def train_tagger(
     examples: Sequence[tuple[str, Sequence[Span]]],
     kinds: Sequence[str],
-    hidden: int = 12,
+    hidden: int = 10,
     width: int = 7,
-    steps: int = 500,
+    steps: int = 600,
     seed: int = 0,
 ) -> SpanTagger:
-    """Maximise the likelihood of labelled spans, on random windows of the example texts."""
+    """Maximise the likelihood of labelled spans, on random windows of the example texts.
+
+    Each character's own likelihood is added to the CRF's. That makes ordinary text score clearly
+    as outside, so that decoding has few positions to settle.
+    """
     joined = _BLANK.join([*(_symbols(text) for text, _ in examples), _BLANK * _TRAINING_LENGTH])
     symbols, tags = np.frombuffer(joined, np.uint8), np.zeros(len(joined), np.int8)
     for at, (_, spans) in zip(bounds_of([len(text) + 1 for text, _ in examples]), examples):
@@ -115,11 +119,17 @@ def train_tagger(
     random, transitions = np.random.default_rng(seed), _barriers(len(kinds))
     network = BiLstm.initial(max(_SYMBOLS) + 1, width, hidden, len(transitions), seed)
 
+    # A span that a window cuts off often cannot be told from something else, so those are few.
+    is_outside = tags == 0
+    uncut = np.flatnonzero(is_outside[: 1 - _TRAINING_LENGTH] & is_outside[_TRAINING_LENGTH - 1 :])
+    starts = np.append(uncut, np.arange(0, len(tags) - _TRAINING_LENGTH, 16))
+
     def gradients() -> list[np.ndarray]:
-        starts = random.integers(len(symbols) - _TRAINING_LENGTH + 1, size=_TRAINING_WINDOWS)
-        places, trace = starts + np.arange(_TRAINING_LENGTH)[:, None], []
+        places = random.choice(starts, _TRAINING_WINDOWS) + np.arange(_TRAINING_LENGTH)[:, None]
+        trace = []
         scores, inputs = network.run(symbols[places], trace)
         by_score, by_transition = crf.loss_gradients(scores, transitions, tags[places])
+        by_score += crf.local_gradients(scores, tags[places])
         parts = [*network.gradients(symbols[places], inputs, trace, by_score), by_transition]
         length = np.sqrt(sum(np.square(part, dtype=float).sum() for part in parts))
         return [part / max(length, 1) for part in parts]
