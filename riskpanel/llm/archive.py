@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.checks import require_none
 from riskpanel.llm import warc
+from riskpanel.llm.joins import join_summary
 from riskpanel.sources.folder import Folder
 from riskpanel.sources.workspace import scratch_folder
 
@@ -78,7 +79,7 @@ def _page_headers(captures: DataFrame, fetched_at: str, min_revisit_bytes: int)
         "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size")),
     }
     header = F.concat(warc.header_block("WARC/1.1", fields), http).cast("binary")
-    return captures.join(originals, "content_key").select(
+    return join_summary(captures, originals, "content_key").select(
         "content_key", header.alias("header"), is_revisit.alias("is_revisit")
     )
 
