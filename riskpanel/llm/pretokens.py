@@ -47,6 +47,8 @@ def encode_by_stretch(
     """
     data, text_bounds = raw_bytes(texts)
     is_cut = sure_word_starts(data)
+    # White space that ends a text precedes nothing, whatever the next text begins with.
+    is_cut[text_bounds - 1] = False
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     stretches = binary_array(data, cuts).dictionary_encode()
