@@ -55,7 +55,7 @@ def _fit(
         back = np.outer(error, outer) * (hidden > 0)
         return inputs[rows].T @ back, back.sum(axis=0), error @ hidden, error.sum(keepdims=True)
 
-    minimize(weights, gradients, steps, rate=0.005, decay=0.1)
+    minimize(weights, gradients, steps, rate=0.02, decay=0.1)
     return CalibratedNetwork(centre, scale, weights)
 
 
