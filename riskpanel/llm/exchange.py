@@ -15,13 +15,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskpanel.llm.sparse_counts import unpack
 
 # The unit that stands before and after each text. It has class 0 to itself.
 BOUNDARY = 0
-_PHASES = 2
+_PHASES = 3
+# A unit stays in its class unless another raises the log-likelihood by more than chance would.
+_LEAST_GAIN = 2.0
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,9 @@ def _exchange(
             neighbours = np.bincount(sides[cells], counts, 2 * count).reshape(2, count)
             neighbours[:, source] -= repeats
             _shift(table, sizes, source, -neighbours, -repeats)
-            target = 1 + insertion_gains(table, sizes, *neighbours, repeats)[1:].argmax()
+            gains = insertion_gains(table, sizes, *neighbours, repeats)
+            gains[source] += _LEAST_GAIN
+            target = 1 + gains[1:].argmax()
             _shift(table, sizes, target, neighbours, repeats)
             sides[[unit, layout.units + unit]] = target, count + target
             moves.append((unit, target))
@@ -130,7 +133,11 @@ def _shift(
 def cluster_units(
     bigrams: DataFrame, layout: BigramLayout, word_classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the table of class bigram counts, of the likeliest round."""
+    """The class of each unit and the table of class bigram counts.
+
+    Moves that each help can harm together. Such a round is undone, and half as many shards move
+    in the next, so the likelihood never falls.
+    """
     count = word_classes + 1
 
     def class_table(classes: np.ndarray) -> np.ndarray:
@@ -140,13 +147,15 @@ def cluster_units(
         return np.bincount(cells.to_numpy(), pairs.to_numpy(), count**2).reshape(count, count)
 
     classes = np.append(0, 1 + np.arange(layout.units - 1) % word_classes)
-    rounds = [(classes, class_table(classes))]
+    table, share = class_table(classes), _PHASES
     for number in range(sweeps * _PHASES):
-        classes, table = rounds[-1]
-        moving = bigrams.where(F.pmod(F.hash("shard"), F.lit(_PHASES)) == number % _PHASES)
+        moving = bigrams.where(f"pmod(shard - {number}, {share}) = 0")
         exchange = partial(_exchange, layout=layout, classes=classes, start=table)
-        units, targets = moving.mapInArrow(exchange, "unit bigint, target bigint").toArrow().columns
-        classes = classes.copy()
-        classes[units.to_numpy()] = targets.to_numpy()
-        rounds.append((classes, class_table(classes)))
-    return max(rounds, key=lambda outcome: log_likelihood(outcome[1]))
+        moves = moving.mapInArrow(exchange, "unit bigint, target bigint").toArrow()
+        proposal = classes.copy()
+        proposal[moves["unit"].to_numpy()] = moves["target"].to_numpy()
+        if log_likelihood(outcome := class_table(proposal)) >= log_likelihood(table):
+            classes, table, share = proposal, outcome, _PHASES
+        else:
+            share *= 2
+    return classes, table
