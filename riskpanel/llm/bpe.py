@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from riskpanel.checks import require
 from riskpanel.llm.batches import (
     binary_array,
-    bounds_of,
     list_array,
     list_values,
     raw_bytes,

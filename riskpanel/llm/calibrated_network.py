@@ -42,7 +42,8 @@ def _fit(
 ) -> CalibratedNetwork:
     random, width = np.random.default_rng(seed), features.shape[1]
     inner = random.standard_normal((width, hidden_units)) / np.sqrt(width) / 2
-    weights = inner, inner_bias, outer, outer_bias = inner, *np.zeros((2, hidden_units)), np.zeros(1)
+    inner_bias, outer, outer_bias = np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)
+    weights = (inner, inner_bias, outer, outer_bias)
     if not len(labels):
         return CalibratedNetwork(np.zeros(width), np.ones(width), weights)
     centre, scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3
@@ -71,7 +72,11 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def fit_network(
-    features: np.ndarray, labels: np.ndarray, hidden_units: int = 32, steps: int = 600, seed: int = 0
+    features: np.ndarray,
+    labels: np.ndarray,
+    hidden_units: int = 32,
+    steps: int = 600,
+    seed: int = 0,
 ) -> CalibratedNetwork:
     """Fit on all rows, with the temperature that suits logits of rows held out in turn.
 

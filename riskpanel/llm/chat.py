@@ -102,7 +102,7 @@ class ChatTemplate:
 
 
 def format_turns(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), stretch_turns: int = 64
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), stretch_turns: int = 1024
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; one result row for each.
 

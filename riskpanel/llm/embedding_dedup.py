@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskpanel.checks import require
 from riskpanel.llm.batches import list_array, list_values, run_numbers
 from riskpanel.llm.components import label_components
+from riskpanel.llm.joins import join_summary
 from riskpanel.llm.product_code import ProductCode, design_code, unit_rows
 from riskpanel.llm.tiles import compare_tiles, find_cores, place_members, split_tiles, whole_tiles
 from riskpanel.llm.vectors import dot, is_finite, matrix_of
@@ -92,7 +93,8 @@ def embedding_components(
 
         values = items.select("member", "weight", "value")
         schema = f"{values.schema.toDDL()}, filters array<bigint>"
-        values = scratch.store("values", values.mapInArrow(partial(_add_filters, code=code), schema))
+        decoded = values.mapInArrow(partial(_add_filters, code=code), schema)
+        values = scratch.store("values", decoded)
         postings = values.selectExpr("explode(filters) AS bucket", "member", "1 AS load")
         placed = scratch.store("placed", place_members(postings, tile_rows))
 
@@ -107,8 +109,9 @@ def embedding_components(
 
         weighed = cores.join(items.select("member", "weight"), "member")
         totals = weighed.groupBy("core").agg(F.sum("weight").alias("total"))
-        implied = weighed.join(totals, "core").selectExpr("member", "core", "total - weight")
-        links = scratch.store("links", found.union(implied))
+        implied = join_summary(weighed, totals, "core")
+        links = found.union(implied.selectExpr("member", "core", "total - weight"))
+        links = scratch.store("links", links)
 
         degrees = links.groupBy("member").agg(F.sum("n_links").alias("n_links"))
         labelled = label_components(items, links.select("member", "root"), scratch)

@@ -34,7 +34,8 @@ class BiLstm(NamedTuple):
         ``trace`` receives what :meth:`gradients` needs of each step.
         """
         length, batch = symbols.shape
-        width, hidden, number = len(self.embeddings), self.gates.shape[1] // 4, self.gates.dtype.type
+        width, hidden = len(self.embeddings), self.gates.shape[1] // 4
+        number = self.gates.dtype.type
         # In memory the directions lie side by side, which makes each gate one contiguous block.
         blocks = np.empty((length + 1, width + 1 + hidden, 2, batch), number)
         inputs, states = blocks.swapaxes(1, 2), blocks[:, width + 1 :]

@@ -60,7 +60,8 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     # Such files write each visible Latin-1 byte as itself, and the other bytes from U+0100 on.
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = [byte for byte in range(256) if byte not in visible]
-    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
     ids = model["vocab"]
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]

@@ -36,8 +36,8 @@ FROM (SELECT *, unhex(sha1(payload))::BIT::VARCHAR AS bits FROM payloads)
 
 COSINE_COMPONENTS_SQL = f"""
 WITH RECURSIVE items AS (
-    SELECT vec_id AS id,
-           if({_FINITE} AND len([x FOR x IN embedding IF x <> 0]) > 0, embedding::DOUBLE[], NULL) AS v
+    SELECT vec_id AS id, {_FINITE} AND len([x FOR x IN embedding IF x <> 0]) > 0 AS usable,
+           if(usable, embedding::DOUBLE[], NULL) AS v
     FROM embeddings
 ), links AS (
     SELECT a.id, b.id AS other
@@ -56,7 +56,8 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), placed AS (
-    SELECT id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
+    SELECT id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM worded
 ), shingles AS (
     SELECT DISTINCT id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
     FROM placed WINDOW w AS (PARTITION BY id ORDER BY place) QUALIFY place <= greatest(n - 3, 0)

@@ -62,7 +62,8 @@ class SpanTagger:
         length = self.core + 2 * self.margin
         for text, count in zip(texts, counts):
             padded = _BLANK * self.margin + _symbols(text) + _BLANK * length
-            windows.extend(padded[at : at + length] for at in range(0, count * self.core, self.core))
+            starts = range(0, count * self.core, self.core)
+            windows.extend(padded[start : start + length] for start in starts)
         symbols = np.frombuffer(b"".join(windows), np.uint8).reshape(-1, length)
         groups = np.array_split(symbols, -(-len(symbols) // _WINDOWS_AT_ONCE))
         own = slice(self.margin, self.margin + self.core)
@@ -89,9 +90,9 @@ class SpanTagger:
         breaks = np.append(np.flatnonzero((tags == 0) | (tags % 2 == 1)), len(tags))
         lengths = breaks[np.searchsorted(breaks, firsts, "right")] - firsts
         owners = np.searchsorted(text_starts, places[firsts], "right") - 1
-        starts = places[firsts] - text_starts[owners]
+        starts = (places[firsts] - text_starts[owners]).tolist()
         spans = [[] for _ in texts]
-        for owner, tag, start, length in zip(owners, tags[firsts], starts.tolist(), lengths.tolist()):
+        for owner, tag, start, length in zip(owners, tags[firsts], starts, lengths.tolist()):
             spans[owner].append(Span(self.kinds[tag // 2], start, start + length))
         return spans
 

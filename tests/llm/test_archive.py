@@ -19,7 +19,11 @@ ROWS = [
     (2, "http://a.example/2", "<p>sämé</p>"),
     (2, "http://a.example/2", "<p>sämé</p>"),
     (None, None, "<p>sämé</p>"),
-    (7, "http://a.example/x y\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (
+        7,
+        "http://a.example/ \r\nWARC-Type: revisit",
+        "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n",
+    ),
     (8, "http://a.example/none", None),
     (9, "http://a.example/empty", ""),
     (10, "http://a.example/long", prose(100_000, 1)),

@@ -78,7 +78,8 @@ def test_scores_equal_a_token_by_token_evaluation(spark):
         tokens, outcomes = tokens_of(text), counts.total() + len(counts) + 1
         base = sum(math.log10((counts[token] + 1) / outcomes) for token in tokens)
         score = sum(
-            math.log10(transitions[class_of[a], class_of[b]] * (counts[b] or 0.5) / mass[class_of[b]])
+            math.log10(transitions[class_of[a], class_of[b]])
+            + math.log10((counts[b] or 0.5) / mass[class_of[b]])
             for a, b in pairwise([END, *tokens])
         )
         return doc_id, len(tokens), sum(token in counts for token in tokens), base, score

@@ -23,11 +23,14 @@ def test_chains_hubs_and_lone_nodes_get_their_smallest_id(spark, tmp_path):
     members = frame(spark, "member bigint, first_id bigint", list(enumerate(ids)))
     links = frame(spark, "a bigint, b bigint", edges.tolist())
     found = label_components(members, links, Folder(spark, str(tmp_path)))
-    assert by_key(found, "member", "component_id") == dict(enumerate(smallest_reachable(ids, linked)))
+    expected = dict(enumerate(smallest_reachable(ids, linked)))
+    assert by_key(found, "member", "component_id") == expected
 
 
 def test_tiles_are_bounded_and_hold_each_pair_outside_the_largest_core_once(spark):
-    members = frame(spark, "bucket bigint, member bigint, load int", [(1, n, 1) for n in range(200)])
+    members = frame(
+        spark, "bucket bigint, member bigint, load int", [(1, n, 1) for n in range(200)]
+    )
     cores = frame(spark, "member bigint, core bigint", [(n, n // 140) for n in range(160)])
     tiles = defaultdict(list)
     for row in split_tiles(members, cores, capacity=20).collect():

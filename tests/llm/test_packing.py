@@ -50,10 +50,13 @@ def test_pieces_rebuild_the_tokenizers_ids_and_fill_sequences_without_gaps(spark
     rows = [*ODD_DOCS, (1, "\x00a\x01 x"), *((n, prose(7 * n, n)) for n in range(2, 120))]
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for _, text in rows]
     expected = Counter(
-        (doc_id, len(own), *token) for (doc_id, _), own in zip(rows, ids) for token in enumerate(own)
+        (doc_id, len(own), *token)
+        for (doc_id, _), own in zip(rows, ids)
+        for token in enumerate(own)
     )
 
-    pieces = packing.piece_index(packing.pack_documents(table(spark, DOCS, rows), path, 1)).collect()
+    packed = packing.pack_documents(table(spark, DOCS, rows), path, end_id=1)
+    pieces = packing.piece_index(packed).collect()
     assert expected == Counter(
         (piece.doc_id, piece.doc_tokens, *token)
         for piece in pieces

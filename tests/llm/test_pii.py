@@ -42,7 +42,8 @@ def path_score(scores, transitions, path):
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return pii.fit_on_corpus(table(spark, DOCS, [*ODD_DOCS, *((n, prose(30, n)) for n in range(500))]))
+    rows = [*ODD_DOCS, *((number, prose(30, number)) for number in range(500))]
+    return pii.fit_on_corpus(table(spark, DOCS, rows))
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -81,7 +82,9 @@ def test_gradients_match_finite_differences_of_the_exact_likelihood():
     gradients = [*network.gradients(symbols, inputs, trace, by_score), by_transition]
     for at, gradient in enumerate(gradients):
         nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = (loss(*weights[:at], weights[at] + d, *weights[at + 1 :]) for d in (nudge, -nudge))
+        up, down = (
+            loss(*weights[:at], weights[at] + d, *weights[at + 1 :]) for d in (nudge, -nudge)
+        )
         assert (gradient * nudge).sum() == pytest.approx((up - down) / 2, rel=1e-4)
 
 
@@ -136,7 +139,9 @@ def test_the_tagger_adds_other_spellings_and_leaves_clean_texts_alone(spark, tag
 
 def test_a_tagger_learns_from_given_spans(spark):
     schema = "text string, spans array<struct<kind string, start int, end int>>"
-    rows = [(f"{prose(3, n)[:4]} #{n:05}# {prose(3, -n)} {n}", [("card", 5, 12)]) for n in range(300)]
+    rows = [
+        (f"{prose(3, n)[:4]} #{n:05}# {prose(3, -n)} {n}", [("card", 5, 12)]) for n in range(300)
+    ]
     own = pii.fit_on_spans(frame(spark, schema, [*rows, (None, []), ("unlabelled", None)]))
     assert own.find(["", "kilo 12345 #54321# ba"]) == [[], [Span("card", 11, 18)]]
 

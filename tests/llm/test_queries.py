@@ -76,13 +76,16 @@ def test_quality_is_predicted_for_held_out_labels(spark, small_data, docs):
 
 def test_each_stage_works_on_what_the_one_before_it_kept(spark, small_data, docs, tmp_path):
     pieces = corpus_pipeline.run(spark, small_data, output_dir=str(tmp_path)).toPandas()
-    good, distinct, masked = (by_doc(pq.read_table(tmp_path / n)) for n, _ in corpus_pipeline.STAGES[:3])
+    good, distinct, masked = (
+        by_doc(pq.read_table(tmp_path / n)) for n, _ in corpus_pipeline.STAGES[:3]
+    )
     survival = docs.assign(kept=docs.index.isin(good.index)).groupby("quality").kept.mean()
     assert survival[0] <= 0.02 and survival[1] >= 0.99
     assert distinct.equals(good.loc[distinct.index]) and distinct.text.is_unique
     assert 0.8 * len(good) < len(distinct) < good.text.nunique()
     assert list(masked.text != distinct.text) == [bool(pattern_spans(t)) for t in distinct.text]
-    assert not any(map(pattern_spans, masked.text)) and (masked.n_chars == masked.text.map(len)).all()
+    assert not any(map(pattern_spans, masked.text))
+    assert (masked.n_chars == masked.text.map(len)).all()
     assert list(masked) == list(good) and set(pieces.doc_id) == set(masked.index)
 
 

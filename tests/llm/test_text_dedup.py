@@ -18,7 +18,8 @@ def shingle_set(text, size):
 
 def brute_force(rows, size, percent):
     ids, sets = [doc_id for doc_id, _ in rows], [shingle_set(text, size) for _, text in rows]
-    common, sizes = np.array([[len(a & b) for b in sets] for a in sets]), np.array([*map(len, sets)])
+    common = np.array([[len(a & b) for b in sets] for a in sets])
+    sizes = np.array([*map(len, sets)])
     linked = (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes - common))
     labelled = zip(ids, sizes, smallest_reachable(ids, linked))
     return in_order((*row, row[0] is not None and row[0] == row[2]) for row in labelled)
