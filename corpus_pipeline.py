@@ -28,7 +28,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount ``n_chars``. All rows stay, and null stays null."""
+    """Replace personal data by marks and recount ``n_chars``. All rows stay; null stays null."""
     masked = docs.withColumn("text", pii.redacted(pii.fit_on_corpus(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
