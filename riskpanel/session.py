@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.riskpanel.maxRowsPerTask"
 BROADCAST_ROWS_SETTING = "spark.riskpanel.maxBroadcastRows"
+PERIOD_DAYS_SETTING = "spark.riskpanel.periodDays"
+TICKER_BUCKETS_SETTING = "spark.riskpanel.tickerBuckets"
 
 _METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
@@ -50,6 +52,12 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "500000"))
 
 
+def table_cells(spark: SparkSession) -> tuple[int, int]:
+    """The days per period and the buckets of tickers that a new stored table is cut into."""
+    days = spark.conf.get(PERIOD_DAYS_SETTING, "122")
+    return int(days), int(spark.conf.get(TICKER_BUCKETS_SETTING, "1"))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

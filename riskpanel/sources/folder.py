@@ -82,10 +82,10 @@ class Folder:
         writes = (partial(self.write, name, rows, "csv") for name, rows in reports.items())
         in_parallel(self.spark, *writes)
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write one small UTF-8 file."""
+    def write_text(self, name: str, text: str, overwrite: bool = True) -> None:
+        """Write one small UTF-8 file. Without ``overwrite``, an existing one is an error."""
         file_system, path = self._locate(name)
-        stream = file_system.create(path, True)
+        stream = file_system.create(path, overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -100,9 +100,9 @@ class Folder:
         finally:
             stream.close()
 
-    def write_json(self, name: str, document: Mapping[str, Any]) -> None:
+    def write_json(self, name: str, document: Mapping[str, Any], overwrite: bool = True) -> None:
         """Write one JSON document. Dates become ISO text."""
-        self.write_text(name, json.dumps(document, indent=2, default=str) + "\n")
+        self.write_text(name, json.dumps(document, indent=2, default=str) + "\n", overwrite)
 
     def read_json(self, name: str) -> dict[str, Any] | None:
         """Read one JSON document; ``None`` if it is absent or its writer was cut off."""
@@ -140,6 +140,11 @@ class Folder:
         file_system, path = self._locate(name)
         file_system.delete(path, True)
 
+    def discard_on_exit(self, name: str) -> None:
+        """Like :meth:`discard`, but only when the application ends."""
+        file_system, path = self._locate(name)
+        file_system.deleteOnExit(path)
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         """The Hadoop file system and path of an entry."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path_of(name))

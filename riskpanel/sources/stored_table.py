@@ -1,14 +1,13 @@
 """A Parquet table that can be updated safely, for clusters without a table format.
 
-Rows are partitioned into periods of consecutive days. An update rewrites only the periods it
-touches, into a new folder, and then records in a small numbered JSON file where each period
-now lies. Until that record is whole, readers see the old table, so a job can be stopped at
-any moment and run again. One writer at a time is assumed.
+Rows are partitioned into *cells*: a period of consecutive days and a bucket of tickers. An update
+rewrites only the cells it touches, into a new folder, and then commits a record of where each
+cell now lies. Until then readers see the old table, so a job can be stopped at any moment and run
+again. Of two writers that overlap, the later one fails and changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
@@ -17,46 +16,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskpanel.checks import require
-from riskpanel.functions.frames import constant_table, with_columns
+from riskpanel.functions.frames import constant_table, project
+from riskpanel.session import table_cells
+from riskpanel.sources.commits import commit, last_commit
 from riskpanel.sources.folder import Folder
 
-ROWS_PER_PERIOD = 5_000_000
-MAX_PERIOD_DAYS = 366
-
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_EPOCH = dt.date(1970, 1, 1)
-
 
-def _last_commit(folder: Folder) -> tuple[int, dict[str, Any] | None]:
-    """The number and content of the last record that was written in full."""
-    names = folder.entries("commits", "*.json")
-    for version in sorted((int(name.removesuffix(".json")) for name in names), reverse=True):
-        if state := folder.read_json(f"commits/{version}.json"):
-            return version, state
-    return 0, None
+def replacing(*key: str) -> Merge:
+    """A merge in which the updates take the place of all stored rows with their keys."""
+    return lambda stored, updates: stored.join(updates, list(key), "anti").unionByName(updates)
 
 
 class StoredTable:
-    """A table in ``folder``, partitioned by ``date_column``, which must not be null."""
+    """A table in ``folder``, with periods by the non-null ``date_column`` if it names one.
+
+    A new table takes the size of its cells from the session's settings, and keeps it.
+    """
 
-    def __init__(self, folder: Folder, schema: StructType | str, date_column: str = "date") -> None:
+    def __init__(
+        self, folder: Folder, schema: StructType | str, date_column: str | None = "date"
+    ) -> None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.folder = folder
-        self.date_column = date_column
         self.columns = schema.fieldNames()
         self._schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
         self._own_files: set[str] = set()
         layout = {"schema": self._schema, "date_column": date_column}
-        self._version, state = _last_commit(folder)
-        self._state = state or {"layout": layout, "period_days": None, "periods": {}, "notes": {}}
+        self._version, state = last_commit(folder)
+        blank = {"layout": layout, "cell_size": table_cells(folder.spark), "cells": {}, "notes": {}}
+        self._state = state or blank
         require(self._state["layout"] == layout, f"{folder.path} holds a different table")
 
+        days, buckets = self._state["cell_size"]
+        self._period = f"floor(unix_date({date_column}) / {days})" if date_column else "0"
+        self._bucket = f"pmod(hash(yf_ticker), {buckets})" if "yf_ticker" in self.columns else "0"
+        self._cell = f"concat({self._period}, '_', {self._bucket})"
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
         """A table that a job has stored, with the columns that it was stored with."""
         folder = Folder(spark, path)
-        _, state = _last_commit(folder)
+        _, state = last_commit(folder)
         require(state, f"{path} holds no stored table")
         return cls(folder, **state["layout"])
 
@@ -72,83 +74,58 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as last committed."""
-        return self._read(self._state["periods"])
+        return self._read(self._state["cells"])
 
-    def read_between(self, first: dt.date = dt.date.min, last: dt.date = dt.date.max) -> DataFrame:
-        """The rows from one date to another, both included. Other periods are not opened."""
-        rows = self._read(self._periods_between(first, last))
-        return rows.where(f"{self.date_column} BETWEEN DATE'{first}' AND DATE'{last}'")
+    def read_dates(self, dates: DataFrame) -> DataFrame:
+        """All rows of some dates. Other periods are not opened."""
+        periods = _distinct(dates, f"string({self._period})")
+        rows = self._read(cell for cell in self._state["cells"] if cell.split("_")[0] in periods)
+        return rows.join(dates, self._state["layout"]["date_column"], "semi")
 
-    def plan_periods(self, like: DataFrame) -> None:
-        """Settle a new table's period length from rows that are spread over time like its own."""
-        if self._state["period_days"] is None:
-            self._periods_of(like)
+    def read_tickers(self, tickers: DataFrame) -> DataFrame:
+        """All rows of some tickers. Other buckets are not opened."""
+        buckets = _distinct(tickers, f"string({self._bucket})")
+        rows = self._read(cell for cell in self._state["cells"] if cell.split("_")[1] in buckets)
+        return rows.join(tickers, "yf_ticker", "semi")
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole table. They are read twice unless periods are settled."""
-        self.plan_periods(rows)
-        self._commit(rows, list(self._state["periods"]), notes)
+        """Make ``rows`` the whole table."""
+        self._commit(rows, self._state["cells"], notes)
 
     def upsert(self, updates: DataFrame, merge: Merge, **notes: Any) -> None:
-        """Replace the periods that ``updates`` touch by ``merge(their stored rows, updates)``.
+        """Replace the cells that ``updates`` touch by ``merge(their stored rows, updates)``.
 
-        ``updates`` are read twice, so they should be materialized.
+        ``updates`` are read twice, so they should be stored.
         """
-        touched = self._periods_of(updates)
+        touched = _distinct(updates, self._cell)
         self._commit(merge(self._read(touched), updates), touched, notes)
 
-    def rewrite_from(self, first: dt.date, updates: DataFrame, merge: Merge) -> None:
-        """Like :meth:`upsert` on all periods from ``first``, so that ``merge`` may drop rows."""
-        touched = {*self._periods_of(updates), *self._periods_between(first, dt.date.max)}
-        self._commit(merge(self._read(touched), updates), touched, {})
-
-    def replacing_dates(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """A merge in which the updates take the place of all stored rows of their dates."""
-        dates = updates.select(self.date_column).distinct()
-        return stored.join(dates, self.date_column, "anti").unionByName(updates)
-
-    def _read(self, periods: Iterable[str]) -> DataFrame:
-        stored = self._state["periods"]
-        paths = [self.folder.path_of(stored[period]) for period in periods if period in stored]
+    def _read(self, cells: Iterable[str]) -> DataFrame:
+        stored = self._state["cells"]
+        paths = [self.folder.path_of(stored[cell]) for cell in cells if cell in stored]
         if not paths:
             return constant_table(self.folder.spark, [], self._schema).limit(0)
         return self.folder.spark.read.schema(self._schema).parquet(*paths)
 
-    def _periods_between(self, first: dt.date, last: dt.date) -> list[str]:
-        days = self._state["period_days"] or MAX_PERIOD_DAYS
-        low, high = (first - _EPOCH).days // days, (last - _EPOCH).days // days
-        return [period for period in self._state["periods"] if low <= int(period) <= high]
-
-    def _periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that rows fall in. The first rows also settle how long a period is."""
-        days = rows.selectExpr(f"unix_date({self.date_column}) AS day").dropna()
-        # One count per calendar day.
-        per_day = dict(days.groupBy("day").count().collect())
-        if per_day and self._state["period_days"] is None:
-            fitting = ROWS_PER_PERIOD // max(per_day.values())
-            self._state["period_days"] = min(max(fitting, 1), MAX_PERIOD_DAYS)
-        return {str(day // self._state["period_days"]) for day in per_day}
-
     def _commit(self, rows: DataFrame, replaced: Iterable[str], notes: dict[str, Any]) -> None:
-        version, before = self._version + 1, self._state["periods"]
-        data = f"data/{version}-{uuid.uuid4().hex[:12]}"
-        days = self._state["period_days"] or MAX_PERIOD_DAYS
-        period = {"period": f"floor(unix_date({self.date_column}) / {days})"}
-        rows = with_columns(rows.selectExpr(*self.columns), period).hint("rebalance", "period")
-        self.folder.write(data, rows, "parquet", partition_by=["period"])
-        written = {
-            name.removeprefix("period="): f"{data}/{name}"
-            for name in self.folder.entries(data, "period=*")
-        }
-        kept = {period: before[period] for period in before.keys() - set(replaced)}
-        state = {**self._state, "periods": kept | written, "notes": self.notes | notes}
-        self.folder.write_json(f"commits/{version}.json", state)
-        self._version, self._state = version, state
+        before, data = self._state["cells"], f"data/{self._version + 1}-{uuid.uuid4().hex[:12]}"
+        rows = project(rows, self.columns, {"cell": self._cell}).hint("rebalance", "cell")
+        self.folder.write(data, rows, "parquet", ["cell"], keep_other_partitions=False)
+        names = self.folder.entries(data, "cell=*")
+        written = {name.removeprefix("cell="): f"{data}/{name}" for name in names}
+        kept = {cell: before[cell] for cell in before.keys() - set(replaced)}
+        state = {**self._state, "cells": kept | written, "notes": self.notes | notes}
+        self._version, self._state = commit(self.folder, self._version, state), state
         self._own_files |= set(written.values())
         self._discard_own_files(keep={*before.values(), *written.values()})
 
     def _discard_own_files(self, keep: set[str]) -> None:
-        """Remove periods that this object itself wrote and replaced two or more updates ago."""
+        """Remove cells that this object itself wrote and replaced two or more updates ago."""
         for name in self._own_files - keep:
             self.folder.discard(name)
         self._own_files &= keep
+
+
+def _distinct(rows: DataFrame, formula: str) -> set[str]:
+    """The values of a formula that has at most one per cell."""
+    return {value for (value,) in rows.selectExpr(formula).distinct().collect()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,9 +83,14 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
 
 
+def column_name(header: str) -> str:
+    """A spreadsheet header such as ``' Div Yield %'`` as ``div_yield_pct``."""
+    return header.strip().lower().translate(_HEADER_SPELLING)
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
-    """Rename spreadsheet headers such as ``' Div Yield %'`` to ``div_yield_pct``."""
-    return rows.toDF(*(name.strip().lower().translate(_HEADER_SPELLING) for name in rows.columns))
+    """Rename spreadsheet headers to column names."""
+    return rows.toDF(*map(column_name, rows.columns))
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -99,13 +104,22 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return project(rows, [], casts)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<table>.parquet`` from a data folder, or else ``<table>.csv``."""
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, only_files: Sequence[str] = ()
+) -> DataFrame:
+    """Read ``<table>.parquet`` from a data folder, or else ``<table>.csv``.
+
+    ``only_files`` may name some paths of :func:`table_files`.
+    """
     data = Folder(spark, str(data_dir))
     if data.exists(f"{table}.parquet"):
-        return conform(spark.read.parquet(data.path_of(f"{table}.parquet")), table)
+        root, reader = data.path_of(f"{table}.parquet"), spark.read
+        if only_files and data.is_folder(f"{table}.parquet"):
+            reader = reader.option("basePath", root)
+        return conform(reader.parquet(*(only_files or [root])), table)
     if data.exists(f"{table}.csv"):
-        text = spark.read.csv(data.path_of(f"{table}.csv"), header=True, multiLine=True, escape='"')
+        paths = list(only_files) or [data.path_of(f"{table}.csv")]
+        text = spark.read.csv(paths, header=True, multiLine=True, escape='"')
         return conform(normalize_columns(text), table)
     if table in OPTIONAL_TABLES:
         return constant_table(spark, [], schema_of(table))
@@ -117,6 +131,16 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return in_parallel(spark, *(partial(read_table, spark, data_dir, name) for name in tables))
 
 
+def table_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The ``path``, size and modification time of each file of a table. None is opened."""
+    data = Folder(spark, str(data_dir))
+    for name in (f"{table}.parquet", f"{table}.csv"):
+        if data.exists(name):
+            files = spark.read.format("binaryFile").load(data.path_of(name))
+            return files.select("path", "length", "modificationTime")
+    raise DataCheckError(f"{data_dir} has no table {table}")
+
+
 def table_versions(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, list]:
     """Facts about the tables' files that change when the tables do."""
     data = Folder(spark, str(data_dir))

@@ -75,6 +75,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute wide rows once into Parquet, so that each reader opens only what it needs.
+
+    The files lie in shared storage until the application ends.
+    """
+    parent, name = _unique_entry(rows.sparkSession, "rows")
+    parent.write(name, rows, "parquet", partition_by, keep_other_partitions=False)
+    parent.discard_on_exit(name)
+    return parent.read(name, rows.schema, "parquet")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast the stored smaller side of a join if its row count allows.
 

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.functions.frames import aggregate, first_per_key, project
-from riskpanel.functions.history import IS_NEWEST_BAR
-from riskpanel.functions.scalar import finite, literal
+from riskpanel.functions.scalar import finite
 from riskpanel.operators import features
 from riskpanel.operators.bars import current_deliveries, undated_deliveries
 from riskpanel.operators.quality import BAD_PRICE_CELLS, large_moves
 from riskpanel.operators.rolling import add_families
 from riskpanel.session import in_parallel
-from riskpanel.sources.stored_table import StoredTable
+from riskpanel.sources.folder import Folder
+from riskpanel.sources.stored_table import StoredTable, replacing
 from riskpanel.sources.tables import BAR_KEY, BAR_VALUES, stream_table
-from riskpanel.sources.workspace import job_folder, materialize
+from riskpanel.sources.workspace import job_folder
 from riskpanel.streaming.runner import run_stream
+from riskpanel.streaming.tails import RUNNING_STATE, Tails, add_resumed
 
 __all__ = [
     "stream_bar_upsert",
@@ -36,14 +35,8 @@ INDICATORS = (
     "rsi_14",
 )
 
-_FAMILIES = (
-    features.RETURNS,
-    features.VOLATILITY,
-    features.DRAWDOWNS,
-    features.TREND,
-    features.RELATIVE_STRENGTH,
-)
-_VERSIONED_KEY = (*BAR_KEY, "fetched_at", "bar_id")
+_FAMILIES = (features.RETURNS, features.VOLATILITY, features.DRAWDOWNS, features.TREND)
+_VERSION = ("fetched_at", "bar_id")
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:
@@ -51,9 +44,9 @@ def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)
 
 
-def _upsert_bars(table: StoredTable, batch: DataFrame) -> DataFrame:
+def _upsert_bars(table: StoredTable, batch: DataFrame, scratch: Folder) -> DataFrame:
     """Merge a batch of deliveries into a table of current ones, and return the batch's bars."""
-    arrived = materialize(current_deliveries(batch))
+    arrived = scratch.store("arrived", current_deliveries(batch))
     table.upsert(arrived, lambda stored, new: current_deliveries(stored.unionByName(new)))
     return arrived
 
@@ -74,11 +67,11 @@ def stream_bar_upsert(
     out = job_folder(spark, "stream_bar_upsert", output_dir)
     bars = StoredTable(out / "bars", stream.schema)
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
+    def handle(batch: DataFrame, batch_no: int, scratch: Folder) -> None:
         undated = f"undated_deliveries/batch={batch_no}"
         in_parallel(
             spark,
-            lambda: _upsert_bars(bars, batch),
+            lambda: _upsert_bars(bars, batch, scratch),
             lambda: out.write(undated, undated_deliveries(batch), "parquet"),
         )
 
@@ -100,42 +93,32 @@ def stream_large_move_alerts(
 ) -> DataFrame:
     """Raise an alert for each move over 20% as bars arrive, and withdraw it if it is undone.
 
-    A batch can change alerts only from its earliest date on, and only for its own tickers, so
-    just those are worked out again, each starting from its last bar before that date.
+    A ticker's alerts can change only from its own earliest date in the batch. They are worked out
+    from its last few bars, and older ones are read only after a correction that reaches further.
     """
     stream = stream_table(spark, data_dir, "stock_bars", files_per_batch)
-    stream = stream.select(*_VERSIONED_KEY, "close")
+    stream = stream.select(*BAR_KEY, *_VERSION, "close")
     out = job_folder(spark, "stream_large_move_alerts", output_dir)
     bars = StoredTable(out / "bars", stream.schema)
+    recent = StoredTable(out / "tails", stream.schema, date_column=None)
+    tails = Tails(bars, recent, (*_VERSION, "close"), look_back=1)
     alerts = StoredTable(out / "alerts", _alerts(_no_rows(stream)).schema)
 
-    def handle(batch: DataFrame, _batch_no: int) -> None:
-        arrived = _upsert_bars(bars, batch)
-        (since,) = arrived.selectExpr("min(date)").first()
-        if since is None:
-            return
-        tickers = arrived.select("yf_ticker").distinct()
-        older = bars.read_between(last=since - dt.timedelta(days=1))
-        previous = first_per_key(older.join(tickers, "yf_ticker"), ["yf_ticker"], "date DESC")
-        recent = bars.read_between(since).join(tickers, "yf_ticker")
+    def handle(batch: DataFrame, _batch_no: int, scratch: Folder) -> None:
+        arrived = _upsert_bars(bars, batch, scratch)
+        working = scratch.store("working", tails.working_bars(arrived, scratch))
 
-        def replace_revised(stored: DataFrame, standing: DataFrame) -> DataFrame:
-            marked = stored.join(tickers.selectExpr("*", "true AS revised"), "yf_ticker", "left")
-            untouched = marked.where(f"revised IS NULL OR date < {literal(since)}")
-            return untouched.drop("revised").unionByName(standing)
+        def replace_revised(stored: DataFrame, revised: DataFrame) -> DataFrame:
+            standing = _alerts(working).join(revised, list(BAR_KEY), "semi")
+            return stored.join(revised, list(BAR_KEY), "anti").unionByName(standing)
 
-        standing = materialize(_alerts(previous.unionByName(recent)))
-        alerts.rewrite_from(since, standing, replace_revised)
+        alerts.upsert(working.where("revised").select(*BAR_KEY), replace_revised)
+        tails.advance(working)
 
     run_stream(stream, out, handle, every)
     return alerts.read()
 
 
-def _newest_indicators(bars: DataFrame) -> DataFrame:
-    newest = add_families(bars, *_FAMILIES, wanted=IS_NEWEST_BAR, needed=INDICATORS)
-    return newest.select(*BAR_KEY, *INDICATORS)
-
-
 def stream_latest_indicators(
     spark: SparkSession,
     data_dir: str,
@@ -146,20 +129,26 @@ def stream_latest_indicators(
 ) -> DataFrame:
     """Keep each stock's newest momentum and risk indicators current as bars arrive.
 
-    A batch's tickers are worked out again from their stored closes with the batch formulas,
-    so a late or corrected bar counts as if it had come on time.
+    A batch's tickers go on from their last year of closes and their stored running state, by the
+    batch formulas. A late or corrected bar counts as if it had come on time.
     """
     stream = stream_table(spark, data_dir, "stock_bars", files_per_batch)
-    stream = stream.select(*_VERSIONED_KEY, "adj_close")
+    stream = stream.select(*BAR_KEY, *_VERSION, "adj_close")
     out = job_folder(spark, "stream_latest_indicators", output_dir)
     bars = StoredTable(out / "bars", stream.schema)
-    board = StoredTable(out / "indicators", _newest_indicators(_no_rows(stream)).schema)
-
-    def handle(batch: DataFrame, _batch_no: int) -> None:
-        tickers = _upsert_bars(bars, batch).select("yf_ticker").distinct()
-        fresh = _newest_indicators(bars.read().join(tickers, "yf_ticker", "semi"))
-        unchanged = board.read().join(tickers, "yf_ticker", "anti")
-        board.replace(materialize(unchanged.unionByName(fresh)))
+    needed = (*_VERSION, *RUNNING_STATE, *INDICATORS)
+    outline = add_families(_no_rows(stream), *_FAMILIES, features.RELATIVE_STRENGTH, needed=needed)
+    tail_schema = outline.select(*stream.columns, *RUNNING_STATE).schema
+    recent = StoredTable(out / "tails", tail_schema, date_column=None)
+    tails = Tails(bars, recent, (*_VERSION, "adj_close"), features.SESSIONS_PER_YEAR)
+    board = StoredTable(out / "indicators", outline.select(*BAR_KEY, *INDICATORS).schema, None)
+
+    def handle(batch: DataFrame, _batch_no: int, scratch: Folder) -> None:
+        working = tails.working_bars(_upsert_bars(bars, batch, scratch), scratch)
+        working = scratch.store("working", add_resumed(working, *_FAMILIES, needed=needed))
+        newest = first_per_key(working.select(*board.columns), ["yf_ticker"], "date DESC")
+        board.upsert(newest, replacing("yf_ticker"))
+        tails.advance(working)
 
     run_stream(stream, out, handle, every)
     return board.read()
@@ -201,7 +190,7 @@ def stream_delivery_monitor(
 ) -> DataFrame:
     """Watch the feed as it arrives: deliveries, lateness and bad prices per UTC fetch date.
 
-    A ledger holds each delivery once, and the days that a batch spans are counted again from it.
+    A ledger holds each delivery once, and only the days that a batch adds to are counted again.
     """
     stream = stream_table(spark, data_dir, "stock_bars", files_per_batch)
     out = job_folder(spark, "stream_delivery_monitor", output_dir)
@@ -209,14 +198,11 @@ def stream_delivery_monitor(
     ledger = StoredTable(out / "ledger", no_facts.schema, "fetch_date")
     counts = StoredTable(out / "daily_counts", _daily_counts(no_facts).schema, "fetch_date")
 
-    def handle(batch: DataFrame, _batch_no: int) -> None:
-        facts = materialize(_delivery_facts(batch))
-        first, last = facts.selectExpr("min(fetch_date)", "max(fetch_date)").first()
-        if first is None:
-            return
+    def handle(batch: DataFrame, _batch_no: int, scratch: Folder) -> None:
+        facts = scratch.store("facts", _delivery_facts(batch))
         ledger.upsert(facts, lambda stored, new: stored.unionByName(new).distinct())
-        recounted = materialize(_daily_counts(ledger.read_between(first, last)))
-        counts.upsert(recounted, counts.replacing_dates)
+        touched = ledger.read_dates(facts.select("fetch_date").distinct())
+        counts.upsert(scratch.store("counts", _daily_counts(touched)), replacing("fetch_date"))
 
     run_stream(stream, out, handle, every)
     return counts.read()

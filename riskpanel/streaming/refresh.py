@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.frames import aggregate, with_columns
-from riskpanel.functions.history import lead, whole_history
+from riskpanel.functions.frames import stacked, with_columns
 from riskpanel.operators import features, targets
 from riskpanel.operators.bars import current_deliveries
 from riskpanel.operators.rolling import add_families
-from riskpanel.sources.stored_table import StoredTable
-from riskpanel.sources.tables import BAR_KEY, read_table
-from riskpanel.sources.workspace import job_folder, materialize
+from riskpanel.sources.folder import Folder
+from riskpanel.sources.stored_table import StoredTable, replacing
+from riskpanel.sources.tables import BAR_KEY, read_table, table_files
+from riskpanel.sources.workspace import job_folder, scratch_folder
+from riskpanel.streaming.tails import RUNNING_STATE, Tails, add_resumed
 
 __all__ = ["incremental_panel_refresh"]
 
@@ -28,50 +31,34 @@ LOOK_AHEAD = 20
 
 # The panel keeps each bar's version and price, so that a refresh needs no old deliveries.
 _DELIVERED = ("fetched_at", "bar_id", "adj_close")
-_FAMILIES = (
-    features.RETURNS,
-    features.VOLATILITY,
-    features.DRAWDOWNS,
-    targets.FORWARD_PATHS,
-    features.RELATIVE_STRENGTH,
-)
-_PANEL = (*BAR_KEY, *_DELIVERED, "is_new", *PANEL_VALUES)
+_FAMILIES = (features.RETURNS, features.VOLATILITY, features.DRAWDOWNS, targets.FORWARD_PATHS)
+_COMPUTED = tuple(dict.fromkeys([*BAR_KEY, *_DELIVERED, *RUNNING_STATE, *PANEL_VALUES]))
 
 
 def initial_panel(deliveries: DataFrame) -> DataFrame:
     """The panel of a first load, in which no bar counts as new."""
-    rows = add_families(current_deliveries(deliveries), *_FAMILIES, needed=_PANEL)
-    return with_columns(rows, {"is_new": "false"}).selectExpr(*_PANEL)
+    bars = current_deliveries(deliveries)
+    rows = add_families(bars, *_FAMILIES, features.RELATIVE_STRENGTH, needed=_COMPUTED)
+    return rows.selectExpr(*_COMPUTED, "false AS is_new")
 
 
-def revised_rows(panel: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The panel rows that further deliveries add or can change.
-
-    These are the rows of the delivered tickers, from ``LOOK_AHEAD`` bars before the earliest
-    delivered date on: a bar changes the targets before it and the features after it.
-    """
-    arrived = materialize(current_deliveries(deliveries.select(*BAR_KEY, *_DELIVERED)))
-    known = panel.join(arrived.select("yf_ticker").distinct(), "yf_ticker", "semi")
-    versions = known.selectExpr(*arrived.columns, "is_new", "false AS delivered").unionByName(
-        with_columns(arrived, {"is_new": "true", "delivered": "true"})
-    )
-    # At most two versions per bar are left, so the ticker's own task can choose between them.
-    bars = aggregate(
-        versions.repartition("yf_ticker"),
-        BAR_KEY,
-        {
-            "bar": f"max(struct({', '.join(_DELIVERED)}))",
-            "is_new": "bool_and(is_new)",
-            "delivered": "bool_or(delivered)",
-        },
-    ).selectExpr(*BAR_KEY, "bar.*", "is_new", "delivered")
-    first_delivered = whole_history("min(IF(delivered, date, NULL))")
-    affected = f"coalesce({lead('date', LOOK_AHEAD)} >= {first_delivered}, true)"
-    return add_families(bars, *_FAMILIES, wanted=affected, needed=_PANEL).selectExpr(*_PANEL)
+def _changed_bars(panel: StoredTable, deliveries: DataFrame, scratch: Folder) -> DataFrame:
+    """The delivered bars that the panel lacks, or holds in an older version."""
+    arrived = scratch.store("arrived", current_deliveries(deliveries.select(*BAR_KEY, *_DELIVERED)))
+    stored = panel.read_dates(arrived.select("date").distinct())
+    known = stored.selectExpr(*BAR_KEY, "struct(fetched_at, bar_id) AS known")
+    compared = arrived.join(known, list(BAR_KEY), "left")
+    changed = compared.where("coalesce(struct(fetched_at, bar_id) > known, true)")
+    return scratch.store("changed", changed.drop("known"))
 
 
 def _replace_bars(stored: DataFrame, revised: DataFrame) -> DataFrame:
-    return stored.join(revised, list(BAR_KEY), "anti").unionByName(revised)
+    flagged = revised.join(stored.select(*BAR_KEY, "is_new"), list(BAR_KEY), "left")
+    return replacing(*BAR_KEY)(stored, with_columns(flagged, {"is_new": "coalesce(is_new, true)"}))
+
+
+def _newest_fetch(deliveries: DataFrame) -> int:
+    return deliveries.selectExpr("coalesce(unix_micros(max(fetched_at)), 0)").first()[0]
 
 
 def incremental_panel_refresh(
@@ -79,21 +66,42 @@ def incremental_panel_refresh(
 ) -> DataFrame:
     """Bring a stored panel of features and targets up to date with new and corrected bars.
 
-    The panel records the fetch time up to which it is complete. If there is none yet, it is
-    first built from all but the last ``held_hours`` of deliveries. ``is_new`` marks the bars
-    that came after that first load. A stopped or repeated refresh ends with the same panel.
+    The panel records its newest fetch time and the input files that it has taken in. A refresh
+    reads the files that are new or rewritten, whatever their fetch times. If there is no panel
+    yet, it is first built from all but the last ``held_hours`` of deliveries, and ``is_new`` marks
+    the bars that came after that. A stopped or repeated refresh ends with the same panel.
     """
-    deliveries = read_table(spark, data_dir, "stock_bars")
     out = job_folder(spark, "incremental_panel_refresh", output_dir)
-    (newest,) = deliveries.selectExpr("coalesce(unix_micros(max(fetched_at)), 0)").first()
-    first_cutoff = newest - held_hours * 3_600_000_000
-    first_load = initial_panel(deliveries.where(f"fetched_at <= timestamp_micros({first_cutoff})"))
-    table = StoredTable(out / "panel", first_load.schema)
-    if not table.exists:
-        table.plan_periods(like=deliveries)
-        table.replace(first_load, cutoff_micros=first_cutoff)
-    if (cutoff := table.notes["cutoff_micros"]) < newest:
-        pending = deliveries.where(f"fetched_at > timestamp_micros({cutoff})")
-        revised = materialize(revised_rows(table.read(), pending))
-        table.upsert(revised, _replace_bars, cutoff_micros=newest)
-    return table.read().select(*BAR_KEY, *PANEL_VALUES, "is_new")
+    # Files are listed before they are read, so one that lands in between is taken in again later.
+    ledger = f"input_files/{uuid.uuid4().hex[:12]}"
+    files = out.store(ledger, table_files(spark, data_dir, "stock_bars"))
+    deliveries = read_table(spark, data_dir, "stock_bars")
+
+    outline = initial_panel(deliveries)
+    panel = StoredTable(out / "panel", outline.schema)
+    tail_schema = outline.select(*BAR_KEY, *_DELIVERED, *RUNNING_STATE).schema
+    stored_tails = StoredTable(out / "tails", tail_schema, date_column=None)
+    tails = Tails(panel, stored_tails, _DELIVERED, features.SESSIONS_PER_YEAR, LOOK_AHEAD)
+    if not panel.exists:
+        cutoff = _newest_fetch(deliveries) - held_hours * 3_600_000_000
+        first_load = initial_panel(deliveries.where(f"fetched_at <= timestamp_micros({cutoff})"))
+        panel.replace(first_load, cutoff_micros=cutoff, ledger=ledger, holds_back=True)
+    if not stored_tails.exists:
+        tails.advance(panel.read())
+
+    cutoff, pending = panel.notes["cutoff_micros"], []
+    if panel.notes["holds_back"]:
+        pending.append(deliveries.where(f"fetched_at > timestamp_micros({cutoff})"))
+    if landed := files.subtract(out.read(panel.notes["ledger"], files.schema, "parquet")).collect():
+        pending.append(read_table(spark, data_dir, "stock_bars", [file.path for file in landed]))
+    if pending:
+        with scratch_folder(spark, "refresh") as scratch:
+            changed = _changed_bars(panel, stacked(pending), scratch)
+            bars = add_resumed(tails.working_bars(changed, scratch), *_FAMILIES, needed=_COMPUTED)
+            bars = scratch.store("bars", bars)
+            notes = {"cutoff_micros": max(cutoff, _newest_fetch(changed)), "ledger": ledger}
+            # The panel's commit comes last, as it marks the files as taken in.
+            tails.advance(bars)
+            revised = bars.where("affected").select(*_COMPUTED)
+            panel.upsert(revised, _replace_bars, holds_back=False, **notes)
+    return panel.read().select(*BAR_KEY, *PANEL_VALUES, "is_new")

@@ -7,22 +7,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from riskpanel.sources.folder import Folder
+from riskpanel.sources.workspace import scratch_folder
 
 
 def run_stream(
     stream: DataFrame,
     out: Folder,
-    handle_batch: Callable[[DataFrame, int], None],
+    handle_batch: Callable[[DataFrame, int, Folder], None],
     every: str | None = None,
 ) -> None:
     """Hand each micro-batch to ``handle_batch``, resuming where an earlier run in ``out`` ended.
 
-    Returns once all that has landed is handled; given ``every`` (such as ``"1 minute"``) it
-    keeps polling until the query is stopped.
+    The handler also gets the batch's number, and a folder for its intermediate results that is
+    removed after the batch. Returns once all that has landed is handled; given ``every`` (such as
+    ``"1 minute"``) it keeps polling until the query is stopped.
     """
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with scratch_folder(out.spark, "batch") as scratch:
+            handle_batch(batch, batch_no, scratch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", out.path_of("stream_checkpoint"))
-    query = writer.foreachBatch(handle_batch).trigger(**trigger).start()
+    query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

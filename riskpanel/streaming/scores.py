@@ -13,9 +13,10 @@ from riskpanel.operators.scores import (
     known_targets,
     production_scores,
 )
+from riskpanel.sources.folder import Folder
 from riskpanel.sources.stored_table import StoredTable
 from riskpanel.sources.tables import stream_table
-from riskpanel.sources.workspace import job_folder, materialize
+from riskpanel.sources.workspace import job_folder
 from riskpanel.streaming.runner import run_stream
 
 __all__ = ["stream_risk_board"]
@@ -46,13 +47,13 @@ def stream_risk_board(
     kept = StoredTable(out / "newest_scores", stream.schema)
     board = StoredTable(out / "board", BOARD_SCHEMA)
 
-    def handle(batch: DataFrame, _batch_no: int) -> None:
+    def handle(batch: DataFrame, _batch_no: int, scratch: Folder) -> None:
         known = kept.read().unionByName(batch)
         (newest,) = known.selectExpr("max(date)").first()
         day = known.where(f"date = {literal(newest)}")
-        current = materialize(first_per_key(day, SCORE_KEY, "score_id DESC"))
+        current = scratch.store("current", first_per_key(day, SCORE_KEY, "score_id DESC"))
         kept.replace(current)
-        ranked = materialize(ranking.rank_stocks(production_scores(current)))
+        ranked = scratch.store("ranked", ranking.rank_stocks(production_scores(current)))
         board.replace(ranking.classify(ranked))
 
     run_stream(stream, out, handle, every)

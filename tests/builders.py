@@ -36,8 +36,8 @@ def delivery(ticker, number, price=10.0, hours_late=0, **fields):
     }
 
 
-def history(ticker, prices):
-    return [delivery(ticker, number, price) for number, price in enumerate(prices)]
+def history(ticker, prices, start=0):
+    return [delivery(ticker, number, price) for number, price in enumerate(prices, start)]
 
 
 def random_walk(seed, length):
@@ -46,6 +46,16 @@ def random_walk(seed, length):
     return (100 * np.exp(steps.cumsum())).astype(np.float32).tolist()
 
 
+def stump(threshold, low, high, **split):
+    root = {"feature": 0, "threshold": threshold, "left_node": 1, "right_node": 2, **split}
+    return [root, {"probability": low}, {"probability": high}]
+
+
+def model(name, *trees, **fields):
+    blank = {"features": ["x"], "fill_values": [2.0], "centers": [], "scales": [], "layers": []}
+    return {"model_name": name, **blank, "trees": list(trees), **fields}
+
+
 def arrow_table(schema, rows):
     """Rows, as dicts or tuples, of an input table or of a DDL schema."""
     fields = StructType.fromDDL(schema_of(schema) if schema in COLUMNS else schema)

@@ -8,10 +8,11 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from riskpanel.session import in_parallel
-from riskpanel.sources import stored_table
+from riskpanel.checks import DataCheckError
+from riskpanel.session import PERIOD_DAYS_SETTING, TICKER_BUCKETS_SETTING, in_parallel
 from riskpanel.sources.folder import Folder
-from riskpanel.sources.stored_table import StoredTable
+from riskpanel.sources.stored_table import StoredTable, replacing
+from riskpanel.sources.workspace import shared_root
 from riskpanel.streaming import bars, final_tables_sql, refresh, scores
 from tests.builders import NAN, arrow_table, data_folder, day, delivery, frame, history, random_walk
 from tests.duck import assert_same_table, run_sql
@@ -50,17 +51,17 @@ def stop_at_commit(patch, number):
     """Make the given commit of any stored table fail just before it takes effect."""
     commits, write_json = count(1), Folder.write_json
 
-    def write_or_stop(folder, name, document):
+    def write_or_stop(folder, name, document, overwrite):
         if next(commits) == number:
             raise RuntimeError("stopped on purpose")
-        write_json(folder, name, document)
+        write_json(folder, name, document, overwrite)
 
     patch.setattr(Folder, "write_json", write_or_stop)
 
 
 @pytest.fixture(autouse=True)
-def short_periods(monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PERIOD_DAYS", 100)
+def two_buckets(settings):
+    settings(TICKER_BUCKETS_SETTING, 2)
 
 
 @pytest.mark.parametrize(
@@ -96,6 +97,7 @@ def test_a_restarted_stream_ends_with_the_batch_result(
     expected = run_sql(everything, statement)
     assert expected.num_rows > 1
     assert_same_table(land_and_run(2), expected)
+    assert not Folder(spark, shared_root(spark)).entries("riskpanel", "batch-*")
 
 
 def test_an_alert_is_withdrawn_when_a_correction_undoes_the_move(spark, tmp_path):
@@ -141,13 +143,75 @@ def test_a_stopped_or_repeated_refresh_equals_a_rebuild(spark, tmp_path, monkeyp
         assert_same_table(refresh.incremental_panel_refresh(spark, data, out), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        (bars.stream_large_move_alerts, "bars", final_tables_sql.STANDING_ALERTS_SQL),
+        (bars.stream_latest_indicators, "bars", final_tables_sql.LATEST_INDICATORS_SQL),
+        (bars.stream_delivery_monitor, "ledger", final_tables_sql.DAILY_DELIVERIES_SQL),
+        (refresh.incremental_panel_refresh, "panel", final_tables_sql.REFRESHED_PANEL_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_new_day_leaves_ten_years_unopened_and_old_corrections_stay_exact(
+    spark, settings, tmp_path, monkeypatch, job, table, statement
+):
+    settings(PERIOD_DAYS_SETTING, 365)
+    landing, out, landed = tmp_path / "in/stock_bars.parquet", tmp_path / "out", []
+    landing.mkdir(parents=True)
+
+    def land_and_compare(rows):
+        pq.write_table(arrow_table("stock_bars", rows), landing / f"{len(landed)}.parquet")
+        landed.extend(rows)
+        found = job(spark, str(landing.parent), str(out)).drop("is_new")
+        everything = data_folder(tmp_path / f"all{len(landed)}", stock_bars=landed)
+        assert_same_table(found, run_sql(everything, statement).select(found.columns))
+
+    # Weekly bars. The newest prices of GAPS are missing, and VOID has had none for six years.
+    walk = random_walk(2, 522)
+    prices = {"A": walk, "GAPS": walk[:-3] + [NAN] * 3, "VOID": walk[:200] + [NAN] * 322}
+    land_and_compare([delivery(t, 7 * n, p) for t in prices for n, p in enumerate(prices[t])])
+
+    read, opened = StoredTable._read, []
+
+    def note_cells(stored, cells):
+        cells = list(cells)
+        opened.extend([cells] * stored.folder.path.endswith(table))
+        return read(stored, cells)
+
+    files = set((out / table).rglob("*.parquet"))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_read", note_cells)
+        appended = [delivery(ticker, 3650, 999.0) for ticker in ("A", "GAPS", "NEW")]
+        land_and_compare([*appended, delivery("A", 3640, 1.0, hours_late=240)])
+    # The refresh ends by returning the whole table.
+    updating = opened[:-1] if table == "panel" else opened
+    written = [file.parent.name[5:] for file in set((out / table).rglob("*.parquet")) - files]
+    # Of the periods 54 to 64, the one before the last holds bars whose 20-bar targets change.
+    touched = {cell.split("_")[0] for cells in (*updating, written) for cell in cells}
+    assert touched == ({"63", "64"} if table == "panel" else {"64"})
+
+    # The last bar lands late, with a fetch time long before those already taken in.
+    corrected = delivery("A", 3150, 500.0, hours_late=13_000)
+    land_and_compare([corrected, *history("VOID", [5, 6], start=3651), delivery("GAPS", 10, 1.0)])
+
+
+def test_of_two_overlapping_writers_the_later_one_fails(spark, tmp_path):
+    schema, folder = "date date", Folder(spark, str(tmp_path))
+    first, second = StoredTable(folder, schema), StoredTable(folder, schema)
+    first.upsert(frame(spark, schema, [(day(0),)]), replacing("date"))
+    with pytest.raises(DataCheckError, match="another writer"):
+        second.upsert(frame(spark, schema, [(day(1),)]), replacing("date"))
+    assert StoredTable.open(spark, folder.path).read().collect() == [(day(0),)]
+
+
 def test_an_update_rewrites_only_its_periods_and_removes_only_its_own_files(spark, tmp_path):
     schema, folder = "date date, version int", Folder(spark, str(tmp_path))
     StoredTable(folder, schema).replace(frame(spark, schema, [(day(0), 0), (day(500), 0)]))
     from_earlier_run = set(tmp_path.rglob("*.parquet"))
     table = StoredTable(folder, schema)
     for version in (1, 2, 3):
-        table.upsert(frame(spark, schema, [(day(500), version)]), table.replacing_dates)
+        table.upsert(frame(spark, schema, [(day(500), version)]), replacing("date"))
     assert sorted(table.read().collect()) == [(day(0), 0), (day(500), 3)]
     files = set(tmp_path.rglob("*.parquet"))
     assert from_earlier_run <= files and len(files - from_earlier_run) == 2
