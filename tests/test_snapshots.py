@@ -1,5 +1,7 @@
 import csv
 import json
+import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,9 +12,10 @@ from riskpanel.checks import DataCheckError
 from riskpanel.models import stored
 from riskpanel.operators.screening import MODEL_FEATURES
 from riskpanel.operators.snapshot import SNAPSHOT_SCHEMA
-from riskpanel.plans import features_sql, snapshots
+from riskpanel.plans import features_sql, publishing, snapshots
+from riskpanel.sources.folder import Folder
 from riskpanel.sources.workspace import OWNER_MARK
-from tests.builders import INF, arrow_table, by_key, data_folder, day, frame
+from tests.builders import INF, arrow_table, by_key, data_folder, day, frame, model, stump
 from tests.duck import run_sql
 
 PANEL = (
@@ -21,16 +24,6 @@ PANEL = (
 )
 
 
-def stump(threshold, low, high, **split):
-    root = {"feature": 0, "threshold": threshold, "left_node": 1, "right_node": 2, **split}
-    return [root, {"probability": low}, {"probability": high}]
-
-
-def model(name, *trees, **fields):
-    blank = {"features": ["x"], "fill_values": [2.0], "centers": [], "scales": [], "layers": []}
-    return {"model_name": name, **blank, "trees": list(trees), **fields}
-
-
 FORESTS = [
     model("outperform_forest", stump(1, 0.0, 0.5), stump(2, 0.25, 1.0)),
     model("downside_forest", [{"probability": 0.45}]),
@@ -74,10 +67,35 @@ def published(folder):
     return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
 
+def latest(spark, out):
+    return Path(publishing.latest_release(Folder(spark, str(out))).path)
+
+
+def latest_dates(spark, out):
+    """The dates in the Parquet and in the CSV copy of the latest snapshot."""
+    release = latest(spark, out)
+    parquet = pq.read_table(release / "snapshot.parquet").to_pylist()
+    copies = parquet, published(release / "snapshot.csv")
+    return [{str(row["date"]) for row in rows} for rows in copies]
+
+
+def fail_writes_to(patch, pattern):
+    def guarded(write):
+        def write_or_fail(folder, name, *arguments, **options):
+            if re.search(pattern, folder.path_of(name)):
+                raise OSError("failed on purpose")
+            write(folder, name, *arguments, **options)
+
+        return write_or_fail
+
+    for method in ("write", "write_text"):
+        patch.setattr(Folder, method, guarded(getattr(Folder, method)))
+
+
 def test_a_snapshot_is_published_in_order_with_all_its_outputs(spark, run_snapshot, tmp_path):
     assert run_snapshot(STOCKS, "--expected-stocks=4", "--expected-ready=3") == 0
     out = tmp_path / "out"
-    rows = published(out / "latest/csv/edition=latest")
+    rows = published(latest(spark, out) / "snapshot.csv")
     assert list(rows[0]) == [column.split()[0] for column in SNAPSHOT_SCHEMA.split(",")]
     assert [(r["yf_ticker"], r["outperform_probability"], r["data_confidence"]) for r in rows] == [
         ("TOP", "0.75", "Normal Confidence"),
@@ -85,10 +103,15 @@ def test_a_snapshot_is_published_in_order_with_all_its_outputs(spark, run_snapsh
         ("LOW", "0.125", "Normal Confidence"),
         ("NEW", "0.75", "Limited History"),
     ]
+    assert {(row["classification_version"], row["classification_method"]) for row in rows} == {
+        ("v2", "rank_based_relative_downside_risk")
+    }
     metadata = json.loads((out / f"metadata/{day(1)}.json").read_text())
     assert (metadata["stocks"], metadata["ready_stocks"], metadata["stale_tickers"]) == (4, 3, 1)
     assert sum((out / name).exists() for name in metadata["outputs"]) == 8
-    assert "## Attractive Risk-Reward\n\nTOP" in (out / f"summaries/{day(1)}.md").read_text()
+    summary = (out / f"summaries/{day(1)}.md").read_text()
+    assert "## Attractive Risk-Reward\n\nStocks: 1," in summary
+    assert [row["symbol"] for row in published(out / re.search("`(.*?)`", summary)[1])] == ["TOP"]
     assert published(out / f"stale_tickers/{day(1)}") == [{"yf_ticker": "OLD", "date": str(day(0))}]
 
 
@@ -96,9 +119,46 @@ def test_a_rerun_replaces_its_date_and_the_latest_copy_only(spark, run_snapshot,
     for rows in ([stock("A", 1.0, 0)], [stock("B", 1.0)], [stock("C", 1.0)]):
         assert run_snapshot(rows) == 0
     dated = spark.read.parquet(f"{tmp_path}/out/snapshots/parquet")
-    latest = spark.read.parquet(f"{tmp_path}/out/latest/parquet")
+    newest = spark.read.parquet(str(latest(spark, tmp_path / "out") / "snapshot.parquet"))
     assert by_key(dated, "yf_ticker", "date") == {"A": day(0), "C": day(1)}
-    assert list(by_key(latest, "yf_ticker")) == ["C"]
+    assert list(by_key(newest, "yf_ticker")) == ["C"]
+
+
+def test_a_class_of_sixty_stocks_is_published_whole(run_snapshot, tmp_path):
+    assert run_snapshot([stock(f"S{number:03}", 1.0) for number in range(300)]) == 0
+    featured = published(tmp_path / f"out/featured_stocks/{day(1)}")
+    assert [row["symbol"] for row in featured] == [f"S{number:03}" for number in range(60)]
+
+
+LAST_WRITES = (r"snapshot\.parquet", r"snapshot\.csv", "metadata/", "commits/")
+
+
+def test_whichever_write_fails_both_latest_copies_keep_the_old_date(
+    spark, run_snapshot, tmp_path, monkeypatch, capsys
+):
+    assert run_snapshot([stock("A", 1.0, 0)]) == 0
+    dated = [f"{name}/{kind}" for name in ("snapshots", "audits") for kind in ("parquet", "csv")]
+    for pattern in (*dated, "stale_tickers/", "featured_stocks/", "summaries/", *LAST_WRITES):
+        with monkeypatch.context() as patch:
+            fail_writes_to(patch, pattern)
+            assert run_snapshot([stock("A", 1.0, 1)]) == 1
+        assert "failed on purpose" in capsys.readouterr().err
+        assert latest_dates(spark, tmp_path / "out") == [{str(day(0))}] * 2
+
+
+def test_a_failed_fixed_band_run_keeps_the_old_date_too(spark, tmp_path, monkeypatch):
+    schema = (
+        "yf_ticker string, date date, prediction_ready boolean, outperform_rank_ready_universe int,"
+        " downside_risk_band string, opportunity_risk_class string"
+    )
+    out = Folder(spark, str(tmp_path))
+    old, new = (frame(spark, schema, [("A", day(n), True, 1, "band", "class")]) for n in (0, 1))
+    publishing.publish_fixed_bands(out, old)
+    for pattern in LAST_WRITES:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="failed on purpose"):
+            fail_writes_to(patch, pattern)
+            publishing.publish_fixed_bands(out, new)
+        assert latest_dates(spark, tmp_path) == [{str(day(0))}] * 2
 
 
 def test_a_failed_run_exits_with_1_and_publishes_nothing(run_snapshot, tmp_path, capsys):
