@@ -115,7 +115,8 @@ def test_file_columns_bind_by_name_and_bad_lines_are_quarantined(spark):
     files = downloads(spark, odd, None, "<html>\nbusy\n</html>")
     rows = price_files.file_bars(files).select("line_no", "date", "adj_close", "close", "open")
     assert sorted(rows.collect()) == [(2, day(1), 1, 2, None), (5, day(2), 6, None, None)]
-    assert by_key(price_files.rejected_lines(files), "line_no", "line") == {4: "4,,2024-02-30,5"}
+    rejected = price_files.rejected_lines(price_files.parse_lines(files))
+    assert by_key(rejected, "line_no", "line") == {4: "4,,2024-02-30,5"}
     reasons = by_key(price_files.rejected_files(files), "file_id", "reason")
     assert reasons == {1: "empty_file", 2: "no_date_column"}
 
@@ -137,12 +138,13 @@ def test_files_are_judged_by_their_first_issue(spark):
     ]
 
 
-def test_a_folder_of_downloads_is_read_as_price_files(spark, tmp_path):
-    (tmp_path / "A_B_NS.csv").write_text("Close,Date\n5,2024-01-02\n")
-    (tmp_path / "IDX.csv").write_text("Date,Close\n2024-01-02,6\n")
-    assets = frame(spark, "yf_ticker string", [("A&B.NS",), ("^IDX",), ("ABSENT",)])
-    bars = price_files.file_bars(price_files.landed_files(spark, str(tmp_path), assets))
-    assert by_key(bars, "yf_ticker", "close") == {"A&B.NS": 5, "^IDX": 6}
+def test_a_rerun_leaves_no_files_of_an_asset_that_is_no_longer_usable(spark, tmp_path):
+    listed, bars = [(1, "A", "Ores", "A"), (2, "B", "Ores", "B")], []
+    for more in (history("A.NS", [1, 2]) + history("B.NS", [3, 4]), [delivery("B.NS", 2, -1.0)]):
+        bars += more
+        data = data_folder(tmp_path / "in", constituents=listed, stock_bars=bars)
+        ingest.ingest_market_data(spark, data, str(tmp_path / "out"))
+    assert [file.parent.name for file in tmp_path.glob("out/bars/*/*/*.csv")] == ["file_stem=A_NS"]
 
 
 def test_assets_that_share_a_file_keep_their_bars_and_a_rerun_doubles_nothing(spark, tmp_path):
@@ -172,11 +174,11 @@ def test_a_stopped_or_repeated_merge_ends_with_the_same_table(spark, tmp_path, m
     data = data_folder(tmp_path / "in", stock_bars=history("A", [1, 2]), price_files=files)
     out, write_json = str(tmp_path / "out"), Folder.write_json
 
-    def stop_during_second_commit(folder, name, document):
+    def stop_during_second_commit(folder, name, document, overwrite):
         if name == "commits/2.json":
-            folder.write_text(name, '{"period_days": 3')
+            folder.write_text(name, '{"cell_size": [3')
             raise KeyboardInterrupt
-        write_json(folder, name, document)
+        write_json(folder, name, document, overwrite)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Folder, "write_json", stop_during_second_commit)
