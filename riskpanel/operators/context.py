@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.checks import require
 from riskpanel.functions.frames import Formulas, aggregate, project
 from riskpanel.functions.history import lag
 from riskpanel.functions.scalar import change, flag, literal, literals, ratio
@@ -24,7 +23,6 @@ from riskpanel.operators.universe import IDENTITY
 MARKET_PREFIXES = ("nifty50", "nifty100", "indiavix")
 BENCHMARKS = ("nifty50", "nifty100", "sector")
 CLOSE = ("close",)
-MAX_SIDE_BY_SIDE = 200
 
 PROXY_COLUMNS = ("sector_proxy_ticker", "sector_proxy_name")
 SECTOR_COLUMNS = tuple(f"sector_{name}" for name in (*CLOSE, *INDEX_FEATURES))
@@ -97,9 +95,8 @@ def add_market(rows: DataFrame, indices: DataFrame, columns: Sequence[str]) -> D
 
 
 def side_by_side(indices: DataFrame, core_indices: DataFrame) -> DataFrame:
-    """One row per date with ``<prefix>_<column>`` of every approved index."""
-    approved = core_indices.select("prefix").distinct().take(MAX_SIDE_BY_SIDE + 1)
-    require(len(approved) <= MAX_SIDE_BY_SIDE, "there are too many indices to set side by side")
+    """One row per date with ``<prefix>_<column>`` of every index in ``core_indices``."""
+    approved = core_indices.select("prefix").distinct().collect()
     cells = _by_prefix(sorted(row.prefix for row in approved), (*CLOSE, *INDEX_FEATURES))
     labelled = indices.join(core_indices, "yf_ticker")
     return aggregate(labelled, ["date"], {"indices_with_bar": "count(*)", **cells})

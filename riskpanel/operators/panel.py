@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame
 from riskpanel.checks import require, require_columns
 from riskpanel.functions.frames import add_steps, only_needed, with_columns
 from riskpanel.functions.history import IS_NEWEST_BAR
-from riskpanel.functions.scalar import literal
 from riskpanel.operators import context, features, readiness, targets
 from riskpanel.operators.rolling import add_families, outputs
 from riskpanel.operators.universe import IDENTITY, stock_universe
@@ -50,6 +48,7 @@ FEATURE_PANEL_COLUMNS = (
     *context.SECTOR_COLUMNS,
     *context.RELATIVE,
     *readiness.READINESS_COLUMNS,
+    *readiness.HISTORY_SPAN,
 )
 TARGET_PANEL_COLUMNS = (
     *FEATURE_PANEL_COLUMNS,
@@ -135,8 +134,11 @@ def _panel(inputs: PanelInputs, columns: Sequence[str], wanted: str) -> DataFram
 
 
 def feature_panel(inputs: PanelInputs, columns: Sequence[str] = FEATURE_PANEL_COLUMNS) -> DataFrame:
-    """Every stock bar with its identity, features, context and readiness flags."""
-    _require_known(columns, FEATURE_PANEL_COLUMNS)
+    """Every stock bar with its identity, features, context and readiness flags.
+
+    ``columns`` may also name further columns of the bars, which are carried along.
+    """
+    _require_known(columns, (*FEATURE_PANEL_COLUMNS, *inputs.bars.columns))
     return _panel(inputs, columns, "true")
 
 
@@ -147,11 +149,11 @@ def newest_features(inputs: PanelInputs, columns: Sequence[str]) -> DataFrame:
 
 
 def target_panel(
-    inputs: PanelInputs, columns: Sequence[str] = TARGET_PANEL_COLUMNS, since: dt.date | None = None
+    inputs: PanelInputs, columns: Sequence[str] = TARGET_PANEL_COLUMNS, dates: str = "true"
 ) -> DataFrame:
-    """The feature panel with outcomes and labels; optionally only its rows from ``since``."""
+    """The feature panel with outcomes and labels, on the dates that meet a condition."""
     _require_known(columns, TARGET_PANEL_COLUMNS)
-    return _panel(inputs, columns, f"date >= {literal(since)}" if since else "true")
+    return _panel(inputs, columns, dates)
 
 
 def target_table(panel: DataFrame) -> DataFrame:

@@ -41,17 +41,26 @@ REQUIRED_SECTOR_FEATURES = (
     "sector_close_to_ma_200",
 )
 
+HISTORY_SPAN = {
+    "stock_history_rows": "_bars",
+    "stock_history_start_date": "_first_date",
+    "stock_history_end_date": "_last_date",
+}
+
 # A stock is judged on its whole history, so unlike a feature this status looks ahead.
 ACCEPTANCE = Family(
     shifts={
         "_bad_prices": whole_history(f"count_if(least({', '.join(PRICES)}) <= 0)"),
         "_missing_closes": whole_history("count_if(close IS NULL)"),
         "_bars": whole_history("count(*)"),
+        "_first_date": whole_history("min(date)"),
+        "_last_date": whole_history("max(date)"),
     },
     results={
         "stock_acceptance_status": first_match(
             acceptance_rules("_bad_prices", "_missing_closes", "_bars"), "OK"
-        )
+        ),
+        **HISTORY_SPAN,
     },
 )
 

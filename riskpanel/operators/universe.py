@@ -69,21 +69,25 @@ def listing_counts(constituents: DataFrame) -> DataFrame:
     return aggregate(per_symbol, [], {name: f"coalesce({sql}, 0)" for name, sql in counts.items()})
 
 
+def memberships(universe: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """One row per stock and group that it is in: its industry, and its sector proxy if any."""
+    stocks = universe.where("industry IS NOT NULL").join(sector_map, "industry", "left")
+    return stocks.selectExpr(
+        "stack(2, 'industry', industry, 'sector_proxy', sector_proxy_ticker)"
+        " AS (group_kind, group_name)",
+        "symbol",
+        "industry",
+    ).where("group_name IS NOT NULL")
+
+
 def members_by_group(universe: DataFrame, sector_map: DataFrame) -> DataFrame:
     """The symbols of each industry and of each sector proxy, sorted and joined by commas.
 
     A result row spells out its whole group, so this is a report to read. Jobs that need the
-    membership join the universe instead.
+    members of large groups use :func:`memberships` instead.
     """
-    stocks = universe.where("industry IS NOT NULL").join(sector_map, "industry", "left")
-    memberships = stocks.selectExpr(
-        "symbol",
-        "industry",
-        "stack(2, 'industry', industry, 'sector_proxy', sector_proxy_ticker)"
-        " AS (group_kind, group_name)",
-    ).where("group_name IS NOT NULL")
     return aggregate(
-        memberships,
+        memberships(universe, sector_map),
         ["group_kind", "group_name"],
         {
             "stock_count": "count(*)",

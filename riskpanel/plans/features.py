@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.functions.frames import project, with_columns
+from riskpanel.functions.scalar import literals
 from riskpanel.operators import context, features, targets
 from riskpanel.operators.bars import current_bars
 from riskpanel.operators.features import INDEX_FEATURES, add_index_features, feature_table
@@ -76,9 +77,16 @@ def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_index_features(bars.select(*BAR_KEY, "close"))
 
 
-def index_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the features of all approved indices side by side, one row per date."""
+def index_features_wide(
+    spark: SparkSession, data_dir: str, *, prefixes: tuple[str, ...] = ()
+) -> DataFrame:
+    """Set the features of all approved indices side by side, one row per date.
+
+    ``prefixes`` may name some of the indices instead.
+    """
     core_indices = read_table(spark, data_dir, "core_indices")
+    if prefixes:
+        core_indices = core_indices.where(f"prefix IN ({literals(prefixes)})")
     return context.side_by_side(index_features(spark, data_dir), core_indices)
 
 
@@ -145,7 +153,7 @@ def build_target_panel(
 ) -> DataFrame:
     """Build the feature panel with all outcomes and labels, and store it as ``target_panel``.
 
-    The output folder can then be the data folder of the audits, training jobs and forest
+    Its path can then be given as ``panel_path`` to the audits, training jobs and forest
     backtests, which saves each of them building the panel again.
     """
     out = job_folder(spark, "build_target_panel", output_dir)

@@ -177,8 +177,9 @@ SELECT *, {_RELATIVE},
            AS model_ready_v1,
        model_ready_v1 * (1 - manual_review_large_move_flag) AS model_ready_v1_clean
 FROM ({STOCK_BARS_SQL}) {each(f"JOIN (@) {_ON_BAR}", _FAMILIES, " ")} {_CONTEXT}
-JOIN (SELECT yf_ticker, status AS stock_acceptance_status FROM ({QUALITY_REPORT_SQL})
-      WHERE asset_type = 'stock') USING (yf_ticker)
+JOIN (SELECT yf_ticker, status AS stock_acceptance_status, row_count AS stock_history_rows,
+             start_date AS stock_history_start_date, end_date AS stock_history_end_date
+      FROM ({QUALITY_REPORT_SQL}) WHERE asset_type = 'stock') USING (yf_ticker)
 LEFT JOIN (SELECT yf_ticker, symbol, company_name FROM ({UNIVERSE_SQL})) USING (yf_ticker)
 LEFT JOIN (SELECT * EXCLUDE review_id FROM move_reviews
            QUALIFY row_number() OVER (PARTITION BY yf_ticker, date ORDER BY review_id) = 1)

@@ -138,17 +138,19 @@ SELECT 'yf_ticker' AS column_name, coalesce(sum(n), 0)::BIGINT AS value_count, 0
 FROM (SELECT yf_ticker, count(*) AS n FROM stock_bars GROUP BY 1)
 """
 
-GROUP_MEMBERS_SQL = f"""
+MEMBERSHIPS_SQL = f"""
 WITH stocks AS (SELECT * FROM ({UNIVERSE_SQL}) WHERE industry IS NOT NULL)
+SELECT 'industry' AS group_kind, industry AS group_name, symbol, industry FROM stocks
+UNION ALL
+SELECT 'sector_proxy', sector_proxy_ticker, symbol, industry
+FROM stocks JOIN sector_map USING (industry)
+"""
+
+GROUP_MEMBERS_SQL = f"""
 SELECT group_kind, group_name, count(*) AS stock_count,
        string_agg(symbol, ', ' ORDER BY symbol) AS symbols,
        string_agg(DISTINCT industry, ', ' ORDER BY industry) AS industries
-FROM (
-    SELECT 'industry' AS group_kind, industry AS group_name, symbol, industry FROM stocks
-    UNION ALL
-    SELECT 'sector_proxy', sector_proxy_ticker, symbol, industry
-    FROM stocks JOIN sector_map USING (industry)
-)
+FROM ({MEMBERSHIPS_SQL})
 GROUP BY ALL
 """
 

@@ -7,6 +7,7 @@ from riskpanel.checks import DataCheckError
 from riskpanel.functions.frames import with_columns
 from riskpanel.models.preprocessing import Preprocessing
 from riskpanel.operators import screening, splits
+from riskpanel.operators.dictionary import describe_column
 from riskpanel.operators.panel_audit import integrity_counts
 from riskpanel.plans import backtests, datasets, features_sql
 from tests.builders import by_key, day, frame
@@ -75,6 +76,9 @@ def test_the_dictionary_covers_the_panel_and_counts_its_values_exactly(spark, ti
     panel = run_sql(tiny_data, features_sql.TARGET_PANEL_SQL).to_pandas()
     found = by_key(datasets.panel_dictionary(spark, tiny_data), "column_name")
     assert all(row.purpose and row.in_panel for row in found.values())
+    assert len({row.description for row in found.values()} - {None}) == len(found) == 197
+    assert found["nifty50_return_5d"].description == "The 5-bar relative change of the market index"
+    assert describe_column("return_of_the_day") is None
     assert {name: row.missing_count for name, row in found.items()} == panel.isna().sum().to_dict()
     for name in ("date", "industry", "close", "volume", "return_5d", "target_return_bucket_20d"):
         assert found[name].distinct_count == panel[name].nunique()
