@@ -1,4 +1,7 @@
-"""Jobs that prepare and audit the data that models are trained on."""
+"""Jobs that prepare and audit the data that models are trained on.
+
+Each builds the target panel from the data folder, or reads a stored one from ``panel_path``.
+"""
 
 from __future__ import annotations
 
@@ -17,11 +20,11 @@ from riskpanel.operators.panel_audit import documented_profile, integrity_counts
 from riskpanel.operators.profiling import unusable_counts
 from riskpanel.operators.screening import IS_LABELLED, LABELLED_FLAG, MODEL_FEATURES
 from riskpanel.operators.targets import CLASS_LABELS, LABELS
-from riskpanel.plans.inputs import target_rows
+from riskpanel.plans.inputs import TargetRows
 from riskpanel.session import in_parallel
 from riskpanel.sources.folder import Folder
 from riskpanel.sources.tables import BAR_KEY
-from riskpanel.sources.workspace import job_folder, materialize
+from riskpanel.sources.workspace import job_folder, materialize, materialize_columns
 
 __all__ = [
     "purged_split",
@@ -36,88 +39,113 @@ __all__ = [
     "model_data_audit",
 ]
 
+SPLIT_AUDIT = "split_audit"
+
 log = logging.getLogger(__name__)
 
 
-def labelled_panel(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+def labelled_panel(panel: TargetRows, columns: Sequence[str] = ()) -> DataFrame:
     """The target panel's labelled rows, with both training labels and ``columns``."""
     wanted = (*LABELS.values(), *columns, LABELLED_FLAG)
-    panel = target_rows(spark, data_dir, wanted)
-    return panel.where(IS_LABELLED).drop(LABELLED_FLAG)
+    return panel.select(wanted).where(IS_LABELLED).drop(LABELLED_FLAG)
 
 
 def split_rows(labelled: DataFrame) -> tuple[DataFrame, splits.Purge]:
-    """Materialize labelled rows and add ``split`` and ``purged`` after their key."""
-    rows = materialize(labelled)
+    """Store labelled rows by split, and add ``split`` and ``purged`` after their key."""
+    by_split = with_columns(labelled, {"split": splits.DEFAULT_RULES.split})
+    rows = materialize_columns(by_split, "split")
     purge = splits.find_purge(rows)
     for split in purge.unusable:
         log.warning("the %s period has too few dates to keep any after purging", split)
     layout = dict.fromkeys([*BAR_KEY, "split", "purged", *rows.columns])
-    return splits.add_split(rows, purge).selectExpr(*layout), purge
+    return with_columns(rows, {"purged": purge.condition}).selectExpr(*layout), purge
 
 
-def purged_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def purged_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    panel_path: str | None = None,
+) -> DataFrame:
     """Split the labelled rows by time, and mark dates whose labels reach into the next split.
 
     Writes the purged dates of each boundary, and which periods were too short to survive.
     """
-    rows, purge = split_rows(labelled_panel(spark, data_dir))
+    rows, purge = split_rows(labelled_panel(TargetRows(spark, data_dir, panel_path)))
     out = job_folder(spark, "purged_split", output_dir)
     out.write("purged_dates", purge.table(rows), "csv")
     out.write_json("purge.json", asdict(purge))
     return rows
 
 
-def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    panel_path: str | None = None,
+) -> DataFrame:
     """Fill and standardise the 79 model features of the unpurged rows, by train statistics.
 
     The statistics are written to ``preprocessing.json``.
     """
-    rows, _ = split_rows(labelled_panel(spark, data_dir, MODEL_FEATURES))
+    rows, _ = split_rows(labelled_panel(TargetRows(spark, data_dir, panel_path), MODEL_FEATURES))
     kept = rows.where("NOT purged")
     inputs = Preprocessing.fit(kept.where("split = 'train'"), MODEL_FEATURES, scaled=True)
     job_folder(spark, "model_matrix", output_dir).write_json("preprocessing.json", asdict(inputs))
     return project(kept, [*BAR_KEY, "split", *LABELS.values()], inputs.formulas())
 
 
-def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_distribution(
+    spark: SparkSession, data_dir: str, *, panel_path: str | None = None
+) -> DataFrame:
     """Show the class balance of every 20-bar label: overall, per split and per year."""
-    return splits.label_shares(labelled_panel(spark, data_dir, CLASS_LABELS), CLASS_LABELS)
+    rows = labelled_panel(TargetRows(spark, data_dir, panel_path), CLASS_LABELS)
+    return splits.label_shares(rows, CLASS_LABELS)
 
 
-def feature_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_quality_audit(
+    spark: SparkSession, data_dir: str, *, panel_path: str | None = None
+) -> DataFrame:
     """Measure how often each model feature is missing, in the whole panel and in each split."""
-    panel = target_rows(spark, data_dir, (*MODEL_FEATURES, LABELLED_FLAG))
+    panel = TargetRows(spark, data_dir, panel_path).select((*MODEL_FEATURES, LABELLED_FLAG))
     return screening.missing_by_split(panel)
 
 
-def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_screen(
+    spark: SparkSession, data_dir: str, *, panel_path: str | None = None
+) -> DataFrame:
     """Judge every panel column as a model input. Fails if a model feature is not fit to be one."""
-    panel = target_rows(spark, data_dir)
+    panel = TargetRows(spark, data_dir, panel_path).select()
     screening.require_safe_features(panel, MODEL_FEATURES)
     return screening.screen_columns(panel)
 
 
-def panel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_audit(spark: SparkSession, data_dir: str, *, panel_path: str | None = None) -> DataFrame:
     """Count the target panel's usable rows per horizon, and any rows that break its rules."""
-    return integrity_counts(target_rows(spark, data_dir))
+    return integrity_counts(TargetRows(spark, data_dir, panel_path).select())
 
 
-def panel_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_dictionary(
+    spark: SparkSession, data_dir: str, *, panel_path: str | None = None
+) -> DataFrame:
     """Document every target panel column: its purpose, type, gaps and distinct values."""
-    return documented_profile(target_rows(spark, data_dir))
+    return documented_profile(TargetRows(spark, data_dir, panel_path).select())
 
 
-def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled_panel(spark, data_dir)
+def _class_counts(spark: SparkSession, data_dir: str, panel_path: str | None) -> DataFrame:
+    rows = labelled_panel(TargetRows(spark, data_dir, panel_path))
     return splits.class_counts(with_columns(rows, {"split": splits.DEFAULT_RULES.split}))
 
 
-def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def majority_baseline(
+    spark: SparkSession, data_dir: str, *, panel_path: str | None = None
+) -> DataFrame:
     """Give the accuracy to beat: that of always predicting the most frequent training class."""
     guess = flag("bool_or(split = 'train' AND positives > negatives) OVER (PARTITION BY target)")
     return project(
-        with_columns(_class_counts(spark, data_dir), {"predicted_class": guess}),
+        with_columns(_class_counts(spark, data_dir, panel_path), {"predicted_class": guess}),
         ["target", "split", "predicted_class", "row_count"],
         {
             "positive_rate": "positives / row_count",
@@ -127,10 +155,12 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(
+    spark: SparkSession, data_dir: str, *, panel_path: str | None = None
+) -> DataFrame:
     """Give each target's training class counts, and the row weights that balance them."""
     return project(
-        _class_counts(spark, data_dir).where("split = 'train'"),
+        _class_counts(spark, data_dir, panel_path).where("split = 'train'"),
         ["target", "row_count", "positives", "negatives"],
         {
             "positive_weight": ratio("row_count", "2 * positives"),
@@ -140,23 +170,40 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _checked_audit(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    audit, total = in_parallel(spark, lambda: materialize(splits.split_audit(rows)), rows.count)
+    splits.check_split_audit(audit, total)
+    return audit
+
+
 def audit_splits(out: Folder, rows: DataFrame) -> DataFrame:
     """Check the splits of :func:`split_rows`, write their audit and check the written copy."""
-    audit, total = in_parallel(out.spark, lambda: materialize(splits.split_audit(rows)), rows.count)
-    splits.check_split_audit(audit, total)
-    require_same_rows(audit, out.store("split_audit", audit, "csv"), what="the saved split audit")
+    audit = _checked_audit(rows)
+    require_same_rows(audit, out.store(SPLIT_AUDIT, audit, "csv"), what="the saved split audit")
     return audit
 
 
+def require_audited_splits(saved: Folder, rows: DataFrame) -> None:
+    """Raise unless the splits are those whose audit an earlier run saved in a folder."""
+    audit = _checked_audit(rows)
+    earlier = saved.read(SPLIT_AUDIT, audit.schema, "csv")
+    require_same_rows(earlier, audit, what="the audit of these splits")
+
+
 def model_data_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    panel_path: str | None = None,
 ) -> DataFrame:
     """Audit the modelling data before training: split sizes, class balance, purges, leakage.
 
     Writes the audit, the feature list with missing and infinite counts, class counts, purged
     dates, and ``data_contract.json``, which sums them up for later training runs.
     """
-    panel = labelled_panel(spark, data_dir, MODEL_FEATURES)
+    panel = labelled_panel(TargetRows(spark, data_dir, panel_path), MODEL_FEATURES)
     screening.require_safe_features(panel, MODEL_FEATURES)
     rows, purge = split_rows(panel)
     out = job_folder(spark, "model_data_audit", output_dir)

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.checks import require_columns
+from riskpanel.functions.scalar import literal
 from riskpanel.operators.bars import current_bars
 from riskpanel.operators.panel import TARGET_PANEL_COLUMNS, PanelInputs, target_panel
 from riskpanel.operators.splits import DEFAULT_RULES
 from riskpanel.operators.targets import realised_returns
-from riskpanel.sources.folder import Folder
-from riskpanel.sources.panels import TARGET_PANEL, from_date
-from riskpanel.sources.tables import BAR_KEY, read_table, read_tables
+from riskpanel.session import in_parallel
+from riskpanel.sources.panels import from_date
+from riskpanel.sources.tables import BAR_KEY, conform, read_table, read_tables
 
 PANEL_TABLES = (
     "stock_bars",
@@ -37,24 +40,51 @@ def panel_inputs(spark: SparkSession, data_dir: str, reviews: bool = True) -> Pa
     return PanelInputs.prepare(current_bars(deliveries), *lookups)
 
 
-def target_rows(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str] = TARGET_PANEL_COLUMNS,
-    since: dt.date | None = None,
-) -> DataFrame:
-    """Columns of the target panel: read if the folder holds a stored one, and otherwise built."""
-    data = Folder(spark, str(data_dir))
-    if not data.exists(TARGET_PANEL):
-        return target_panel(panel_inputs(spark, data_dir), columns, since)
-    stored = spark.read.parquet(data.path_of(TARGET_PANEL))
-    require_columns(stored, (*BAR_KEY, *columns), "the stored target panel")
-    wanted = from_date(stored, since) if since else stored
-    return wanted.select(*dict.fromkeys([*BAR_KEY, *columns]))
-
-
-def scores_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The score archive, and the realised returns of all bars after the training period."""
-    tables = ("model_scores", "stock_bars", "index_bars", "core_indices")
-    scores, *prices = read_tables(spark, data_dir, *tables)
-    return scores, realised_returns(*prices, since=DEFAULT_RULES.valid_start)
+@dataclass(frozen=True)
+class TargetRows:
+    """The target panel from ``since``: read from ``panel_path`` if given, and otherwise built."""
+
+    spark: SparkSession
+    data_dir: str
+    panel_path: str | None = None
+    since: dt.date | None = None
+
+    @cached_property
+    def _inputs(self) -> PanelInputs:
+        return panel_inputs(self.spark, self.data_dir)
+
+    def select(
+        self, columns: Sequence[str] = TARGET_PANEL_COLUMNS, dates: str = "true"
+    ) -> DataFrame:
+        """The key and some columns, on the dates that meet a condition."""
+        if self.panel_path is None:
+            recent = f"date >= {literal(self.since)}" if self.since else "true"
+            return target_panel(self._inputs, columns, f"{recent} AND {dates}")
+        stored = self.spark.read.parquet(self.panel_path)
+        require_columns(stored, (*BAR_KEY, *columns), "the stored target panel")
+        wanted = from_date(stored, self.since) if self.since else stored
+        return wanted.where(dates).select(*dict.fromkeys([*BAR_KEY, *columns]))
+
+
+def score_archive(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
+    """The data folder's ``model_scores``, or another archive of that layout at ``scores_path``."""
+    if scores_path is None:
+        return read_table(spark, data_dir, "model_scores")
+    return conform(spark.read.parquet(scores_path), "model_scores")
+
+
+def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The realised returns of all bars after the training period."""
+    prices = read_tables(spark, data_dir, "stock_bars", "index_bars", "core_indices")
+    return realised_returns(*prices, since=DEFAULT_RULES.valid_start)
+
+
+def scores_and_outcomes(
+    spark: SparkSession, data_dir: str, scores_path: str | None = None
+) -> list[DataFrame]:
+    """:func:`score_archive` and :func:`outcomes`, with their files listed at the same time."""
+    return in_parallel(
+        spark,
+        lambda: score_archive(spark, data_dir, scores_path),
+        lambda: outcomes(spark, data_dir),
+    )
