@@ -1,16 +1,22 @@
-"""Jobs that judge the archived models by what happened after each score."""
+"""Jobs that judge the archived models by what happened after each score.
+
+Each reads the data folder's ``model_scores``, or another archive at ``scores_path``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.functions.frames import project, with_columns
 from riskpanel.functions.scalar import literal
-from riskpanel.operators import blends, bootstrap, metrics, thresholds
+from riskpanel.operators import blends, metrics, thresholds
 from riskpanel.operators.scores import PRODUCTION_MODEL, by_model, label_scores, model_correlations
 from riskpanel.operators.targets import REALISED_RETURNS
-from riskpanel.plans.inputs import scores_and_outcomes
-from riskpanel.sources.tables import BAR_KEY, read_table
+from riskpanel.plans.inputs import score_archive, scores_and_outcomes
+from riskpanel.sources.folder import Folder
+from riskpanel.sources.tables import BAR_KEY
 from riskpanel.sources.workspace import job_folder, materialize
 
 __all__ = [
@@ -24,93 +30,127 @@ __all__ = [
     "score_correlation",
     "blend_sweep",
     "blend_simplex_search",
-    "paired_row_bootstrap",
-    "moving_block_bootstrap",
 ]
 
 # The networks that challenge the forest, and the members of the downside ensemble search.
 CHALLENGERS = ("mlp", "resnet")
 ENSEMBLE_MEMBERS = ("random_forest", "mlp", "ft_transformer", "tabnet")
-# The ensembles that were chosen, as whole units per model.
-ENSEMBLES = {
-    "outperform": {"resnet": 3, "random_forest": 1},
-    "downside": {"random_forest": 7, "ft_transformer": 1, "tabnet": 2},
-}
+SIDES = ("challenger", "baseline")
+IS_VALIDATION = "split = 'valid' AND NOT purged"
 
 _CURVE = ["target", "split", "model"]
-_VALIDATION = "split = 'valid' AND NOT purged"
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_scores(*scores_and_outcomes(spark, data_dir))
+def labelled_archive(spark: SparkSession, data_dir: str, scores_path: str | None) -> DataFrame:
+    """The archive's current scores with their labels and splits, one column per model."""
+    return label_scores(*scores_and_outcomes(spark, data_dir, scores_path))
 
 
-def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_scores(
+    spark: SparkSession, data_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Set every model's current, valid probabilities beside what then happened."""
     facts = ("split", "purged", "probability", "label", *REALISED_RETURNS)
-    return by_model(_labelled(spark, data_dir)).select("target", "model", *BAR_KEY, *facts)
+    rows = by_model(labelled_archive(spark, data_dir, scores_path))
+    return rows.select("target", "model", *BAR_KEY, *facts)
 
 
-def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Compare the models by exact metrics, and pick each target's winner on validation data."""
-    rows = by_model(_labelled(spark, data_dir).where("NOT purged"))
-    board = materialize(metrics.leaderboard(rows))
-    out = job_folder(spark, "model_leaderboard", output_dir)
+def write_leaderboard(out: Folder, labelled: DataFrame) -> DataFrame:
+    """Rank the models on the unpurged rows, and write both splits' tables and the winners."""
+    board = materialize(metrics.leaderboard(by_model(labelled.where("NOT purged"))))
     out.write_reports({f"{s}_comparison": board.where(f"split = '{s}'") for s in ("valid", "test")})
     winners = board.where("selected AND split = 'valid'").collect()
     out.write_json("selection.json", {row.target: row.asDict() for row in winners})
     return board
 
 
-def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    scores_path: str | None = None,
+) -> DataFrame:
+    """Compare the models by exact metrics, and pick each target's winner on validation data."""
+    labelled = labelled_archive(spark, data_dir, scores_path)
+    return write_leaderboard(job_folder(spark, "model_leaderboard", output_dir), labelled)
+
+
+def approx_ranking_metrics(
+    spark: SparkSession, data_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Estimate every model's ROC-AUC and top-decile cut without sorting its scores."""
-    return metrics.sketch_metrics(by_model(_labelled(spark, data_dir).where("NOT purged")), _CURVE)
+    rows = by_model(labelled_archive(spark, data_dir, scores_path).where("NOT purged"))
+    return metrics.sketch_metrics(rows, _CURVE)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Give every model's confusion counts and metrics at each threshold from 0.10 to 0.90."""
-    return thresholds.sweep_thresholds(by_model(_labelled(spark, data_dir)), _CURVE)
+    rows = by_model(labelled_archive(spark, data_dir, scores_path))
+    return thresholds.sweep_thresholds(rows, _CURVE)
 
 
-def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_threshold(
+    spark: SparkSession, data_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Choose each model's alert threshold on validation data, and show it on test data."""
-    return thresholds.chosen_thresholds(threshold_sweep(spark, data_dir), ["target", "model"])
+    sweep = threshold_sweep(spark, data_dir, scores_path=scores_path)
+    return thresholds.chosen_thresholds(sweep, ["target", "model"])
 
 
-def decile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def decile_analysis(
+    spark: SparkSession, data_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Check by score decile whether higher scores bring more events."""
-    return thresholds.decile_table(by_model(_labelled(spark, data_dir)), _CURVE)
+    rows = by_model(labelled_archive(spark, data_dir, scores_path))
+    return thresholds.decile_table(rows, _CURVE)
 
 
-def top_bottom_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_bottom_deciles(
+    spark: SparkSession, data_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Set each model's highest score decile beside its lowest, with the lift between them."""
-    return thresholds.extreme_deciles(decile_analysis(spark, data_dir), _CURVE)
+    deciles = decile_analysis(spark, data_dir, scores_path=scores_path)
+    return thresholds.extreme_deciles(deciles, _CURVE)
 
 
-def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_correlation(
+    spark: SparkSession, data_dir: str, *, scores_path: str | None = None
+) -> DataFrame:
     """Measure how alike the models' probabilities are, to judge whether blending can help."""
-    return model_correlations(read_table(spark, data_dir, "model_scores"))
+    return model_correlations(score_archive(spark, data_dir, scores_path))
+
+
+def paired_with(rows: DataFrame, baseline: str, challengers: Sequence[str]) -> DataFrame:
+    """One row per challenging ``model`` and ticker-date that it shares with the baseline."""
+    shared = with_columns(rows, {"baseline": baseline}).where("baseline IS NOT NULL")
+    return by_model(shared, tuple(challengers)).withColumnRenamed("probability", "challenger")
+
 
+def forest_pairs(labelled: DataFrame) -> DataFrame:
+    """Each network's unpurged rows beside the forest's, in the ``pool`` ``<target>/<network>``."""
+    pairs = paired_with(labelled.where("NOT purged"), PRODUCTION_MODEL, CHALLENGERS)
+    return with_columns(pairs, {"pool": "concat(target, '/', model)"})
 
-def _against_forest(rows: DataFrame) -> DataFrame:
-    """One row per challenging ``model`` and ticker-date that it shares with the forest."""
-    pairs = by_model(rows.where(f"{PRODUCTION_MODEL} IS NOT NULL"), CHALLENGERS)
-    return pairs.withColumnsRenamed({"probability": "challenger", PRODUCTION_MODEL: "baseline"})
 
+def rank_blends(pairs: DataFrame, units: int) -> DataFrame:
+    """Every pool's blends of its two sides, with their validation metrics and ``blend_rank``."""
+    scored = blends.blend_metrics(pairs.where("split = 'valid'"), SIDES, blends.simplex(2, units))
+    return materialize(metrics.add_merit_rank(scored, "blend_rank", ["pool"], ["units"]))
 
-def blend_sweep(spark: SparkSession, data_dir: str, *, units: int = 20) -> DataFrame:
+
+def blend_sweep(
+    spark: SparkSession, data_dir: str, *, units: int = 20, scores_path: str | None = None
+) -> DataFrame:
     """Rank all blends of each network with the forest on validation data, and test the best."""
-    pairs = _against_forest(_labelled(spark, data_dir).where("NOT purged"))
-    pairs = with_columns(pairs, {"pool": "concat(target, '/', model)"})
-    sides = ("challenger", "baseline")
-    scored = blends.blend_metrics(pairs.where("split = 'valid'"), sides, blends.simplex(2, units))
-    ranked = materialize(metrics.add_merit_rank(scored, "blend_rank", ["pool"], ["units"]))
+    pairs = forest_pairs(labelled_archive(spark, data_dir, scores_path))
+    ranked = rank_blends(pairs, units)
 
     best = "double(NULL)"
     for pool, shares in ranked.where("blend_rank = 1").select("pool", "units").collect():
-        best = f"IF(pool = {literal(pool)}, {blends.blend(dict(zip(sides, shares)))}, {best})"
+        best = f"IF(pool = {literal(pool)}, {blends.blend(dict(zip(SIDES, shares)))}, {best})"
     held_out = project(pairs.where("split = 'test'"), ["pool", "label"], {"probability": best})
     tested = metrics.score_metrics(held_out.where("probability IS NOT NULL"), ["pool"])
     tested = tested.selectExpr("pool", "1 AS blend_rank", "roc_auc AS test_roc_auc")
@@ -122,39 +162,15 @@ def blend_sweep(spark: SparkSession, data_dir: str, *, units: int = 20) -> DataF
     )
 
 
-def blend_simplex_search(spark: SparkSession, data_dir: str, *, units: int = 10) -> DataFrame:
+def blend_simplex_search(
+    spark: SparkSession, data_dir: str, *, units: int = 10, scores_path: str | None = None
+) -> DataFrame:
     """Rank every weighting of four downside models on validation data."""
-    rows = _labelled(spark, data_dir).where(f"target = 'downside' AND {_VALIDATION}")
+    labelled = labelled_archive(spark, data_dir, scores_path)
+    rows = labelled.where(f"target = 'downside' AND {IS_VALIDATION}")
     weightings = blends.simplex(len(ENSEMBLE_MEMBERS), units)
     pooled = rows.withColumnRenamed("target", "pool")
     scored = blends.blend_metrics(pooled, ENSEMBLE_MEMBERS, weightings)
     shares = (f"units[{i}] AS {model}_units" for i, model in enumerate(ENSEMBLE_MEMBERS))
     ranked = metrics.add_merit_rank(scored, "blend_rank", ["pool"], ["units"])
     return ranked.selectExpr(*shares, "row_count", *metrics.METRICS, "blend_rank")
-
-
-def paired_row_bootstrap(
-    spark: SparkSession, data_dir: str, *, resamples: int = 2000, seed: int = bootstrap.SEED
-) -> DataFrame:
-    """Estimate whether a network really beats the outperformance forest, by resampling rows."""
-    rows = _labelled(spark, data_dir).where(f"target = 'outperform' AND {_VALIDATION}")
-    columns = (*BAR_KEY, "label", "challenger", "baseline")
-    pairs = project(_against_forest(rows), columns, {"pool": "model"})
-    return bootstrap.compare_by_rows(pairs, resamples, seed).withColumnRenamed("pool", "challenger")
-
-
-def moving_block_bootstrap(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    block: int = 20,
-    resamples: int = 2000,
-    seed: int = bootstrap.SEED,
-) -> DataFrame:
-    """Estimate whether the chosen ensembles really beat the forest, by resampling date blocks."""
-    cases = " ".join(f"WHEN '{t}' THEN {blends.blend(units)}" for t, units in ENSEMBLES.items())
-    sides = {"challenger": f"CASE target {cases} END", "baseline": PRODUCTION_MODEL}
-    rows = _labelled(spark, data_dir).where(_VALIDATION)
-    pairs = project(rows, [*BAR_KEY, "label"], {"pool": "target", **sides}).dropna()
-    compared = bootstrap.compare_by_date_blocks(pairs, block, resamples, seed)
-    return compared.withColumnRenamed("pool", "target")

@@ -3,8 +3,9 @@ import pandas as pd
 import pytest
 
 from riskpanel.operators import blends, bootstrap, metrics, thresholds
+from riskpanel.operators.resampling import RowResampling, block_draws
 from riskpanel.operators.targets import REALISED_RETURNS
-from riskpanel.plans import backtests, backtests_sql, evaluation, evaluation_sql
+from riskpanel.plans import backtests, backtests_sql, evaluation, evaluation_sql, significance
 from tests.brute_force import all_metrics, roc_auc
 from tests.builders import by_key, day, frame
 from tests.duck import run_sql
@@ -87,16 +88,30 @@ def differences(table, samples):
     return ours - theirs
 
 
+def row_draws(spark, size, resamples, units=None):
+    scheme = RowResampling.of_sizes(spark, [size], resamples, bootstrap.SEED)
+    _, *resampled = scheme.draws(np.arange(size) if units is None else units, size)
+    return np.concatenate(resampled).astype(int)
+
+
+@pytest.mark.parametrize("size", [30, 500, 50_000])
+def test_every_resample_has_exactly_as_many_draws_as_there_are_rows(spark, size):
+    counts, some = row_draws(spark, size, 200), np.arange(size)[::-7]
+    assert set(counts.sum(axis=1)) == {size}
+    assert (counts == 0).mean() == pytest.approx((1 - 1 / size) ** size, abs=0.15 / size**0.5)
+    assert (row_draws(spark, size, 200, some) == counts[:, some]).all()
+
+
 @pytest.mark.parametrize("block", [1, 5])
 def test_resampled_metrics_are_exact_when_ties_span_slices(spark, as_if_huge, block):
     as_if_huge(task_rows=40)
     table = paired_scores(23, 12)
     if block == 1:
         found = bootstrap.compare_by_rows(as_frame(spark, table), resamples=60)
-        counts = bootstrap.block_draws(len(table), 1, 60, bootstrap.SEED)
+        counts = row_draws(spark, len(table), 60)
     else:
         found = bootstrap.compare_by_date_blocks(as_frame(spark, table), block, resamples=60)
-        counts = np.tile(bootstrap.block_draws(23, block, 60, bootstrap.SEED), 12)
+        counts = np.tile(block_draws(23, block, 60, bootstrap.SEED), 12)
     everyone = np.arange(len(table))
     observed = differences(table, [everyone])
     resampled = differences(table, [everyone.repeat(drawn) for drawn in counts])
@@ -108,15 +123,13 @@ def test_resampled_metrics_are_exact_when_ties_span_slices(spark, as_if_huge, bl
 
 
 def test_block_draws_join_consecutive_units_and_keep_the_size():
-    counts = bootstrap.block_draws(25, 20, 500, seed=1)
+    counts = block_draws(25, 20, 500, seed=1)
     assert set(counts.sum(axis=1)) == {25}
     assert counts[:, 10:20].min() == counts[:, 10:20].max() == 1
     assert counts[:, -1].mean() == pytest.approx(1 / 6, abs=0.05)
 
 
-@pytest.mark.parametrize("exact_rows", [10_000, 0], ids=["exact draws", "poisson draws"])
-def test_row_resampling_follows_the_ideal_bootstrap(spark, monkeypatch, exact_rows):
-    monkeypatch.setattr(bootstrap, "EXACT_DRAW_ROWS", exact_rows)
+def test_row_resampling_follows_the_ideal_bootstrap(spark):
     table, random = paired_scores(20, 20), np.random.default_rng(7)
     ideal = differences(table, random.integers(len(table), size=(6000, len(table))))
     rows = bootstrap.compare_by_rows(as_frame(spark, table)).collect()
@@ -137,11 +150,36 @@ def test_pools_with_one_class_or_too_few_dates_are_not_compared(spark):
     assert {(row.pool, row.win_rate, row.ci_excludes_zero) for row in rows} == {("same", 0, False)}
 
 
-def test_the_bootstrap_jobs_observe_the_exact_differences(spark, tiny_data):
+@pytest.fixture(scope="module")
+def wide(tiny_data):
+    """The unpurged validation scores, one column per model."""
     long = run_sql(tiny_data, evaluation_sql.LABELLED_SCORES_SQL).to_pandas()
     key = ["target", "yf_ticker", "date", "label"]
     valid = long.query("split == 'valid' and not purged")
-    wide = valid.pivot(index=key, columns="model", values="probability").reset_index()
+    return valid.pivot(index=key, columns="model", values="probability").reset_index()
+
+
+@pytest.mark.parametrize("options", [{}, {"partner_units": 20, "baselines": ("mlp", "tabnet")}])
+def test_blends_are_tested_against_each_baseline(spark, tiny_data, wide, tmp_path, options):
+    sweep = run_sql(tiny_data, evaluation_sql.BLEND_SWEEP_SQL).to_pandas().query("blend_rank == 1")
+    best = sweep.set_index(["target", "partner"]).partner_units
+    job = significance.best_blend_bootstrap
+    rows = job(spark, tiny_data, str(tmp_path), resamples=100, **options).collect()
+    assert len(rows) >= 24
+    for row in rows:
+        units, table = row.partner_units, wide[wide.target == row.target]
+        assert units == options.get("partner_units", best[row[:2]])
+        blend = (units * table[row.partner] + (20 - units) * table.random_forest) / 20
+        table = table.assign(challenger=blend, baseline=table[row.baseline])
+        table = table.dropna(subset=["challenger", "baseline"])
+        observed = differences(table, [np.arange(len(table))])[row.metric][0]
+        assert row[5:7] == (len(table), pytest.approx(observed, abs=1e-12))
+        if units == 20 and row.baseline == row.partner:
+            assert row[6:] == (0, 0, 0, 0, 0, False)
+    assert spark.read.csv(str(tmp_path / "resamples"), header=True).count() == 100 * len(rows)
+
+
+def test_the_bootstrap_jobs_observe_the_exact_differences(spark, tiny_data, wide):
     up, down = (wide[wide.target == target] for target in ("outperform", "downside"))
     challengers = {
         "mlp": (up, up.mlp),
@@ -149,7 +187,7 @@ def test_the_bootstrap_jobs_observe_the_exact_differences(spark, tiny_data):
         "outperform": (up, (3 * up.resnet + up.random_forest) / 4),
         "downside": (down, (7 * down.random_forest + down.ft_transformer + 2 * down.tabnet) / 10),
     }
-    jobs = (evaluation.paired_row_bootstrap, evaluation.moving_block_bootstrap)
+    jobs = (significance.paired_row_bootstrap, significance.moving_block_bootstrap)
     rows = [row for job in jobs for row in job(spark, tiny_data).collect()]
     assert len(rows) == 16
     for row in rows:
