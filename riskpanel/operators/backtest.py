@@ -1,6 +1,6 @@
 """Monthly backtests: what happened to each class of stocks after each rebalance date.
 
-Realised outcomes are averaged; no trades, costs or portfolios are modelled. Everything after
+Realised outcomes are averaged; only :func:`turnover` models trades and costs. Everything after
 :func:`monthly_means` works on a few rows per month, whatever the number of stocks.
 """
 
@@ -127,11 +127,15 @@ def stocks_per_date(rows: DataFrame) -> DataFrame:
     return aggregate(rows, ["date"], {"stock_count": "count(*)"})
 
 
+def rebalance_dates(candidates: DataFrame) -> DataFrame:
+    """The rebalance dates. There is at most one per month, so the calendar bounds them."""
+    dates = _mark_rebalance_dates(stocks_per_date(candidates), "stock_count")
+    return dates.where("is_rebalance_date").select("date")
+
+
 def on_rebalance_dates(candidates: DataFrame) -> DataFrame:
     """The candidates of each month's rebalance date. They are read twice."""
-    dates = _mark_rebalance_dates(stocks_per_date(candidates), "stock_count")
-    # At most one date per month, so the broadcast is bounded by the calendar.
-    return candidates.join(F.broadcast(dates.where("is_rebalance_date")), "date", "semi")
+    return candidates.join(F.broadcast(rebalance_dates(candidates)), "date", "semi")
 
 
 def add_quintiles(ranked: DataFrame) -> DataFrame:
@@ -162,6 +166,41 @@ def monthly_means_and_median(sample: DataFrame) -> DataFrame:
     return monthly_means(sample).join(medians, _MONTHLY_KEY)
 
 
+def turnover(sample: DataFrame, cost_rate: float) -> DataFrame:
+    """Each group as an equally weighted portfolio: its trades, and its return before and after."""
+    # One row per month, so the calendar bounds both the window and the broadcast.
+    calendar = sample.select("date").distinct()
+    calendar = with_columns(calendar, {"next_date": "lead(date) OVER (ORDER BY date)"})
+    facts = ["date", "next_date", "yf_ticker", "future_return_20d"]
+    dated = sample.join(F.broadcast(calendar), "date")
+    holdings = dated.unpivot(facts, list(SCHEMES), "scheme", "group_name")
+    both_dates = holdings.selectExpr(
+        *("scheme", "group_name", "yf_ticker"),
+        "stack(2, date, true, future_return_20d, next_date, false, NULL) AS (date, is_now, gain)",
+    ).where("date IS NOT NULL")
+    held = {"now": "bool_or(is_now)", "before": "bool_or(NOT is_now)", "gain": "max(gain)"}
+    counts = {
+        "stock_count": "count_if(now)",
+        "entered_stocks": "count_if(NOT before)",
+        "exited_stocks": "count_if(NOT now)",
+    }
+    weights = {
+        f"weight_{n}": f"coalesce(try_divide(1, count_if({n})), 0)" for n in ("now", "before")
+    }
+    groups = aggregate(
+        aggregate(both_dates, [*_MONTHLY_KEY, "yf_ticker"], held),
+        _MONTHLY_KEY,
+        {**counts, **weights, "gross_return": "coalesce(avg(gain), 0)"},
+    )
+    traded = (
+        "least(2D, entered_stocks * weight_now + exited_stocks * weight_before"
+        " + (stock_count - entered_stocks) * abs(weight_now - weight_before))"
+    )
+    net = f"gross_return - {traded} * {literal(float(cost_rate))}"
+    results = {"traded_weight": traded, "gross_return": "gross_return", "net_return": net}
+    return project(groups, [*_MONTHLY_KEY, *counts], results)
+
+
 def _outline(like: DataFrame, columns: Sequence[str], rows: list[tuple]) -> DataFrame:
     """The rows that a report always has, also where nothing was observed."""
     return constant_table(like.sparkSession, rows, ", ".join(f"{name} string" for name in columns))

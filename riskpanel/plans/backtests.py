@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.checks import require, require_none
+from riskpanel.checks import require, require_none, require_same_rows
 from riskpanel.functions.classes import classification_rules
 from riskpanel.functions.frames import with_columns
-from riskpanel.functions.scalar import literal
+from riskpanel.functions.scalar import literal, literals
 from riskpanel.models.stored import add_probabilities, common_features
 from riskpanel.operators import backtest, ranking
 from riskpanel.operators.profiling import null_counts
 from riskpanel.operators.reconcile import reconcile
 from riskpanel.operators.scores import production_scores
-from riskpanel.operators.screening import require_safe_features
 from riskpanel.operators.splits import DEFAULT_RULES
 from riskpanel.operators.targets import REALISED_RETURNS
-from riskpanel.plans.inputs import scores_and_outcomes, target_rows
+from riskpanel.plans.inputs import TargetRows, scores_and_outcomes
 from riskpanel.plans.publishing import markdown_table
 from riskpanel.plans.snapshots import load_forests
 from riskpanel.session import in_parallel
@@ -31,6 +31,7 @@ __all__ = [
     "eligibility_funnel",
     "rebalance_sample",
     "monthly_performance",
+    "portfolio_turnover",
     "group_summary",
     "paired_spread",
     "bootstrap_spread_interval",
@@ -53,12 +54,13 @@ def eligibility_funnel(
     output_dir: str | None = None,
     *,
     explain_date: dt.date | None = None,
+    panel_path: str | None = None,
 ) -> DataFrame:
     """Count per date the stocks that pass each backtest condition, and pick rebalance dates.
 
     For ``explain_date``, the excluded stocks and each outcome's missing count are written.
     """
-    panel = target_rows(spark, data_dir, backtest.PANEL_COLUMNS, since=START)
+    panel = TargetRows(spark, data_dir, panel_path, START).select(backtest.PANEL_COLUMNS)
     if explain_date is not None:
         panel = materialize(panel)
         day = panel.where(f"date = {literal(explain_date)}")
@@ -112,6 +114,13 @@ def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.monthly_means_and_median(sample)
 
 
+def portfolio_turnover(
+    spark: SparkSession, data_dir: str, *, cost_rate: float = 0.001
+) -> DataFrame:
+    """Hold each class and quintile as a portfolio, and give its turnover and return after costs."""
+    return backtest.turnover(_classified(materialize(_archive_ranks(spark, data_dir))), cost_rate)
+
+
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each class's and quintile's monthly results, overall and per period."""
     return backtest.period_summary(_archive_months(spark, data_dir))
@@ -142,27 +151,41 @@ def class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.changed_classes(_classified(_archive_ranks(spark, data_dir)))
 
 
-def _replayed_ranks(spark: SparkSession, data_dir: str, models_path: str | None) -> DataFrame:
-    """The eligible stocks of each rebalance date, scored by the stored forests and ranked."""
-    forests = load_forests(spark, data_dir, models_path)
-    features = common_features(forests.values())
-    panel = target_rows(spark, data_dir, (*backtest.PANEL_COLUMNS, *features), since=START)
-    require_safe_features(panel, features)
-    eligible = panel.where(backtest.IS_ELIGIBLE).selectExpr(*BAR_KEY, *backtest.OUTCOMES, *features)
-    scored = add_probabilities(backtest.on_rebalance_dates(materialize(eligible)), forests)
+def _replayed_ranks(panel: TargetRows, models_path: str | None) -> DataFrame:
+    """The eligible stocks of each rebalance date, scored by the stored forests and ranked.
+
+    The dates are found from the few columns that decide eligibility. Model features are worked
+    out for those dates only, and are scored without being stored.
+    """
+
+    def find_dates() -> list[dt.date]:
+        candidates = panel.select(backtest.PANEL_COLUMNS).where(backtest.IS_ELIGIBLE)
+        return [row.date for row in backtest.rebalance_dates(candidates).collect()]
+
+    load = partial(load_forests, panel.spark, panel.data_dir, models_path)
+    dates, forests = in_parallel(panel.spark, find_dates, load)
+    columns = (*backtest.PANEL_COLUMNS, *common_features(forests.values()))
+    rows = panel.select(columns, f"date IN ({literals(dates)})" if dates else "false")
+    scored = add_probabilities(rows.where(backtest.IS_ELIGIBLE), forests)
     sample = scored.selectExpr(*BAR_KEY, *ranking.PROBABILITIES, *backtest.OUTCOMES)
     return materialize(ranking.rank_stocks(with_columns(sample, {"prediction_ready": "true"})))
 
 
+def _write_checked(out: Folder, name: str, report: DataFrame) -> None:
+    # Sums of doubles can differ between two evaluations, so the report is fixed first.
+    report = materialize(report)
+    require_same_rows(report, out.store(name, report, "csv"), what=f"the written {name}")
+
+
 def _write_findings(
     out: Folder, title: str, sample: DataFrame, monthly: DataFrame, reports: dict[str, DataFrame]
 ) -> None:
     """Write a backtest's reports, its dates and spread intervals, metadata and a summary."""
-    dates, intervals, _ = in_parallel(
+    dates, intervals, *_ = in_parallel(
         out.spark,
         lambda: out.store("rebalance_dates", backtest.stocks_per_date(sample), "csv").collect(),
         lambda: out.store("spread_intervals", backtest.spread_intervals(monthly), "csv").collect(),
-        lambda: out.write_reports(reports),
+        *(partial(_write_checked, out, name, report) for name, report in reports.items()),
     )
     tested = sorted(row for row in intervals if row.evaluation_period == backtest.TEST_PERIOD)
     metadata = {
@@ -181,8 +204,7 @@ def _write_findings(
     ]
     out.write_text("summary.md", "\n\n".join(summary) + "\n")
     out.write_json("metadata.json", metadata)
-    complete = out.read_json("metadata.json") == metadata and all(map(out.exists, reports))
-    require(complete, "the backtest's outputs do not read back as written")
+    require(out.read_json("metadata.json") == metadata, "the written metadata differs")
 
 
 def check_spreads(spreads: DataFrame, expected: DataFrame) -> None:
@@ -200,6 +222,7 @@ def verification_backtest(
     *,
     models_path: str | None = None,
     expected_spreads_path: str | None = None,
+    panel_path: str | None = None,
 ) -> DataFrame:
     """Replay the production ranking on each rebalance date, beside what then happened.
 
@@ -208,7 +231,7 @@ def verification_backtest(
     like the ``spreads`` report, whose mean spreads this run must then reproduce.
     """
     as_in_production = {"risk_quintile": "left(downside_risk_quintile, 2)"}
-    ranked = _replayed_ranks(spark, data_dir, models_path)
+    ranked = _replayed_ranks(TargetRows(spark, data_dir, panel_path, START), models_path)
     sample = materialize(with_columns(_classified(ranked), as_in_production))
     monthly, _ = in_parallel(
         spark,
@@ -251,13 +274,15 @@ def historical_backtest(
     output_dir: str | None = None,
     *,
     models_path: str | None = None,
+    panel_path: str | None = None,
 ) -> DataFrame:
     """Backtest the stored forests' fixed-band classes, and summarise them per period.
 
     Tiers here end at the floor of their share. Test-period summaries of the quintiles and the
     rank-based classes are written too, with the extreme groups' spreads and their intervals.
     """
-    sample = _classified(_replayed_ranks(spark, data_dir, models_path), generous_tiers=False)
+    ranked = _replayed_ranks(TargetRows(spark, data_dir, panel_path, START), models_path)
+    sample = _classified(ranked, generous_tiers=False)
     monthly = materialize(backtest.monthly_means(sample))
     summary = materialize(backtest.period_summary(monthly))
     result = summary.where("scheme = 'v1_class'").drop("scheme", "occupancy")

@@ -102,6 +102,26 @@ REBALANCE_SAMPLE_SQL = _sample(classified(_on_rebalance_dates(_ARCHIVED)))
 MONTHLY_PERFORMANCE_SQL = _monthly(REBALANCE_SAMPLE_SQL)
 GROUP_SUMMARY_SQL = _summary(MONTHLY_PERFORMANCE_SQL)
 
+TURNOVER_SQL = f"""
+WITH held AS (
+    SELECT dense_rank() OVER (ORDER BY date) AS turn, date, scheme, group_name, yf_ticker,
+           future_return_20d, 1 / count(*) OVER (PARTITION BY date, scheme, group_name) AS weight
+    FROM ({REBALANCE_SAMPLE_SQL}) UNPIVOT (group_name FOR scheme IN ({each("@", _SCHEMES)}))
+), trades AS (
+    SELECT turn, scheme, group_name, count(weight) AS stock_count,
+           count(*) FILTER (earlier IS NULL) AS entered_stocks,
+           count(*) FILTER (weight IS NULL) AS exited_stocks,
+           sum(abs(coalesce(weight, 0) - coalesce(earlier, 0))) AS traded_weight,
+           coalesce(avg(future_return_20d), 0) AS gross_return
+    FROM held FULL JOIN (
+        SELECT turn + 1 AS turn, scheme, group_name, yf_ticker, weight AS earlier FROM held
+    ) USING (turn, scheme, group_name, yf_ticker)
+    GROUP BY ALL
+)
+SELECT date, trades.* EXCLUDE turn, gross_return - 0.001 * traded_weight AS net_return
+FROM trades JOIN (SELECT DISTINCT turn, date FROM held) USING (turn)
+"""
+
 PAIRED_SPREADS_SQL = f"""
 WITH cells AS (
     SELECT {_PERIOD} AS evaluation_period, scheme, metric, date, group_name, cell

@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from riskpanel.checks import DataCheckError
 from riskpanel.operators.panel import feature_panel
 from riskpanel.plans import backtests, datasets, evaluation, features, quality, ranking, snapshots
-from riskpanel.plans.inputs import panel_inputs, scores_and_outcomes
+from riskpanel.plans.inputs import TargetRows, panel_inputs, scores_and_outcomes
 from riskpanel.sources.workspace import lookup_table, shared_root
-from tests.duck import assert_same_table, run_sql
-from tests.test_against_sql import STATEMENTS, assert_job_matches
+from tests.duck import assert_same_table
+from tests.test_against_sql import assert_job_matches
 
 
 @pytest.fixture
@@ -39,7 +40,7 @@ def test_results_are_the_same_with_sliced_groups_and_no_broadcast_lookups(
     spark, small_data, as_if_huge, job, task_rows
 ):
     as_if_huge(task_rows)
-    assert_job_matches(spark, job, small_data)
+    assert_job_matches(job, small_data, job(spark, small_data))
 
 
 def test_a_stored_panel_serves_other_jobs_with_the_same_results(
@@ -47,15 +48,39 @@ def test_a_stored_panel_serves_other_jobs_with_the_same_results(
 ):
     stored, models = str(tmp_path), f"{tiny_data}/stored_models.parquet"
     features.build_target_panel(spark, tiny_data, stored)
+    panel = f"{stored}/target_panel"
     options = {
         datasets.purged_split: {},
         backtests.verification_backtest: {"models_path": models},
-        snapshots.risk_snapshot: {"models_path": models, "panel_path": f"{stored}/target_panel"},
+        snapshots.risk_snapshot: {"models_path": models},
     }
     for job, paths in options.items():
-        assert_same_table(job(spark, stored, **paths), run_sql(tiny_data, STATEMENTS[job]))
-    plan = plan_of(backtests.eligibility_funnel(spark, stored))
+        assert_job_matches(job, tiny_data, job(spark, stored, panel_path=panel, **paths))
+    plan = plan_of(backtests.eligibility_funnel(spark, stored, panel_path=panel))
     assert re.search(r"PartitionFilters: [^\]]*panel_year#\d+ >= 2024", plan)
+    with pytest.raises(DataCheckError, match="has no table stock_bars"):
+        datasets.purged_split(spark, stored)
+
+
+def test_training_rows_are_read_by_split_and_column(spark, tiny_data, plan_of):
+    labelled = datasets.labelled_panel(TargetRows(spark, tiny_data), ["rsi_14", "return_5d"])
+    plan = plan_of(datasets.split_rows(labelled)[0].where("split = 'valid'").select("rsi_14"))
+    assert re.search(r"PartitionFilters: [^\]]*split#\d+ = valid", plan)
+    assert "ReadSchema: struct<rsi_14:double>" in plan
+
+
+def test_backtests_build_model_features_for_rebalance_dates_only(spark, tiny_data, monkeypatch):
+    select, wide_panels = TargetRows.select, []
+
+    def note_wide_panels(panel, *arguments):
+        rows = select(panel, *arguments)
+        wide_panels.extend([rows] * ("rsi_14" in rows.columns))
+        return rows
+
+    monkeypatch.setattr(TargetRows, "select", note_wide_panels)
+    sample = backtests._replayed_ranks(TargetRows(spark, tiny_data, since=backtests.START), None)
+    (wide,) = wide_panels
+    assert_same_table(*(rows.select("date").distinct() for rows in (wide, sample)))
 
 
 def test_deliveries_are_pruned_and_thinned_before_their_first_shuffle(spark, tiny_data, plan_of):
