@@ -19,20 +19,25 @@ from riskpanel.plans import (
     discovery,
     evaluation,
     features,
+    folders,
     full_run,
     ingest,
+    monitoring,
     quality,
     ranking,
+    significance,
     snapshots,
     training,
+    walk_forward,
 )
 from riskpanel.session import session_builder
 from riskpanel.sources.workspace import job_folder
 from riskpanel.streaming import bars, refresh, scores
 
 _MODULES = (
-    *(ingest, discovery, quality, features, datasets, training, challengers),
-    *(snapshots, full_run, ranking, evaluation, backtests, bars, scores, refresh),
+    *(ingest, folders, discovery, quality, features, datasets, training, challengers),
+    *(walk_forward, snapshots, full_run, ranking, evaluation, significance, monitoring, backtests),
+    *(bars, scores, refresh),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
