@@ -13,6 +13,7 @@ def spark():
         .master("local[*]")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -22,6 +23,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -35,6 +38,14 @@ def small_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(data_root):
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").exists():
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -1,13 +1,13 @@
 """Running the jobs' DuckDB statements, and comparing tables."""
 
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
 from riskpanel.plans import evaluation_sql, features_sql
-from riskpanel.sources.tables import COLUMNS
 
 # Statements that many others contain, innermost first. Each is computed once per data folder.
 SHARED = (
@@ -21,8 +21,8 @@ SHARED = (
 @cache
 def _connect(data_dir):
     connection = duckdb.connect()
-    for table in COLUMNS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
