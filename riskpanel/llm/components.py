@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.llm.joins import join_summary
 from riskpanel.sources.folder import Folder
 
 
@@ -33,15 +34,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
-    smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    moved = edges.join(smallest, F.col("low") == F.col("node"), "left")
+    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    moved = join_summary(edges, smallest.withColumnRenamed("high", "low"), "low", "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    moved = edges.join(smallest, "high")
+    moved = join_summary(edges, smallest, "high")
     return moved.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
@@ -69,4 +70,4 @@ def label_components(members: DataFrame, links: DataFrame, scratch: Folder) -> D
     roots = edges.select(F.col("high").alias("member"), F.col("low").alias("root"))
     rooted = members.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
     labels = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(labels, "root").drop("root")
+    return join_summary(rooted, labels, "root").drop("root")

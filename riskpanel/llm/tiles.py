@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.llm.batches import sorted_groups
 from riskpanel.llm.components import local_roots
+from riskpanel.llm.joins import join_summary
 
 TILE = ("bucket", "low_lane", "high_lane")
 _ROWS_PER_BATCH = 50_000
@@ -26,7 +27,7 @@ def place_members(members: DataFrame, capacity: int) -> DataFrame:
     """Of rows of ``bucket``, ``member`` and ``load``, those with company, and ``is_crowded``."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("total"))
     shared = sizes.where("size > 1").selectExpr("bucket", f"total > {capacity} AS is_crowded")
-    return members.join(shared, "bucket")
+    return join_summary(members, shared, "bucket")
 
 
 def find_cores(
@@ -39,7 +40,7 @@ def find_cores(
     """
     ranks = crowded.groupBy("member").agg(F.struct(F.count("*"), "member").alias("rank"))
     leaders = crowded.join(ranks, "member").groupBy("bucket").agg(F.max("rank").alias("rank"))
-    led = crowded.join(leaders, "bucket").groupBy("member")
+    led = join_summary(crowded, leaders, "bucket").groupBy("member")
     pivots = led.agg(F.max("rank")["member"].alias("core"))
     centres = values.select(F.col("member").alias("core"), F.col("value").alias("centre"))
     paired = pivots.join(values.select("member", "value"), "member").join(centres, "core")
@@ -71,7 +72,7 @@ def split_tiles(crowded: DataFrame, cores: DataFrame, capacity: int) -> DataFram
     open_lanes, core_lanes = F.col("open_lanes"), F.col("core_lanes")
     core_lane = open_lanes + F.pmod(draw, core_lanes)
     partners = F.when(in_core, open_lanes).otherwise(open_lanes + core_lanes)
-    dealt = members.join(shapes, "bucket").select(
+    dealt = join_summary(members, shapes, "bucket").select(
         "bucket",
         "member",
         F.when(in_core, core_lane).otherwise(F.pmod(draw, open_lanes)).alias("lane"),
