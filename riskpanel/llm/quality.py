@@ -16,6 +16,16 @@ from riskpanel.llm.sampling import bounded_sample
 from riskpanel.llm.vectors import matrix_of
 from riskpanel.sources.workspace import materialize
 
+# A few words say little, so every text is pooled as if it had so many typical words besides.
+_TYPICAL_WORDS = 8
+
+
+def _deviations(features: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """How pooled texts differ from the typical one. The last column, the log length, stays."""
+    words = np.expm1(features[:, -1:])
+    shrunk = (features - typical) * (words / (words + _TYPICAL_WORDS))
+    return np.hstack([shrunk[:, :-1], features[:, -1:]])
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -23,6 +33,7 @@ class QualityModel:
 
     index: RandomIndex
     vectors: np.ndarray
+    typical: np.ndarray
     network: CalibratedNetwork
 
     def score(self, column: str = "text") -> Column:
@@ -34,7 +45,8 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             features = self.index.pool(self.vectors, texts)
-            return pa.array(np.where(features[:, -1] > 0, self.network.probabilities(features), 0))
+            scores = self.network.probabilities(_deviations(features, self.typical))
+            return pa.array(np.where(features[:, -1] > 0, scores, 0))
 
         return quality(whole_text(column))
 
@@ -74,5 +86,7 @@ def fit_quality_model(
     sample = sample.sort_by("doc_id")
     features = matrix_of(sample["features"].combine_chunks(), index.features)
     has_words = features[:, -1] > 0
-    network = fit_network(features[has_words], sample["label"].to_numpy()[has_words])
-    return QualityModel(index, vectors, network)
+    features, targets = features[has_words], sample["label"].to_numpy()[has_words]
+    typical = np.median(features, axis=0) if len(features) else np.zeros(index.features)
+    network = fit_network(_deviations(features, typical), targets)
+    return QualityModel(index, vectors, typical, network)

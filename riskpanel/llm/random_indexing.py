@@ -94,13 +94,16 @@ class RandomIndex:
     def pool(self, vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
         """Per text: its mean vector, the typical change from word to word, and its log length.
 
-        A text without words has all zeros, and only such a text has 0 in the last column.
+        The changes include those from and to nothing at the text's ends, so a lone word does not
+        look like a repeated one. Only a text without words has 0 in the last column.
         """
         rows = [np.empty((0, self.features))]
         for some in text_slices(texts, _BLOCK_BYTES):
             slots, bounds = self._slots_of(some)
             sums, changes = np.zeros((2, len(some), 2 * self.width))
             for text, (start, stop) in enumerate(pairwise(bounds.tolist())):
+                if start < stop:
+                    changes[text] = np.square(vectors[slots[[start, stop - 1]]]).sum(axis=0).ravel()
                 for at in range(start, stop, _WORDS_AT_ONCE):
                     run = slots[at : min(at + _WORDS_AT_ONCE + 1, stop)]
                     run = vectors.take(run, axis=0).reshape(len(run), -1)
@@ -108,6 +111,6 @@ class RandomIndex:
                     sums[text] += run[:_WORDS_AT_ONCE].sum(axis=0)
                     changes[text] += np.einsum("ij,ij->j", steps, steps)
             counts = np.diff(bounds)[:, None]
-            change = np.sqrt(changes / np.maximum(counts - 1, 1))
+            change = np.sqrt(changes / (counts + 1))
             rows.append(np.hstack([sums / np.maximum(counts, 1), change, np.log1p(counts)]))
         return np.vstack(rows).astype(np.float32)

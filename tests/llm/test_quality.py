@@ -38,7 +38,8 @@ def test_held_out_texts_are_told_apart_whatever_the_layout(spark):
     assert first == pytest.approx(second) and len(first) == len(texts)
     assert all(0 <= score <= 1 for score in first)
     by_id = dict(scores[0])
-    assert [by_id[doc_id] for doc_id in (9001, 9002, 9003)] == [0, 0, 0] and by_id[9008] > 0.5
+    assert [by_id[doc_id] for doc_id in (9001, 9002, 9003)] == [0, 0, 0]
+    assert by_id[9004] > 0.5 and by_id[9008] > 0.5
     assert np.mean([(by_id[n] >= 0.5) == label for n, _, label in rows[600:]]) >= 0.99
 
 
