@@ -18,15 +18,21 @@ from riskpanel.llm.batches import bounds_of, mix, run_numbers, run_positions
 
 @dataclass(frozen=True)
 class PathForest:
-    """The shape of the trees. Nodes are sized after each of ``strides`` runs of ``stride`` levels.
+    """The shape of the trees, whose nodes are sized after every ``stride`` levels.
 
     A node is small when it has at most ``leaf_sets`` sets and about ``leaf_shingles`` shingles.
+    After ``strides`` strides, a node with up to ``tiled_lanes`` times as many besides its largest
+    group of copies is compared in tiles. A larger one sprouts ``subtrees`` independent trees,
+    which make up for the recall that their depth costs, and may reach ``max_strides`` in all.
     """
 
     recall: float = 0.999
-    tokens: int = 128
+    tokens: int = 256
     stride: int = 4
     strides: int = 2
+    max_strides: int = 6
+    subtrees: int = 8
+    tiled_lanes: int = 16
     leaf_sets: int = 256
     leaf_shingles: int = 1 << 19
     seed: int = 0
@@ -37,10 +43,15 @@ class PathForest:
         equal = np.arange(self.tokens + 1)
         ways = np.array([math.comb(self.tokens, number) for number in equal], float)
         chances = ways * threshold**equal * (1 - threshold) ** (self.tokens - equal)
-        parted = np.zeros(len(equal))
-        for _ in range(self.stride * self.strides):
-            child_fails = 1 - equal / self.tokens * (1 - parted)
-            parted = child_fails**picks * (1 - extra + extra * child_fails)
+
+        def parted_above(parted: np.ndarray, strides: int) -> np.ndarray:
+            for _ in range(self.stride * strides):
+                child_fails = 1 - equal / self.tokens * (1 - parted)
+                parted = child_fails**picks * (1 - extra + extra * child_fails)
+            return parted
+
+        in_subtree = parted_above(np.zeros(len(equal)), self.max_strides - self.strides)
+        parted = parted_above(in_subtree**self.subtrees, self.strides)
         return next(trees for trees in count(1) if chances @ parted**trees <= 1 - self.recall)
 
     def descend(

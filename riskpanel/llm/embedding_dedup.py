@@ -100,7 +100,7 @@ def embedding_components(
 
         crowded = placed.where("is_crowded")
         is_close = partial(_within_half_angle, threshold=threshold)
-        cores = scratch.store("cores", find_cores(crowded, values, is_close))
+        cores = find_cores(crowded, values, is_close, tile_rows, scratch)
         tiles = whole_tiles(placed.where("NOT is_crowded"))
         tiles = tiles.union(split_tiles(crowded, cores, tile_rows))
         verify = partial(_first_meetings, width=code.width, threshold=threshold)

@@ -3,14 +3,15 @@
 One pass over the texts gives each a fingerprint of its shingle set and a minwise signature, and
 equal sets are merged. The trees branch on signatures alone, and a set that is alone in a node
 leaves that path. Full sets are rebuilt only for documents that end in a node with company, where
-all pairs are compared inside a task. Nodes still crowded at the last level are compared in tiles.
+all pairs are compared inside a task. A crowded node branches on until it is cheap to compare in
+tiles, which it is at once if near copies of one text crowd it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.checks import require
+from riskpanel.functions.frames import stacked
 from riskpanel.llm.batches import (
     binary_array,
     list_array,
@@ -32,7 +34,14 @@ from riskpanel.llm.batches import (
 from riskpanel.llm.chosen_path import PathForest
 from riskpanel.llm.components import label_components
 from riskpanel.llm.shingles import intersection_sizes, minwise_tokens, shingle_sets
-from riskpanel.llm.tiles import compare_tiles, find_cores, place_members, split_tiles, whole_tiles
+from riskpanel.llm.tiles import (
+    compare_tiles,
+    find_cores,
+    lane_counts,
+    place_members,
+    split_tiles,
+    whole_tiles,
+)
 from riskpanel.sources.folder import Folder
 from riskpanel.sources.workspace import broadcast_if_small, materialize, scratch_folder
 
@@ -96,30 +105,54 @@ def _similar_columns(left: Column, right: Column, threshold: Fraction) -> Column
     return _reaches(*(F.array_size(one).cast("bigint") for one in sets), threshold)
 
 
-def _grow_trees(
-    sets: DataFrame, forest: PathForest, threshold: float, scratch: Folder
-) -> tuple[DataFrame, DataFrame]:
-    """The members of the small nodes, and those of the nodes still crowded at the last level."""
-    lightest, heaviest = forest.leaf_shingles // forest.leaf_sets, forest.leaf_shingles // 4
-    load = F.least(F.greatest("n_shingles", F.lit(lightest)), F.lit(heaviest))
-    signed = sets.select("member", load.alias("load"), "signature")
-    frontier = signed.withColumn("nodes", F.expr(f"sequence(1L, {forest.trees(threshold)}L)"))
-    branch = partial(_branch, forest=forest, threshold=threshold)
-    small = []
-    for stride in range(forest.strides):
+class _Trees:
+    """The trees as far as they have grown: the members of their small and crowded nodes."""
+
+    def __init__(self, sets: DataFrame, forest: PathForest, threshold: float, scratch: Folder):
+        self.forest, self.threshold, self.scratch = forest, threshold, scratch
+        lightest, heaviest = forest.leaf_shingles // forest.leaf_sets, forest.leaf_shingles // 4
+        load = F.least(F.greatest("n_shingles", F.lit(lightest)), F.lit(heaviest))
+        self._signed = sets.select("member", load.alias("load"), "signature")
+        self.small: list[DataFrame] = []
+        roots = F.expr(f"sequence(1L, {forest.trees(threshold)}L)")
+        self.crowded = self._stride(self._signed.withColumn("nodes", roots))
+        while len(self.small) < forest.strides:
+            self.crowded = self._stride(self._frontier(self.crowded))
+
+    def _frontier(self, members: DataFrame, subtrees: int = 1) -> DataFrame:
+        roots = F.array(*(F.xxhash64("bucket", F.lit(tree)) for tree in range(subtrees)))
+        nodes = members.groupBy("member").agg(F.flatten(F.collect_list(roots)).alias("nodes"))
+        return self._signed.join(nodes, "member")
+
+    def _stride(self, frontier: DataFrame) -> DataFrame:
+        """Go one stride down, note the small nodes and return the members of the crowded ones."""
+        branch = partial(_branch, forest=self.forest, threshold=self.threshold)
         paths = frontier.mapInArrow(branch, "member bigint, load bigint, bucket bigint")
-        placed = scratch.store(f"nodes-{stride}", place_members(paths, forest.leaf_shingles))
-        small.append(placed.where("NOT is_crowded"))
-        crowded = placed.where("is_crowded")
-        nodes = crowded.groupBy("member").agg(F.collect_list("bucket").alias("nodes"))
-        frontier = signed.join(nodes, "member")
-
-    # A few near copies meet in many nodes; those with the same members are compared once.
-    leaves = reduce(DataFrame.union, small).groupBy("bucket")
-    leaves = leaves.agg(F.sort_array(F.collect_list("member")).alias("members"))
-    distinct = leaves.groupBy("members").agg(F.min("bucket").alias("bucket"))
-    members = distinct.select("bucket", F.explode("members").alias("member"))
-    return scratch.store("leaves", members), crowded
+        placed = place_members(paths, self.forest.leaf_shingles)
+        placed = self.scratch.store(f"nodes-{len(self.small)}", placed)
+        self.small.append(placed.where("NOT is_crowded"))
+        return placed.where("is_crowded")
+
+    def deepen(self, cores: DataFrame) -> None:
+        """Branch on from the crowded nodes that would need too many tiles."""
+        forest, settled, subtrees = self.forest, [], self.forest.subtrees
+        while len(self.small) < forest.max_strides:
+            lanes = lane_counts(self.crowded, cores, forest.leaf_shingles)
+            costly = lanes.where(F.col("open_lanes") > forest.tiled_lanes).select("bucket")
+            if not costly.count():
+                break
+            costly = self.scratch.store(f"costly-{len(self.small)}", costly)
+            settled.append(self.crowded.join(costly, "bucket", "anti"))
+            frontier = self._frontier(self.crowded.join(costly, "bucket", "semi"), subtrees)
+            self.crowded, subtrees = self._stride(frontier), 1
+        self.crowded = stacked([self.crowded, *settled])
+
+    def leaves(self) -> DataFrame:
+        """The small nodes. A few near copies meet in many, so equal ones are given once."""
+        members = F.sort_array(F.collect_list("member")).alias("members")
+        nodes = stacked(self.small).groupBy("bucket").agg(members)
+        distinct = nodes.groupBy("members").agg(F.min("bucket").alias("bucket"))
+        return distinct.select("bucket", F.explode("members").alias("member"))
 
 
 def _label_rows(
@@ -137,9 +170,9 @@ def _label_rows(
     copies = worded.groupBy("set_key", "n_shingles", "signature")
     sets = copies.agg(F.min(identity).alias("first_id"))
     sets = scratch.store("sets", sets.withColumn("member", F.monotonically_increasing_id()))
-    leaves, crowded = _grow_trees(sets, forest, threshold, scratch)
+    trees = _Trees(sets, forest, threshold, scratch)
 
-    compared = leaves.select("member").union(crowded.select("member")).distinct()
+    compared = stacked([*trees.small, trees.crowded]).select("member").distinct()
     wanted = scratch.store("wanted", sets.join(compared, "member").select("first_id.*", "member"))
     chosen = texts.join(broadcast_if_small(wanted.select("row_key", "member")), "row_key")
     values = chosen.select("member", "text").dropDuplicates(["member"])
@@ -147,8 +180,10 @@ def _label_rows(
     values = scratch.store("values", values).withColumn("weight", F.lit(1))
 
     is_close = partial(_similar_columns, threshold=exact)
-    cores = scratch.store("cores", find_cores(crowded, values, is_close))
-    tiles = whole_tiles(leaves).union(split_tiles(crowded, cores, forest.leaf_shingles))
+    cores = find_cores(trees.crowded, values, is_close, forest.leaf_shingles, scratch)
+    trees.deepen(cores)
+    tiles = split_tiles(trees.crowded, cores, forest.leaf_shingles)
+    tiles = tiles.union(whole_tiles(trees.leaves()))
     links = compare_tiles(tiles, values, cores, partial(_similar_rows, threshold=exact))
     links = links.select("member", "root").union(cores)
 

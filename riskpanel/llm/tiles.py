@@ -15,9 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.functions.frames import stacked
 from riskpanel.llm.batches import sorted_groups
 from riskpanel.llm.components import local_roots
 from riskpanel.llm.joins import join_summary
+from riskpanel.sources.folder import Folder
+
+Closeness = Callable[[Column, Column], Column]
 
 TILE = ("bucket", "low_lane", "high_lane")
 _ROWS_PER_BATCH = 50_000
@@ -30,13 +34,10 @@ def place_members(members: DataFrame, capacity: int) -> DataFrame:
     return join_summary(members, shared, "bucket")
 
 
-def find_cores(
-    crowded: DataFrame, values: DataFrame, is_close: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Each ``member`` whose ``value`` is close to that of its pivot, with the pivot as ``core``.
+def _around_pivots(crowded: DataFrame, values: DataFrame, is_close: Closeness) -> DataFrame:
+    """A member's pivot is the most central member that shares a bucket with it.
 
-    A member's pivot is the most central one that shares a bucket with it, where central means
-    being in many crowded buckets. Near copies therefore tend to agree on the pivot.
+    Central means being in many crowded buckets, so near copies tend to agree on the pivot.
     """
     ranks = crowded.groupBy("member").agg(F.struct(F.count("*"), "member").alias("rank"))
     leaders = crowded.join(ranks, "member").groupBy("bucket").agg(F.max("rank").alias("rank"))
@@ -47,27 +48,53 @@ def find_cores(
     return paired.where(is_close(F.col("value"), F.col("centre"))).select("member", "core")
 
 
+def find_cores(
+    crowded: DataFrame, values: DataFrame, is_close: Closeness, capacity: int, scratch: Folder
+) -> DataFrame:
+    """Each ``member`` whose ``value`` is close to that of a pivot, with the pivot as ``core``.
+
+    One group may hide another in the same buckets. So where the members left over still crowd a
+    bucket, they choose new pivots, for as long as that yields a core that fills a lane.
+    """
+    passes = []
+    while True:
+        found = scratch.store(f"cores-{len(passes)}", _around_pivots(crowded, values, is_close))
+        passes.append(found)
+        loads = crowded.join(found, "member").groupBy("bucket", "core").sum("load")
+        if not loads.where(F.col("sum(load)") > capacity).count():
+            return stacked(passes)
+        rest = place_members(crowded.drop("is_crowded").join(found, "member", "anti"), capacity)
+        crowded = scratch.store(f"left-over-{len(passes)}", rest.where("is_crowded"))
+        if crowded.isEmpty():
+            return stacked(passes)
+
+
 def whole_tiles(members: DataFrame) -> DataFrame:
     """One tile for each bucket that is not crowded."""
     lanes = (F.lit(0).cast("bigint").alias(name) for name in ("low_lane", "high_lane", "lane"))
     return members.select("bucket", *lanes, "member")
 
 
-def split_tiles(crowded: DataFrame, cores: DataFrame, capacity: int) -> DataFrame:
-    """Tiles that hold every pair of a crowded bucket once, but for those of its largest core."""
+def lane_counts(crowded: DataFrame, cores: DataFrame, capacity: int) -> DataFrame:
+    """Per bucket: its ``largest_core``, the lanes of that, and ``open_lanes`` for all the rest."""
     members = crowded.join(cores, "member", "left")
     loads = members.groupBy("bucket", "core").agg(F.sum("load").alias("load"))
     totals = loads.groupBy("bucket").agg(
         F.sum("load").alias("total"),
         F.max(F.when(F.isnotnull("core"), F.struct("load", "core"))).alias("largest"),
     )
-    shapes = totals.selectExpr(
+    return totals.selectExpr(
         "bucket",
         "largest.core AS largest_core",
         f"ceil(coalesce(largest.load, 0) / {capacity}) AS core_lanes",
         f"ceil((total - coalesce(largest.load, 0)) / {capacity}) AS open_lanes",
-    ).where("open_lanes > 0")
+    )
 
+
+def split_tiles(crowded: DataFrame, cores: DataFrame, capacity: int) -> DataFrame:
+    """Tiles that hold every pair of a crowded bucket once, but for those of its largest core."""
+    members = crowded.join(cores, "member", "left")
+    shapes = lane_counts(crowded, cores, capacity).where("open_lanes > 0")
     in_core, draw = F.col("core") == F.col("largest_core"), F.xxhash64("bucket", "member")
     open_lanes, core_lanes = F.col("open_lanes"), F.col("core_lanes")
     core_lane = open_lanes + F.pmod(draw, core_lanes)

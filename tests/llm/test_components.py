@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 
 from riskpanel.llm.components import label_components, local_roots
-from riskpanel.llm.tiles import split_tiles
+from riskpanel.llm.tiles import find_cores, split_tiles
 from riskpanel.sources.folder import Folder
 from tests.builders import by_key, frame
 from tests.llm.graphs import smallest_reachable
@@ -43,3 +43,10 @@ def test_tiles_are_bounded_and_hold_each_pair_outside_the_largest_core_once(spar
     )
     assert pairs == Counter(pair for pair in combinations(range(200), 2) if pair[1] >= 140)
     assert max(map(len, tiles.values())) <= 60
+
+
+def test_a_second_large_group_in_the_same_bucket_gets_its_own_core(spark, tmp_path):
+    values = spark.range(90).selectExpr("id AS member", "id div 50 AS value")
+    crowded = values.selectExpr("1L AS bucket", "member", "1 AS load")
+    cores = find_cores(crowded, values, lambda a, b: a == b, 20, Folder(spark, str(tmp_path)))
+    assert by_key(cores.groupBy("core").count(), "core", "count") == {89: 40, 49: 50}

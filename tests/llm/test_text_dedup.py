@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskpanel.llm import shingles
+from riskpanel.llm import shingles, text_dedup
 from riskpanel.llm.chosen_path import PathForest
 from riskpanel.llm.text_dedup import drop_near_duplicates, text_components
 from tests.llm.corpus import DOCS, ODD_DOCS, edited, in_order, prose, table
@@ -49,6 +49,22 @@ def test_groups_equal_brute_force(spark, leaf_sets):
     assert in_order(found) == brute_force(rows, 3, 85)
 
 
+def test_nodes_that_a_shared_template_crowds_branch_deeper_and_lose_no_link(spark, monkeypatch):
+    pages = [f"{prose(70, 1)} {prose(25, 100 + n)}" for n in range(150)]
+    rows = list(enumerate(pages + [edited(page, 2, n) for n, page in enumerate(pages[:50])]))
+    stride, strides = text_dedup._Trees._stride, []
+
+    def note_stride(trees, frontier):
+        strides.append(len(trees.small))
+        return stride(trees, frontier)
+
+    monkeypatch.setattr(text_dedup._Trees, "_stride", note_stride)
+    forest = PathForest(leaf_sets=8, tiled_lanes=2)
+    found = text_components(table(spark, DOCS, rows), 3, 0.85, forest)
+    assert in_order(found) == brute_force(rows, 3, 85)
+    assert forest.strides < len(strides) < forest.max_strides
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     rows = corpus()
     docs = table(spark, DOCS, rows)
