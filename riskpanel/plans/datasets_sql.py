@@ -76,7 +76,8 @@ SELECT column_name,
        CASE WHEN regexp_matches(column_name, '^(future|target)_') THEN 'leaking'
             WHEN column_name IN ('yf_ticker', 'date', 'symbol', 'company_name', 'industry',
                 'sector_proxy_ticker', 'sector_proxy_name', 'stock_acceptance_status',
-                'large_move_reason', 'review_status') THEN 'non_numeric'
+                'large_move_reason', 'review_status', 'stock_history_start_date',
+                'stock_history_end_date') THEN 'non_numeric'
             WHEN column_name IN ('open', 'high', 'low', 'close', 'adj_close', 'volume',
                 'prev_close', 'prev_adj_close') THEN 'raw_level'
             WHEN regexp_matches(column_name, '^model_ready_|^path_target_avail|_features_ready$')
