@@ -31,6 +31,8 @@ SEQUENCE_SCHEMA = (
 _BLOCK_BYTES = 14 << 20
 # It has a sure word start inside, so no stretch of text can hold it.
 _STRETCH_END = "\x00a\x01"
+# The same pattern, but long white space is taken in chunks, so that it cannot exhaust the stack.
+_SHALLOW_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*\s+(?!\S)")
 # While padding is too high, one piece in so many is cut into fillers, down to a 64th of a window.
 _FILLER_INTERVALS = (8, 4, 2, 1)
 _FILLERS_PER_WINDOW = 64
@@ -70,10 +72,11 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
 
 
 def _stretch_encoder(vocabulary: dict[bytes, int]) -> Callable[[pa.Array], pa.ListArray]:
+    """For such a vocabulary tiktoken gives the ids of ``tokenizers``, in a sixth of the time."""
     end_id = max(vocabulary.values()) + 1
     encoding = tiktoken.Encoding(
         "packing",
-        pat_str=SPLIT_PATTERN,
+        pat_str=_SHALLOW_PATTERN,
         mergeable_ranks=vocabulary,
         special_tokens={_STRETCH_END: end_id},
     )

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from riskpanel.checks import DataCheckError
 from riskpanel.llm import packing
 from riskpanel.llm.differencing import balance, fill_windows
-from riskpanel.llm.pretokens import tokenizer_file
+from riskpanel.llm.pretokens import encode_by_stretch, tokenizer_file
 from riskpanel.llm.queries import PACKING_TOKENIZER
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, table
 
@@ -71,6 +72,16 @@ def test_pieces_rebuild_the_tokenizers_ids_and_fill_sequences_without_gaps(spark
     assert expected.total() / (2048 * len(sequences)) > 0.97
 
 
+def test_long_runs_of_one_character_give_the_tokenizers_ids():
+    path = tokenizer_file(PACKING_TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    encode = packing._stretch_encoder(packing.read_vocabulary(path))
+    runs = [*("\n" * length for length in range(255, 260)), *(c * 1_100_000 for c in "\ta7=")]
+    for text in (run + end for run in runs for end in ("", "\u2019")):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode_by_stretch(pa.array([text]), encode)[0].tolist() == expected
+
+
 def test_an_empty_table_gives_no_sequences_and_other_tokenizers_are_refused(spark):
     docs = table(spark, DOCS, [])
     assert packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 1).isEmpty()
