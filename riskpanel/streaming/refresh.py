@@ -104,4 +104,6 @@ def incremental_panel_refresh(
             tails.advance(bars)
             revised = bars.where("affected").select(*_COMPUTED)
             panel.upsert(revised, _replace_bars, holds_back=False, **notes)
+    else:
+        out.discard(ledger)
     return panel.read().select(*BAR_KEY, *PANEL_VALUES, "is_new")
