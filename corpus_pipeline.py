@@ -28,9 +28,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount ``n_chars``. All rows stay; null stays null."""
-    masked = docs.withColumn("text", pii.redacted(pii.fit_on_corpus(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by marks and recount ``n_chars``. Other rows stay just as they are."""
+    masked = pii.redacted(pii.fit_on_corpus(docs))
+    n_chars = F.when(masked != docs["text"], F.length(masked)).otherwise(docs["n_chars"])
+    return docs.withColumns({"text": masked, "n_chars": n_chars})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
