@@ -20,8 +20,8 @@ from riskpanel.llm.tiles import compare_tiles, find_cores, place_members, split_
 from riskpanel.llm.vectors import dot, is_finite, matrix_of
 from riskpanel.sources.workspace import materialize, scratch_folder
 
-# The code grows with the table, which keeps a filter's bucket at some dozens of vectors.
-_FILTERS_PER_VECTOR = 0.25
+# The code grows with the table, which keeps a filter's bucket at about a hundred vectors.
+_FILTERS_PER_VECTOR = 0.125
 
 
 def _add_filters(batches: Iterator[pa.RecordBatch], code: ProductCode) -> Iterator[pa.RecordBatch]:
@@ -69,14 +69,14 @@ def embedding_components(
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest ``vec_id``
     reachable, and ``kept`` marks the row with that id. Links are verified in double precision.
-    One at the threshold itself is found with probability ``recall``, closer ones more surely.
+    One at the threshold itself is found with about ``recall``, closer ones more surely.
 
     Equal vectors are handled once and linked with each other. A vector that is null, empty or
     zero, or holds a null or non-finite component, links with nothing. Shorter vectors are padded
     with zeros. A row with a null id is linked but never kept, and repeated rows get equal results.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    require(0.5 <= threshold <= 1 and 0 < recall < 1, "threshold or recall is out of range")
+    require(0.5 <= threshold <= 1 and 0 < recall <= 0.9999, "threshold or recall is out of range")
     vector = F.col("embedding")
     is_usable = is_finite(vector) & F.exists(vector, lambda x: x != 0)
     ids = F.col("vec_id").cast("bigint").alias("vec_id")

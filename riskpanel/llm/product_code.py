@@ -1,9 +1,12 @@
-"""Spherical-cap filters from a random product code (Becker, Ducas, Gama and Laarhoven, 2016).
+"""Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
 A randomly rotated vector is cut in two halves, and each half has a list of random unit words.
 Every pair of words is a filter direction, so two lists of n words give n squared filters. A
 vector passes the filters with which its inner product exceeds a height. List decoding finds them
 from the 2n inner products of the halves, without visiting the others.
+
+Filters that share a word tend to be passed or missed together. Several small independent codes
+therefore reach a given recall with far fewer filters per vector than one large code.
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ from riskpanel.llm.batches import bounds_of, run_numbers, run_positions
 
 # Fewer dimensions are padded to these, so that random words point in distinct directions.
 _LEAST_WIDTH = 32
-_SCORES_AT_ONCE = 1 << 21
-_TRIAL_PAIRS = 4000
+_CODES = 24
+_SCORES_AT_ONCE = 1 << 20
+# So many pairs are tried that the target recall allows this many of them to be missed.
+_TRIAL_MISSES = 30
 _HEIGHT_STEP = 0.98
 # A vector far from all filters lowers its height to this share of its best inner product.
 _SHARE_OF_BEST = 0.9
@@ -31,7 +36,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ProductCode:
-    """``words[half]`` has that half's words as columns, already rotated into the input space."""
+    """The words by input component, half, code and number, rotated back into the input space."""
 
     words: np.ndarray
     height: float
@@ -39,17 +44,23 @@ class ProductCode:
     @property
     def width(self) -> int:
         """The number of components that vectors are padded to."""
-        return self.words.shape[1]
+        return len(self.words)
+
+    def half_scores(self, units: np.ndarray) -> np.ndarray:
+        """The inner products of unit vectors with all words, by half, vector, code and word."""
+        return np.stack([np.tensordot(units, self.words[:, half], 1) for half in range(2)])
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The filters that each unit vector passes, in rising order, and the bounds of each."""
-        size = self.words.shape[2]
-        step = max(1, _SCORES_AT_ONCE // size)
+        *_, codes, size = self.words.shape
+        step = max(1, _SCORES_AT_ONCE // (codes * size))
         filters, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for start in range(0, len(units), step):
-            first, second = units[start : start + step] @ self.words
+            # A row is one vector under one code.
+            first, second = self.half_scores(units[start : start + step]).reshape(2, -1, size)
             best_first, best_second = first.max(axis=1), second.max(axis=1)
-            height = np.minimum(self.height, _SHARE_OF_BEST * (best_first + best_second))
+            best = (best_first + best_second).reshape(-1, codes).max(axis=1)
+            height = np.minimum(self.height, _SHARE_OF_BEST * best).repeat(codes)
             # Only words that reach the height with the other half's best word can take part.
             rows, i = np.nonzero(first >= (height - best_second)[:, None])
             is_partner = second >= (height - best_first)[:, None]
@@ -58,18 +69,20 @@ class ProductCode:
             rows, i = rows[run_numbers(pairs)], i[run_numbers(pairs)]
             j = partners[partner_bounds[rows] + run_positions(pairs)]
             passes = first[rows, i] + second[rows, j] >= height[rows]
-            filters.append((i * size + j)[passes])
-            counts.append(np.bincount(rows[passes], minlength=len(first)))
+            vectors, code = np.divmod(rows[passes], codes)
+            filters.append((code * size + i[passes]) * size + j[passes])
+            counts.append(np.bincount(vectors, minlength=len(best)))
         return np.concatenate(filters), bounds_of(np.concatenate(counts))
 
-    def share_that_meets(self, left: np.ndarray, right: np.ndarray) -> float:
-        """The share of the pairs of unit vectors that pass a common filter."""
-        count = self.words.shape[2] ** 2
+    def meet(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of unit vectors, whether they pass a common filter."""
+        count = self.words.shape[2] * self.words.shape[3] ** 2
         passed = [
             run_numbers(bounds).astype(np.int64) * count + filters
             for filters, bounds in map(self.decode, (left, right))
         ]
-        return len(np.unique(np.intersect1d(*passed, assume_unique=True) // count)) / len(left)
+        common = np.intersect1d(*passed, assume_unique=True)
+        return np.bincount(common // count, minlength=len(left)) > 0
 
 
 def design_code(width: int, filters: int, cosine: float, recall: float, seed: int) -> ProductCode:
@@ -79,16 +92,19 @@ def design_code(width: int, filters: int, cosine: float, recall: float, seed: in
     has the same chance, and no data is needed. Closer pairs meet more surely.
     """
     random = np.random.default_rng(seed)
-    half, size = (max(width, _LEAST_WIDTH) + 1) // 2, max(16, round(filters**0.5))
-    rotation = np.linalg.qr(random.standard_normal((2 * half, 2 * half)))[0]
-    words = unit_rows(random.standard_normal((2, size, half))) / np.sqrt(2)
-    words = np.ascontiguousarray((words @ rotation.reshape(2, half, -1)).transpose(0, 2, 1))
+    half, size = (max(width, _LEAST_WIDTH) + 1) // 2, max(8, round((filters / _CODES) ** 0.5))
+    rotations = np.linalg.qr(random.standard_normal((_CODES, 2 * half, 2 * half)))[0]
+    words = unit_rows(random.standard_normal((_CODES, 2, size, half))) / np.sqrt(2)
+    words = (words @ rotations.reshape(_CODES, 2, half, -1)).transpose(3, 1, 0, 2).copy()
 
-    left, aside = unit_rows(random.standard_normal((2, _TRIAL_PAIRS, 2 * half)))
+    trials = round(_TRIAL_MISSES / (1 - recall))
+    left, aside = unit_rows(random.standard_normal((2, trials, 2 * half)))
     aside = unit_rows(aside - left * (left * aside).sum(axis=1, keepdims=True))
     right = cosine * left + np.sqrt(1 - cosine**2) * aside
 
-    code = ProductCode(words, float((left[:100] @ words).max(axis=2).sum(axis=0).mean()))
-    while code.share_that_meets(left, right) < recall:
+    code = ProductCode(words, height=1)
+    code = replace(code, height=code.half_scores(left[:100]).max(axis=3).sum(axis=0).max(1).mean())
+    while (missed := ~code.meet(left, right)).sum() > _TRIAL_MISSES:
+        left, right = left[missed], right[missed]
         code = replace(code, height=code.height * _HEIGHT_STEP)
     return code

@@ -27,7 +27,7 @@ def link_matrix(vectors):
 def test_list_decoding_finds_exactly_the_filters_that_a_vector_passes():
     code = design_code(48, filters=2500, cosine=0.9, recall=0.95, seed=3)
     units = unit_rows(np.random.default_rng(0).normal(size=(50, 48)))
-    directions = (code.words[0][:, :, None] + code.words[1][:, None, :]).reshape(48, -1)
+    directions = (code.words[:, 0, :, :, None] + code.words[:, 1, :, None, :]).reshape(48, -1)
     np.testing.assert_allclose(np.linalg.norm(directions, axis=0), 1)
     filters, bounds = code.decode(units)
     for products, (start, stop) in zip(units @ directions, pairwise(bounds)):
