@@ -22,37 +22,31 @@ class PathForest:
 
     A node is small when it has at most ``leaf_sets`` sets and about ``leaf_shingles`` shingles.
     After ``strides`` strides, a node with up to ``tiled_lanes`` times as many besides its largest
-    group of copies is compared in tiles. A larger one sprouts ``subtrees`` independent trees,
-    which make up for the recall that their depth costs, and may reach ``max_strides`` in all.
+    group of copies is compared in tiles. A larger one is the root of a second forest, which may
+    grow ``deep_strides`` further. Each forest may miss half of what ``recall`` allows.
     """
 
     recall: float = 0.999
     tokens: int = 256
     stride: int = 4
     strides: int = 2
-    max_strides: int = 6
-    subtrees: int = 8
+    deep_strides: int = 4
     tiled_lanes: int = 16
     leaf_sets: int = 256
     leaf_shingles: int = 1 << 19
     seed: int = 0
 
-    def trees(self, threshold: float) -> int:
-        """The fewest trees in which two sets at the threshold reach a last node with ``recall``."""
+    def trees(self, threshold: float, strides: int) -> int:
+        """The fewest trees that let two sets at the threshold share a node so far down."""
         picks, extra = divmod(1 / threshold, 1)
         equal = np.arange(self.tokens + 1)
         ways = np.array([math.comb(self.tokens, number) for number in equal], float)
         chances = ways * threshold**equal * (1 - threshold) ** (self.tokens - equal)
-
-        def parted_above(parted: np.ndarray, strides: int) -> np.ndarray:
-            for _ in range(self.stride * strides):
-                child_fails = 1 - equal / self.tokens * (1 - parted)
-                parted = child_fails**picks * (1 - extra + extra * child_fails)
-            return parted
-
-        in_subtree = parted_above(np.zeros(len(equal)), self.max_strides - self.strides)
-        parted = parted_above(in_subtree**self.subtrees, self.strides)
-        return next(trees for trees in count(1) if chances @ parted**trees <= 1 - self.recall)
+        parted = np.zeros(len(equal))
+        for _ in range(self.stride * strides):
+            child_fails = 1 - equal / self.tokens * (1 - parted)
+            parted = child_fails**picks * (1 - extra + extra * child_fails)
+        return next(trees for trees in count(1) if 2 * chances @ parted**trees <= 1 - self.recall)
 
     def descend(
         self, signatures: np.ndarray, sets: np.ndarray, nodes: np.ndarray, threshold: float

@@ -16,7 +16,14 @@ from riskpanel.llm.batches import list_array, list_values, run_numbers
 from riskpanel.llm.components import label_components
 from riskpanel.llm.joins import join_summary
 from riskpanel.llm.product_code import ProductCode, design_code, unit_rows
-from riskpanel.llm.tiles import compare_tiles, find_cores, place_members, split_tiles, whole_tiles
+from riskpanel.llm.tiles import (
+    add_leaders,
+    compare_tiles,
+    find_cores,
+    place_members,
+    split_tiles,
+    whole_tiles,
+)
 from riskpanel.llm.vectors import dot, is_finite, matrix_of
 from riskpanel.sources.workspace import materialize, scratch_folder
 
@@ -98,7 +105,7 @@ def embedding_components(
         postings = values.selectExpr("explode(filters) AS bucket", "member", "1 AS load")
         placed = scratch.store("placed", place_members(postings, tile_rows))
 
-        crowded = placed.where("is_crowded")
+        crowded = scratch.store("crowded", add_leaders(placed.where("is_crowded")))
         is_close = partial(_within_half_angle, threshold=threshold)
         cores = find_cores(crowded, values, is_close, tile_rows, scratch)
         tiles = whole_tiles(placed.where("NOT is_crowded"))

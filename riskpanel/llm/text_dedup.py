@@ -35,9 +35,11 @@ from riskpanel.llm.chosen_path import PathForest
 from riskpanel.llm.components import label_components
 from riskpanel.llm.shingles import intersection_sizes, minwise_tokens, shingle_sets
 from riskpanel.llm.tiles import (
+    add_leaders,
     compare_tiles,
     find_cores,
     lane_counts,
+    merge_buckets,
     place_members,
     split_tiles,
     whole_tiles,
@@ -114,10 +116,16 @@ class _Trees:
         load = F.least(F.greatest("n_shingles", F.lit(lightest)), F.lit(heaviest))
         self._signed = sets.select("member", load.alias("load"), "signature")
         self.small: list[DataFrame] = []
-        roots = F.expr(f"sequence(1L, {forest.trees(threshold)}L)")
-        self.crowded = self._stride(self._signed.withColumn("nodes", roots))
+        roots = F.expr(f"sequence(1L, {forest.trees(threshold, forest.strides)}L)")
+        crowded = self._stride(self._signed.withColumn("nodes", roots))
         while len(self.small) < forest.strides:
-            self.crowded = self._stride(self._frontier(self.crowded))
+            crowded = self._stride(self._frontier(crowded))
+        self.crowded = self._merged(crowded)
+
+    def _merged(self, crowded: DataFrame) -> DataFrame:
+        """A large group crowds dozens of nodes, and would otherwise be compared again in each."""
+        led = self.scratch.store(f"led-{len(self.small)}", add_leaders(crowded))
+        return self.scratch.store(f"merged-{len(self.small)}", merge_buckets(led))
 
     def _frontier(self, members: DataFrame, subtrees: int = 1) -> DataFrame:
         roots = F.array(*(F.xxhash64("bucket", F.lit(tree)) for tree in range(subtrees)))
@@ -135,8 +143,9 @@ class _Trees:
 
     def deepen(self, cores: DataFrame) -> None:
         """Branch on from the crowded nodes that would need too many tiles."""
-        forest, settled, subtrees = self.forest, [], self.forest.subtrees
-        while len(self.small) < forest.max_strides:
+        forest, settled = self.forest, []
+        subtrees = forest.trees(self.threshold, forest.deep_strides)
+        for _ in range(forest.deep_strides):
             lanes = lane_counts(self.crowded, cores, forest.leaf_shingles)
             costly = lanes.where(F.col("open_lanes") > forest.tiled_lanes).select("bucket")
             if not costly.count():
@@ -145,7 +154,9 @@ class _Trees:
             settled.append(self.crowded.join(costly, "bucket", "anti"))
             frontier = self._frontier(self.crowded.join(costly, "bucket", "semi"), subtrees)
             self.crowded, subtrees = self._stride(frontier), 1
-        self.crowded = stacked([self.crowded, *settled])
+        if settled:
+            parts = (rows.drop("leader", "is_crowded") for rows in (self.crowded, *settled))
+            self.crowded = self._merged(stacked(parts))
 
     def leaves(self) -> DataFrame:
         """The small nodes. A few near copies meet in many, so equal ones are given once."""
@@ -172,7 +183,7 @@ def _label_rows(
     sets = scratch.store("sets", sets.withColumn("member", F.monotonically_increasing_id()))
     trees = _Trees(sets, forest, threshold, scratch)
 
-    compared = stacked([*trees.small, trees.crowded]).select("member").distinct()
+    compared = stacked(nodes.select("member") for nodes in (*trees.small, trees.crowded)).distinct()
     wanted = scratch.store("wanted", sets.join(compared, "member").select("first_id.*", "member"))
     chosen = texts.join(broadcast_if_small(wanted.select("row_key", "member")), "row_key")
     values = chosen.select("member", "text").dropDuplicates(["member"])

@@ -25,6 +25,8 @@ Closeness = Callable[[Column, Column], Column]
 
 TILE = ("bucket", "low_lane", "high_lane")
 _ROWS_PER_BATCH = 50_000
+# Tiling so many lanes costs less than looking for another core among them.
+_FEW_LANES = 8
 
 
 def place_members(members: DataFrame, capacity: int) -> DataFrame:
@@ -34,39 +36,54 @@ def place_members(members: DataFrame, capacity: int) -> DataFrame:
     return join_summary(members, shared, "bucket")
 
 
-def _around_pivots(crowded: DataFrame, values: DataFrame, is_close: Closeness) -> DataFrame:
-    """A member's pivot is the most central member that shares a bucket with it.
+def add_leaders(crowded: DataFrame) -> DataFrame:
+    """Give each bucket its most central member as ``leader``, a struct that orders by centrality.
 
-    Central means being in many crowded buckets, so near copies tend to agree on the pivot.
+    Central means being in many crowded buckets, so the buckets of one group tend to agree.
     """
-    ranks = crowded.groupBy("member").agg(F.struct(F.count("*"), "member").alias("rank"))
-    leaders = crowded.join(ranks, "member").groupBy("bucket").agg(F.max("rank").alias("rank"))
-    led = join_summary(crowded, leaders, "bucket").groupBy("member")
-    pivots = led.agg(F.max("rank")["member"].alias("core"))
+    ranks = crowded.groupBy("member").agg(F.count("*").alias("buckets"))
+    central = F.max(F.struct("buckets", "member")).alias("leader")
+    leaders = crowded.join(ranks, "member").groupBy("bucket").agg(central)
+    return join_summary(crowded, leaders, "bucket").select("bucket", "member", "load", "leader")
+
+
+def merge_buckets(led: DataFrame) -> DataFrame:
+    """Unite the buckets of a leader where they overlap so much that this leaves fewer pairs."""
+    loads = led.groupBy("leader", "bucket").agg(F.sum("load").alias("load"))
+    apart = loads.groupBy("leader").agg(F.sum(F.pow("load", 2)).alias("apart"))
+    united = led.drop("bucket").distinct().groupBy("leader")
+    costs = united.agg(F.pow(F.sum("load"), 2).alias("united")).join(apart, "leader")
+    bucket = F.expr("if(united < apart, xxhash64(leader), bucket)")
+    merged = join_summary(led, costs, "leader").withColumn("bucket", bucket)
+    return merged.select(*led.columns).distinct()
+
+
+def _around_pivots(led: DataFrame, values: DataFrame, is_close: Closeness) -> DataFrame:
+    pivots = led.groupBy("member").agg(F.max("leader")["member"].alias("core"))
     centres = values.select(F.col("member").alias("core"), F.col("value").alias("centre"))
     paired = pivots.join(values.select("member", "value"), "member").join(centres, "core")
     return paired.where(is_close(F.col("value"), F.col("centre"))).select("member", "core")
 
 
 def find_cores(
-    crowded: DataFrame, values: DataFrame, is_close: Closeness, capacity: int, scratch: Folder
+    led: DataFrame, values: DataFrame, is_close: Closeness, capacity: int, scratch: Folder
 ) -> DataFrame:
     """Each ``member`` whose ``value`` is close to that of a pivot, with the pivot as ``core``.
 
-    One group may hide another in the same buckets. So where the members left over still crowd a
-    bucket, they choose new pivots, for as long as that yields a core that fills a lane.
+    A member's pivot is the most central leader of its buckets. One group may hide another there.
+    So members that are left over and still fill many lanes choose new leaders, for as long as that
+    yields a core that fills a lane.
     """
     passes = []
     while True:
-        found = scratch.store(f"cores-{len(passes)}", _around_pivots(crowded, values, is_close))
+        found = scratch.store(f"cores-{len(passes)}", _around_pivots(led, values, is_close))
         passes.append(found)
-        loads = crowded.join(found, "member").groupBy("bucket", "core").sum("load")
-        if not loads.where(F.col("sum(load)") > capacity).count():
-            return stacked(passes)
-        rest = place_members(crowded.drop("is_crowded").join(found, "member", "anti"), capacity)
-        crowded = scratch.store(f"left-over-{len(passes)}", rest.where("is_crowded"))
-        if crowded.isEmpty():
+        lanes = lane_counts(led, found, capacity)
+        hiding = lanes.where(f"core_lanes > 1 AND open_lanes > {_FEW_LANES}")
+        if not hiding.count():
             return stacked(passes)
+        rest = join_summary(led, hiding, "bucket", "semi").join(found, "member", "anti")
+        led = scratch.store(f"left-over-{len(passes)}", add_leaders(rest.drop("leader")))
 
 
 def whole_tiles(members: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 
 from riskpanel.llm.components import label_components, local_roots
-from riskpanel.llm.tiles import find_cores, split_tiles
+from riskpanel.llm.tiles import add_leaders, find_cores, merge_buckets, split_tiles
 from riskpanel.sources.folder import Folder
 from tests.builders import by_key, frame
 from tests.llm.graphs import smallest_reachable
@@ -47,6 +47,14 @@ def test_tiles_are_bounded_and_hold_each_pair_outside_the_largest_core_once(spar
 
 def test_a_second_large_group_in_the_same_bucket_gets_its_own_core(spark, tmp_path):
     values = spark.range(90).selectExpr("id AS member", "id div 50 AS value")
-    crowded = values.selectExpr("1L AS bucket", "member", "1 AS load")
-    cores = find_cores(crowded, values, lambda a, b: a == b, 20, Folder(spark, str(tmp_path)))
+    crowded = add_leaders(values.selectExpr("1L AS bucket", "member", "1 AS load"))
+    cores = find_cores(crowded, values, lambda a, b: a == b, 5, Folder(spark, str(tmp_path)))
     assert by_key(cores.groupBy("core").count(), "core", "count") == {89: 40, 49: 50}
+
+
+def test_buckets_are_united_only_where_that_saves_pairs(spark):
+    buckets = [range(0, 10), range(1, 11), range(2, 12), range(20, 31), range(30, 41)]
+    rows = [(bucket, member, 1) for bucket, members in enumerate(buckets) for member in members]
+    merged = merge_buckets(add_leaders(frame(spark, "bucket long, member long, load int", rows)))
+    found = merged.toPandas().groupby("bucket").member.agg(sorted)
+    assert sorted(found) == [list(members) for members in (range(12), *buckets[3:])]

@@ -62,7 +62,7 @@ def test_nodes_that_a_shared_template_crowds_branch_deeper_and_lose_no_link(spar
     forest = PathForest(leaf_sets=8, tiled_lanes=2)
     found = text_components(table(spark, DOCS, rows), 3, 0.85, forest)
     assert in_order(found) == brute_force(rows, 3, 85)
-    assert forest.strides < len(strides) < forest.max_strides
+    assert forest.strides < len(strides) <= forest.strides + forest.deep_strides
 
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
@@ -86,7 +86,7 @@ def test_pairs_at_the_threshold_meet_in_a_last_node_and_distant_ones_part(change
     # Two sets of 37 that differ in three elements have a similarity of 34 / 40.
     sets = np.hstack([elements[:, :37], elements[:, changes : 37 + changes]]).ravel()
     tokens = shingles.minwise_tokens(sets, np.arange(2 * pairs + 1) * 37, forest.tokens, 0)
-    rows, roots = np.indices((2 * pairs, forest.trees(0.85))).reshape(2, -1)
+    rows, roots = np.indices((2 * pairs, forest.trees(0.85, strides=1))).reshape(2, -1)
     rows, nodes = forest.descend(tokens, rows, roots.astype("u8"), 0.85)
     met = rows[(rows % 2 == 0) & np.isin(nodes, nodes[rows % 2 == 1])]
     assert low <= len(set(met)) / pairs <= high
