@@ -8,11 +8,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What a row counts for besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -20,6 +21,18 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
+def texts_of(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns and the whole text, about to be handed to Python.
+
+    Unless the session sets its own limit, Arrow batches are kept to a few megabytes. By default
+    they hold 10,000 texts, and both the JVM and Python keep several copies of one.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "4m")
+    return docs.select(*columns, whole_text())
+
+
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 

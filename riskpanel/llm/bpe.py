@@ -27,7 +27,7 @@ from riskpanel.llm.batches import (
     raw_bytes,
     run_numbers,
     text_blocks,
-    whole_text,
+    texts_of,
 )
 from riskpanel.llm.pretokens import SPLIT_PATTERN, encode_by_stretch
 
@@ -242,7 +242,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, decode: bool = False) ->
                 yield pa.record_batch(columns)
 
     schema = "doc_id bigint, n_tokens bigint, token_ids binary"
-    texts = docs.select(docs["doc_id"].cast("bigint"), whole_text())
+    texts = texts_of(docs, docs["doc_id"].cast("bigint"))
     return texts.mapInArrow(encode, f"{schema}, decoded binary" if decode else schema)
 
 

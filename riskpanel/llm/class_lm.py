@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.llm.batches import list_array, run_numbers, text_blocks, whole_text
+from riskpanel.llm.batches import list_array, run_numbers, text_blocks, texts_of
 from riskpanel.llm.exchange import BOUNDARY, BigramLayout, cluster_units
 from riskpanel.llm.sparse_counts import SHARD_SCHEMA, add_up, shard_rows
 from riskpanel.llm.words import Words, split_words
@@ -124,7 +124,7 @@ def fit_class_model(
     one. Up to ``listed_words`` are held in memory, which changes no score. As in Good-Turing
     estimation, a class keeps as much emission mass for unseen words as it has words seen once.
     """
-    texts = docs.select(whole_text())
+    texts = texts_of(docs)
     parts = texts.mapInArrow(_count_words, "word string, ending int, count bigint")
     counts = materialize(parts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
 
@@ -211,7 +211,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         steps=model.steps,
         ends=model.texts,
     )
-    texts = docs.select(docs["doc_id"].cast("bigint"), whole_text())
+    texts = texts_of(docs, docs["doc_id"].cast("bigint"))
     with scratch_folder(docs.sparkSession, "class-scores") as scratch:
         rows = texts.mapInArrow(score, _PARTIAL_SCORES)
         rows = scratch.store("rows", rows.withColumn("row", F.monotonically_increasing_id()))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.checks import require
-from riskpanel.llm.batches import binary_array, bounds_of, list_array, text_blocks, whole_text
+from riskpanel.llm.batches import binary_array, bounds_of, list_array, text_blocks, texts_of
 from riskpanel.llm.differencing import fill_windows
 from riskpanel.llm.pretokens import SPLIT_PATTERN, encode_by_stretch
 
@@ -190,7 +190,7 @@ def pack_documents(
                 yield _sequence_rows(block["doc_id"], ids, bounds, some, first + at)
             first += len(windows)
 
-    texts = docs.select(docs["doc_id"].cast("bigint"), whole_text())
+    texts = texts_of(docs, docs["doc_id"].cast("bigint"))
     return texts.mapInArrow(pack, SEQUENCE_SCHEMA)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.llm.batches import text_slices, whole_text
+from riskpanel.llm.batches import text_slices, texts_of, whole_text
 from riskpanel.llm.pii_examples import labelled_examples
 from riskpanel.llm.pii_patterns import KINDS, checked_kind, pattern_spans
 from riskpanel.llm.sampling import bounded_sample
@@ -38,7 +38,7 @@ def fit_on_corpus(docs: DataFrame, max_training_rows: int = 10_000) -> SpanTagge
     """Train without hand-made labels, on a bounded sample of labelled excerpts of the corpus."""
     last_start = f"greatest(length(text) - {_EXCERPT_CHARS}, 1)"
     excerpt = f"substring(text, 1 + pmod(hash(doc_id), {last_start}), {_EXCERPT_CHARS}) AS text"
-    excerpts = docs.select("doc_id", whole_text()).selectExpr("doc_id", excerpt)
+    excerpts = texts_of(docs, "doc_id").selectExpr("doc_id", excerpt)
     sample = bounded_sample(excerpts, max_training_rows, "doc_id").collect()
     return train_tagger(labelled_examples(sorted(r.text for r in sample), max_training_rows), KINDS)
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskpanel.llm.batches import mix, raw_bytes, text_blocks, text_slices, whole_text
+from riskpanel.llm.batches import mix, raw_bytes, text_blocks, text_slices, texts_of
 from riskpanel.llm.sparse_counts import SHARD_SCHEMA, add_up, shard_rows, unpack
 from riskpanel.llm.words import split_words
 
@@ -80,7 +80,7 @@ class RandomIndex:
 
     def learn_vectors(self, docs: DataFrame) -> np.ndarray:
         """Each slot's context vector from all texts, at length 1, plus its own index vector."""
-        parts = docs.select(whole_text()).mapInArrow(self._sum_contexts, SHARD_SCHEMA)
+        parts = texts_of(docs).mapInArrow(self._sum_contexts, SHARD_SCHEMA)
         totals = np.zeros(self.slots * self.width)
         for shard, packed in add_up(parts, _SHARD_CELLS).collect():
             cells, sums = unpack(packed)

@@ -29,6 +29,7 @@ from riskpanel.llm.batches import (
     raw_bytes,
     run_numbers,
     text_blocks,
+    texts_of,
     whole_text,
 )
 from riskpanel.llm.chosen_path import PathForest
@@ -172,7 +173,7 @@ def _label_rows(
     """Every row's ``doc_id``, ``row_key``, ``n_shingles`` and the ``first`` row of its group."""
     require(words > 0 and 0.1 <= threshold <= 1, "shingle_words or threshold is out of range")
     exact = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(docs["doc_id"].cast("bigint"), _row_key().alias("row_key"), whole_text())
+    texts = texts_of(docs, docs["doc_id"].cast("bigint"), _row_key().alias("row_key"))
     sketch = partial(_sketch, words=words, forest=forest)
     rows = scratch.store("rows", texts.mapInArrow(sketch, _SKETCH))
 
