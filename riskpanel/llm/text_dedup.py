@@ -238,9 +238,14 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of :func:`text_components`.
 
     It is the row with the smallest id, or any one where the group has no id or that row repeats.
+    Only the keys of rows that go or repeat are joined back. While they are few enough to
+    broadcast, the other rows are filtered where they lie, without a shuffle of their texts.
     """
     with scratch_folder(docs.sparkSession, "chosen-path") as scratch:
         rows = _label_rows(docs, shingle_words, threshold, forest, scratch)
-        firsts = materialize(rows.where("row_key = first.row_key").select("row_key").distinct())
+        fates = rows.groupBy("row_key", F.expr("row_key = first.row_key AS stays")).count()
+        affected = materialize(fates.where("NOT stays OR count > 1").drop("count"))
     keyed = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["row_key"]).join(firsts, "row_key", "semi").select("row.*")
+    single = keyed.join(broadcast_if_small(affected), "row_key", "anti")
+    repeated = keyed.join(broadcast_if_small(affected.where("stays")), "row_key", "semi")
+    return single.union(repeated.dropDuplicates(["row_key"])).select("row.*")

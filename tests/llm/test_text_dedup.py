@@ -7,6 +7,7 @@ import pytest
 from riskpanel.llm import shingles, text_dedup
 from riskpanel.llm.chosen_path import PathForest
 from riskpanel.llm.text_dedup import drop_near_duplicates, text_components
+from riskpanel.session import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import DOCS, ODD_DOCS, edited, in_order, prose, table
 from tests.llm.graphs import smallest_reachable
 
@@ -65,7 +66,9 @@ def test_nodes_that_a_shared_template_crowds_branch_deeper_and_lose_no_link(spar
     assert forest.strides < len(strides) <= forest.strides + forest.deep_strides
 
 
-def test_exactly_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0], ids=["broadcast", "shuffled"])
+def test_exactly_one_whole_row_of_each_group_stays(spark, settings, broadcast_rows):
+    settings(BROADCAST_ROWS_SETTING, broadcast_rows)
     rows = corpus()
     docs = table(spark, DOCS, rows)
     survivors = drop_near_duplicates(docs)
