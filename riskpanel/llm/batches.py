@@ -38,8 +38,12 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into blocks that end with the row whose ``text`` reaches ``max_bytes``."""
-    held, room = [], max_bytes
+    """Regroup rows into blocks that end with the row whose ``text`` reaches ``max_bytes``.
+
+    Arrow's allocator keeps what a block has freed, and a Python worker outlives its task, so that
+    memory is handed back after each block.
+    """
+    held, room, pool = [], max_bytes, pa.default_memory_pool()
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
         start, used = 0, 0
@@ -51,8 +55,10 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             if room <= 0:
                 yield _joined(held)
                 held, room = [], max_bytes
+                pool.release_unused()
     if held:
         yield _joined(held)
+        pool.release_unused()
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:

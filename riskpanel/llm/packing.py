@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.checks import require
-from riskpanel.llm.batches import binary_array, bounds_of, list_array, text_blocks, texts_of
+from riskpanel.llm.batches import (
+    binary_array,
+    bounds_of,
+    list_array,
+    text_blocks,
+    text_slices,
+    texts_of,
+)
 from riskpanel.llm.differencing import fill_windows
 from riskpanel.llm.pretokens import SPLIT_PATTERN, encode_by_stretch
 
@@ -28,7 +35,8 @@ SEQUENCE_SCHEMA = (
     f"sequence_id bigint, n_tokens bigint, token_ids binary, pieces array<struct<{_PIECE}>>"
 )
 
-_BLOCK_BYTES = 14 << 20
+# Large blocks pack tightly, but tokenizing takes some 15 times its input, so it goes by slices.
+_BLOCK_BYTES, _SLICE_BYTES = 14 << 20, 3 << 20
 # It has a sure word start inside, so no stretch of text can hold it.
 _STRETCH_END = "\x00a\x01"
 # The same pattern, but long white space is taken in chunks, so that it cannot exhaust the stack.
@@ -90,6 +98,18 @@ def _stretch_encoder(vocabulary: dict[bytes, int]) -> Callable[[pa.Array], pa.Li
     return encode
 
 
+def _document_ids(
+    texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray], end_id: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each text's followed by ``end_id``, and their bounds."""
+    parts, lengths = [], []
+    for some in text_slices(texts, _SLICE_BYTES):
+        ids, bounds = encode_by_stretch(some, encode)
+        parts.append(np.insert(ids, bounds[1:], end_id))
+        lengths.append(np.diff(bounds) + 1)
+    return np.concatenate(parts), bounds_of(np.concatenate(lengths))
+
+
 def _fillers(piece: Piece, shortest: int) -> Iterator[Piece]:
     """Cut a piece into its half, a quarter and so on, which can level gaps of any size."""
     row, start, length = piece
@@ -182,8 +202,7 @@ def pack_documents(
         encode = open_encoder()
         first = TaskContext.get().partitionId() << 32
         for block in text_blocks(batches, _BLOCK_BYTES):
-            ids, bounds = encode_by_stretch(block["text"], encode)
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            ids, bounds = _document_ids(block["text"], encode, end_id)
             windows = plan_windows(np.diff(bounds).tolist(), capacity, max_padding)
             for at in range(0, len(windows), sequences_per_batch):
                 some = windows[at : at + sequences_per_batch]

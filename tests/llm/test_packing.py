@@ -87,3 +87,12 @@ def test_an_empty_table_gives_no_sequences_and_other_tokenizers_are_refused(spar
     assert packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 1).isEmpty()
     with pytest.raises(DataCheckError, match="not a plain byte-level"):
         packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 1)
+
+
+def test_ids_do_not_depend_on_how_a_block_is_sliced(monkeypatch):
+    encode = packing._stretch_encoder(packing.read_vocabulary(tokenizer_file(PACKING_TOKENIZER)))
+    texts = pa.array([text or "" for _, text in ODD_DOCS] + [prose(9 * n, n) for n in range(40)])
+    whole = packing._document_ids(texts, encode, end_id=1)
+    monkeypatch.setattr(packing, "_SLICE_BYTES", 700)
+    sliced = packing._document_ids(texts, encode, end_id=1)
+    assert all(map(np.array_equal, whole, sliced)) and sliced[0].dtype == "<u4"
