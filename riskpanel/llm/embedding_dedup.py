@@ -1,4 +1,8 @@
-"""Near-duplicate embeddings: join vectors on spherical-cap filters and verify their cosines."""
+"""Near-duplicate embeddings: join vectors on spherical-cap filters and verify their cosines.
+
+A vector passes a dozen filters or more, so only a coarse sketch of it is sent to each. The full
+vector follows to the buckets in which the sketches leave a link possible, and to crowded ones.
+"""
 
 from __future__ import annotations
 
@@ -13,19 +17,13 @@ from pyspark.sql import functions as F
 
 from riskpanel.checks import require
 from riskpanel.llm.batches import list_array, list_values, run_numbers
+from riskpanel.llm.coarse_vectors import screen_buckets, sketch
 from riskpanel.llm.components import label_components
 from riskpanel.llm.joins import join_summary
 from riskpanel.llm.product_code import ProductCode, design_code, unit_rows
-from riskpanel.llm.tiles import (
-    add_leaders,
-    compare_tiles,
-    find_cores,
-    place_members,
-    split_tiles,
-    whole_tiles,
-)
+from riskpanel.llm.tiles import add_leaders, compare_tiles, find_cores, split_tiles, whole_tiles
 from riskpanel.llm.vectors import dot, is_finite, matrix_of
-from riskpanel.sources.workspace import materialize, scratch_folder
+from riskpanel.sources.workspace import broadcast_if_small, materialize, scratch_folder
 
 # The code grows with the table, which keeps a filter's bucket at about a hundred vectors.
 _FILTERS_PER_VECTOR = 0.125
@@ -34,7 +32,14 @@ _FILTERS_PER_VECTOR = 0.125
 def _add_filters(batches: Iterator[pa.RecordBatch], code: ProductCode) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         units = unit_rows(matrix_of(batch["value"], code.width))
-        yield batch.append_column("filters", list_array(*code.decode(units)))
+        batch = batch.append_column("filters", list_array(*code.decode(units)))
+        yield batch.append_column("sketch", sketch(units))
+
+
+def _fingerprint() -> Column:
+    """128 bits that stand for ``value``, so that labels find their rows without the vectors."""
+    halves = (F.xxhash64(F.lit(half), "value").alias(half) for half in ("high", "low"))
+    return F.struct(*halves).alias("fingerprint")
 
 
 def _first_meetings(tile: pa.RecordBatch, width: int, threshold: float) -> np.ndarray:
@@ -94,22 +99,27 @@ def embedding_components(
         copies = rows.groupBy("value").agg(
             F.min("vec_id").alias("first_id"), F.count("*").alias("weight")
         )
-        items = scratch.store("items", copies.withColumn("member", F.monotonically_increasing_id()))
+        member = F.monotonically_increasing_id().alias("member")
+        items = scratch.store("items", copies.select("*", member, _fingerprint()))
         count, width = items.agg(F.count("*"), F.max(F.array_size("value"))).first()
         code = design_code(width or 0, round(count * _FILTERS_PER_VECTOR), threshold, recall, seed)
 
         values = items.select("member", "weight", "value")
-        schema = f"{values.schema.toDDL()}, filters array<bigint>"
+        schema = f"{values.schema.toDDL()}, filters array<bigint>, sketch binary"
         decoded = values.mapInArrow(partial(_add_filters, code=code), schema)
-        values = scratch.store("values", decoded)
-        postings = values.selectExpr("explode(filters) AS bucket", "member", "1 AS load")
-        placed = scratch.store("placed", place_members(postings, tile_rows))
-
-        crowded = scratch.store("crowded", add_leaders(placed.where("is_crowded")))
+        decoded = scratch.store("values", decoded)
+        values = decoded.drop("sketch")
+        postings = decoded.selectExpr("explode(filters) AS bucket", "member", "sketch")
+        large = postings.groupBy("bucket").count().where(F.col("count") > tile_rows)
+        large = broadcast_if_small(scratch.store("large", large.select("bucket")))
+        small = screen_buckets(postings.join(large, "bucket", "anti"), threshold)
+
+        crowded = postings.join(large, "bucket", "semi").selectExpr("bucket", "member", "1 AS load")
+        crowded = scratch.store("crowded", add_leaders(crowded))
         is_close = partial(_within_half_angle, threshold=threshold)
         cores = find_cores(crowded, values, is_close, tile_rows, scratch)
-        tiles = whole_tiles(placed.where("NOT is_crowded"))
-        tiles = tiles.union(split_tiles(crowded, cores, tile_rows))
+        tiles = whole_tiles(small).union(split_tiles(crowded, cores, tile_rows))
+        tiles = broadcast_if_small(scratch.store("tiles", tiles))
         verify = partial(_first_meetings, width=code.width, threshold=threshold)
         found = compare_tiles(tiles, values, cores, verify).groupBy("member", "root")
         found = found.agg(F.sum("n_links").alias("n_links"))
@@ -121,10 +131,11 @@ def embedding_components(
         links = scratch.store("links", links)
 
         degrees = links.groupBy("member").agg(F.sum("n_links").alias("n_links"))
-        labelled = label_components(items, links.select("member", "root"), scratch)
+        labelled = label_components(items.drop("value"), links.select("member", "root"), scratch)
         groups = labelled.join(degrees, "member", "left").selectExpr(
-            "value", "coalesce(n_links, 0) + weight - 1 AS n_links", "component_id"
+            "fingerprint", "coalesce(n_links, 0) + weight - 1 AS n_links", "component_id"
         )
-        result = rows.join(groups, "value").drop("value").union(unlinked)
+        linked = rows.select("vec_id", _fingerprint()).join(groups, "fingerprint")
+        result = linked.drop("fingerprint").union(unlinked)
         is_kept = F.expr("coalesce(vec_id = component_id, false)")
         return materialize(result.withColumn("kept", is_kept))

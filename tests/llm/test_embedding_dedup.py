@@ -3,6 +3,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from riskpanel.llm.coarse_vectors import possible_links, sketch
 from riskpanel.llm.embedding_dedup import embedding_components
 from riskpanel.llm.product_code import design_code, unit_rows
 from tests.builders import INF, NAN
@@ -36,6 +37,17 @@ def test_list_decoding_finds_exactly_the_filters_that_a_vector_passes():
     assert len(filters) < 0.02 * 50 * 2500
 
 
+@pytest.mark.parametrize("width", [32, 64, 768])
+@pytest.mark.parametrize("spread", ["standard_normal", "standard_cauchy"])
+def test_sketches_keep_every_pair_at_the_threshold_and_rule_out_most_others(width, spread):
+    random = np.random.default_rng(width)
+    originals = unit_rows(getattr(random, spread)((300, width)))
+    units = np.vstack([originals, at_cosine(originals, 0.9, random)])
+    possible = set(zip(*possible_links(sketch(units), 0.9)))
+    assert possible >= set(zip(*np.nonzero(np.triu(units @ units.T >= 0.9 - 1e-12, 1))))
+    assert 300 <= len(possible) < 0.02 * 600 * 599 / 2
+
+
 @pytest.mark.parametrize("tile_rows", [512, 25])
 def test_links_and_groups_equal_brute_force_when_a_third_are_near_copies(spark, tile_rows):
     random = np.random.default_rng(1)
@@ -67,6 +79,12 @@ def test_recall_just_above_the_threshold_meets_its_target(spark):
     assert (links <= true_links).all() and links.sum() >= 0.975 * true_links.sum()
 
 
+def test_zeros_of_either_sign_are_one_vector_also_without_broadcasts(spark, as_if_huge):
+    as_if_huge(100)
+    rows = table(spark, EMBEDDINGS, [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [1.0, 0.1])])
+    assert in_order(embedding_components(rows)) == [(n, 2, 1, n == 1) for n in (1, 2, 3)]
+
+
 def test_short_vectors_are_padded_and_an_empty_table_gives_no_rows(spark):
     rows = table(spark, EMBEDDINGS, [(1, [1.0]), (2, [5e-30, 1e-31]), (3, [-1.0, 0.0, 0.0])])
     assert in_order(embedding_components(rows)) == [
