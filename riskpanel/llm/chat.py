@@ -1,7 +1,7 @@
 """Format conversations for supervised training, by a declarative template.
 
 A finite-state machine over the roles checks the order of turns. Its state is the role read last,
-so a conversation can be cut into stretches of turns that are formatted in parallel; each only
+so a long conversation is cut into stretches of turns that are formatted in parallel; each only
 needs the state in which the stretch before it ends. Texts are shuffled once.
 """
 
@@ -21,8 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskpanel.checks import require
+from riskpanel.sources.workspace import lookup_table
 
 START = None
+_TURN_ORDER = ("turn", "role", "text")
 _AUDIT_SCHEMA = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint, n_out_of_order bigint, is_complete boolean"
@@ -101,23 +103,15 @@ class ChatTemplate:
         require(not unread, f"this is not a whole turn: {unread[:80]!r}")
 
 
-def format_turns(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), stretch_turns: int = 1024
-) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; one result row for each.
+def _walk_whole(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` and the ``state`` before it, a conversation to a task."""
+    order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    position, state = F.row_number().over(order) - 1, F.lag("role").over(order)
+    return rows.withColumns({"position": position.cast("bigint"), "state": state})
 
-    ``position`` counts a conversation's turns from 0. ``segments`` are the turn's pieces of text
-    with their ``loss`` flags; by position they join to the formatted conversation. ``in_order``
-    tells whether the machine allows the turn, and ``is_final`` whether a conversation may end
-    with it. A turn that is out of order is flagged and kept, and the machine goes on from its role.
 
-    Null roles and texts are empty. Null turn numbers come last, and rows with the same number
-    are all kept, ordered by role and text. Rows with a null id form one conversation. Other
-    columns are ignored, and an empty table gives an empty result.
-    """
-    role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn")
-    rows = turns.select(F.col("conv_id").cast("bigint"), turn, role, text)
+def _walk_in_stretches(rows: DataFrame, stretch_turns: int) -> DataFrame:
+    """The same as :func:`_walk_whole`, but a stretch of turn numbers to a task."""
     # A struct is never null itself, so it also joins the rows that have no id.
     stretch = F.struct("conv_id", F.expr(f"turn div {stretch_turns}").alias("number"))
     rows = rows.withColumn("stretch", stretch)
@@ -132,8 +126,13 @@ def format_turns(
         (F.sum("size").over(stretches) - F.col("size")).alias("turns_before"),
     )
 
-    order = Window.partitionBy("stretch").orderBy("turn", "role", "text")
+    order = Window.partitionBy("stretch").orderBy(*_TURN_ORDER)
+    position = F.col("turns_before") + F.row_number().over(order) - 1
     state = F.coalesce(F.lag("role").over(order), "entry_state")
+    return rows.join(entries, "stretch").withColumns({"position": position, "state": state})
+
+
+def _emit(walked: DataFrame, template: ChatTemplate) -> DataFrame:
     is_trained = F.col("role").isin(*template.loss_roles)
     role, text = (template.escaped(F.make_valid_utf8(name)) for name in ("role", "text"))
     segments = [
@@ -142,15 +141,48 @@ def format_turns(
         (F.lit(template.turn_end), is_trained & F.lit(template.loss_on_turn_end)),
     ]
     structs = (F.struct(part.alias("text"), loss.alias("loss")) for part, loss in segments)
-    return rows.join(entries, "stretch").select(
+    return walked.select(
         "conv_id",
-        (F.col("turns_before") + F.row_number().over(order) - 1).alias("position"),
-        template.allows(state, F.col("role")).alias("in_order"),
+        "position",
+        template.allows(F.col("state"), F.col("role")).alias("in_order"),
         F.col("role").isin(*template.final_roles).alias("is_final"),
         F.array(*structs).alias("segments"),
     )
 
 
+def _format_by_length(
+    turns: DataFrame, template: ChatTemplate, stretch_turns: int
+) -> tuple[DataFrame, DataFrame]:
+    """The formatted turns of the conversations that fit one stretch, and those of the others."""
+    role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn")
+    rows = turns.select(F.col("conv_id").cast("bigint"), turn, role, text)
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = lookup_table(sizes.where(F.col("count") > stretch_turns).select("long_id"))
+    is_listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = _walk_whole(rows.join(long_ids, is_listed, "anti"))
+    long = _walk_in_stretches(rows.join(long_ids, is_listed, "semi"), stretch_turns)
+    return _emit(short, template), _emit(long, template)
+
+
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), stretch_turns: int = 1024
+) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; one result row for each.
+
+    ``position`` counts a conversation's turns from 0. ``segments`` are the turn's pieces of text
+    with their ``loss`` flags; by position they join to the formatted conversation. ``in_order``
+    tells whether the machine allows the turn, and ``is_final`` whether a conversation may end
+    with it. A turn that is out of order is flagged and kept, and the machine goes on from its role.
+
+    Null roles and texts are empty. Null turn numbers come last, and rows with the same number
+    are all kept, ordered by role and text. Rows with a null id form one conversation. Other
+    columns are ignored, and an empty table gives an empty result.
+    """
+    short, long = _format_by_length(turns, template, stretch_turns)
+    return short.union(long)
+
+
 def _audit(conv_id: int | None, rows: Iterable[dict], template: ChatTemplate) -> dict:
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_out_of_order"), 0)
     turns, trained = hashlib.sha256(), hashlib.sha256()
@@ -191,3 +223,14 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
     return ordered.mapInArrow(audit, schema)
+
+
+def format_and_audit(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), stretch_turns: int = 1024
+) -> DataFrame:
+    """:func:`audit_conversations` of :func:`format_turns`, with one shuffle less for most texts.
+
+    A conversation that was not cut is read back in the task that formatted it.
+    """
+    short, long = _format_by_length(turns, template, stretch_turns)
+    return audit_conversations(short, template).union(audit_conversations(long, template))

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 
 from riskpanel.checks import DataCheckError
-from riskpanel.llm.chat import ChatTemplate, audit_conversations, format_turns
+from riskpanel.llm.chat import ChatTemplate, audit_conversations, format_and_audit, format_turns
 from tests.llm.corpus import in_order, prose, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -50,6 +50,16 @@ def test_turns_and_loss_text_are_read_back_exactly(spark, template):
     assert [audit[6] for audit in audits] == [0, 0, 3, 2]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_audits_do_not_depend_on_which_conversations_are_cut(spark, as_if_huge, broadcast):
+    if not broadcast:
+        as_if_huge(100)
+    turns = table(spark, TURNS, ROWS)
+    expected = in_order(audit_conversations(format_turns(turns, stretch_turns=1)))
+    for stretch_turns in (3, 1024):
+        assert in_order(format_and_audit(turns, stretch_turns=stretch_turns)) == expected
+
+
 @pytest.mark.parametrize("stretch_turns", [1, 2, 64])
 def test_the_machine_flags_turns_out_of_order_across_stretches(spark, stretch_turns):
     roles = ["assistant", "user", "user", "assistant", "tool", "assistant", "system", "user"]
@@ -71,3 +81,4 @@ def test_parsing_ignores_where_the_text_is_cut_and_rejects_a_broken_turn():
 
 def test_an_empty_table_gives_no_conversations(spark):
     assert audit_conversations(format_turns(table(spark, TURNS, []))).isEmpty()
+    assert format_and_audit(table(spark, TURNS, [])).isEmpty()
