@@ -12,7 +12,7 @@ from riskpanel.functions.frames import aggregate, with_columns
 from riskpanel.functions.scalar import literal
 from riskpanel.operators import ranking
 from riskpanel.operators.scores import ARCHIVE_RULES, archive_report, production_scores
-from riskpanel.sources.stored_table import StoredTable
+from riskpanel.sources.stored_table import StoredTable, replacing
 from riskpanel.sources.tables import read_table, read_tables
 from riskpanel.sources.workspace import job_folder, materialize
 
@@ -68,7 +68,7 @@ def classification_audit(
     )
     out = job_folder(spark, "classification_audit", output_dir)
     table = StoredTable(out / "audit", audit.schema)
-    table.upsert(audit, table.replacing_dates)
+    table.upsert(audit, replacing("date"))
     return audit
 
 
