@@ -46,6 +46,29 @@ def _barriers(kinds: int) -> np.ndarray:
     return np.where(goes_on & (source != target) & (source != target - 1), _NEVER, 0).astype("f4")
 
 
+def whole_words(text: str, spans: Sequence[Span]) -> list[Span]:
+    """Spans by position, widened so that none cuts a run of ASCII letters and digits.
+
+    Spans that share such a run become one, of the first one's kind.
+    """
+
+    def cuts(place: int) -> bool:
+        around = text[max(place - 1, 0) : place + 1]
+        return len(around) == 2 and around.isascii() and around.isalnum()
+
+    widened: list[Span] = []
+    for kind, start, end in spans:
+        if widened and start < widened[-1].end:
+            kind, start, reached = widened.pop()
+            end = max(end, reached)
+        while cuts(start):
+            start -= 1
+        while cuts(end):
+            end += 1
+        widened.append(Span(kind, start, end))
+    return widened
+
+
 @dataclass(frozen=True)
 class SpanTagger:
     """A trained tagger. A window has ``core`` characters of its own and ``margin`` on each side."""
@@ -71,7 +94,7 @@ class SpanTagger:
         return scores[0] if len(scores) == 1 else np.concatenate(scores, axis=2), bounds_of(counts)
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans on the best path of each text, by position."""
+        """The spans on the best path of each text, by position and widened to whole words."""
         if not texts:
             return []
         scores, window_bounds = self._scores(texts)
@@ -94,7 +117,7 @@ class SpanTagger:
         spans = [[] for _ in texts]
         for owner, tag, start, length in zip(owners, tags[firsts], starts, lengths.tolist()):
             spans[owner].append(Span(self.kinds[tag // 2], start, start + length))
-        return spans
+        return list(map(whole_words, texts, spans))
 
 
 def train_tagger(

@@ -14,7 +14,7 @@ from riskpanel.llm import crf, pii
 from riskpanel.llm.lstm import BiLstm
 from riskpanel.llm.pii_examples import invent
 from riskpanel.llm.pii_patterns import KINDS, pattern_spans
-from riskpanel.llm.tagger import Span
+from riskpanel.llm.tagger import Span, whole_words
 from tests.builders import frame
 from tests.llm.corpus import DOCS, ODD_DOCS, in_order, prose, table
 
@@ -111,6 +111,12 @@ def test_unseen_values_are_found_whole_across_window_edges(tagger, kind):
         assert len(planted & {span[1:] for span in spans}) >= 0.85 * max(len(planted), len(spans))
 
 
+def test_spans_are_widened_to_whole_words_and_united_within_one():
+    cut = [Span("email", 1, 13), Span("ip", 13, 14), Span("phone", 17, 20)]
+    whole = [Span("email", 0, 15), Span("phone", 17, 20)]
+    assert whole_words("ann[at]host.org 电555话", cut) == whole
+
+
 def test_the_tagger_adds_other_spellings_and_leaves_clean_texts_alone(spark, tagger):
     harmless = "ba 2024-01-02 10:30 de 4111111111111112 ki 300.1.2.3 lo 1 234 567 890 mu v1.2.3"
     rows = [
