@@ -1,9 +1,11 @@
 """Score texts with a Brown class-based bigram model: P(class | class before) * P(word | class).
 
-Every training token is counted. Frequent words are clustered one by one, and rarer words in
-groups that share an ending, as they have too few neighbours to be placed alone. Every word keeps
-its own count for its emission probability. The counts of the most frequent words travel with the
-tasks, which takes all hot keys out of the shuffle, and those of the others are joined.
+Every training token is counted, and every word that is seen often enough is placed by its own
+neighbours, however large the vocabulary. A core of the most frequent words is clustered first, with
+all others in groups that share an ending. Each of those then takes an exchange step of its own,
+unless it has too few neighbours to be placed alone. Every word keeps its own count for its emission
+probability. The counts and classes of the most frequent words travel with the tasks, which takes
+all hot keys out of the shuffle, and those of the others are joined.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskpanel.llm.batches import list_array, run_numbers, text_blocks, texts_of
-from riskpanel.llm.exchange import BOUNDARY, BigramLayout, cluster_units
+from riskpanel.llm.batches import list_array, list_values, run_numbers, text_blocks, texts_of
+from riskpanel.llm.exchange import BOUNDARY, BigramLayout, best_classes, cluster_units
 from riskpanel.llm.sparse_counts import SHARD_SCHEMA, add_up, shard_rows
 from riskpanel.llm.words import Words, split_words
 from riskpanel.sources.workspace import materialize, scratch_folder
@@ -31,35 +33,41 @@ _BLOCK_BYTES = 12 << 20
 _ENDINGS = 1024
 # An unseen word counts as half an occurrence.
 _UNSEEN_COUNT = 0.5
+_WORDS_AT_ONCE = 64
+_NEIGHBOURS = "word string, class int, cells array<int>, counts array<int>"
+_RARE_TOKENS = "rare array<struct<word string, place int, before int, ending_class int, after int>>"
 _PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double,"
-    " rare array<struct<word string, times bigint>>"
+    f" {_RARE_TOKENS}"
 )
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words by falling count. The first ``clustered`` are units of their own."""
+    """The most frequent words by falling count. Each is a unit of its own."""
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
 
     @property
     def layout(self) -> BigramLayout:
-        """The units are the boundary, the groups of endings, and then the clustered words."""
-        return BigramLayout(1 + _ENDINGS + self.clustered)
+        """The units are the boundary, the groups of endings, and then the words."""
+        return BigramLayout(1 + _ENDINGS + len(self.words))
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each distinct word its count, which is 0 if it is not listed, and its unit."""
+        """For each distinct word its count and unit, or 0 and its ending's if it is not listed."""
         ranks = pc.index_in(words.distinct, self.words).fill_null(len(self.words)).to_numpy()
-        units = 1 + np.where(ranks < self.clustered, _ENDINGS + ranks, words.endings(_ENDINGS))
+        units = 1 + np.where(ranks < len(self.words), _ENDINGS + ranks, words.endings(_ENDINGS))
         return np.append(self.counts, 0)[ranks], units
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``steps[a, b]`` is log10 of P(b | a) over the emission mass of class b."""
+    """A fitted model. ``steps[a, b]`` is log10 of P(b | a) over the emission mass of class b.
+
+    ``classes`` has the class of each unit of the lexicon, and ``rare_counts`` the ``count`` and
+    ``class`` of every other ``word`` seen in training.
+    """
 
     lexicon: Lexicon
     rare_counts: DataFrame
@@ -79,8 +87,7 @@ def _count_words(batches: Batches) -> Batches:
     for block in text_blocks(batches, _BLOCK_BYTES):
         words = split_words(block["text"])
         counts = np.bincount(words.codes, minlength=len(words.distinct))
-        columns = {"word": words.distinct, "ending": words.endings(_ENDINGS), "count": counts}
-        yield pa.record_batch(columns)
+        yield pa.record_batch({"word": words.distinct, "count": counts})
 
 
 def _count_bigrams(batches: Batches, lexicon: Lexicon) -> Batches:
@@ -94,6 +101,144 @@ def _count_bigrams(batches: Batches, lexicon: Lexicon) -> Batches:
         yield shard_rows(cells[order], np.tile(counts, 2)[order], layout.shard_cells)
 
 
+def _count_neighbours(batches: Batches, core: Lexicon, classes: np.ndarray, count: int) -> Batches:
+    """A row per block and word outside the core.
+
+    Its cells count the classes after it, the classes before it, and how often it follows itself.
+    """
+    width = 2 * count + 1
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        words = split_words(block["text"])
+        core_counts, units = core.look_up(words)
+        # Codes are raised by one to make room for the boundary.
+        class_of = classes[np.append(BOUNDARY, units)].astype(np.int32)
+        is_outside = np.append(False, core_counts == 0)
+        chain = _chain(words.codes + 1, words.bounds)
+        places = np.flatnonzero(is_outside[chain])
+        before, own, after = (chain[places + step].astype(np.int64) for step in (-1, 0, 1))
+        successors = own * width + np.where(after == own, 2 * count, class_of[after])
+        predecessors = (own * width + count + class_of[before])[before != own]
+        keys, counts = np.unique(np.append(successors, predecessors), return_counts=True)
+        outside = np.flatnonzero(is_outside)
+        bounds = np.append(np.searchsorted(keys, outside * width), len(keys))
+        neighbours = {
+            "word": words.distinct.take(outside - 1),
+            "class": class_of[outside],
+            "cells": list_array((keys % width).astype(np.int32), bounds),
+            "counts": list_array(counts.astype(np.int32), bounds),
+        }
+        yield pa.record_batch(neighbours)
+
+
+def _add_neighbours(batches: Batches, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each ``word`` once, with its ``class`` and summed cells, from rows sorted by word."""
+    held, held_sums = None, None
+    for batch in filter(len, batches):
+        owners = batch["word"].dictionary_encode().indices.to_numpy().astype(np.int64)
+        heads = batch.select(["word", "class"]).filter(np.diff(owners, prepend=-1) > 0)
+        (cells, bounds), (counts, _) = list_values(batch["cells"]), list_values(batch["counts"])
+        keys = owners[run_numbers(bounds)] * width + cells
+        sums = np.bincount(keys, counts, len(heads) * width).reshape(-1, width)
+        if held is not None and held["word"][0] == heads["word"][0]:
+            sums[:1] += held_sums
+        elif held is not None:
+            yield held, held_sums
+        yield heads[:-1], sums[:-1]
+        held, held_sums = heads[-1:], sums[-1:]
+    if held is not None:
+        yield held, held_sums
+
+
+def _place_words(batches: Batches, table: np.ndarray, min_count: int) -> Batches:
+    count = len(table)
+    for heads, sums in _add_neighbours(batches, 2 * count + 1):
+        after, before, repeats = sums[:, :count], sums[:, count:-1], sums[:, -1]
+        counts = (after.sum(axis=1) + repeats).astype(np.int64)
+        classes = heads["class"].to_numpy().copy()
+        frequent = np.flatnonzero(counts >= min_count)
+        for start in range(0, len(frequent), _WORDS_AT_ONCE):
+            own = frequent[start : start + _WORDS_AT_ONCE]
+            classes[own] = best_classes(table, classes[own], after[own], before[own], repeats[own])
+        yield pa.record_batch({"word": heads["word"], "count": counts, "class": classes})
+
+
+def _split_pairs(
+    words: Words, counts: np.ndarray, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """The chain of classes, which of its pairs hold no unlisted word, and each text's such words.
+
+    An unlisted word comes with the classes before and after it, null where that is unlisted too.
+    """
+    chain = _chain(classes.astype(np.int32)[words.codes], words.bounds)
+    is_rare_word = (counts == 0)[words.codes]
+    is_rare = np.insert(is_rare_word, words.bounds, False)
+    tokens, places = np.flatnonzero(is_rare_word), np.flatnonzero(is_rare)
+    rare = {
+        "word": words.distinct.take(words.codes[tokens]),
+        "place": places.astype(np.int32),
+        "before": pa.array(chain[places - 1], mask=is_rare[places - 1]),
+        "ending_class": chain[places],
+        "after": pa.array(chain[places + 1], mask=is_rare[places + 1]),
+    }
+    bounds = np.searchsorted(tokens, words.bounds)
+    by_text = list_array(pa.record_batch(rare).to_struct_array(), bounds)
+    return chain, ~(is_rare[:-1] | is_rare[1:]), by_text
+
+
+def _join_rare(rows: DataFrame, rare_counts: DataFrame, count: int) -> DataFrame:
+    """Each unlisted token's ``row`` and ``count``, and its two cells of the class table.
+
+    A pair of two unlisted tokens is the second one's ``entering``; the first has no ``leaving``.
+    """
+    tokens = rows.select("row", F.inline("rare")).join(rare_counts, "word", "left")
+    tokens = tokens.withColumn("class", F.coalesce("class", "ending_class"))
+    before = F.coalesce("before", F.lag("class").over(Window.partitionBy("row").orderBy("place")))
+    return tokens.select(
+        "row",
+        "count",
+        (before * count + F.col("class")).alias("entering"),
+        (F.col("class") * count + F.col("after")).alias("leaving"),
+    )
+
+
+def _count_listed(batches: Batches, lexicon: Lexicon, classes: np.ndarray, count: int) -> Batches:
+    """Each text's unlisted words. A block's first row has the class table of all other pairs."""
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        words = split_words(block["text"])
+        counts, units = lexicon.look_up(words)
+        chain, is_listed, rare = _split_pairs(words, counts, classes[units])
+        pairs = np.bincount((chain[:-1] * count + chain[1:])[is_listed], minlength=count**2)
+        bounds = np.append(0, np.full(len(block), len(pairs)))
+        yield pa.record_batch({"pairs": list_array(pairs, bounds), "rare": rare})
+
+
+def _class_table(
+    texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, rare_counts: DataFrame, count: int
+) -> np.ndarray:
+    """The counts of class bigrams, with every word in its final class."""
+    counter = partial(_count_listed, lexicon=lexicon, classes=classes, count=count)
+    with scratch_folder(texts.sparkSession, "class-table") as scratch:
+        rows = texts.mapInArrow(counter, f"pairs array<bigint>, {_RARE_TOKENS}")
+        rows = scratch.store("rows", rows.withColumn("row", F.monotonically_increasing_id()))
+        listed = rows.selectExpr("posexplode(pairs) AS (cell, pairs)").where("pairs > 0")
+        rare = _join_rare(rows, rare_counts, count).selectExpr(
+            "explode(array(entering, leaving)) AS cell", "1L AS pairs"
+        )
+        parts = listed.union(rare.where("cell IS NOT NULL"))
+        cells, pairs = parts.groupBy("cell").sum("pairs").toArrow().columns
+    return np.bincount(cells.to_numpy(), pairs.to_numpy(), count**2).reshape(count, count)
+
+
+def _by_falling_count(words: DataFrame, least: int) -> pa.Table:
+    frequent = words.where(F.col("count") >= least).toArrow()
+    return frequent.sort_by([("count", "descending"), ("word", "ascending")])
+
+
+def _lexicon(*parts: pa.Table) -> Lexicon:
+    words = pa.concat_tables(part.select(["word", "count"]) for part in parts)
+    return Lexicon(words["word"].combine_chunks(), words["count"].to_numpy())
+
+
 def _least_count(histogram: list[tuple[int, int]], max_words: int, floor: int) -> int:
     """The least count, not under ``floor``, that at most ``max_words`` words reach."""
     for count, words in sorted(histogram, reverse=True):
@@ -120,40 +265,47 @@ def fit_class_model(
 ) -> ClassModel:
     """Learn from the whole ``text`` of every row: its lower-cased words, then an end token.
 
-    Of the words seen at least ``min_count`` times, up to ``clustered_words`` are clustered one by
-    one. Up to ``listed_words`` are held in memory, which changes no score. As in Good-Turing
-    estimation, a class keeps as much emission mass for unseen words as it has words seen once.
+    Every word seen at least ``min_count`` times is placed by its own neighbours. Up to
+    ``clustered_words`` form the core, which shapes the classes in ``sweeps`` sweeps; each of the
+    others then takes one exchange step against those classes. Up to ``listed_words`` are held in
+    memory, which changes no score. As in Good-Turing estimation, a class keeps as much emission
+    mass for unseen words as it has words seen once.
     """
     texts = texts_of(docs)
-    parts = texts.mapInArrow(_count_words, "word string, ending int, count bigint")
-    counts = materialize(parts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+    parts = texts.mapInArrow(_count_words, "word string, count bigint")
+    counts = materialize(parts.groupBy("word").agg(F.sum("count").alias("count")))
 
     # There are at most about the square root of twice the tokens of distinct counts.
-    lone_ending = F.when(F.col("count") == 1, F.col("ending")).alias("ending")
-    spectrum = counts.groupBy("count", lone_ending).agg(F.count("*")).collect()
-    histogram = [(count, words) for count, _, words in spectrum]
+    histogram = counts.groupBy("count").agg(F.count("*")).collect()
     least_clustered = _least_count(histogram, clustered_words, min_count)
     least_listed = min(least_clustered, _least_count(histogram, listed_words, min_count))
-    listed = counts.where(F.col("count") >= least_listed).select("word", "count").toArrow()
-    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
-    frequencies = listed["count"].to_numpy()
-    clustered = int((frequencies >= least_clustered).sum())
-    lexicon = Lexicon(listed["word"].combine_chunks(), frequencies, clustered)
+    core_words = _by_falling_count(counts, least_clustered)
+    core = _lexicon(core_words)
 
     with scratch_folder(docs.sparkSession, "class-bigrams") as scratch:
-        shards = texts.mapInArrow(partial(_count_bigrams, lexicon=lexicon), SHARD_SCHEMA)
-        bigrams = scratch.store("bigrams", add_up(shards, lexicon.layout.shard_cells))
-        classes, table = cluster_units(bigrams, lexicon.layout, word_classes, sweeps)
-
-    seen_once = np.ones(_ENDINGS)
-    for _, ending, words in spectrum:
-        if ending is not None:
-            seen_once[ending] += words
-    unseen = np.bincount(classes[1 : 1 + _ENDINGS], seen_once, len(table))
+        shards = texts.mapInArrow(partial(_count_bigrams, lexicon=core), SHARD_SCHEMA)
+        bigrams = scratch.store("bigrams", add_up(shards, core.layout.shard_cells))
+        classes, table = cluster_units(bigrams, core.layout, word_classes, sweeps)
+
+    counter = partial(_count_neighbours, core=core, classes=classes, count=len(table))
+    neighbours = texts.mapInArrow(counter, _NEIGHBOURS)
+    by_word = neighbours.repartition("word").sortWithinPartitions("word")
+    place = partial(_place_words, table=table, min_count=min_count)
+    others = materialize(by_word.mapInArrow(place, "word string, count bigint, class int"))
+    listed = _by_falling_count(others, least_listed)
+    lexicon, classes = _lexicon(core_words, listed), np.append(classes, listed["class"].to_numpy())
+    rare_counts = others.where(F.col("count") < least_listed)
+    placed = rare_counts.where(F.col("count") >= min_count)
+    table = _class_table(texts, lexicon, classes, placed, len(table))
+
+    unseen = np.bincount(classes[1 : 1 + _ENDINGS], minlength=len(table))
+    unseen += np.bincount(classes[1 + _ENDINGS :][lexicon.counts == 1], minlength=len(table))
+    for own, words in rare_counts.where("count = 1").groupBy("class").agg(F.count("*")).collect():
+        unseen[own] += words
     ends = round(table[:, 0].sum())
     return ClassModel(
         lexicon=lexicon,
-        rare_counts=counts.where(F.col("count") < least_listed).select("word", "count"),
+        rare_counts=rare_counts,
         classes=classes,
         steps=_smoothed_steps(table, unseen),
         texts=ends,
@@ -165,7 +317,7 @@ def fit_class_model(
 def _score_listed(
     batches: Batches, lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray, ends: int
 ) -> Batches:
-    """Everything but the counts of unlisted words, which are handed on once per text."""
+    """Everything but the counts and transitions of unlisted words, which are handed on."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         words, size = split_words(block["text"]), len(block)
         counts, units = lexicon.look_up(words)
@@ -174,22 +326,16 @@ def _score_listed(
             np.bincount(owners, by_word[words.codes], size)
             for by_word in (counts > 0, np.log10(counts + 1), np.log10(np.maximum(counts, 1)))
         )
-        chain = _chain(classes.astype(np.int32)[units][words.codes], words.bounds)
+        chain, is_listed, rare = _split_pairs(words, counts, classes[units])
         token_bounds = words.bounds + np.arange(size + 1)
-        transition = np.add.reduceat(steps[chain[:-1], chain[1:]], token_bounds[:-1])
-
-        is_rare = (counts == 0)[words.codes]
-        keys = owners[is_rare].astype(np.int64) << 32 | words.codes[is_rare]
-        keys, times = np.unique(keys, return_counts=True)
-        rare = pa.record_batch({"word": words.distinct.take(keys & 0xFFFFFFFF), "times": times})
-        rare_bounds = np.searchsorted(keys >> 32, np.arange(size + 1))
+        transition = np.add.reduceat(steps[chain[:-1], chain[1:]] * is_listed, token_bounds[:-1])
         partial_scores = {
             "doc_id": block["doc_id"],
             "n_tokens": np.diff(token_bounds),
             "n_known": known.astype(np.int64) + min(ends, 1),
             "base_score": base + math.log10(ends + 1),
             "score": transition + emission + math.log10(max(ends, 1)),
-            "rare": list_array(rare.to_struct_array(), rare_bounds),
+            "rare": rare,
         }
         yield pa.record_batch(partial_scores)
 
@@ -212,14 +358,19 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         ends=model.texts,
     )
     texts = texts_of(docs, docs["doc_id"].cast("bigint"))
+    # As one string, the table reaches the JVM in one call instead of one per cell.
+    spelled = ",".join(map(repr, model.steps.ravel().tolist()))
+    steps = F.split(F.lit(spelled), ",").cast("array<double>")
     with scratch_folder(docs.sparkSession, "class-scores") as scratch:
         rows = texts.mapInArrow(score, _PARTIAL_SCORES)
         rows = scratch.store("rows", rows.withColumn("row", F.monotonically_increasing_id()))
-        rare = rows.select("row", F.inline("rare")).join(model.rare_counts, "word", "left")
+        rare = _join_rare(rows, model.rare_counts, len(model.steps))
+        entering, leaving = (F.get(steps, cell) for cell in ("entering", "leaving"))
+        rare = rare.withColumn("transition", entering + F.coalesce(leaving, F.lit(0.0)))
         sums = rare.groupBy("row").agg(
-            F.expr("sum(if(count > 0, times, 0)) AS rare_known"),
-            F.expr("sum(times * log10(count + 1)) AS rare_base"),
-            F.expr(f"sum(times * log10(coalesce(count, {_UNSEEN_COUNT}D))) AS rare_score"),
+            F.expr("count(count) AS rare_known"),
+            F.expr("sum(log10(count + 1)) AS rare_base"),
+            F.expr(f"sum(transition + log10(coalesce(count, {_UNSEEN_COUNT}D))) AS rare_score"),
         )
         outcomes = math.log10(model.tokens + model.distinct_tokens + 1)
         scores = rows.join(sums, "row", "left").selectExpr(

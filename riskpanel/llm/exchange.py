@@ -83,6 +83,39 @@ def insertion_gains(
     return rows + columns + crossing - 2 * growth
 
 
+def best_classes(
+    table: np.ndarray,
+    sources: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    repeats: np.ndarray,
+) -> np.ndarray:
+    """One exchange step for many units, a row each: where each would go if it alone moved.
+
+    ``table`` counts the units in their classes ``sources``. The gains are those of
+    :func:`insertion_gains`, taken only over the classes that a unit stands next to. No unit moves
+    to a class smaller than itself: the gain there comes from having the class nearly to itself,
+    which all units that move at the same time would claim.
+    """
+    is_source = sources[:, None] == np.arange(len(table))
+    inner = after + before + repeats[:, None]
+    own = table.diagonal() - is_source * inner
+    gains = _x_log_x(own + inner) + _x_log_x(own) - _x_log_x(own + after) - _x_log_x(own + before)
+    for lines, near, across in ((table.T, after, before), (table, before, after)):
+        units, others = np.nonzero(near)
+        added = near[units, others][:, None]
+        rest = lines[others] - is_source[units] * added
+        at_source = others == sources[units]
+        rest[at_source] -= (across + is_source * repeats[:, None])[units[at_source]]
+        starts = np.flatnonzero(np.diff(units, prepend=-1))
+        gains[units[starts]] += np.add.reduceat(_x_log_x(rest + added) - _x_log_x(rest), starts)
+    counts = (after.sum(axis=1) + repeats)[:, None]
+    sizes = table.sum(axis=1) - is_source * counts
+    gains += _LEAST_GAIN * is_source - 2 * (_x_log_x(sizes + counts) - _x_log_x(sizes))
+    gains[(sizes < counts) & ~is_source] = -np.inf
+    return 1 + gains[:, 1:].argmax(axis=1)
+
+
 def _units_of(batches: Iterator[pa.RecordBatch], layout: BigramLayout) -> Iterator[tuple]:
     for batch in batches:
         for shard, packed in zip(batch["shard"].to_pylist(), batch["packed"]):

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from random import Random
 
@@ -24,6 +25,14 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), END]
 
 
+def classes_of(model, texts):
+    words = split_words(pa.array([text or "" for text in texts]))
+    spelled = words.distinct.cast(pa.binary()).to_pylist()
+    in_memory = dict(zip(spelled, model.classes[model.lexicon.look_up(words)[1]]))
+    joined = {row.word.encode(): row["class"] for row in model.rare_counts.collect()}
+    return {END: 0, **in_memory, **joined}
+
+
 def test_gains_are_the_exact_changes_in_likelihood():
     random = np.random.default_rng(0)
     pairs = Counter(pairwise([0, *random.integers(12, size=600), 0]))
@@ -55,6 +64,48 @@ def test_exchange_finds_planted_classes_and_prefers_their_order(spark):
     assert backwards.score < fluent.base_score < fluent.score
 
 
+def test_words_outside_the_core_are_told_apart_despite_a_shared_ending(spark):
+    scarce = [[f"{word}-ly" for word in kind] for kind in KINDS]
+    texts = [sentences(20, n) for n in range(200)]
+    for at in range(3):
+        texts.append(sentences(500, at, [*KINDS[:at], scarce[at], *KINDS[at + 1 :]]))
+    docs = table(spark, DOCS, list(enumerate(texts)))
+    rows = [(1, sentences(50, -1, scarce)), (2, sentences(50, -1, scarce[::-1]))]
+    scores = []
+    for listed in (90, 1000):
+        model = class_lm.fit_class_model(docs, 6, clustered_words=90, listed_words=listed)
+        found = class_lm.score_documents(table(spark, DOCS, rows), model)
+        fluent, backwards = found.orderBy("doc_id").collect()
+        assert backwards.score + 100 < fluent.base_score < fluent.score
+        scores.append([fluent.score, backwards.score])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-12)
+
+
+def test_each_word_outside_the_core_takes_its_most_likely_class(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    texts = [*(sentences(6, n) for n in range(40)), "ha ha ha det1 ha ha", "", "once"]
+    options = {"word_classes": 5, "sweeps": 1, "clustered_words": 20, "listed_words": 20}
+    model = class_lm.fit_class_model(table(spark, DOCS, list(enumerate(texts))), **options)
+    start = classes_of(replace(model, rare_counts=model.rare_counts.limit(0)), texts)
+    counts = Counter(token for text in texts for token in tokens_of(text))
+    pairs = Counter(pair for text in texts for pair in pairwise([END, *tokens_of(text)]))
+
+    def likelihood(word, target):
+        moved, cells = {**start, word: target}, np.zeros((6, 6))
+        for (first, second), count in pairs.items():
+            cells[moved[first], moved[second]] += count
+        return exchange.log_likelihood(cells) + exchange._LEAST_GAIN * (target == start[word])
+
+    others = [(word.encode(), count, own) for word, count, own in model.rare_counts.collect()]
+    assert len(others) + len(model.lexicon.words) == len(counts) - 1
+    assert any(own != start[word] for word, _, own in others)
+    for word, count, own in others:
+        targets = range(1, 6) if count >= 5 else [start[word]]
+        assert count == counts[word] and own in targets
+        best = max(likelihood(word, target) for target in targets)
+        assert likelihood(word, own) == pytest.approx(best, rel=1e-12)
+
+
 def test_scores_equal_a_token_by_token_evaluation(spark):
     training = [*ODD_DOCS, *((n, sentences(3, n)) for n in range(100))]
     scored = [*training, (500, "det1 never-seen NOUN2 </s>")]
@@ -63,9 +114,7 @@ def test_scores_equal_a_token_by_token_evaluation(spark):
     assert not model.rare_counts.isEmpty()
 
     counts = Counter(token for _, text in training for token in tokens_of(text))
-    words = split_words(pa.array([text or "" for _, text in scored]))
-    spelled = words.distinct.cast(pa.binary()).to_pylist()
-    class_of = {END: 0, **dict(zip(spelled, model.classes[model.lexicon.look_up(words)[1]]))}
+    class_of = classes_of(model, [text for _, text in scored])
     pairs, mass = np.zeros((6, 6)), np.bincount(model.classes[1:1025], minlength=6)
     for _, text in training:
         for first, second in pairwise([END, *tokens_of(text)]):
