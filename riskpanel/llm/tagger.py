@@ -71,13 +71,17 @@ def whole_words(text: str, spans: Sequence[Span]) -> list[Span]:
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A trained tagger. A window has ``core`` characters of its own and ``margin`` on each side."""
+    """A trained tagger. A window has ``core`` characters of its own and ``margin`` on each side.
+
+    The margin is as long as a training window, so each character of a span that training could
+    show whole is scored with all of that span in sight.
+    """
 
     kinds: tuple[str, ...]
     network: BiLstm
     transitions: np.ndarray
     core: int = 256
-    margin: int = 16
+    margin: int = _TRAINING_LENGTH
 
     def _scores(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The scores of the cores of all windows, and the bounds of each text's windows."""

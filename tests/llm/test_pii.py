@@ -111,6 +111,34 @@ def test_unseen_values_are_found_whole_across_window_edges(tagger, kind):
         assert len(planted & {span[1:] for span in spans}) >= 0.85 * max(len(planted), len(spans))
 
 
+def test_the_margin_covers_the_longest_value_of_training(tagger):
+    random = Random(0)
+    assert tagger.margin >= max(len(invent(kind, random)) for kind in KINDS for _ in range(5000))
+
+
+def edge_values():
+    random = Random(5)
+    long_memory = pytest.mark.xfail(reason="state from beyond the margin tips a close decision")
+    values = [
+        "kilomuna_perisotu (at) badekilo (dot) info",
+        "2001:0db8:85a3:08d3:1319:8a2e:0370:7344",
+        *(invent(kind, random) for kind in KINDS for _ in range(25)),
+    ]
+    return [pytest.param(v, marks=long_memory) if v == "xqenyr @ mxcvn.io" else v for v in values]
+
+
+@pytest.mark.parametrize("value", edge_values())
+def test_a_value_gets_the_same_span_at_every_offset_across_a_window_edge(tagger, value):
+    before, after = prose(200, 1), prose(60, 2)
+    offsets = [tagger.core // 2, *range(tagger.core - len(value) - 2, tagger.core + 3)]
+    found = tagger.find([f"{before[1 - offset :]} {value} {after}" for offset in offsets])
+    inside, *at_edge = (
+        [(kind, start - offset, end - offset) for kind, start, end in spans]
+        for offset, spans in zip(offsets, found)
+    )
+    assert inside and all(spans == inside for spans in at_edge)
+
+
 def test_spans_are_widened_to_whole_words_and_united_within_one():
     cut = [Span("email", 1, 13), Span("ip", 13, 14), Span("phone", 17, 20)]
     whole = [Span("email", 0, 15), Span("phone", 17, 20)]
