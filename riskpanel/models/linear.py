@@ -1,50 +1,85 @@
-"""The linear baseline, fitted by MLlib.
+"""The linear baseline, fitted by Newton's method on sums that Spark adds up.
 
-Many features are nearly collinear, which costs L-BFGS hundreds of passes over the data. On
-principal axes it needs about a dozen. A rotation leaves the penalty as it is, so turning the
-coefficients back gives the same solution.
+Many features are nearly collinear, which costs L-BFGS hundreds of passes and so a cached dense
+copy of the rows per model. Newton's method needs about six, which read the stored rows as they
+are. All targets share each pass, and only sums of a fixed size leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from riskpanel.functions.frames import with_columns
-from riskpanel.functions.scalar import literal
+
+from riskpanel.checks import require
+from riskpanel.functions.frames import aggregate
 from riskpanel.models.data import IS_TRAIN, TrainingData
+from riskpanel.models.layers import logistic
 from riskpanel.models.preprocessing import as_matrix, feature_array
 from riskpanel.models.stored import Network
 from riskpanel.operators.targets import LABELS
-from riskpanel.session import in_parallel
-from riskpanel.sources.workspace import materialize
-
-
-def _principal_axes(data: TrainingData) -> np.ndarray:
-    """As columns, the directions in which the standardised training rows vary; at least one."""
-    (correlations,) = Correlation.corr(data.vectors(IS_TRAIN), "features").first()
-    variances, axes = np.linalg.eigh(np.nan_to_num(correlations.toArray()))
-    return axes[:, variances > 1e-12]
-
 
-def _rotated(data: TrainingData, axes: np.ndarray) -> DataFrame:
+_MAX_PASSES = 1000
+_LEAST_RELATIVE_GAIN = 1e-8
+
+
+@dataclass
+class _Fit:
+    """One target's search. The last of the ``coefficients`` is the intercept."""
+
+    label: str
+    class_weights: tuple[float, float]
+    coefficients: np.ndarray
+    step: np.ndarray | float = 0.0
+    loss: float = math.inf
+    settled: bool = False
+
+    def sums(self, x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Some rows' weighted log loss, its gradient and its curvature, laid end to end."""
+        logits, weight = x @ self.coefficients, np.take(self.class_weights, labels)
+        chance = logistic(logits)
+        scaled = x * np.sqrt(weight * chance * (1 - chance))[:, None]
+        loss = weight @ (np.logaddexp(0, logits) - labels * logits)
+        return np.concatenate([loss, weight * (chance - labels) @ x, scaled.T @ scaled], axis=None)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the next step, or take back half of the last one if it raised the loss."""
+        width = len(self.coefficients)
+        penalty = np.append(np.ones(width - 1), 0)
+        loss = sums[0] + penalty @ self.coefficients**2 / 2
+        if loss > self.loss:
+            self.step = self.step / 2
+            self.coefficients = self.coefficients + self.step
+            return
+        gradient = sums[1 : width + 1] + penalty * self.coefficients
+        curvature = sums[width + 1 :].reshape(width, width) + np.diag(penalty)
+        self.loss, self.step = loss, np.linalg.solve(curvature, gradient)
+        self.coefficients = self.coefficients - self.step
+        self.settled = gradient @ self.step / 2 <= _LEAST_RELATIVE_GAIN * loss
+
+
+def _training_sums(data: TrainingData, fits: Sequence[_Fit]) -> np.ndarray:
+    """One row per fit: its sums over all training rows."""
     inputs = data.inputs
 
-    @F.arrow_udf("array<double>")
-    def rotate(raw: pa.Array) -> pa.Array:
-        values = inputs.apply(as_matrix(raw, len(inputs.features))) @ axes
-        return pa.ListArray.from_arrays(np.arange(len(raw) + 1) * axes.shape[1], values.ravel())
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1)
+        for batch in batches:
+            prepared = inputs.apply(as_matrix(batch["raw"], len(inputs.features)))
+            x = np.column_stack([prepared, np.ones(len(prepared))])
+            total = total + np.concatenate([f.sums(x, batch[f.label].to_numpy()) for f in fits])
+        yield pa.record_batch({"position": np.arange(len(total)), "total": total})
 
-    vector = array_to_vector(rotate(feature_array(inputs.features))).alias("features")
-    return materialize(data.rows.where(IS_TRAIN).select(*LABELS.values(), vector))
+    raw = feature_array(inputs.features).alias("raw")
+    train = data.rows.where(IS_TRAIN).select(raw, *(fit.label for fit in fits))
+    parts = train.mapInArrow(add_up, "position bigint, total double")
+    totals = aggregate(parts, ["position"], {"total": "sum(total)"}).toArrow().sort_by("position")
+    sums = totals["total"].to_numpy().reshape(len(fits), -1)
+    require(np.isfinite(sums).all(), "the training rows have infinite features")
+    return sums
 
 
 def fit_logistic(data: TrainingData, targets: Sequence[str]) -> dict[str, Network]:
@@ -52,22 +87,14 @@ def fit_logistic(data: TrainingData, targets: Sequence[str]) -> dict[str, Networ
 
     Each model is returned as a network of one layer, so it is stored and scored like any other.
     """
-    axes = _principal_axes(data)
-    train = _rotated(data, axes)
-
-    def fit(target: str) -> Network:
-        label = LABELS[target]
-        negative, positive = map(literal, data.class_weights(target))
-        # MLlib averages the loss over the weights, which add up to the row count.
-        fitted = LogisticRegression(
-            labelCol=label,
-            weightCol="weight",
-            regParam=1 / data.size(),
-            standardization=False,
-            maxIter=1000,
-            tol=1e-8,
-        ).fit(with_columns(train, {"weight": f"IF({label} = 1, {positive}, {negative})"}))
-        weights = axes @ fitted.coefficients.toArray()
-        return Network(data.inputs, [(weights[:, None], np.array([fitted.intercept]))])
-
-    return dict(zip(targets, in_parallel(train.sparkSession, *(partial(fit, t) for t in targets))))
+    start = np.zeros(len(data.inputs.features) + 1)
+    fits = {target: _Fit(LABELS[target], data.class_weights(target), start) for target in targets}
+    for _ in range(_MAX_PASSES):
+        if not (active := [fit for fit in fits.values() if not fit.settled]):
+            break
+        for fit, sums in zip(active, _training_sums(data, active)):
+            fit.advance(sums)
+    return {
+        target: Network(data.inputs, [(fit.coefficients[:-1, None], fit.coefficients[-1:])])
+        for target, fit in fits.items()
+    }
