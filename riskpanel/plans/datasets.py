@@ -206,7 +206,9 @@ def model_data_audit(
     """
     panel = labelled_panel(TargetRows(spark, data_dir, panel_path), MODEL_FEATURES)
     screening.require_safe_features(panel, MODEL_FEATURES)
-    rows, purge = split_rows(panel)
+    # Only the gaps are counted, so finite values are stored as zeros, which take no room.
+    blanked = {name: f"IF(abs({name}) < double('inf'), 0, {name})" for name in MODEL_FEATURES}
+    rows, purge = split_rows(with_columns(panel, blanked))
     out = job_folder(spark, "model_data_audit", output_dir)
 
     def audit_features() -> list:
