@@ -9,6 +9,7 @@ from riskpanel.functions.frames import (
     add_steps,
     aggregate,
     project,
+    spread,
     tagged_union,
     top_per_key,
     with_columns,
@@ -74,19 +75,20 @@ def delivery_defects(deliveries: DataFrame, min_bars: int = MIN_RESEARCH_BARS) -
     """Per ticker, the defects of the feed as delivered, repeats and old versions included.
 
     Copies of a delivery are equal in every column, so counting per delivery, then per session,
-    then per ticker gives both distinct counts without sending a busy ticker to one task.
+    then per ticker gives both distinct counts without sending a busy ticker to one task. Nearly
+    every row is a group of its own, so sessions are first spread over tasks of a bounded size.
     """
-    per_delivery = aggregate(
-        deliveries,
-        [*BAR_KEY, "bar_id"],
-        {
-            "copies": "count(*)",
-            "no_close": f"count_if({finite('close')} IS NULL)",
-            "bad_cells": f"sum({BAD_PRICE_CELLS})",
-        },
-    )
-    sums = {name: f"sum({name})" for name in ("copies", "no_close", "bad_cells")}
-    per_session = aggregate(per_delivery, BAR_KEY, {**sums, "deliveries": "count(*)"})
+    facts = {
+        "copies": "1",
+        "no_close": f"int({finite('close')} IS NULL)",
+        "bad_cells": BAD_PRICE_CELLS,
+    }
+    session, undated_id = [*BAR_KEY, "undated_id"], "IF(date IS NULL, bar_id, NULL)"
+    narrow = project(deliveries, [*BAR_KEY, "bar_id"], {"undated_id": undated_id, **facts})
+    sums = {name: f"sum({name})" for name in facts}
+    dealt = spread(narrow, session, deliveries.count())
+    per_delivery = aggregate(dealt, [*session, "bar_id"], sums)
+    per_session = aggregate(per_delivery, session, {**sums, "deliveries": "count(*)"})
     per_ticker = aggregate(
         per_session,
         ["yf_ticker"],
