@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.checks import require, require_same_rows
 from riskpanel.functions.classes import classification_rules
-from riskpanel.functions.frames import aggregate, with_columns
+from riskpanel.functions.frames import aggregate, spread, with_columns
 from riskpanel.functions.scalar import literal
 from riskpanel.operators import ranking
 from riskpanel.operators.scores import ARCHIVE_RULES, archive_report, production_scores
 from riskpanel.sources.stored_table import StoredTable, replacing
-from riskpanel.sources.tables import read_table, read_tables
+from riskpanel.sources.tables import BAR_KEY, read_table, read_tables
 from riskpanel.sources.workspace import job_folder, materialize
 
 __all__ = [
@@ -36,7 +36,9 @@ COUNTED_DIMENSIONS = (
 
 
 def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.rank_stocks(production_scores(read_table(spark, data_dir, "model_scores")))
+    scores = read_table(spark, data_dir, "model_scores")
+    # Nearly every stock and date is a group of its own, so tasks are sized by the archive.
+    return ranking.rank_stocks(production_scores(spread(scores, BAR_KEY, scores.count())))
 
 
 def daily_risk_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
