@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.frames import aggregate, first_per_key, project
+from riskpanel.functions.frames import aggregate, first_per_key, project, spread
 from riskpanel.functions.scalar import finite
 from riskpanel.operators import features
 from riskpanel.operators.bars import current_deliveries, undated_deliveries
@@ -155,13 +155,18 @@ def stream_latest_indicators(
 
 
 def _delivery_facts(deliveries: DataFrame) -> DataFrame:
-    """One row per delivery. The fetch date is the UTC day, whatever the session's time zone."""
+    """What is counted of each row. The fetch date is the UTC day, whatever the session's zone."""
     facts = {
         "fetch_date": "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400)))",
         "no_close": f"{finite('close')} IS NULL",
         "has_bad_price": f"{BAD_PRICE_CELLS} > 0",
     }
-    return project(deliveries, ["bar_id", *BAR_KEY], facts).distinct()
+    return project(deliveries, ["bar_id", *BAR_KEY], facts)
+
+
+def _each_once(facts: DataFrame) -> DataFrame:
+    """One row per delivery. Few rows are copies, so they go to tasks of a bounded size."""
+    return spread(facts, ["bar_id"], facts.count()).distinct()
 
 
 def _daily_counts(facts: DataFrame) -> DataFrame:
@@ -200,8 +205,9 @@ def stream_delivery_monitor(
 
     def handle(batch: DataFrame, _batch_no: int, scratch: Folder) -> None:
         facts = scratch.store("facts", _delivery_facts(batch))
-        ledger.upsert(facts, lambda stored, new: stored.unionByName(new).distinct())
+        ledger.upsert(facts, lambda stored, new: _each_once(stored.unionByName(new)))
         touched = ledger.read_dates(facts.select("fetch_date").distinct())
+        touched = spread(touched, ["fetch_date", "yf_ticker"], touched.count())
         counts.upsert(scratch.store("counts", _daily_counts(touched)), replacing("fetch_date"))
 
     run_stream(stream, out, handle, every)
