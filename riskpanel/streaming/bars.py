@@ -44,10 +44,15 @@ def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)
 
 
+def _merge_bars(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Both sides have one delivery per bar, so with nothing stored there is nothing to choose."""
+    return arrived if stored.isEmpty() else current_deliveries(stored.unionByName(arrived))
+
+
 def _upsert_bars(table: StoredTable, batch: DataFrame, scratch: Folder) -> DataFrame:
     """Merge a batch of deliveries into a table of current ones, and return the batch's bars."""
     arrived = scratch.store("arrived", current_deliveries(batch))
-    table.upsert(arrived, lambda stored, new: current_deliveries(stored.unionByName(new)))
+    table.upsert(arrived, _merge_bars)
     return arrived
 
 
