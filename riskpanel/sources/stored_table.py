@@ -32,14 +32,19 @@ def replacing(*key: str) -> Merge:
 class StoredTable:
     """A table in ``folder``, with periods by the non-null ``date_column`` if it names one.
 
-    A new table takes the size of its cells from the session's settings, and keeps it.
+    A new table takes the size of its cells from the session's settings, and keeps it. Rows are
+    shuffled by cell into few files; without ``compact``, each task writes its rows as they lie.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, date_column: str | None = "date"
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        date_column: str | None = "date",
+        compact: bool = True,
     ) -> None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.folder = folder
+        self.folder, self._compact = folder, compact
         self.columns = schema.fieldNames()
         self._schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
         self._own_files: set[str] = set()
@@ -109,7 +114,8 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, replaced: Iterable[str], notes: dict[str, Any]) -> None:
         before, data = self._state["cells"], f"data/{self._version + 1}-{uuid.uuid4().hex[:12]}"
-        rows = project(rows, self.columns, {"cell": self._cell}).hint("rebalance", "cell")
+        rows = project(rows, self.columns, {"cell": self._cell})
+        rows = rows.hint("rebalance", "cell") if self._compact else rows
         self.folder.write(data, rows, "parquet", ["cell"], keep_other_partitions=False)
         names = self.folder.entries(data, "cell=*")
         written = {name.removeprefix("cell="): f"{data}/{name}" for name in names}

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.frames import stacked, with_columns
+from riskpanel.functions.frames import spread, stacked, with_columns
 from riskpanel.operators import features, targets
 from riskpanel.operators.bars import current_deliveries
 from riskpanel.operators.rolling import add_families
@@ -33,11 +33,16 @@ LOOK_AHEAD = 20
 _DELIVERED = ("fetched_at", "bar_id", "adj_close")
 _FAMILIES = (features.RETURNS, features.VOLATILITY, features.DRAWDOWNS, targets.FORWARD_PATHS)
 _COMPUTED = tuple(dict.fromkeys([*BAR_KEY, *_DELIVERED, *RUNNING_STATE, *PANEL_VALUES]))
+# Of a bar that a refresh does not affect, only the running state is used again.
+_ONLY_IF_AFFECTED = {n: f"IF(affected, {n}, NULL)" for n in PANEL_VALUES if n not in RUNNING_STATE}
 
 
-def initial_panel(deliveries: DataFrame) -> DataFrame:
-    """The panel of a first load, in which no bar counts as new."""
-    bars = current_deliveries(deliveries)
+def initial_panel(deliveries: DataFrame, bar_count: int = 0) -> DataFrame:
+    """The panel of a first load, in which no bar counts as new.
+
+    ``bar_count`` only sets the number of tasks, so a rough count will do.
+    """
+    bars = spread(current_deliveries(deliveries), ["yf_ticker"], bar_count)
     rows = add_families(bars, *_FAMILIES, features.RELATIVE_STRENGTH, needed=_COMPUTED)
     return rows.selectExpr(*_COMPUTED, "false AS is_new")
 
@@ -78,13 +83,14 @@ def incremental_panel_refresh(
     deliveries = read_table(spark, data_dir, "stock_bars")
 
     outline = initial_panel(deliveries)
-    panel = StoredTable(out / "panel", outline.schema)
+    panel = StoredTable(out / "panel", outline.schema, compact=False)
     tail_schema = outline.select(*BAR_KEY, *_DELIVERED, *RUNNING_STATE).schema
-    stored_tails = StoredTable(out / "tails", tail_schema, date_column=None)
+    stored_tails = StoredTable(out / "tails", tail_schema, date_column=None, compact=False)
     tails = Tails(panel, stored_tails, _DELIVERED, features.SESSIONS_PER_YEAR, LOOK_AHEAD)
     if not panel.exists:
         cutoff = _newest_fetch(deliveries) - held_hours * 3_600_000_000
-        first_load = initial_panel(deliveries.where(f"fetched_at <= timestamp_micros({cutoff})"))
+        early = deliveries.where(f"fetched_at <= timestamp_micros({cutoff})")
+        first_load = initial_panel(early, deliveries.count())
         panel.replace(first_load, cutoff_micros=cutoff, ledger=ledger, holds_back=True)
     if not stored_tails.exists:
         tails.advance(panel.read())
@@ -98,7 +104,7 @@ def incremental_panel_refresh(
         with scratch_folder(spark, "refresh") as scratch:
             changed = _changed_bars(panel, stacked(pending), scratch)
             bars = add_resumed(tails.working_bars(changed, scratch), *_FAMILIES, needed=_COMPUTED)
-            bars = scratch.store("bars", bars)
+            bars = scratch.store("bars", with_columns(bars, _ONLY_IF_AFFECTED))
             notes = {"cutoff_micros": max(cutoff, _newest_fetch(changed)), "ledger": ledger}
             # The panel's commit comes last, as it marks the files as taken in.
             tails.advance(bars)

@@ -19,6 +19,7 @@ from riskpanel.operators.rolling import Family, add_families
 from riskpanel.sources.folder import Folder
 from riskpanel.sources.stored_table import StoredTable, replacing
 from riskpanel.sources.tables import BAR_KEY
+from riskpanel.sources.workspace import broadcast_if_small
 
 # How many of the newest bars can be corrected without a replay.
 CORRECTABLE_BARS = 30
@@ -99,10 +100,17 @@ class Tails:
     def _length(self) -> int:
         return self.look_back + self.look_ahead + CORRECTABLE_BARS
 
+    def _newest(self, bars: DataFrame) -> DataFrame:
+        """Each ticker's last bars. Where they carry their number, they need no sort or shuffle."""
+        number = "history_days_available"
+        if number not in self._state:
+            return top_per_key(bars, ["yf_ticker"], "date DESC", self._length, "place")
+        ends = broadcast_if_small(aggregate(bars, ["yf_ticker"], {"last_bar": f"max({number})"}))
+        return bars.join(ends, "yf_ticker").where(f"{number} > last_bar - {self._length}")
+
     def advance(self, bars: DataFrame) -> None:
         """Make the newest of these stored bars the tails of their tickers."""
-        newest = top_per_key(bars, ["yf_ticker"], "date DESC", self._length, "place")
-        tails, merge = newest.select(*self.table.columns), replacing("yf_ticker")
+        tails, merge = self._newest(bars).select(*self.table.columns), replacing("yf_ticker")
         self.table.upsert(bars, lambda stored, _: merge(stored, tails))
 
 
