@@ -150,7 +150,8 @@ def stream_latest_indicators(
 
     def handle(batch: DataFrame, _batch_no: int, scratch: Folder) -> None:
         working = tails.working_bars(_upsert_bars(bars, batch, scratch), scratch)
-        working = scratch.store("working", add_resumed(working, *_FAMILIES, needed=needed))
+        working = add_resumed(working, *_FAMILIES, needed=needed, wanted=tails.is_in_tail)
+        working = scratch.store("working", working)
         newest = first_per_key(working.select(*board.columns), ["yf_ticker"], "date DESC")
         board.upsert(newest, replacing("yf_ticker"))
         tails.advance(working)

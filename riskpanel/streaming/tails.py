@@ -100,6 +100,11 @@ class Tails:
     def _length(self) -> int:
         return self.look_back + self.look_ahead + CORRECTABLE_BARS
 
+    @property
+    def is_in_tail(self) -> str:
+        """The window formula for whether a bar is among those that :meth:`advance` keeps."""
+        return f"{lead('date', self._length)} IS NULL"
+
     def _newest(self, bars: DataFrame) -> DataFrame:
         """Each ticker's last bars. Where they carry their number, they need no sort or shuffle."""
         number = "history_days_available"
@@ -114,8 +119,10 @@ class Tails:
         self.table.upsert(bars, lambda stored, _: merge(stored, tails))
 
 
-def add_resumed(bars: DataFrame, *families: Family, needed: Sequence[str]) -> DataFrame:
-    """Add the families' columns, the running state and ``rsi_14`` to working bars.
+def add_resumed(
+    bars: DataFrame, *families: Family, needed: Sequence[str], wanted: str = "true"
+) -> DataFrame:
+    """Add the families' columns, the running state and ``rsi_14`` to the ``wanted`` working bars.
 
     The state holds for all of them and everything else for the ``affected`` ones.
     """
@@ -127,5 +134,5 @@ def add_resumed(bars: DataFrame, *families: Family, needed: Sequence[str]) -> Da
     }
     stored = {name: f"stored_{name}" for name in RUNNING_STATE}
     rows = with_columns(marked, start).withColumnsRenamed(stored)
-    wanted = (*needed, *RUNNING_STATE, "affected")
-    return add_families(rows, *families, _resumed(features.RELATIVE_STRENGTH), needed=wanted)
+    columns, resumed = (*needed, *RUNNING_STATE, "affected"), _resumed(features.RELATIVE_STRENGTH)
+    return add_families(rows, *families, resumed, wanted=wanted, needed=columns)
