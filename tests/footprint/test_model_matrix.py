@@ -1,6 +1,6 @@
 from riskpanel.operators import context, panel
 from riskpanel.operators.screening import MODEL_FEATURES
-from riskpanel.plans import datasets
+from riskpanel.plans import datasets, training
 from riskpanel.plans.inputs import TargetRows
 from tests.builders import data_folder, history, random_walk
 from tests.duck import assert_same_table
@@ -31,3 +31,16 @@ def test_restored_features_equal_those_of_the_panel(spark, tmp_path):
     expected = rows.select(MODEL_FEATURES)
     restored = rows.restore(rows.select(panel.own_columns(MODEL_FEATURES)), MODEL_FEATURES)
     assert_same_table(restored.select(*expected.columns), expected)
+
+
+def test_training_rows_are_stored_without_index_features(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def note(rows):
+        stored.extend(rows.columns)
+        return datasets.split_rows(rows)
+
+    monkeypatch.setattr(training, "split_rows", note)
+    data = training.training_data(TargetRows(spark, market(tmp_path)), scaled=False)
+    assert set(MODEL_FEATURES) <= set(data.rows.columns) and "return_20d" in stored
+    assert {"nifty50_return_20d", "sector_return_20d", *context.RELATIVE}.isdisjoint(stored)
