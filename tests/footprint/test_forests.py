@@ -1,12 +1,13 @@
 import numpy as np
 import pytest
 
-from riskpanel.models import trees
+from riskpanel.models import stored, trees
 from riskpanel.models.binning import BinnedRows
 from riskpanel.models.data import IS_TRAIN
 from riskpanel.models.growing import bootstrap_draws
 from riskpanel.operators.targets import LABELS
 from riskpanel.session import TASK_ROWS_SETTING
+from tests.builders import frame, model, stump
 from tests.test_training import SMALL_FOREST, planted
 
 
@@ -54,3 +55,11 @@ def test_every_node_has_its_exact_counts_and_its_best_split(spark, balanced):
                 assert depth < shape.max_depth and remaining == pytest.approx(least)
                 for child, side in zip(("left_node", "right_node"), sides):
                     reached[node[child]] = side, depth + 1
+
+
+def test_rows_that_walk_a_few_trees_at_a_time_get_every_vote(spark):
+    cuts, values = np.linspace(0, 1, 37), np.linspace(0, 1, 5000)[:, None]
+    table = frame(spark, "stored_models", [model("steps", *(stump(cut, 0.0, 1.0) for cut in cuts))])
+    (forest,) = stored.load_models(table, ["steps"], stored.Forest)
+    np.testing.assert_array_equal(forest.votes(values), values > cuts)
+    np.testing.assert_array_equal(forest.predict(values), (values > cuts).mean(axis=1))
