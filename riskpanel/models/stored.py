@@ -7,9 +7,9 @@ every task, and scoring adds no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -23,13 +23,13 @@ from riskpanel.checks import DataCheckError, require
 from riskpanel.functions.frames import with_columns
 from riskpanel.functions.scalar import literals
 from riskpanel.models.preprocessing import Preprocessing, as_matrix, feature_array
+from riskpanel.models.routing import Router, pick
 from riskpanel.operators.screening import require_safe_features
 from riskpanel.operators.targets import LABELS
 from riskpanel.sources.tables import schema_of
 
-_ROWS_AT_ONCE, _NODES_AT_ONCE = 2048, 16_384
-# Positions are checked when a model is loaded, and this mode spares NumPy checking them again.
-_pick = partial(np.take, mode="wrap")
+# So many rows' votes, or values of a layer, stay in the processor's cache.
+_ROWS_AT_ONCE = 256
 
 
 class Model(Protocol):
@@ -41,6 +41,14 @@ class Model(Protocol):
         """One result per row."""
 
 
+def _in_chunks(score: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    result = np.empty(len(rows))
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        result[some] = score(rows[some])
+    return result
+
+
 @dataclass(frozen=True)
 class Forest:
     """All trees' nodes in flat arrays. A leaf is its own child, so every walk is equally long."""
@@ -76,30 +84,21 @@ class Forest:
         probability = nodes.probability.to_numpy()
         return cls(inputs, roots, feature, threshold, children.ravel(), probability, depth)
 
+    @cached_property
+    def _router(self) -> Router:
+        return Router(self.roots, self.feature, self.threshold, self.children, self.depth)
+
+    def _leaves(self, inputs: np.ndarray) -> np.ndarray:
+        return self._router.follow(inputs.T, np.arange(len(self.feature), dtype=np.int32)).T
+
     def predict(self, raw: np.ndarray) -> np.ndarray:
         """The mean leaf probability."""
-        inputs = self.inputs.apply(raw)
-        result = np.empty(len(inputs))
-        for start in range(0, len(inputs), _ROWS_AT_ONCE):
-            some = slice(start, start + _ROWS_AT_ONCE)
-            result[some] = self.votes(inputs[some]).mean(axis=1)
-        return result
+        leaves = self._leaves(self.inputs.apply(raw))
+        return _in_chunks(lambda some: pick(self.probability, some).mean(axis=1), leaves)
 
     def votes(self, inputs: np.ndarray) -> np.ndarray:
-        """Each prepared row's leaf probability in each tree.
-
-        The rows walk a few trees at once, a level at a time, so that those nodes stay in cache.
-        """
-        votes = np.empty((len(inputs), len(self.roots)))
-        columns, rows, starts = inputs.T.copy(), np.arange(len(inputs)), self.feature * len(inputs)
-        step = max(1, _NODES_AT_ONCE // len(inputs))
-        for first in range(0, len(self.roots), step):
-            node = self.roots[first : first + step, None]
-            for _ in range(self.depth):
-                values = _pick(columns, rows + _pick(starts, node))
-                node = _pick(self.children, node + node + (values > _pick(self.threshold, node)))
-            votes[:, first : first + step] = _pick(self.probability, node).T
-        return votes
+        """Each prepared row's leaf probability in each tree."""
+        return pick(self.probability, self._leaves(inputs))
 
 
 @dataclass(frozen=True)
@@ -126,9 +125,14 @@ class Network:
 
     def predict(self, raw: np.ndarray) -> np.ndarray:
         """The logit. All layers but the last are rectified."""
+        return _in_chunks(self._logits, raw)
+
+    def _logits(self, raw: np.ndarray) -> np.ndarray:
         values = self.inputs.apply(raw)
         for weights, biases in self.layers[:-1]:
-            values = np.maximum(values @ weights + biases, 0)
+            values = values @ weights
+            values += biases
+            np.maximum(values, 0, out=values)
         weights, biases = self.layers[-1]
         return (values @ weights + biases)[:, 0]
 

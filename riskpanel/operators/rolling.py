@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.frames import Formulas, only_needed, project
+from riskpanel.functions.frames import Formulas, map_wide, only_needed, project
 from riskpanel.functions.history import BAR_NUMBER
 from riskpanel.sources.tables import BAR_KEY
 
@@ -147,7 +147,7 @@ def _add_rolling(
 
     kinds = dict(rows.dtypes)
     schema = ", ".join(f"`{name}` {kinds.get(name, 'double')}" for name in (*carried, *rolling))
-    return rows.sortWithinPartitions(*BAR_KEY).mapInArrow(compute, schema)
+    return map_wide(rows.sortWithinPartitions(*BAR_KEY), compute, schema)
 
 
 def add_families(
